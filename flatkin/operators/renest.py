@@ -88,10 +88,10 @@ def _parts(id_field: str) -> Column:
         member = named_struct(step=step, json=F.lit(_HOLE), may_stand_alone=is_inner_list)
         return named_struct(container=F.slice(steps, 1, n_steps - n_up), members=F.array(member), is_record=F.lit(False))
 
-    own = F.transform(F.filter(F.map_entries("fields"), lambda entry: ~F.array_contains(keys, entry["key"])), own_member)
+    data = F.filter(F.map_entries("fields"), lambda entry: (n_steps == 0) | ~F.array_contains(keys, entry["key"]))
     return F.array_compact(
         F.array(
-            named_struct(container=steps, members=own, is_record=F.lit(True)),
+            named_struct(container=steps, members=F.transform(data, own_member), is_record=F.lit(True)),
             F.when(n_steps > 0, link(1)),
             F.when(F.get(steps, n_steps - 1)["position"] == 0, link(2)),
         )

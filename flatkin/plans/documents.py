@@ -21,7 +21,7 @@ from flatkin.sinks.parquet import read_by_table, write_by_table
 from flatkin.sinks.text import read_json, write_json
 from flatkin.sources.files import read_lines
 from flatkin.sources.lines import LineCounter, LineCounts, judge_lines, parse_documents, right_lines
-from flatkin.workspace import stage, staged, write_and_read
+from flatkin.workspace import staged, write_and_read
 
 logger = logging.getLogger(__name__)
 
@@ -30,15 +30,11 @@ MAIN_SET = "main"
 
 def write_stamped(
     spark: SparkSession, input_path: str, feed: Feed, output_path: str, rowid_source: str, input_format: str = "text"
-) -> DataFrame:
-    """Write each right line as ordinary nested JSON in which every inner map has a uuid and a rowid.
-
-    Returns the rows of :func:`~flatkin.operators.entities.stamp_documents`; stamps are deterministic,
-    so they equal what was written.
-    """
-    stamped = stamp_documents(parse_documents(read_lines(spark, input_path, input_format), feed), feed, rowid_source)
-    stamped.select("stamped").write.text(output_path)
-    return stamped
+) -> LineCounts:
+    """Write each right line as ordinary nested JSON in which every inner map has a uuid and a rowid."""
+    counter = LineCounter(judge_lines(read_lines(spark, input_path, input_format), feed))
+    stamp_documents(right_lines(counter.lines), feed, rowid_source).select("stamped").write.text(output_path)
+    return counter.counts()
 
 
 def write_entity_sets(

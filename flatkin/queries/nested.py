@@ -9,6 +9,7 @@ from flatkin.feed import Envelope
 from flatkin.functions.canonical import with_canonical_json
 from flatkin.functions.values import PlainValue
 from flatkin.operators import nested
+from flatkin.operators.entities import stamp_documents
 from flatkin.operators.versions import current_documents
 from flatkin.plans import documents as jobs
 from flatkin.queries import register
@@ -31,9 +32,13 @@ def unwrap_plain_documents(spark: SparkSession, data_dir: str, prefix: int = 32,
 
 
 def unwrap_stamped_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and return each trademark as ordinary JSON with a uuid and its country in every inner map."""
+    """Write and return each trademark as ordinary JSON with a uuid and its country in every inner map.
+
+    Stamps are deterministic, so the returned documents are the written ones.
+    """
     source, target = register.table_path(data_dir, "trademark_lines"), fresh_output(spark, "stamped")
-    stamped = jobs.write_stamped(spark, source, TRADEMARKS, target, ROWID_SOURCE, input_format="parquet")
+    jobs.write_stamped(spark, source, TRADEMARKS, target, ROWID_SOURCE, input_format="parquet")
+    stamped = stamp_documents(register.trademarks(spark, data_dir), TRADEMARKS, ROWID_SOURCE)
     n_uuids = F.size(F.array_distinct("uuids")).alias("n_uuids")
     return stamped.select("line_id", TRADEMARKS.id_column, "stamped", "without_uuids", n_uuids)
 
