@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flatkin.functions.control import let, named_struct, with_pinned
 from flatkin.functions.descent import container_levels, members
-from flatkin.functions.json_text import STRING_TOKEN, json_array, json_object, plain_decimal, quote
+from flatkin.functions.json_text import STRING_TOKEN, json_array, json_member, json_object, plain_decimal, quote
 from flatkin.functions.values import CONTAINER_KINDS, PlainValue, TaggedValue, Value
 from flatkin.session import allow_repeated_names
 
@@ -104,5 +104,4 @@ def _fill(templates: Column, fillings: Column) -> Column:
 
 def _assemble(template: Column, filled: Column) -> Column:
     names, jsons = template["names"], F.split(filled, "\t")
-    fields = F.slice(F.arrays_zip(names.alias("name"), jsons.alias("json")), 1, F.size(names))
-    return F.when(names.isNull(), json_array(jsons)).otherwise(json_object(F.sort_array(fields)))
+    return F.when(names.isNull(), json_array(jsons)).otherwise(json_object(names, F.zip_with(names, jsons, json_member)))

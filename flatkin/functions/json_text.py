@@ -17,36 +17,41 @@ NUMBER_TOKEN = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
 _SCIENTIFIC = r"^(-?)([0-9]+)\.?([0-9]*)[eE]([-+]?0*[0-9]{1,3})\z"
 # The sign of zero, leading zeros, a fraction of zeros, and zeros after the fraction kept in group 1.
 _NEEDLESS = r"^-(?=[0.]+\z)|(?<![^-])0+(?=[0-9])|\.0*\z|(\.[0-9]*[1-9])0+\z"
-# One field of the scaffold in ``flat_object`` (name, colon, quoted value, bare value), or an outer bracket.
-_SCAFFOLDED_FIELD = rf'\{{"n":({STRING_TOKEN}),"b"(:)(?:false,"t":({STRING_TOKEN})|true,"t":"([^"]*+)")\}}|[\[\]]'
 # Bare numbers that Spark's parser would round to a double: with an exponent, or padded with zeros.
 _ROUNDED_BY_PARSER = r"[0-9](?:[eE][-+]?[0-9]++\s*+[,}\]]|[0-9.]{39})"
 
 
+def escape(text: Column) -> Column:
+    """``text`` as it stands between the quotes of a canonical JSON string."""
+    escaped = F.regexp_extract(F.to_json(F.array(text)), r'(?s)^\["(.*)"\]\z', 1)
+    return F.when(text.rlike(r'["\\\x00-\x1f]'), escaped).otherwise(text)
+
+
 def quote(text: Column) -> Column:
     """The canonical JSON string that holds ``text``, or the JSON null."""
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
 
-def json_object(members: Column) -> Column:
-    """The JSON object for an array of structs with a ``name`` and a ``json`` text, in their order."""
-    pairs = F.transform(members, lambda member: F.concat(quote(member["name"]), F.lit(":"), member["json"]))
-    return F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}"))
+def scalar_member(name: Column, text: Column, is_bare: Column) -> Column:
+    """``"name":"text"``, or without the second pair of quotes if the text ``is_bare``; null without a text."""
+    mark = F.when(is_bare, "").otherwise('"')
+    return F.concat(F.lit('"'), escape(name), F.when(is_bare, '":').otherwise('":"'), escape(text), mark)
 
 
-def json_array(elements: Column) -> Column:
-    """The JSON array for an array of JSON texts; SQL nulls become JSON nulls."""
-    return F.concat(F.lit("["), F.array_join(elements, ",", "null"), F.lit("]"))
+def json_member(name: Column, json: Column) -> Column:
+    """``"name":json``."""
+    return F.concat(quote(name), F.lit(":"), json)
 
 
-def flat_object(fields: Column) -> Column:
-    """The JSON object for an array of structs with ``name``, ``text`` and ``is_bare``, in their order.
+def json_object(names: Column, members: Column) -> Column:
+    """The JSON object of the non-null ``members``, sorted by their ``names``."""
+    ordered = F.sort_array(F.arrays_zip(names.alias("name"), members.alias("member")))["member"]
+    return F.concat(F.lit("{"), F.concat_ws(",", ordered), F.lit("}"))
 
-    A bare text, such as a number, is written without quotes and must need no escapes. Escaping all
-    fields in one call and then dropping the scaffolding is far cheaper than a lambda per field.
-    """
-    scaffold = F.arrays_zip(fields["name"].alias("n"), fields["is_bare"].alias("b"), fields["text"].alias("t"))
-    return F.concat(F.lit("{"), F.regexp_replace(F.to_json(scaffold), _SCAFFOLDED_FIELD, "$1$2$3$4"), F.lit("}"))
+
+def json_array(elements: Column) -> Column:
+    """The JSON array for an array of JSON texts."""
+    return F.concat(F.lit("["), F.concat_ws(",", elements), F.lit("]"))
 
 
 def plain_decimal(number: Column) -> Column:

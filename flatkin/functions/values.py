@@ -37,8 +37,8 @@ _EXACT_TYPE = re.compile(r"tinyint|smallint|int|bigint|decimal\(\d+, ?(?P<scale>
 class Value(ABC):
     """A JSON value held in a column, the *cell*, whose SQL type is ``CELL_TYPE``.
 
-    The abstract methods mention the cell several times, so call them through :meth:`bound` unless the
-    cell is a plain column or a lambda variable. All other methods compute it once.
+    The methods before :meth:`bound` mention the cell several times, so call them through it unless the
+    cell is a plain column or a lambda variable. Those after it compute the cell once.
     """
 
     CELL_TYPE: ClassVar[str]
@@ -56,12 +56,8 @@ class Value(ABC):
         """The name of the value's kind; ``null`` for absent and bad values."""
 
     @abstractmethod
-    def text(self) -> Column:
-        """A scalar's text, null for other kinds: quoted numbers as written, bare ones in plain decimals."""
-
-    @abstractmethod
-    def is_bare(self) -> Column:
-        """Whether a scalar is written without quotes."""
+    def scalar_kind(self) -> Column:
+        """The name of a scalar's kind; null for other kinds."""
 
     @abstractmethod
     def content(self) -> Column:
@@ -75,6 +71,22 @@ class Value(ABC):
     def _as_object(self) -> Column:
         """A VARIANT that is an object exactly if the value is a map."""
 
+    @abstractmethod
+    def _payload(self) -> Column:
+        """The VARIANT of the value without its tag."""
+
+    def scalar_text(self) -> Column:
+        """The text of what is known to be a scalar: a quoted number as written, a bare one in plain decimals."""
+        return self._payload().try_cast("string")
+
+    def text(self) -> Column:
+        """A scalar's text; null for other kinds."""
+        return F.when(self.scalar_kind().isNotNull(), self.scalar_text())
+
+    def is_bare(self) -> Column:
+        """Whether a scalar is written without quotes."""
+        return F.schema_of_variant(self._payload()) != "STRING"
+
     @classmethod
     def fields_in(cls, content: Column) -> Column:
         """The cells of a map's content by name; null for a list's content."""
@@ -141,21 +153,11 @@ class PlainValue(Value):
         return cls(document)
 
     def kind(self) -> Column:
-        scalar_type = F.schema_of_variant(self.cell)
-        return (
-            F.when(_is_object(self.cell), "map")
-            .when(_is_array(self.cell), "list")
-            .when(scalar_type == "STRING", "string")
-            .when(scalar_type == "BOOLEAN", "boolean")
-            .when(scalar_type != "VOID", "number")
-            .otherwise("null")
-        )
-
-    def text(self) -> Column:
-        return F.when(self.content().isNull(), self.cell.try_cast("string"))
+        scalar = F.coalesce(self._kind_of_leaf(), F.lit("null"))
+        return F.when(_is_object(self.cell), "map").when(_is_array(self.cell), "list").otherwise(scalar)
 
-    def is_bare(self) -> Column:
-        return F.schema_of_variant(self.cell) != "STRING"
+    def scalar_kind(self) -> Column:
+        return F.when(self.content().isNull(), self._kind_of_leaf())
 
     def content(self) -> Column:
         return F.when(_is_object(self.cell) | _is_array(self.cell), self.cell)
@@ -166,6 +168,17 @@ class PlainValue(Value):
     def _as_object(self) -> Column:
         return self.cell
 
+    def _payload(self) -> Column:
+        return self.cell
+
+    def _kind_of_leaf(self) -> Column:
+        leaf_type = F.schema_of_variant(self.cell)
+        return (
+            F.when(leaf_type == "STRING", "string")
+            .when(leaf_type == "BOOLEAN", "boolean")
+            .when(leaf_type != "VOID", "number")
+        )
+
 
 class TaggedValue(Value):
     """A value written as an object with exactly one type tag, such as ``{"n": "2.5"}``."""
@@ -191,11 +204,8 @@ class TaggedValue(Value):
             .otherwise("bad_tag")
         )
 
-    def text(self) -> Column:
-        return self._if_single(F.when(self._scalar_kind().isNotNull(), self._payload().try_cast("string")))
-
-    def is_bare(self) -> Column:
-        return F.schema_of_variant(self._payload()) != "STRING"
+    def scalar_kind(self) -> Column:
+        return self._if_single(self._scalar_cases())
 
     def content(self) -> Column:
         """The members of a set get the tag that they would have in a list."""
@@ -222,7 +232,7 @@ class TaggedValue(Value):
     def _is_set(self) -> Column:
         return F.to_json(self.cell["ss"]).rlike(_STRING_SET) | F.to_json(self.cell["ns"]).rlike(_NUMBER_SET)
 
-    def _scalar_kind(self) -> Column:
+    def _scalar_cases(self) -> Column:
         return (
             F.when(F.schema_of_variant(F.coalesce(self.cell["s"], self.cell["b"])) == "STRING", "string")
             .when(self.cell["n"].try_cast("string").rlike(rf"^{NUMBER_TOKEN}\z"), "number")
@@ -231,7 +241,7 @@ class TaggedValue(Value):
 
     def _sound_kind(self) -> Column:
         return self._if_single(
-            self._scalar_kind()
+            self._scalar_cases()
             .when(_is_object(self.cell["m"]), "map")
             .when(_is_array(self.cell["l"]) | self._is_set(), "list")
             .when(F.to_json(self.cell["null"]) == "true", "null")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatkin.functions.control import let, named_struct
-from flatkin.functions.json_text import flat_object
+from flatkin.functions.json_text import json_object, scalar_member
 from flatkin.functions.values import PlainValue, TaggedValue
 
 
@@ -26,11 +26,9 @@ def narrowed_json(narrowed: Column) -> Column:
     def member(field: Column) -> Column:
         number = F.coalesce(field["integer_value"].cast("string"), field["double_value"].cast("string"))
         is_finite_number = number.isNotNull() & ~number.endswith("Infinity")
-        return named_struct(
-            name=field["field_name"], text=F.coalesce(number, field["string_value"]), is_bare=is_finite_number
-        )
+        return scalar_member(field["field_name"], F.coalesce(number, field["string_value"]), is_finite_number)
 
-    return let(F.transform(narrowed, member), flat_object)
+    return json_object(narrowed["field_name"], F.transform(narrowed, member))
 
 
 def _narrow(entry: Column) -> Column:

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from flatkin.feed import Feed
 from flatkin.functions import trails
 from flatkin.functions.canonical import with_canonical_json, with_canonical_text
-from flatkin.functions.control import let, named_struct
-from flatkin.functions.json_text import flat_object, plain_decimal
-from flatkin.operators.records import keyed_sites, record_sites, scalar_fields
+from flatkin.functions.control import let
+from flatkin.functions.json_text import json_object, plain_decimal, quote, scalar_member
+from flatkin.operators.records import is_key_name, keyed_sites, record_json, record_sites
 
 ADJACENCY_KEYS = ["row_id", "pid"]
 
@@ -23,32 +23,37 @@ def adjacency_records(documents: DataFrame, feed: Feed) -> DataFrame:
     """
 
     def surrogate(trail: Column) -> Column:
-        return F.md5(F.to_json(F.array(F.col("line_id").cast("string"), "doc_id", trail)))
+        return F.md5(F.concat_ws("/", "line_id", "doc_id", trail))
 
-    def as_plain(field: Column) -> Column:
-        text = F.when(field["kind"] == "number", plain_decimal(field["text"])).otherwise(field["text"])
-        return named_struct(name=field["name"], text=text, is_bare=field["kind"] != "string")
+    def member(entry: Column) -> Column:
+        value = feed.value_type(entry["value"])
+
+        def written(kind: Column) -> Column:
+            text = F.when(kind == "number", plain_decimal(value.scalar_text())).otherwise(value.scalar_text())
+            return F.when(kind.isNotNull(), let(text, lambda plain: scalar_member(entry["key"], plain, kind != "string")))
+
+        return let(value.scalar_kind(), written)
 
     trail, parent = F.col("trail"), trails.enclosing_record(F.col("trail"))
-    is_child = trail != ""
-    linked = record_sites(documents, feed).withColumns(
+    is_child, names, members = trail != "", F.col("entries.key"), F.col("members")
+    linked = record_sites(documents, feed).withColumn("parent", parent).withColumns(
         {
             "row_id": F.when(is_child, surrogate(trail)),
-            "pid": F.when(parent != "", surrogate(parent)).when(is_child, F.col("doc_id")),
-            "parent_pointer": F.when(is_child, trails.pointer(parent)),
-            "own": F.sort_array(F.transform(scalar_fields(F.col("entries"), feed.value_type, F.lit(True)), as_plain)),
+            "pid": F.when(F.col("parent") != "", surrogate(F.col("parent"))).when(is_child, F.col("doc_id")),
+            "members": F.transform("entries", member),
         }
     )
-    keys = F.array(*[named_struct(name=F.lit(key), text=F.col(key), is_bare=F.lit(False)) for key in ADJACENCY_KEYS])
-    with_keys = F.concat(keys, F.filter("own", lambda field: ~field["name"].isin(ADJACENCY_KEYS)))
+    keys = F.array(*[F.concat(F.lit(f'"{key}":'), quote(F.col(key))) for key in ADJACENCY_KEYS])
+    others = F.zip_with(names, members, lambda name, written: F.when(~name.isin(ADJACENCY_KEYS), written))
+    fields, with_keys = json_object(names, members), json_object(F.concat(names, F.lit(ADJACENCY_KEYS)), F.concat(others, keys))
     return linked.select(
         "line_id",
         "pointer",
         "table_name",
         *ADJACENCY_KEYS,
-        "parent_pointer",
-        flat_object(F.col("own")).alias("fields"),
-        let(F.when(is_child, with_keys).otherwise(F.col("own")), flat_object).alias("record"),
+        F.when(is_child, trails.pointer(F.col("parent"))).alias("parent_pointer"),
+        fields.alias("fields"),
+        F.when(is_child, with_keys).otherwise(fields).alias("record"),
     )
 
 
@@ -60,11 +65,11 @@ def records_to_depth(documents: DataFrame, feed: Feed, max_depth: int) -> DataFr
 
     def stays_nested(entry: Column) -> Column:
         is_container = value_type(entry["value"]).content().isNotNull()
-        return (F.col("depth") == max_depth) & is_container & ~F.array_contains("keys.name", entry["key"])
+        return (F.col("depth") == max_depth) & is_container & ~is_key_name(entry["key"])
 
     sites = keyed_sites(documents, feed).where(F.col("depth") <= max_depth)
     nested = value_type.of_document(F.to_variant_object(F.map_from_entries(F.filter("entries", stays_nested))))
-    sites = with_canonical_json(sites, "_nested", nested).withColumn("_flat", flat_object(F.col("fields")))
+    sites = with_canonical_json(sites, "_nested", nested).withColumn("_flat", record_json(feed))
     comma = F.when(F.col("_nested") == "{}", "").otherwise(",")
     both = F.concat(F.substring("_flat", 1, F.length("_flat") - 1), comma, F.substr("_nested", F.lit(2)))
     kept = [name for name in documents.columns if name != "doc"]

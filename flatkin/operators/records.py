@@ -8,6 +8,7 @@ document's id, and the position ``f_row`` in each enclosing list. Keys replace s
 Nothing here shuffles or needs a schema, so the cost per document is the same at any scale.
 """
 
+import re
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -16,9 +17,8 @@ from pyspark.sql import functions as F
 from flatkin.feed import Feed
 from flatkin.functions import trails
 from flatkin.functions.control import let, named_struct
-from flatkin.functions.json_text import flat_object
+from flatkin.functions.json_text import json_object, scalar_member
 from flatkin.functions.trails import POSITION_MARK
-from flatkin.functions.values import Value
 from flatkin.operators.nodes import explode_containers
 
 # In a record's ``fields``, keys have these kinds instead of a value's.
@@ -30,19 +30,20 @@ POSITION_SUFFIX = "_row"
 # A list's name and position in a named trail, unless a list of the same name lies further in.
 KEYED_STEP = rf"(?s)/([^/]*+)/{POSITION_MARK}([0-9]++)(?!.*/\1/{POSITION_MARK})"
 
-_SITE_COLUMNS = ["named_trail", "entries", "keys"]
+_SITE_COLUMNS = ["named_trail", "entries", "is_map", "key_names", "key_texts"]
 
 
 def split_records(documents: DataFrame, feed: Feed) -> DataFrame:
     """One row per record. Other columns of ``documents`` are kept, and ``doc`` gives way to:
 
     * ``table_name``, and ``record`` as canonical JSON
-    * ``fields``: the same as ``array<struct<name, kind, text, is_bare>>``, sorted by name
+    * ``fields``: the same as ``array<struct<name, kind, text>>``
     * where the record comes from: ``trail``, ``pointer``, ``route``, ``depth`` and ``is_element``
 
     Columns that a query does not select are never computed.
     """
-    return keyed_sites(documents, feed).withColumn("record", _record_json()).drop(*_SITE_COLUMNS)
+    contents = {"record": record_json(feed), "fields": _fields(feed)}
+    return keyed_sites(documents, feed).withColumns(contents).drop(*_SITE_COLUMNS)
 
 
 def explode_fields(records: DataFrame, *keep: str) -> DataFrame:
@@ -68,25 +69,27 @@ def record_sites(documents: DataFrame, feed: Feed) -> DataFrame:
 
 
 def keyed_sites(documents: DataFrame, feed: Feed) -> DataFrame:
-    """The :func:`record_sites` that no key replaces, with their ``keys`` and ``fields``."""
-    sites = record_sites(documents, feed).where(~_is_replaced(feed.id_field))
-    return sites.withColumn("keys", _keys(feed.id_field)).withColumn("fields", _fields(feed)).drop("is_scalar")
+    """The :func:`record_sites` that no key replaces, with the arrays ``key_names`` and ``key_texts``."""
+    return record_sites(documents, feed).where(~_is_replaced(feed.id_field)).withColumns(_keys(feed.id_field))
 
 
-def scalar_fields(entries: Column, value_type: type[Value], may_be_bare: Column) -> Column:
-    """The non-null scalars among ``entries``; a number loses its quotes only where it ``may_be_bare``."""
+def is_key_name(name: Column) -> Column:
+    """Whether a key of the keyed site in this row has this name."""
+    return F.array_contains("key_names", name)
 
-    def field(entry: Column) -> Column:
-        value = value_type(entry["value"])
-        is_bare = value.is_bare() & (may_be_bare | (value.kind() == "boolean"))
-        return let(
-            value.text(),
-            lambda text: F.when(
-                text.isNotNull(), named_struct(name=entry["key"], kind=value.kind(), text=text, is_bare=is_bare)
-            ),
-        )
 
-    return F.filter(F.transform(entries, field), lambda found: found.isNotNull())
+@cache
+def record_json(feed: Feed) -> Column:
+    """The canonical JSON of a keyed site. In tagged feeds an element's ``number_field`` is written as a string."""
+
+    def own_member(entry: Column) -> Column:
+        name, value = entry["key"], feed.value_type(entry["value"])
+        is_bare = value.is_bare() & (F.col("is_map") | (name != "number_field")) if feed.tagged else value.is_bare()
+        member = let(value.scalar_text(), lambda text: let(is_bare, lambda bare: scalar_member(name, text, bare)))
+        return F.when(value.scalar_kind().isNotNull() & ~is_key_name(name), member)
+
+    keys = F.zip_with("key_names", "key_texts", lambda name, text: scalar_member(name, text, F.lit(False)))
+    return json_object(F.concat("key_names", "entries.key"), F.concat(keys, F.transform("entries", own_member)))
 
 
 @cache
@@ -101,7 +104,7 @@ def _site_columns(feed: Feed) -> list[dict[str, Column]]:
         {
             "trail": F.coalesce(trails.to_element(trail, position), trail),
             "entries": F.coalesce(F.map_entries("map_fields"), as_entry),
-            "is_scalar": position.isNotNull(),
+            "is_map": position.isNull(),
         },
         {"named_trail": trails.name_inner_lists(trail)},
         {"route": trails.route(F.col("named_trail"))},
@@ -114,6 +117,7 @@ def _site_columns(feed: Feed) -> list[dict[str, Column]]:
     ]
 
 
+@cache
 def _is_replaced(id_field: str) -> Column:
     """Whether a site lies in a field that is named like the id, or like the position in a list above it."""
     named = F.col("named_trail")
@@ -123,27 +127,28 @@ def _is_replaced(id_field: str) -> Column:
 
 
 @cache
-def _keys(id_field: str) -> Column:
-    def key(name: Column, kind: str, text: Column) -> Column:
-        return named_struct(name=name, kind=F.lit(kind), text=text, is_bare=F.lit(False))
-
-    lists, positions = (F.regexp_extract_all("named_trail", F.lit(KEYED_STEP), group) for group in (1, 2))
-    position_keys = F.zip_with(
-        lists,
-        positions,
-        lambda name, at: key(F.concat(trails.unescape_name(name), F.lit(POSITION_SUFFIX)), POSITION_KEY, at),
-    )
-    return F.array_append(position_keys, key(F.lit(id_field), ID_KEY, F.col("doc_id")))
+def _keys(id_field: str) -> dict[str, Column]:
+    """The id comes first, and wins over a position key of the same name."""
+    suffixed = F.replace("named_trail", F.lit(f"/{POSITION_MARK}"), F.lit(f"{POSITION_SUFFIX}/{POSITION_MARK}"))
+    id_step = re.escape(id_field.replace("~", "~0").replace("/", "~1"))
+    steps, positions = (F.regexp_extract_all(suffixed, F.lit(f"(?!/{id_step}/){KEYED_STEP}"), group) for group in (1, 2))
+    return {
+        "key_names": F.array_prepend(F.transform(steps, trails.unescape_name), id_field),
+        "key_texts": F.array_prepend(positions, F.col("doc_id")),
+    }
 
 
 @cache
 def _fields(feed: Feed) -> Column:
-    """In tagged feeds the ``number_field`` of a scalar element is written as a string."""
-    may_be_bare = ~F.col("is_scalar") if feed.tagged else F.lit(True)
-    entries = F.filter("entries", lambda entry: ~F.array_contains("keys.name", entry["key"]))
-    return F.sort_array(F.concat("keys", scalar_fields(entries, feed.value_type, may_be_bare)))
+    def key_field(name: Column, text: Column) -> Column:
+        return named_struct(name=name, kind=F.when(name == feed.id_field, ID_KEY).otherwise(POSITION_KEY), text=text)
 
+    def own_field(entry: Column) -> Column:
+        name, value = entry["key"], feed.value_type(entry["value"])
+        return let(
+            F.when(~is_key_name(name), value.scalar_kind()),
+            lambda kind: F.when(kind.isNotNull(), named_struct(name=name, kind=kind, text=value.scalar_text())),
+        )
 
-@cache
-def _record_json() -> Column:
-    return flat_object(F.col("fields"))
+    own = F.filter(F.transform("entries", own_field), lambda field: field.isNotNull())
+    return F.concat(F.zip_with("key_names", "key_texts", key_field), own)

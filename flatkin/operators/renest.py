@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flatkin.feed import Feed
 from flatkin.functions import trails
 from flatkin.functions.control import named_struct
-from flatkin.functions.json_text import json_array, json_object
+from flatkin.functions.json_text import json_array, json_member, json_object
 from flatkin.functions.trails import INNER_LIST, POSITION_MARK
 from flatkin.functions.values import PlainValue
 from flatkin.operators.records import KEYED_STEP, POSITION_SUFFIX
@@ -102,11 +102,11 @@ def _template() -> Column:
     """A container's JSON with holes. An element whose record only wraps a scalar or a list is that value."""
     members, first = F.col("members"), F.get("members", 0)
     is_element = F.get("container", F.size("container") - 1)["position"].isNotNull()
-    fields = F.arrays_zip(members["step"]["name"].alias("name"), members["json"].alias("json"))
+    names = members["step"]["name"]
     return (
         F.when(first["step"]["position"].isNotNull(), json_array(members["json"]))
         .when(is_element & (F.size(members) == 1) & first["may_stand_alone"], first["json"])
-        .otherwise(json_object(fields))
+        .otherwise(json_object(names, F.zip_with(names, members["json"], json_member)))
     )
 
 
