@@ -39,8 +39,8 @@ def scalar_member(name: Column, text: Column, is_bare: Column) -> Column:
 
 
 def json_member(name: Column, json: Column) -> Column:
-    """``"name":json``."""
-    return F.concat(quote(name), F.lit(":"), json)
+    """``"name":json``; null without a name."""
+    return F.concat(F.lit('"'), escape(name), F.lit('":'), json)
 
 
 def json_object(names: Column, members: Column) -> Column:

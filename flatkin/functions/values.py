@@ -208,13 +208,13 @@ class TaggedValue(Value):
         return self._if_single(self._scalar_cases())
 
     def content(self) -> Column:
-        """The members of a set get the tag that they would have in a list."""
+        """Strings, being commonest, are ruled out first. A set's members get the tag they would have in a list."""
         members = F.try_variant_get(self._payload(), "$", "array<variant>")
         tagged_members = F.transform(members, lambda member: F.create_map(F.substring(self.tag(), 1, 1), member))
-        return self._if_single(
-            F.when(_is_object(self.cell["m"]) | _is_array(self.cell["l"]), self._payload()).when(
-                self._is_set(), F.to_variant_object(tagged_members)
-            )
+        return (
+            F.when(self.cell["s"].isNotNull() | (F.size(self.cell) != 1), None)
+            .when(_is_object(self.cell["m"]) | _is_array(self.cell["l"]), self._payload())
+            .when(self._is_set(), F.to_variant_object(tagged_members))
         )
 
     def is_map(self) -> Column:
