@@ -3,7 +3,7 @@
 import json
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -33,3 +33,8 @@ def named_struct(**fields: Column) -> Column:
 def constant(content: dict | list, data_type: str) -> Column:
     """A nested literal. Catalyst folds it once, and it costs one call however many entries it has."""
     return F.from_json(F.lit(json.dumps(content)), data_type)
+
+
+def constant_rows(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """A frame of a few given rows, or none. Unlike ``createDataFrame`` it starts no Python worker."""
+    return spark.range(1, numPartitions=1).select(F.inline(constant(rows, f"array<struct<{schema}>>")))

@@ -33,9 +33,13 @@ def quote(text: Column) -> Column:
 
 
 def scalar_member(name: Column, text: Column, is_bare: Column) -> Column:
-    """``"name":"text"``, or without the second pair of quotes if the text ``is_bare``; null without a text."""
-    mark = F.when(is_bare, "").otherwise('"')
-    return F.concat(F.lit('"'), escape(name), F.when(is_bare, '":').otherwise('":"'), escape(text), mark)
+    """``"name":"text"``, or without the second pair of quotes if the text ``is_bare``, as a number is."""
+    return F.when(is_bare, json_member(name, text)).otherwise(string_member(name, let(text, escape)))
+
+
+def string_member(name: Column, escaped: Column) -> Column:
+    """``"name":"escaped"``, for a text that needs no further escapes."""
+    return F.concat(F.lit('"'), escape(name), F.lit('":"'), escaped, F.lit('"'))
 
 
 def json_member(name: Column, json: Column) -> Column:

@@ -17,6 +17,11 @@ POSITION_MARK = "~#"
 INNER_LIST = "elem"
 
 
+def escape_literal(name: str) -> str:
+    """:func:`escape_name` for a name that is known in advance."""
+    return name.replace("~", "~0").replace("/", "~1")
+
+
 def escape_name(name: Column) -> Column:
     """A field name as one step of a pointer."""
     return F.replace(F.replace(name, F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))

@@ -12,7 +12,7 @@ from flatkin.functions.canonical import with_canonical_json
 from flatkin.functions.values import PlainValue, TaggedValue
 from flatkin.operators.nested import unwrap
 from flatkin.operators.nodes import explode_values
-from flatkin.operators.records import is_key_name, keyed_sites
+from flatkin.operators.records import is_key_name, key_text, keyed_sites
 from flatkin.sources.lines import state_counts
 
 
@@ -64,11 +64,11 @@ def repeated_ids(documents: DataFrame, feed: Feed) -> DataFrame:
 def overridden_fields(documents: DataFrame, feed: Feed) -> DataFrame:
     """The fields of child records that a key of the same name replaces, with the value that is lost."""
     sites = keyed_sites(documents, feed).where(F.col("trail") != "")
-    lost = F.filter("entries", lambda entry: is_key_name(entry["key"]))
+    lost = F.filter("entries", lambda entry: is_key_name(entry["key"], feed))
     fields = sites.select("*", F.inline(lost).alias("key_name", "_lost")).withColumns(
         {
             "pointer": trails.to_field(F.col("pointer"), F.col("key_name")),
-            "key_value": F.map_from_arrays("key_names", "key_texts")[F.col("key_name")],
+            "key_value": key_text(F.col("key_name"), feed),
         }
     )
     value = feed.value("_lost")

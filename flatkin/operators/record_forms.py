@@ -65,7 +65,7 @@ def records_to_depth(documents: DataFrame, feed: Feed, max_depth: int) -> DataFr
 
     def stays_nested(entry: Column) -> Column:
         is_container = value_type(entry["value"]).content().isNotNull()
-        return (F.col("depth") == max_depth) & is_container & ~is_key_name(entry["key"])
+        return (F.col("depth") == max_depth) & is_container & ~is_key_name(entry["key"], feed)
 
     sites = keyed_sites(documents, feed).where(F.col("depth") <= max_depth)
     nested = value_type.of_document(F.to_variant_object(F.map_from_entries(F.filter("entries", stays_nested))))

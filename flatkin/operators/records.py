@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from flatkin.feed import Feed
 from flatkin.functions import trails
 from flatkin.functions.control import let, named_struct
-from flatkin.functions.json_text import json_object, scalar_member
+from flatkin.functions.json_text import escape, json_object, scalar_member, string_member
 from flatkin.functions.trails import POSITION_MARK
 from flatkin.operators.nodes import explode_containers
 
@@ -30,7 +30,7 @@ POSITION_SUFFIX = "_row"
 # A list's name and position in a named trail, unless a list of the same name lies further in.
 KEYED_STEP = rf"(?s)/([^/]*+)/{POSITION_MARK}([0-9]++)(?!.*/\1/{POSITION_MARK})"
 
-_SITE_COLUMNS = ["named_trail", "entries", "is_map", "key_names", "key_texts"]
+_SITE_COLUMNS = ["container_trail", "named_trail", "entries", "is_map", "position_names", "positions"]
 
 
 def split_records(documents: DataFrame, feed: Feed) -> DataFrame:
@@ -69,13 +69,18 @@ def record_sites(documents: DataFrame, feed: Feed) -> DataFrame:
 
 
 def keyed_sites(documents: DataFrame, feed: Feed) -> DataFrame:
-    """The :func:`record_sites` that no key replaces, with the arrays ``key_names`` and ``key_texts``."""
-    return record_sites(documents, feed).where(~_is_replaced(feed.id_field)).withColumns(_keys(feed.id_field))
+    """The :func:`record_sites` that no key replaces, with the arrays ``position_names`` and ``positions``."""
+    return record_sites(documents, feed).where(~_is_replaced(feed.id_field)).withColumns(_position_keys(feed.id_field))
 
 
-def is_key_name(name: Column) -> Column:
-    """Whether a key of the keyed site in this row has this name."""
-    return F.array_contains("key_names", name)
+def is_key_name(name: Column, feed: Feed) -> Column:
+    """Whether the keyed site in this row has a key of this name."""
+    return (name == feed.id_field) | F.array_contains("position_names", name)
+
+
+def key_text(name: Column, feed: Feed) -> Column:
+    """The text of this key of the keyed site in this row."""
+    return F.when(name == feed.id_field, F.col("doc_id")).otherwise(F.map_from_arrays("position_names", "positions")[name])
 
 
 @cache
@@ -85,11 +90,18 @@ def record_json(feed: Feed) -> Column:
     def own_member(entry: Column) -> Column:
         name, value = entry["key"], feed.value_type(entry["value"])
         is_bare = value.is_bare() & (F.col("is_map") | (name != "number_field")) if feed.tagged else value.is_bare()
-        member = let(value.scalar_text(), lambda text: let(is_bare, lambda bare: scalar_member(name, text, bare)))
-        return F.when(value.scalar_kind().isNotNull() & ~is_key_name(name), member)
-
-    keys = F.zip_with("key_names", "key_texts", lambda name, text: scalar_member(name, text, F.lit(False)))
-    return json_object(F.concat("key_names", "entries.key"), F.concat(keys, F.transform("entries", own_member)))
+        member = scalar_member(name, value.scalar_text(), is_bare)
+        return F.when(value.scalar_kind().isNotNull() & ~is_key_name(name, feed), member)
+
+    id_name = F.lit(feed.id_field)
+    return json_object(
+        F.concat(F.array(id_name), "position_names", "entries.key"),
+        F.concat(
+            F.array(string_member(id_name, escape(F.col("doc_id")))),
+            F.zip_with("position_names", "positions", string_member),
+            F.transform("entries", own_member),
+        ),
+    )
 
 
 @cache
@@ -102,6 +114,7 @@ def _site_columns(feed: Feed) -> list[dict[str, Column]]:
     table_suffix = trails.unescape_name(F.replace(route, F.lit("/"), F.lit("_")))
     return [
         {
+            "container_trail": trail,
             "trail": F.coalesce(trails.to_element(trail, position), trail),
             "entries": F.coalesce(F.map_entries("map_fields"), as_entry),
             "is_map": position.isNull(),
@@ -120,35 +133,34 @@ def _site_columns(feed: Feed) -> list[dict[str, Column]]:
 @cache
 def _is_replaced(id_field: str) -> Column:
     """Whether a site lies in a field that is named like the id, or like the position in a list above it."""
-    named = F.col("named_trail")
-    like_id = F.concat(named, F.lit("/")).contains(F.concat(trails.to_field(F.lit(""), F.lit(id_field)), F.lit("/")))
-    like_position = rf"(?s)/([^/]*+)/{POSITION_MARK}.*/\1{POSITION_SUFFIX}(?:/|\z)"
-    return like_id | (named.contains(POSITION_SUFFIX) & named.rlike(like_position))
+    like_id = f"/{trails.escape_literal(id_field)}"
+    like_key = rf"(?s)(?:{re.escape(like_id)}|/([^/]*+)/{POSITION_MARK}.*/\1{POSITION_SUFFIX})(?:/|\z)"
+    # Hardly any site is, and the cheap test on its container's trail spares the others the pattern.
+    may_be = F.col("container_trail").contains(like_id) | F.col("container_trail").contains(POSITION_SUFFIX)
+    return may_be & F.col("named_trail").rlike(like_key)
 
 
 @cache
-def _keys(id_field: str) -> dict[str, Column]:
-    """The id comes first, and wins over a position key of the same name."""
+def _position_keys(id_field: str) -> dict[str, Column]:
+    """The id wins over a position key of the same name."""
     suffixed = F.replace("named_trail", F.lit(f"/{POSITION_MARK}"), F.lit(f"{POSITION_SUFFIX}/{POSITION_MARK}"))
-    id_step = re.escape(id_field.replace("~", "~0").replace("/", "~1"))
+    id_step = re.escape(trails.escape_literal(id_field))
     steps, positions = (F.regexp_extract_all(suffixed, F.lit(f"(?!/{id_step}/){KEYED_STEP}"), group) for group in (1, 2))
-    return {
-        "key_names": F.array_prepend(F.transform(steps, trails.unescape_name), id_field),
-        "key_texts": F.array_prepend(positions, F.col("doc_id")),
-    }
+    return {"position_names": F.transform(steps, trails.unescape_name), "positions": positions}
 
 
 @cache
 def _fields(feed: Feed) -> Column:
-    def key_field(name: Column, text: Column) -> Column:
-        return named_struct(name=name, kind=F.when(name == feed.id_field, ID_KEY).otherwise(POSITION_KEY), text=text)
+    def position_field(name: Column, text: Column) -> Column:
+        return named_struct(name=name, kind=F.lit(POSITION_KEY), text=text)
 
     def own_field(entry: Column) -> Column:
         name, value = entry["key"], feed.value_type(entry["value"])
         return let(
-            F.when(~is_key_name(name), value.scalar_kind()),
+            F.when(~is_key_name(name, feed), value.scalar_kind()),
             lambda kind: F.when(kind.isNotNull(), named_struct(name=name, kind=kind, text=value.scalar_text())),
         )
 
     own = F.filter(F.transform("entries", own_field), lambda field: field.isNotNull())
-    return F.concat(F.zip_with("key_names", "key_texts", key_field), own)
+    id_field = named_struct(name=F.lit(feed.id_field), kind=F.lit(ID_KEY), text=F.col("doc_id"))
+    return F.concat(F.array(id_field), F.zip_with("position_names", "positions", position_field), own)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Row
 
 from flatkin import storage
 from flatkin.feed import Feed
+from flatkin.functions.control import constant_rows
 from flatkin.plans.normalize import normalize_lines
 from flatkin.sources.files import is_small
 
@@ -70,7 +71,7 @@ def run_requests(requests: DataFrame, sources: Mapping[str, Source], output_root
             return {"request_id": request.request_id, "outcome": "rejected"}
 
     with ThreadPoolExecutor(concurrency) as pool:
-        return requests.sparkSession.createDataFrame(list(pool.map(run, queue)), _OUTCOME_SCHEMA)
+        return constant_rows(requests.sparkSession, list(pool.map(run, queue)), _OUTCOME_SCHEMA)
 
 
 def _run(request: Row, sources: Mapping[str, Source], output_root: str) -> dict:

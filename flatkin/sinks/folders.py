@@ -46,8 +46,6 @@ def write_table_lines(rows: DataFrame, line: Column, path: str) -> int:
 def read_table_lines(spark: SparkSession, path: str) -> DataFrame:
     """What :func:`write_table_lines` wrote: ``table_name``, ``line`` and the ``file`` that holds it."""
     lines = spark.read.schema(f"value string, `{FOLDER_COLUMN}` string").text(storage.literal(path), lineSep="\n")
-    if not lines.inputFiles():
-        return spark.createDataFrame([], "table_name string, line string, file string")
     return lines.select(
         stored_table_name(spark, path), F.col("value").alias("line"), F.col("_metadata.file_path").alias("file")
     )

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from flatkin import storage
+from flatkin.functions.control import constant_rows
 from flatkin.sinks.folders import FOLDER_COLUMN
 from flatkin.sinks.parquet import only_table
 
@@ -60,7 +61,7 @@ class Ledger:
         if loads is None:
             loads = [note["load"] for note in self.notes()]
         if not loads:
-            return self.spark.createDataFrame([], schema)
+            return constant_rows(self.spark, [], schema)
         folders = [storage.literal(_load_folder(self.root, area, load)) for load in loads]
         reader = self.spark.read.schema(StructType.fromDDL(schema).add("load", "string"))
         return reader.option("basePath", storage.join(self.root, area)).parquet(*folders).drop("load")
