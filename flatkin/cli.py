@@ -135,7 +135,7 @@ def _parser() -> argparse.ArgumentParser:
 
     stamp, split = add("stamp", _stamp), add("split", _split)
     for sub in (stamp, split):
-        sub.add_argument("--rowid-from", default="country", help="top-level field that rowid repeats (default: country)")
+        sub.add_argument("--rowid-from", default="country", help="field that rowid repeats (default: country)")
     split.add_argument("--lists", nargs="+", required=True, help="top-level lists whose maps are entities")
     split.add_argument("--maps", nargs="+", default=[], help="top-level maps that are entities")
 

@@ -104,4 +104,5 @@ def _fill(templates: Column, fillings: Column) -> Column:
 
 def _assemble(template: Column, filled: Column) -> Column:
     names, jsons = template["names"], F.split(filled, "\t")
-    return F.when(names.isNull(), json_array(jsons)).otherwise(json_object(names, F.zip_with(names, jsons, json_member)))
+    as_object = json_object(names, F.zip_with(names, jsons, json_member))
+    return F.when(names.isNull(), json_array(jsons)).otherwise(as_object)

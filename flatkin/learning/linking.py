@@ -22,7 +22,7 @@ DETAILS = ["name", "city", "postcode", "country"]
 _SORTS = ["words", "words_in_city", "word", "spelling", "abbreviation", "address"]
 # A name gets this many spellings with a gap; the gaps widen beyond one letter so as to cover all of it.
 _N_GAPS = 64
-_ABBREVIATION_LENGTH = 3
+_FIRST_WORD_ABBREVIATED = r"^(\S{3})\S*"
 # With equal weights, a match takes about three agreeing features.
 _UNTRAINED_INTERCEPT = -2.75
 
@@ -38,7 +38,7 @@ def link_mentions(mentions: DataFrame, parties: DataFrame, min_probability: floa
     labels = keyed.where(F.col("split") == TRAIN).groupBy("mention").agg(F.mode("label", True).alias("label"))
     scored = candidates.withColumn("probability", _learn_probability(candidates.join(labels, "mention")))
     likely = scored.where(F.col("probability") >= min_probability).select("mention", "probability", "party_id")
-    best = latest(likely, "mention", ["probability", "party_id"]).select("mention", F.col("party_id").alias("predicted"))
+    best = latest(likely, "mention", ["probability", "party_id"]).selectExpr("mention", "party_id AS predicted")
     return lookup(keyed, stage(best), "mention", spread_by=mentions.columns).drop("mention")
 
 
@@ -54,7 +54,7 @@ def _candidates(mentions: DataFrame, parties: DataFrame) -> DataFrame:
         F.array(*[F.count_if(F.col("sort") == sort) for sort in _SORTS]).alias("n_hits")
     )
     details = stage(parties.select("party_id", F.struct(*DETAILS).alias("party")))
-    compared = lookup(pairs, details, "party_id", spread_by=["mention"], how="inner")
+    compared = lookup(pairs, details, "party_id", spread_by=["mention"], how="inner", costly=True)
     return compared.select("mention", "party_id", _features(F.col("mention"), F.col("party")).alias("features"))
 
 
@@ -76,7 +76,7 @@ def _explode_signatures(rows: DataFrame, column: str) -> DataFrame:
         "words_in_city": F.transform(F.concat(stems, words), lambda text: F.concat(text, F.lit("/"), details["city"])),
         "word": words,
         "spelling": F.transform(starts, lambda start: F.overlay(letters, F.lit(""), start, gap)),
-        "abbreviation": F.array(F.regexp_replace(F.array_join(words, " "), rf"^(\S{{{_ABBREVIATION_LENGTH}}})\S*", "$1")),
+        "abbreviation": F.array(F.regexp_replace(F.array_join(words, " "), _FIRST_WORD_ABBREVIATED, "$1")),
         "address": F.array(F.concat(details["city"], F.lit("/"), details["postcode"])),
     }
     sorts = F.array(*[named_struct(sort=F.lit(sort), texts=F.array_distinct(texts[sort])) for sort in _SORTS])
@@ -116,8 +116,10 @@ def _learn_probability(labelled: DataFrame) -> Column:
     examples, seen = stage_measured(labelled.select("features", is_right.alias("label")), F.avg("label").alias("share"))
     if seen["share"] in (None, 0.0, 1.0):
         return _logistic(F.col("features"), _UNTRAINED_INTERCEPT)
-    model = LogisticRegression(regParam=1e-3, maxIter=20).fit(examples.withColumn("features", array_to_vector("features")))
-    weighted = F.zip_with("features", F.lit(model.coefficients.toArray().tolist()), lambda value, weight: value * weight)
+    vectors = examples.withColumn("features", array_to_vector("features"))
+    model = LogisticRegression(regParam=1e-3, maxIter=20).fit(vectors)
+    weights = F.lit(model.coefficients.toArray().tolist())
+    weighted = F.zip_with("features", weights, lambda value, weight: value * weight)
     return _logistic(weighted, model.intercept)
 
 

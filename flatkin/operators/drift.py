@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from flatkin.feed import Feed
 from flatkin.functions import trails
+from flatkin.functions.control import named_struct
 from flatkin.functions.values import SCALAR_KINDS
 from flatkin.operators.nodes import explode_layout, explode_values
-from flatkin.operators.skew import lookup
+from flatkin.operators.skew import lookup, with_group_total
 from flatkin.sources.lines import parse_documents
 from flatkin.workspace import stage, stage_measured
 
@@ -63,17 +64,13 @@ def renamed_fields(
     it; rarer ones miss weeks by chance. This also bounds the fields compared by the size of a typical
     document, however many names the feed uses. The ``score`` weighs three signs:
 
-    * ``value_similarity``: the cosine between the frequencies of the fields' words and character patterns
+    * ``value_similarity``: the overlap, from 0 to 1, of the words, letter pairs and patterns in their values
     * ``same_parent``: whether they lie in the same map
     * ``gap_weeks``: how far the new field's first week is from the week after the old one's last
     """
     fields = _changing_fields(weekly_drift(documents, feed, time_column), feed, min_share)
     values = explode_values(documents, feed).select("line_id", F.struct("path", "kind").alias("field"), "text")
-    values = lookup(values, fields, "field", spread_by=["line_id"], how="inner")
-    counts = values.select("field", "span", F.explode(_traits(F.col("text"))).alias("trait"))
-    counts = stage(counts.groupBy("field", "span", "trait").agg(F.sqrt(F.count("*")).alias("weight")))
-    norms = counts.groupBy("field").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    unit = lookup(counts, stage(norms), "field", spread_by=["trait"]).withColumn("weight", F.col("weight") / F.col("norm"))
+    unit = _trait_vectors(lookup(values, fields, "field", spread_by=["line_id"], how="inner"))
 
     old, new = unit.where("span.is_dropped").alias("old"), unit.where("span.is_added").alias("new")
     may_follow = (F.col("old.field.kind") == F.col("new.field.kind")) & (
@@ -107,10 +104,24 @@ def _changing_fields(drift: DataFrame, feed: Feed, min_share: float) -> DataFram
     return stage(changing.select(F.struct("path", "kind").alias("field"), span.alias("span")))
 
 
-def _traits(text: Column) -> Column:
-    """A value's words, and its pattern, in which runs of letters and of digits are one symbol each."""
-    pattern = F.regexp_replace(F.regexp_replace(text, r"\p{L}+", "a"), r"\p{N}+", "9")
-    return F.array_append(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0), F.concat(F.lit("~"), pattern))
+def _trait_vectors(values: DataFrame) -> DataFrame:
+    """Each field as a unit vector over ``trait``, in which words, letter pairs and patterns weigh the same.
+
+    In a value's pattern, each run of letters and each run of digits is one symbol.
+    """
+    pattern = F.regexp_replace(F.regexp_replace("text", r"\p{L}+", "a"), r"\p{N}+", "9")
+    sorts = {
+        "word": F.regexp_extract_all("text", F.lit(r"([\p{L}\p{N}]+)")),
+        "pair": F.regexp_extract_all("text", F.lit(r"(?=([\p{L}\p{N}]{2}))")),
+        "pattern": F.array(pattern),
+    }
+    sorted_texts = F.array(*[named_struct(sort=F.lit(sort), texts=texts) for sort, texts in sorts.items()])
+    traits = values.select("field", "span", F.inline(sorted_texts)).withColumn("text", F.explode("texts"))
+    counts = stage(traits.groupBy("field", "span", "sort", "text").count())
+    parts = counts.withColumn("part", F.struct("field", "sort"))
+    shares = with_group_total(parts, "part", "total", F.sum, F.col("count"), spread_by=["text"])
+    weight = F.sqrt(F.col("count") / F.col("total") / len(sorts))
+    return shares.select("field", "span", F.struct("sort", "text").alias("trait"), weight.alias("weight"))
 
 
 def _best_successors(pairs: DataFrame, min_score: float) -> DataFrame:

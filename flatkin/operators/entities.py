@@ -74,7 +74,8 @@ def shared_entity_links(documents: DataFrame, feed: Feed, list_name: str) -> Dat
     The key is a hash of the canonical JSON, so an entity has the same key in every run.
     """
     maps = extract_list(documents, feed, list_name)
-    return maps.select("doc_id", "position", F.col("element").alias("entity"), F.sha2("element", 256).alias("entity_key"))
+    key = F.sha2("element", 256).alias("entity_key")
+    return maps.select("doc_id", "position", F.col("element").alias("entity"), key)
 
 
 def distinct_entities(links: DataFrame) -> DataFrame:

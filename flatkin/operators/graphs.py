@@ -22,7 +22,9 @@ def follow_parents(nodes: DataFrame) -> DataFrame:
     runs into a cycle.
     """
     chain, onward = F.col("chain"), F.col("onward")
-    start = named_struct(top=F.col("node"), top_parent=F.col("parent"), n_steps=F.lit(0).cast("bigint"), has_ended=F.isnull("parent"))
+    start = named_struct(
+        top=F.col("node"), top_parent=F.col("parent"), n_steps=F.lit(0).cast("bigint"), has_ended=F.isnull("parent")
+    )
     extended = F.when(onward.isNull(), chain.withField("has_ended", F.lit(True))).otherwise(
         onward.withField("n_steps", chain["n_steps"] + 1 + onward["n_steps"])
     )
@@ -31,7 +33,7 @@ def follow_parents(nodes: DataFrame) -> DataFrame:
     latest_pass, seen = stage_measured(nodes.withColumn("chain", start).drop("parent"), *progress)
     ended, may_progress = [], seen["some_open"]
     while may_progress:
-        known = reduce(DataFrame.union, [*ended, latest_pass]).select(F.col("node").alias("next"), chain.alias("onward"))
+        known = reduce(DataFrame.union, [*ended, latest_pass]).select("node", "chain").toDF("next", "onward")
         ended.append(latest_pass.where(chain["has_ended"]))
         still_open = latest_pass.where(~chain["has_ended"]).withColumn("next", chain["top_parent"])
         advanced = lookup(still_open, known, "next", spread_by=["node"]).withColumn("chain", extended)

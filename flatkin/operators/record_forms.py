@@ -30,7 +30,8 @@ def adjacency_records(documents: DataFrame, feed: Feed) -> DataFrame:
 
         def written(kind: Column) -> Column:
             text = F.when(kind == "number", plain_decimal(value.scalar_text())).otherwise(value.scalar_text())
-            return F.when(kind.isNotNull(), let(text, lambda plain: scalar_member(entry["key"], plain, kind != "string")))
+            member = let(text, lambda plain: scalar_member(entry["key"], plain, kind != "string"))
+            return F.when(kind.isNotNull(), member)
 
         return let(value.scalar_kind(), written)
 
@@ -45,7 +46,8 @@ def adjacency_records(documents: DataFrame, feed: Feed) -> DataFrame:
     )
     keys = F.array(*[F.concat(F.lit(f'"{key}":'), quote(F.col(key))) for key in ADJACENCY_KEYS])
     others = F.zip_with(names, members, lambda name, written: F.when(~name.isin(ADJACENCY_KEYS), written))
-    fields, with_keys = json_object(names, members), json_object(F.concat(names, F.lit(ADJACENCY_KEYS)), F.concat(others, keys))
+    fields = json_object(names, members)
+    with_keys = json_object(F.concat(names, F.lit(ADJACENCY_KEYS)), F.concat(others, keys))
     return linked.select(
         "line_id",
         "pointer",

@@ -28,7 +28,7 @@ KEY_KINDS = [ID_KEY, POSITION_KEY]
 
 POSITION_SUFFIX = "_row"
 # A list's name and position in a named trail, unless a list of the same name lies further in.
-KEYED_STEP = rf"(?s)/([^/]*+)/{POSITION_MARK}([0-9]++)(?!.*/\1/{POSITION_MARK})"
+KEYED_STEP = rf"(?s)/([^/]*+)/{POSITION_MARK}([0-9]++)(?!.*?/\1/{POSITION_MARK})"
 
 _SITE_COLUMNS = ["container_trail", "named_trail", "entries", "is_map", "position_names", "positions"]
 
@@ -46,9 +46,9 @@ def split_records(documents: DataFrame, feed: Feed) -> DataFrame:
     return keyed_sites(documents, feed).withColumns(contents).drop(*_SITE_COLUMNS)
 
 
-def explode_fields(records: DataFrame, *keep: str) -> DataFrame:
+def explode_fields(records: DataFrame) -> DataFrame:
     """One row per cell of the flat tables: ``table_name``, ``column_name``, ``kind``, ``text`` and ``is_key``."""
-    cells = records.select(*keep, "table_name", F.inline("fields"))
+    cells = records.select("table_name", F.inline("fields"))
     return cells.withColumnRenamed("name", "column_name").withColumn("is_key", F.col("kind").isin(KEY_KINDS))
 
 
@@ -80,7 +80,8 @@ def is_key_name(name: Column, feed: Feed) -> Column:
 
 def key_text(name: Column, feed: Feed) -> Column:
     """The text of this key of the keyed site in this row."""
-    return F.when(name == feed.id_field, F.col("doc_id")).otherwise(F.map_from_arrays("position_names", "positions")[name])
+    position = F.map_from_arrays("position_names", "positions")[name]
+    return F.when(name == feed.id_field, F.col("doc_id")).otherwise(position)
 
 
 @cache
@@ -145,7 +146,8 @@ def _position_keys(id_field: str) -> dict[str, Column]:
     """The id wins over a position key of the same name."""
     suffixed = F.replace("named_trail", F.lit(f"/{POSITION_MARK}"), F.lit(f"{POSITION_SUFFIX}/{POSITION_MARK}"))
     id_step = re.escape(trails.escape_literal(id_field))
-    steps, positions = (F.regexp_extract_all(suffixed, F.lit(f"(?!/{id_step}/){KEYED_STEP}"), group) for group in (1, 2))
+    keyed_step = F.lit(f"(?!/{id_step}/){KEYED_STEP}")
+    steps, positions = (F.regexp_extract_all(suffixed, keyed_step, group) for group in (1, 2))
     return {"position_names": F.transform(steps, trails.unescape_name), "positions": positions}
 
 

@@ -86,7 +86,8 @@ def _parts(id_field: str) -> Column:
         step = F.get(steps, n_steps - n_up)
         is_inner_list = (step["name"] == INNER_LIST) & F.lit(n_up == 2)
         member = named_struct(step=step, json=F.lit(_HOLE), may_stand_alone=is_inner_list)
-        return named_struct(container=F.slice(steps, 1, n_steps - n_up), members=F.array(member), is_record=F.lit(False))
+        container = F.slice(steps, 1, n_steps - n_up)
+        return named_struct(container=container, members=F.array(member), is_record=F.lit(False))
 
     data = F.filter(F.map_entries("fields"), lambda entry: (n_steps == 0) | ~F.array_contains(keys, entry["key"]))
     return F.array_compact(

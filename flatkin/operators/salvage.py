@@ -28,7 +28,8 @@ def salvage_documents(judged: DataFrame, feed: Feed) -> DataFrame:
         raise ValueError("only in a tagged feed does every complete value end in a brace")
     tail, scan = F.col("_tail"), F.col("_scan")
     wrong = judged.where(F.col("line_state") == "wrong").drop("doc", "doc_id", "line_state")
-    opened = wrong.withColumn("_tail", F.substr("raw_line", F.lit(feed.envelope.prefix + 1))).where(tail.startswith("{"))
+    after_prefix = F.substr("raw_line", F.lit(feed.envelope.prefix + 1))
+    opened = wrong.withColumn("_tail", after_prefix).where(tail.startswith("{"))
     opened = opened.withColumn("_pieces", F.regexp_extract_all(tail, F.lit(_PIECE), 0))
     cut = with_pinned(opened, "_scan", _scan(F.col("_pieces"))).where(_can_be_finished(tail, scan["closers"]))
 
@@ -43,14 +44,14 @@ def _scan(pieces: Column) -> Column:
     """The ``closers`` that the text lacks, and the spans of pieces that are fields with a closed object."""
 
     def step(state: Column, number: Column, mark: Column) -> Column:
-        closers, start = state["closers"], state["start"]
+        closers, start, kept = state["closers"], state["start"], state["kept"]
         span = named_struct(start=start, length=number - start + 1)
         return named_struct(
             closers=F.when(mark == ",", closers)
             .when(mark.isin("{", "["), F.concat(F.translate(mark, "{[", "}]"), closers))
             .otherwise(F.substr(closers, F.lit(2))),
             start=F.when((mark == ",") & (closers == "}"), number + 1).otherwise(start),
-            kept=F.when((mark == "}") & (closers == "}}"), F.array_append(state["kept"], span)).otherwise(state["kept"]),
+            kept=F.when((mark == "}") & (closers == "}}"), F.array_append(kept, span)).otherwise(kept),
         )
 
     marks = F.transform(pieces, lambda piece, at: named_struct(number=at + 1, mark=F.substring(piece, -1, 1)))

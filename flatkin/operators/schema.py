@@ -96,7 +96,8 @@ def name_clashes(records: DataFrame) -> DataFrame:
 
 def refuse_name_clashes(records: DataFrame, n_named: int = 20) -> None:
     """Raise :class:`TableNameClash`, naming the first routes, if :func:`name_clashes` finds any."""
-    clashes = _sharing_a_table(records.select("table_name", "route").distinct()).orderBy("table_name", "route").take(n_named)
+    shared = _sharing_a_table(records.select("table_name", "route").distinct())
+    clashes = shared.orderBy("table_name", "route").take(n_named)
     if clashes:
         routes = ", ".join(f"{clash.route} -> {clash.table_name}" for clash in clashes)
         raise TableNameClash(f"different fields would share a table: {routes}")
@@ -140,7 +141,8 @@ def _names_with_twins(names: Column) -> Column:
 
     def mark(ordered: Column) -> Column:
         def has_twin(name: Column, at: Column) -> Column:
-            return name["folded_name"].isin(F.get(ordered, at - 1)["folded_name"], F.get(ordered, at + 1)["folded_name"])
+            neighbours = [F.get(ordered, at + offset)["folded_name"] for offset in (-1, 1)]
+            return name["folded_name"].isin(neighbours)
 
         return F.transform(ordered, lambda name, at: name.withField("has_twin", has_twin(name, at)))
 

@@ -19,17 +19,19 @@ def earliest(frame: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     return _pick(frame, key, order, F.min_by)
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "left", costly: bool = False
+) -> DataFrame:
     """Join ``rows`` with a stored ``table`` that has one row per ``key``.
 
     The table is broadcast if its files are within ``spark.sql.autoBroadcastJoinThreshold``. Otherwise
     each key's rows are dealt into salted groups by the ``spread_by`` columns, and every group fetches
-    its own copy of the table's row. That reads ``rows`` twice, so they should be stored too.
+    its own copy of the table's row. That reads ``rows`` twice, so ``costly`` ones are stored first.
     """
     spark = rows.sparkSession
     if storage.reads_at_most(table, spark._jconf.autoBroadcastJoinThreshold()):
         return rows.join(F.broadcast(table), key, how)
-    salted = _salted(rows, spread_by)
+    salted = _salted(stage(rows) if costly else rows, spread_by)
     copies = salted.select(key, "_salt").distinct().join(table, key)
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
@@ -63,7 +65,8 @@ def with_previous(frame: DataFrame, keys: Sequence[str], order: Sequence[str], c
     copies = ends.withColumn("_range", next_range).where(F.col("_is_copy") & F.col("_range").isNotNull())
 
     within_range = Window.partitionBy(*keys, "_range").orderBy(*order)
-    lagged = ranged.unionByName(copies, allowMissingColumns=True).withColumn("previous", F.lag(column).over(within_range))
+    extended = ranged.unionByName(copies, allowMissingColumns=True)
+    lagged = extended.withColumn("previous", F.lag(column).over(within_range))
     return lagged.where(F.col("_is_copy").isNull()).drop("_range", "_is_copy")
 
 

@@ -46,7 +46,7 @@ def typed_table(
     return rows.select(
         *keep,
         *[F.col(keys[key]).alias(key) for key in [feed.id_field, *positions]],
-        *[_read(value, name, data_type, is_element).alias(name) for name, data_type in columns.items() if name not in keys],
+        *[_read(value, name, columns[name], is_element).alias(name) for name in columns if name not in keys],
     )
 
 

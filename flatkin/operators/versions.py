@@ -42,7 +42,8 @@ def change_defect() -> Column:
 
 def usable_changes(changes: DataFrame, feed: Feed) -> DataFrame:
     """The parsed rows that have a document, a time and a known kind. Copies are still there."""
-    return parse_documents(changes.where(F.col("changed_at").isNotNull() & F.col("change_kind").isin(CHANGE_KINDS)), feed)
+    is_complete = F.col("changed_at").isNotNull() & F.col("change_kind").isin(CHANGE_KINDS)
+    return parse_documents(changes.where(is_complete), feed)
 
 
 def export_versions(documents: DataFrame) -> DataFrame:
@@ -55,7 +56,8 @@ def change_versions(changes: DataFrame) -> DataFrame:
 
     A change made at the very time of an export is the later of the two.
     """
-    return changes.select("doc_id", _version("changed_at", True, "change_id"), _unless_removed(F.col("doc")).alias("doc"))
+    doc = _unless_removed(F.col("doc")).alias("doc")
+    return changes.select("doc_id", _version("changed_at", True, "change_id"), doc)
 
 
 def record_differences(exported: DataFrame, changed: DataFrame, feed: Feed) -> DataFrame:
@@ -74,8 +76,9 @@ def record_differences(exported: DataFrame, changed: DataFrame, feed: Feed) -> D
 
 def value_changes(changes: DataFrame, feed: Feed) -> DataFrame:
     """For each usable change but an id's first, the scalars whose text differs from the change before."""
-    # Documents travel as text here because they are staged, and Parquet would reshape a VARIANT.
-    states = changes.select("doc_id", *CHANGE_ORDER, F.struct(_unless_removed(F.to_json("doc")).alias("json")).alias("state"))
+    # As text, documents can be compared whole, so unchanged ones are never taken apart.
+    state = named_struct(json=_unless_removed(F.to_json("doc")))
+    states = changes.select("doc_id", *CHANGE_ORDER, state.alias("state"))
     steps = with_previous(states.dropDuplicates(["change_id"]), ["doc_id"], CHANGE_ORDER, "state")
     docs = steps.where(F.col("previous") != F.col("state")).withColumns(
         {"old_doc": F.parse_json("previous.json"), "new_doc": F.parse_json("state.json")}

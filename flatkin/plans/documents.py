@@ -11,7 +11,13 @@ from flatkin.feed import Feed
 from flatkin.functions.canonical import with_canonical_text
 from flatkin.functions.control import named_struct
 from flatkin.functions.values import PlainValue
-from flatkin.operators.entities import distinct_entities, entity_slots, shared_entity_links, stamp_documents, strip_uuids
+from flatkin.operators.entities import (
+    distinct_entities,
+    entity_slots,
+    shared_entity_links,
+    stamp_documents,
+    strip_uuids,
+)
 from flatkin.operators.narrowing import narrowed_json, with_narrowed_fields
 from flatkin.operators.nested import KEY_FIELD, with_lists_as_keys, with_maps_as_keys
 from flatkin.operators.records import split_records
@@ -20,7 +26,7 @@ from flatkin.operators.versions import current_documents
 from flatkin.sinks.parquet import read_by_table, write_by_table
 from flatkin.sinks.text import read_json, write_json
 from flatkin.sources.files import read_lines
-from flatkin.sources.lines import LineCounter, LineCounts, judge_lines, parse_documents, right_lines
+from flatkin.sources.lines import LineCounter, LineCounts, judge_lines, right_lines
 from flatkin.workspace import staged, write_and_read
 
 logger = logging.getLogger(__name__)

@@ -39,7 +39,7 @@ class EvolvingFamily:
         with staged(records.select("table_name", "fields")) as stored:
             for table, names in discover_columns(stored).items():
                 columns[table] = list(dict.fromkeys([*columns.get(table, []), *names]))
-            rows = stored.select("table_name", F.lit(delivery).alias("delivery"), texts_in_order(columns).alias("texts"))
+            rows = stored.withColumns({"delivery": F.lit(delivery), "texts": texts_in_order(columns)})
             slots = [F.get("texts", number).alias(slot) for number, slot in enumerate(_slots(columns))]
             write_by_table(rows.select("table_name", "delivery", *slots), load.folder())
         load.commit(delivery=delivery, columns=columns)

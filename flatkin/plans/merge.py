@@ -65,7 +65,8 @@ class VersionedFamily:
         with cached(newest) as winners:
             n_ids = winners.count()
             if n_ids:
-                live = self._add_load(live, split_records(winners.where(F.col("doc").isNotNull()), self._feed), winners, n_ids)
+                records = split_records(winners.where(F.col("doc").isNotNull()), self._feed)
+                live = self._add_load(live, records, winners, n_ids)
         start = _first_outgrown([load["n_ids"] for load in live])
         if len(live) - start >= _LOADS_PER_COMPACTION:
             self._combine(live, start)

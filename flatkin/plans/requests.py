@@ -52,7 +52,9 @@ def partition_count(text: str | None) -> int:
     return int(digits[1])
 
 
-def run_requests(requests: DataFrame, sources: Mapping[str, Source], output_root: str, concurrency: int = 4) -> DataFrame:
+def run_requests(
+    requests: DataFrame, sources: Mapping[str, Source], output_root: str, concurrency: int = 4
+) -> DataFrame:
     """Check and run every request; return its ``outcome``, ``done`` or ``rejected``, with its counts.
 
     A request has ``request_id``, ``source_table``, ``root_table``, ``id_field``, ``out_folder``,

@@ -72,7 +72,8 @@ def class_filing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     marks.select(TRADEMARKS.id_column, "country", "filing_year").createOrReplaceTempView("current_trademark")
-    marks.select(TRADEMARKS.id_column, F.explode("codes").alias("code")).createOrReplaceTempView("current_trademark_ncl")
+    classes = marks.select(TRADEMARKS.id_column, F.explode("codes").alias("code"))
+    classes.createOrReplaceTempView("current_trademark_ncl")
     return spark.sql(_FILING_TOTALS)
 
 

@@ -38,7 +38,8 @@ def owner_group_roots(spark: SparkSession, data_dir: str) -> DataFrame:
 def related_mark_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """The families that current trademarks form through their ``related`` lists, named by the least id."""
     columns = {"country": TRADEMARKS.root["country"].string(), "refs": register.distinct_in_list("related", "ref_id")}
-    marks = stage(current_documents(register.trademarks(spark, data_dir), **columns).withColumnRenamed("doc_id", "node"))
+    current = current_documents(register.trademarks(spark, data_dir), **columns)
+    marks = stage(current.withColumnRenamed("doc_id", "node"))
     references = marks.select(F.col("node").alias("a"), F.explode("refs").alias("b"))
     links = lookup(references, marks.select(F.col("node").alias("b")), "b", spread_by=["a"], how="left_semi")
 

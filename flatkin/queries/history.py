@@ -45,12 +45,14 @@ def record_level_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """An audit log of the single values that each change altered."""
-    return versions.value_changes(_usable_changes(spark, data_dir), TRADEMARKS).withColumnRenamed("doc_id", "trademark_id")
+    log = versions.value_changes(_usable_changes(spark, data_dir), TRADEMARKS)
+    return log.withColumnRenamed("doc_id", TRADEMARKS.id_field)
 
 
 def assignee_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each owner held each trademark."""
-    periods = versions.membership_periods(_usable_changes(spark, data_dir), register.strings_in_list("assignee", "ans_id"))
+    owners = register.strings_in_list("assignee", "ans_id")
+    periods = versions.membership_periods(_usable_changes(spark, data_dir), owners)
     return periods.withColumnsRenamed({"doc_id": "trademark_id", "member": "ans_id"})
 
 

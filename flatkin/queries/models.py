@@ -68,7 +68,7 @@ def _current_elements(spark: SparkSession, data_dir: str, elements: Column) -> D
 def _labelled(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """The stored rows with their ``split``, and as ``label`` the ``given`` value if it is a key of the table."""
     labels = table.select(F.col(key).alias("given"), F.col(key).alias("label"))
-    labelled = lookup(rows, labels, "given", spread_by=["doc_id"]).drop("given")
+    labelled = lookup(rows, labels, "given", spread_by=["doc_id"], costly=True).drop("given")
     return stage(labelled.withColumn("split", split_by(F.col("label"), F.col("line_id"))))
 
 

@@ -46,7 +46,8 @@ def unwrap_stamped_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the trademarks' entity sets and main set; return the entities that the main set leads to."""
     path = fresh_output(spark, "entities")
-    jobs.write_entity_sets(register.trademarks(spark, data_dir), TRADEMARKS, path, ENTITY_LISTS, ENTITY_MAPS, ROWID_SOURCE)
+    documents = register.trademarks(spark, data_dir)
+    jobs.write_entity_sets(documents, TRADEMARKS, path, ENTITY_LISTS, ENTITY_MAPS, ROWID_SOURCE)
     linked = jobs.read_linked_entities(spark, path, TRADEMARKS, ENTITY_LISTS, ENTITY_MAPS)
     return linked.select("line_id", TRADEMARKS.id_column, "set_name", "position", "uuid", "entity")
 
@@ -73,7 +74,8 @@ def extract_named_map(spark: SparkSession, data_dir: str, map_name: str = "addre
 def lists_to_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each owner with lists of foreign keys in place of its lists of maps."""
     doc = F.col("doc")
-    keyed = with_canonical_json(register.owners(spark, data_dir), "document", PlainValue(nested.with_lists_as_keys(doc)))
+    replaced = PlainValue(nested.with_lists_as_keys(doc))
+    keyed = with_canonical_json(register.owners(spark, data_dir), "document", replaced)
     return keyed.select("line_id", "document", nested.count_maps_in_lists(doc).alias("n_replaced"))
 
 

@@ -1,17 +1,21 @@
 """DuckDB's SQL for the checks in :mod:`flatkin.queries.quality` that need no descent."""
 
 from flatkin.queries.register import LINE_TABLES, TRADEMARKS
-from flatkin.queries.register_sql import STATE_COUNTS, current, exploded, field, judged, string, top
+from flatkin.queries.register_sql import current, exploded, field, judged, string, top
+from flatkin.sources.lines import LINE_STATES
+
+_STATE_COUNTS = ", ".join(f"count(*) FILTER (line_state = '{state}') AS n_{state}" for state in LINE_STATES)
 
 LINE_STATE_COUNTS = " UNION ALL ".join(
-    f"SELECT '{table}' AS source_table, file_name, count(*) AS n_lines, {STATE_COUNTS} "
+    f"SELECT '{table}' AS source_table, file_name, count(*) AS n_lines, {_STATE_COUNTS} "
     f"FROM {judged(table, feed)} GROUP BY file_name"
     for table, feed in LINE_TABLES.items()
 )
 
 QUARANTINE_WRONG_LINES = rf"""
     SELECT line_id, file_name, raw_line,
-           CASE WHEN length(raw_line) < 36 THEN 'too_short' WHEN doc IS NULL THEN 'not_object' ELSE 'no_id' END AS reason,
+           CASE WHEN length(raw_line) < 36 THEN 'too_short'
+                WHEN doc IS NULL THEN 'not_object' ELSE 'no_id' END AS reason,
            regexp_extract_all(raw_line, '"trademark_id":\{{"s":"([^"]*)"', 1)[1] AS id_hint
     FROM {judged("trademark_lines", TRADEMARKS)}
     WHERE line_state = 'wrong'

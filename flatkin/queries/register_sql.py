@@ -75,7 +75,8 @@ def judged(table: str, feed: Feed) -> str:
 
 def documents(table: str) -> str:
     """A line table's right lines."""
-    return f"(SELECT line_id, exported_at, doc_id, doc FROM {judged(table, LINE_TABLES[table])} WHERE doc_id IS NOT NULL)"
+    lines = judged(table, LINE_TABLES[table])
+    return f"(SELECT line_id, exported_at, doc_id, doc FROM {lines} WHERE doc_id IS NOT NULL)"
 
 
 def current(table: str) -> str:
@@ -100,6 +101,3 @@ def listed(rows: str, list_name: str, field_name: str) -> str:
     """Each ``doc_id`` with the distinct non-null texts of one field of a top-level list's elements."""
     texts = f"SELECT DISTINCT doc_id, {string(field('element', field_name))} AS {field_name}"
     return f"(FROM ({texts} FROM {exploded(rows, top(list_name))}) WHERE {field_name} IS NOT NULL)"
-
-
-STATE_COUNTS = ", ".join(f"count(*) FILTER (line_state = '{state}') AS n_{state}" for state in ("right", "wrong", "blank"))

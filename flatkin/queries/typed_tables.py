@@ -23,7 +23,8 @@ def typed_root_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_map_child(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each trademark comes from: the table of a nested map."""
-    return _table(spark, data_dir, "/trademark_source_id", {"registry": "string", "serial": "string", "batch": "bigint"})
+    columns = {"registry": "string", "serial": "string", "batch": "bigint"}
+    return _table(spark, data_dir, "/trademark_source_id", columns)
 
 
 def typed_list_child(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,7 @@ def describe_typed_family(spark: SparkSession, path: str) -> DataFrame:
     cells = spark.range(0).select([F.lit("").alias(name) for name in [*column_keys, "value"]])
     for table, stored in register_typed_family(spark, path).items():
         described = [
-            F.struct(F.lit(table), F.lit(c["name"]), F.lit(c["data_type"]), stored[c["sql_name"]].cast("string").alias("v"))
+            F.struct(*map(F.lit, (table, c["name"], c["data_type"])), stored[c["sql_name"]].cast("string").alias("v"))
             for c in catalog[table]["columns"]
         ]
         cells = cells.union(stored.select(F.inline(F.array(*described))))

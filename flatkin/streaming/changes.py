@@ -32,7 +32,8 @@ class UnwrappingStream:
     def start(self, changes: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Start the query. Rows are unwrapped before the shuffle, where a flood of copies is still spread out."""
         plain = unwrap(usable_changes(changes, self._feed), self._feed)
-        once = plain.select("change_id", "change_kind", "changed_at", "doc_id", "document").dropDuplicates(["change_id"])
+        rows = plain.select("change_id", "change_kind", "changed_at", "doc_id", "document")
+        once = rows.dropDuplicates(["change_id"])
         return [checkpointed(once, self._root, interval).format("parquet").start(storage.join(self._root, "changes"))]
 
     def changes(self) -> DataFrame:

@@ -29,7 +29,8 @@ class HourlyCounters:
 
     def start(self, changes: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Start the query."""
-        is_late = F.col("received_at") > F.col("changed_at") + F.make_dt_interval(secs=F.lit(self._late_after.total_seconds()))
+        grace = F.make_dt_interval(secs=F.lit(self._late_after.total_seconds()))
+        is_late = F.col("received_at") > F.col("changed_at") + grace
         hours = judge_lines(changes, self._feed).groupBy(F.window("received_at", "1 hour")["start"].alias("hour_start"))
         counts = hours.agg(*state_counts(), F.count_if(is_late).alias("n_late"))
         return [start_ledgered(counts, self._ledger.root, self._store, interval, "complete")]

@@ -60,7 +60,9 @@ def class_filing_totals(register):
 
 def class_concordance(register):
     classes = grouped(
-        (uscl, _distinct(doc, "ncl", "code")) for _, doc in _documents(register) for uscl in _distinct(doc, "uscl", "code")
+        (uscl, _distinct(doc, "ncl", "code"))
+        for _, doc in _documents(register)
+        for uscl in _distinct(doc, "uscl", "code")
     )
     for uscl, found in classes.items():
         counts = Counter(code for codes in found for code in codes)

@@ -51,7 +51,7 @@ def owner_group_roots(register):
 
 def related_mark_families(register):
     docs = {mark: row["doc"] for mark, row in register.current().items()}
-    links = [(mark, model.string(entry, "ref_id")) for mark, doc in docs.items() for entry in model.elements(doc, "related")]
+    links = [(mark, model.string(entry, "ref_id")) for mark in docs for entry in model.elements(docs[mark], "related")]
     found = components(docs, [link for link in links if link[1] in docs])
     for family in {id(family): family for family in found.values()}.values():
         figures = min(family), len(family), len({model.string(docs[mark], "country") for mark in family} - {None})

@@ -18,12 +18,15 @@ def _stored(rows):
 def _applying_changes(register):
     current, last = register.current(), {row["id"]: row for row in register.changes}
     return {
-        mark: row for mark, row in last.items() if mark not in current or row["changed_at"] >= current[mark]["exported_at"]
+        mark: row
+        for mark, row in last.items()
+        if mark not in current or row["changed_at"] >= current[mark]["exported_at"]
     }
 
 
 def _histories(register):
-    return grouped((row["id"], row | {"doc": None} if row["change_kind"] == "REMOVE" else row) for row in register.changes)
+    states = [row | {"doc": None} if row["change_kind"] == "REMOVE" else row for row in register.changes]
+    return grouped((row["id"], row) for row in states)
 
 
 def current_family_snapshot(register):
@@ -70,7 +73,8 @@ def assignee_history(register):
             owners = {model.string(entry, "ans_id") for entry in model.elements(change["doc"], "assignee")} - {None}
             for owner in opened.keys() - owners:
                 opening = opened.pop(owner)
-                yield mark, owner, opening["change_id"], change["change_id"], opening["changed_at"], change["changed_at"]
+                times = opening["changed_at"], change["changed_at"]
+                yield mark, owner, opening["change_id"], change["change_id"], *times
             opened = dict.fromkeys(owners, change) | opened
         for owner, opening in opened.items():
             yield mark, owner, opening["change_id"], None, opening["changed_at"], None

@@ -7,7 +7,9 @@ from tests.expected import grouped
 def own_texts(register):
     """The texts of each table's columns, keys left out."""
     return grouped(
-        ((record.table, name), model.text(value)) for _, record in register.records() for name, value in record.own.items()
+        ((record.table, name), model.text(value))
+        for _, record in register.records()
+        for name, value in record.own.items()
     )
 
 

@@ -53,7 +53,8 @@ def top_level_key_union(register):
 
 def table_name_clashes(register):
     routes = grouped(
-        ((record.table, model.pointer(record.names)), row["line_id"]) for row, record in register.records("dossier_lines")
+        ((record.table, model.pointer(record.names)), row["line_id"])
+        for row, record in register.records("dossier_lines")
     )
     n_routes = Counter(table for table, _ in routes)
     return [(*key, len(ids), len(set(ids)), min(ids)) for key, ids in routes.items() if n_routes[key[0]] > 1]
@@ -88,6 +89,7 @@ def schema_drift_by_week(register):
         return row["exported_at"].date() - timedelta(days=row["exported_at"].weekday())
 
     every = set(map(week, register.right()))
-    for pair, weeks in grouped((pair, week(row)) for row in register.right() for pair in model.layout(row["doc"])).items():
+    sightings = grouped((pair, week(row)) for row in register.right() for pair in model.layout(row["doc"]))
+    for pair, weeks in sightings.items():
         first, last = min(weeks), max(weeks)
         yield *pair, first, last, len(set(weeks)), len(weeks), first > min(every), last < max(every)

@@ -13,7 +13,8 @@ def _if_kind(value, kind):
 def typed_root_table(register):
     for keys, doc in _documents(register):
         strings = [string(doc, name) for name in ("country", "mark_name", "status")]
-        numbers = bigint(doc.get("application_date")), decimal(doc.get("fee"), 18, 2), decimal(doc.get("image_no"), 38, 0)
+        decimals = decimal(doc.get("fee"), 18, 2), decimal(doc.get("image_no"), 38, 0)
+        numbers = bigint(doc.get("application_date")), *decimals
         yield *keys, *strings, *numbers, _if_kind(doc.get("figurative"), "boolean")
 
 

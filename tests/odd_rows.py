@@ -23,13 +23,15 @@ TEXTS = [
     *['{"s":"x"}', '"}', "]}", "}}", "{}", "[", '","uuid":"', "ΟΔΟΣ", "İ", "0123456789abcdef0123456789abcdef"],
 ]
 NUMBERS = [
-    *["0", "-0", "-0.0", "0.50", "-0.5", "7", "100", "300.00", "-12.340", "0.00000001", "1.005", "20240229", "20230229"],
+    *["0", "-0", "-0.0", "0.50", "-0.5", "7", "100", "300.00", "-12.340", "0.00000001", "1.005"],
+    *["20240229", "20230229"],
     *["1e3", "1E+2", "2.5e-3", "2e23", "0e5", "120e-1", "1.2345678901234567890123e10", "1." + "0" * 45],
     *["9223372036854775807", "9223372036854775808", "-9223372036854775808", "1234567890123456789012", "9" * 38],
 ]
 BAD_VALUES = [
     *['"untagged"', "5", "null", "true", '[{"s":"x"}]', "{}", '{"x":1}', '{"S":"x"}', '{"s":"x","n":1}', '{"s":5}'],
-    *['{"s":null}', '{"s":{"s":"x"}}', '{"n":"1,5"}', '{"n":""}', '{"n":"NaN"}', '{"n":"01"}', '{"n":"1."}', '{"n":" 1"}'],
+    *['{"s":null}', '{"s":{"s":"x"}}'],
+    *['{"n":"1,5"}', '{"n":""}', '{"n":"NaN"}', '{"n":"01"}', '{"n":"1."}', '{"n":" 1"}'],
     *['{"n":"1\\n"}', '{"n":true}', '{"n":[1]}', '{"bool":"true"}', '{"null":false}', '{"null":"true"}', '{"m":[]}'],
     *['{"m":"{}"}', '{"l":{}}', '{"m":{},"x":1}', '{"l":[],"m":{}}', '{"ss":["a",1]}', '{"ss":"a"}', '{"ns":[1,"x"]}'],
     *['{"ns":[{"n":1}]}', '{"ns":[1,{"n":1}]}', '{"ns":[1,null]}', '{"ss":[{"s":"a"}]}'],
@@ -45,7 +47,8 @@ SCHEMAS = {
     "events": pa.schema({"event_id": pa.int64(), "props": pa.string()}),
     "job_requests": pa.schema(
         {"request_id": pa.int64()}
-        | dict.fromkeys(["source_table", "root_table", "id_field", "out_folder", "partition_count", "out_format"], pa.string())
+        | dict.fromkeys(["source_table", "root_table", "id_field", "out_folder"], pa.string())
+        | dict.fromkeys(["partition_count", "out_format"], pa.string())
     ),
 }
 
@@ -158,7 +161,8 @@ def _dossier(rng, number):
     for _ in range(rng.choice([0, 1, 2, 40])):
         reply = {"replies": [reply]}
     exhibits = {f"ex-{rng.randrange(1000)}": rng.choice([0, {"page": 0}]) for _ in range(6)}
-    return {"dossier_id": f"d{number}", "filings": [reply], "costs": {"paid": [0]}, "costs_paid": [0], "exhibits": exhibits}
+    costs = {"costs": {"paid": [0]}, "costs_paid": [0]}
+    return {"dossier_id": f"d{number}", "filings": [reply], **costs, "exhibits": exhibits}
 
 
 def _tables(seed):

@@ -25,7 +25,9 @@ CHANGE_SCHEMA = pa.schema(
     }
 )
 LINE_DDL = "line_id bigint, file_name string, exported_at timestamp_ntz, raw_line string"
-CHANGE_DDL = "change_id bigint, change_kind string, changed_at timestamp_ntz, received_at timestamp_ntz, raw_line string"
+CHANGE_DDL = (
+    "change_id bigint, change_kind string, changed_at timestamp_ntz, received_at timestamp_ntz, raw_line string"
+)
 
 
 class Register:

@@ -13,6 +13,7 @@ from flatkin.operators.record_forms import records_to_depth
 from flatkin.operators.salvage import salvage_documents
 from flatkin.queries.register import TRADEMARKS
 from tests import model
+from tests.expected import grouped
 from tests.expected.quality import salvaged
 from tests.odd_rows import BAD_VALUES, NUMBERS, PREFIX, Writer
 from tests.support import assert_same_rows, documents_of, lines_of, rows_of
@@ -22,7 +23,7 @@ PLAIN, TAGGED = Feed("t", "id"), Feed("t", "id", tagged=True)
 
 def tables_of(spark, document, feed):
     records = split_records(documents_of(spark, [document], feed), feed).orderBy("pointer").collect()
-    return {name: [json.loads(r.record) for r in records if r.table_name == name] for name in {r.table_name for r in records}}
+    return grouped((row.table_name, json.loads(row.record)) for row in records)
 
 
 def test_line_states(spark):
@@ -88,7 +89,9 @@ def test_any_name_can_be_the_id(spark, id_field):
 
 
 def test_tagged_numbers_stay_as_written_unless_they_are_bare_fields(spark):
-    document = '{"id":{"s":"a"},"q":{"n":"2.50"},"b":{"n":2.50},"set":{"ns":[1.0,"1.0"]},"m":{"m":{"number_field":{"n":1}}}}'
+    document = (
+        '{"id":{"s":"a"},"q":{"n":"2.50"},"b":{"n":2.50},"set":{"ns":[1.0,"1.0"]},"m":{"m":{"number_field":{"n":1}}}}'
+    )
     assert tables_of(spark, document, TAGGED) == {
         "t": [{"id": "a", "q": "2.50", "b": 2.5}],
         "t_set": [{"id": "a", "set_row": "0", "number_field": "1"}, {"id": "a", "set_row": "1", "number_field": "1.0"}],
@@ -98,13 +101,15 @@ def test_tagged_numbers_stay_as_written_unless_they_are_bare_fields(spark):
 
 def test_numbers_are_spelt_in_plain_decimals(spark):
     numbers = spark.createDataFrame([(text,) for text in NUMBERS], "text string")
-    assert_same_rows(numbers.select("text", plain_decimal(F.col("text"))), [(n, model.Number(n).plain) for n in NUMBERS])
+    expected = [(text, model.Number(text).plain) for text in NUMBERS]
+    assert_same_rows(numbers.select("text", plain_decimal(F.col("text"))), expected)
 
 
 def test_absurd_numbers_stop_nothing(spark):
     huge = ['"1e999999999"', "1e999999999", "1e400", "1e-400", "9" * 60]
     documents = documents_of(spark, [f'{{"id":{{"s":"a"}},"x":{{"n":{number}}}}}' for number in huge], TAGGED)
-    texts = [*rows_of(split_records(documents, TAGGED).select("record")), *rows_of(unwrap(documents, TAGGED).select("document"))]
+    texts = rows_of(split_records(documents, TAGGED).select("record"))
+    texts += rows_of(unwrap(documents, TAGGED).select("document"))
     assert [model.parse(text)["id"] for (text,) in texts] == ["a"] * 2 * len(huge)
     assert typed_table(documents, TAGGED, "", {"x": "bigint"}).where("x > 0").count() == 0
 
@@ -130,7 +135,8 @@ def test_random_documents_equal_the_model(spark, feed):
     lines = model.right([{"line_id": number, "raw_line": text} for number, text in enumerate(texts, 1)], feed)
     documents = documents_of(spark, texts, feed)
     assert_same_rows(
-        unwrap(documents, feed).select("line_id", "document"), [(row["line_id"], model.canonical(row["doc"])) for row in lines]
+        unwrap(documents, feed).select("line_id", "document"),
+        [(row["line_id"], model.canonical(row["doc"])) for row in lines],
     )
     assert_same_rows(
         split_records(documents, feed).select("line_id", "table_name", "pointer", "record"),
@@ -143,7 +149,8 @@ def test_very_deep_wide_and_long_documents(spark):
     wide = {"id": "wide", "x": {f"name{number}": number for number in range(20_000)}, "l": [{"a": []}] * 20_000}
     long = {"id": "long", "x": '\\"é\n' * 200_000}
     documents = documents_of(spark, [deep, wide, long], PLAIN)
-    leaves = explode_leaves(documents, PLAIN).groupBy("doc_id").agg(F.count("*"), F.max("depth"), F.max(F.length("text")))
+    figures = [F.count("*"), F.max("depth"), F.max(F.length("text"))]
+    leaves = explode_leaves(documents, PLAIN).groupBy("doc_id").agg(*figures)
     assert_same_rows(leaves, [("deep", 2, 301, 4), ("wide", 40_001, 3, 5), ("long", 2, 1, 800_000)])
     records = split_records(documents, PLAIN).groupBy("doc_id").agg(F.count(F.parse_json("record")))
     assert_same_rows(records, [("deep", 152), ("wide", 20_002), ("long", 1)])

@@ -1,12 +1,14 @@
 """Every query with an exact result gives the same rows as its brute-force twin."""
 
 from importlib import import_module
+from pkgutil import iter_modules
 
 import pytest
 
+import tests.expected
 from tests.support import assert_same_rows
 
-TOPICS = ["normalizing", "nested", "typed_tables", "shape", "profiles", "quality", "history", "analytics", "hierarchies"]
+TOPICS = [module.name for module in iter_modules(tests.expected.__path__)]
 # The queries that join with a lookup table or split a key's history, and so have another plan at scale.
 SIZE_DEPENDENT = [
     "dynamic_maps_to_rows",

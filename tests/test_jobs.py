@@ -9,7 +9,15 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from flatkin import Feed, LineCounts, NormalizeReport, normalize_files, normalize_lines, register_records_view, split_records
+from flatkin import (
+    Feed,
+    LineCounts,
+    NormalizeReport,
+    normalize_files,
+    normalize_lines,
+    register_records_view,
+    split_records,
+)
 from flatkin.operators.schema import TableNameClash
 from flatkin.plans import documents as document_jobs
 from flatkin.plans import screening
@@ -76,7 +84,8 @@ def test_odd_names_and_texts_survive_all_text_formats(spark, built_register, tmp
     assert_same_rows(read_keyed_text(spark, paths["keyed"]), [(r.table, r.table, r.json) for r in records])
     columns = csv_columns(spark, paths["csv"])
     cells = [(row.table_name, row.cells) for row in read_csv(spark, paths["csv"]).collect()]
-    assert sorted(cells, key=repr) == sorted([(r.table, list(map(r.texts.get, columns[r.table]))) for r in records], key=repr)
+    expected = [(r.table, list(map(r.texts.get, columns[r.table]))) for r in records]
+    assert sorted(cells, key=repr) == sorted(expected, key=repr)
 
 
 def test_csv_has_no_header_and_columns_in_code_point_order(spark, tmp_path):
@@ -210,7 +219,8 @@ def test_many_small_merges_are_combined_without_rewriting_the_base(spark, tmp_pa
     files = set(family.records().inputFiles())
     assert base <= files and len({re.search("load=[^/]+", path)[0] for path in files - base}) == 1
     assert family.records().count() == 50
-    assert_same_rows(family.records().where("doc_id < 2").select("record"), [('{"id":"0","n":8}',), ('{"id":"1","n":7}',)])
+    changed = family.records().where("doc_id < 2").select("record")
+    assert_same_rows(changed, [('{"id":"0","n":8}',), ('{"id":"1","n":7}',)])
 
 
 def test_tables_gain_columns_without_touching_earlier_deliveries(spark, tmp_path):
@@ -226,7 +236,7 @@ def test_tables_gain_columns_without_touching_earlier_deliveries(spark, tmp_path
 
 
 def test_rules_part_accepted_from_quarantined_lines(spark, tmp_path):
-    rules = spark.createDataFrame([("/tags", "list", True)], "field_path string, field_kind string, is_required boolean")
+    rules = spark.createDataFrame([("/tags", "list", True)], ["field_path", "field_kind", "is_required"])
     screening.screen_by_rules(lines_of(spark, LINES), PLAIN, rules, str(tmp_path / "out"))
     for verdict, line in {"accepted": LINES[0], "quarantine": LINES[1]}.items():
         assert rows_of(spark.read.parquet(str(tmp_path / "out" / f"verdict={verdict}")).select("raw_line")) == [(line,)]
@@ -237,7 +247,8 @@ def test_the_gate_accepts_exactly_a_tenth_and_quarantines_whole_files(spark, tmp
     broken = lines_of(spark, [LINES[1]] * 8 + ["junk", None]).withColumn("file_name", F.lit("broken.txt"))
     verdicts = screening.publish_sound_files(sound.union(broken), PLAIN, str(tmp_path))
     assert_same_rows(verdicts, [("export.txt", 9, 1, 1, True, 9), ("broken.txt", 8, 1, 1, False, 0)])
-    assert rows_of(spark.read.parquet(str(tmp_path / "quarantine")).groupBy("file_name").count()) == [("broken.txt", 10)]
+    held = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert rows_of(held.groupBy("file_name").count()) == [("broken.txt", 10)]
 
 
 def test_the_main_set_holds_uuids_in_place_of_maps(spark, tmp_path):
@@ -254,7 +265,8 @@ def test_shared_entities_keep_their_key_from_run_to_run(spark, tmp_path):
         document_jobs.write_shared_entities(documents_of(spark, [document], PLAIN), PLAIN, "l", str(tmp_path / name))
         return spark.read.parquet(str(tmp_path / name / "links")).orderBy("position").collect()
 
-    first, second = links("first", {"id": "a", "l": [{"x": 1, "y": 2}]}), links("second", {"id": "b", "l": [{}, {"y": 2.0, "x": 1}]})
+    first = links("first", {"id": "a", "l": [{"x": 1, "y": 2}]})
+    second = links("second", {"id": "b", "l": [{}, {"y": 2.0, "x": 1}]})
     assert tuple(second[1]) == ("b", 1, first[0].entity_key) and second[0].entity_key != first[0].entity_key
 
 

@@ -22,12 +22,13 @@ def split_of(label, row):
 
 def squared_distances(layouts):
     mean = {path: n / len(layouts) for path, n in Counter(path for paths in layouts.values() for path in paths).items()}
-    return {mark: sum(((path in paths) - share) ** 2 for path, share in mean.items()) for mark, paths in layouts.items()}
+    return {mark: sum(((path in layouts[mark]) - share) ** 2 for path, share in mean.items()) for mark in layouts}
 
 
 def check_clusters(spark, register):
     """Returns the share of the layouts' spread that is left within the clusters."""
-    layouts = {mark: frozenset(path for path, _ in model.layout(row["doc"])) for mark, row in register.current().items()}
+    current = register.current()
+    layouts = {mark: frozenset(path for path, _ in model.layout(row["doc"])) for mark, row in current.items()}
     rows = models.cluster_document_layouts(spark, register.folder).collect()
     assert sorted(row[:2] for row in rows) == sorted((mark, len(paths)) for mark, paths in layouts.items())
     assert len({(layouts[row.trademark_id], row.cluster_id) for row in rows}) == len(set(layouts.values()))

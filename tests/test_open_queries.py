@@ -88,7 +88,8 @@ def test_balanced_files(spark, register):
 
 
 def test_estimated_cardinalities(spark, register):
-    texts = grouped(((record.table, name), text) for _, record in register.records() for name, text in record.texts.items())
+    records = [record for _, record in register.records()]
+    texts = grouped(((record.table, name), text) for record in records for name, text in record.texts.items())
     rows = profiles.approx_column_cardinality(spark, register.folder).collect()
     assert {row[:2]: row.n_values for row in rows} == {column: len(found) for column, found in texts.items()}
     for row in rows:

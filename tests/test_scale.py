@@ -25,7 +25,8 @@ def plan_of(frame):
 def skewed(spark):
     """Half of the rows have key 0, and some have none."""
     key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 99 != 0, F.col("id") % 301)
-    return stage(spark.range(6000).select("id", key.alias("key"), F.when(F.col("id") % 7 > 0, -F.col("id")).alias("value")))
+    value = F.when(F.col("id") % 7 > 0, -F.col("id"))
+    return stage(spark.range(6000).select("id", key.alias("key"), value.alias("value")))
 
 
 @pytest.fixture
@@ -102,7 +103,8 @@ def test_components_of_a_long_path_a_star_and_random_links(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings, master):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(session({"spark.checkpoint.dir": "hdfs:///shared"}, "yarn")) == "hdfs:///shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -90,4 +90,5 @@ def test_enriched_rows_are_appended_once(spark, tmp_path, replay, without_broadc
     table = spark.createDataFrame([("x", "found")], "tag string, meaning string")
     tags = FEED.root["l"].each(lambda element: named_struct(tag=element.string()))
     replay(lambda changes: job.start(changes, tags, table, "tag"))
-    assert_same_rows(job.rows("change_id bigint, position int, meaning string"), [(1, 0, "found"), (1, 1, None), (3, 0, "found")])
+    rows = job.rows("change_id bigint, position int, meaning string")
+    assert_same_rows(rows, [(1, 0, "found"), (1, 1, None), (3, 0, "found")])
