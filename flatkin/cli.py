@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
@@ -32,7 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("flatkin").setLevel(logging.INFO)
     try:
         report = options.command(build_session(options.app_name, options.master), _feed(options), options)
-    except (PySparkException, FileExistsError, TableNameClash) as failure:
+    except (PySparkException, Py4JJavaError, FileExistsError, TableNameClash) as failure:
         logger.error("%s", failure)
         return 1
     print(json.dumps(report))
@@ -80,7 +81,8 @@ def _sql(spark: SparkSession, feed: Feed, options: argparse.Namespace) -> dict:
 
 def _feed(options: argparse.Namespace) -> Feed:
     lengths = options.envelope or ((0, 0) if options.plain else ())
-    return Feed(options.root_table, options.id_field, not options.plain, Envelope(*lengths), not options.ignore_case)
+    id_field = options.id_field.lower() if options.ignore_case else options.id_field
+    return Feed(options.root_table, id_field, not options.plain, Envelope(*lengths), not options.ignore_case)
 
 
 def _checked(check: Callable[[str], object]) -> Callable[[str], object]:

@@ -41,6 +41,10 @@ class Feed:
     envelope: Envelope = NO_ENVELOPE
     case_sensitive: bool = True
 
+    def __post_init__(self):
+        if not self.case_sensitive and self.id_field != self.id_field.lower():
+            raise ValueError("without case sensitivity the id field must be given in lower case")
+
     @property
     def value_type(self) -> type[Value]:
         """The class that reads this feed's values."""

@@ -41,15 +41,18 @@ def cluster_layouts(documents: DataFrame, feed: Feed, n_clusters: int, seed: int
 
     # Every document has its id, so a cluster's commonest path counts its documents.
     counts = stage(uses.groupBy("cell", "cluster_id", "path").count())
-    n, size = F.col("count"), F.max("count")
-    clusters = counts.groupBy("cluster_id").agg(size.alias("size"), (F.sum(n**2) / size**2).alias("mean_norm"))
-    profiles = counts.join(F.broadcast(clusters), "cluster_id").withColumn("share", n / F.col("size"))
+    n, size = F.col("count"), F.col("size")
+    squared = n.cast("decimal(19,0)") * n
+    clusters = counts.groupBy("cluster_id").agg(F.max(n).alias("size"), F.sum(squared).alias("norm"))
+    # There are at most n_clusters rows to broadcast.
+    profiles = counts.join(F.broadcast(clusters), "cluster_id").withColumn("share", n / size)
 
-    # |x - m|^2 = |x|^2 - 2 x.m + |m|^2, exactly and over the real paths rather than their hashes.
-    shares = lookup(uses, profiles.select("cell", "share", "mean_norm"), "cell", spread_by=["doc_id"])
-    distance = F.count("*") - 2 * F.sum("share") + F.max("mean_norm")
-    members = shares.groupBy("doc_id", "cluster_id").agg(
-        F.count("*").cast("int").alias("n_paths"), F.greatest(F.round(distance, 10), F.lit(0.0)).alias("distance")
+    # |x - m|^2 = |x|^2 - 2 x.m + |m|^2 over the real paths. Only integers are summed, so order cannot matter.
+    shared = lookup(uses, counts.select("cell", "count"), "cell", spread_by=["doc_id"])
+    sums = shared.groupBy("doc_id", "cluster_id").agg(F.count("*").cast("int").alias("n_paths"), F.sum(n).alias("dot"))
+    distance = F.col("n_paths") - 2 * F.col("dot") / size + F.col("norm").cast("double") / size**2
+    members = sums.join(F.broadcast(clusters), "cluster_id").select(
+        "doc_id", "n_paths", "cluster_id", F.greatest(distance, F.lit(0.0)).alias("distance")
     )
     return LayoutClusters(members, profiles.select("cluster_id", "path", "share"))
 

@@ -13,6 +13,7 @@ from flatkin.functions.values import PlainValue
 from flatkin.operators.nested import KEY_FIELD, extract_list, unwrap
 
 ROWID_FIELD = "rowid"
+UUID_PATTERN = "[0-9a-f]{32}"
 
 
 def stamp_documents(documents: DataFrame, feed: Feed, rowid_source: str) -> DataFrame:
@@ -54,7 +55,7 @@ def _with_stamps(document: Column, rowid: Column, seal: Column) -> Column:
 
 def strip_uuids(entity: Column) -> Column:
     """The canonical JSON of a stamped map without the ``uuid`` of it and of all maps in it."""
-    return F.regexp_replace(entity, f',"{KEY_FIELD}":"[0-9a-f]{{32}}"', "")
+    return F.regexp_replace(entity, f',"{KEY_FIELD}":"{UUID_PATTERN}"', "")
 
 
 def entity_slots(doc: Column, list_names: Sequence[str], map_names: Sequence[str]) -> Column:

@@ -11,8 +11,8 @@ from flatkin.sources.lines import document_id, with_parsed
 
 # Text up to and including the next bracket or comma that is not inside a string.
 _PIECE = rf'(?s)\G(?:[^"{{}}\[\],]++|{STRING_TOKEN})*+[{{}}\[\],]'
-# What may finish a token that was cut: nothing, a number, a string (also inside an escape), a keyword.
-_TOKEN_ENDINGS = ["", "0", '0000"', 'n"', "rue", "ue", "e", "alse", "lse", "se", "ull", "ll", "l"]
+# What may finish a token that was cut, likeliest first: a string, nothing, a number, an escape, a keyword.
+_TOKEN_ENDINGS = ['0000"', "", "0", 'n"', "rue", "ue", "e", "alse", "lse", "se", "ull", "ll", "l"]
 # What may then finish the field or element: nothing, a value, or a name and a value.
 _MEMBER_ENDINGS = ["", ":0", '"":0']
 

@@ -12,6 +12,7 @@ from flatkin.functions.canonical import with_canonical_text
 from flatkin.functions.control import named_struct
 from flatkin.functions.values import PlainValue
 from flatkin.operators.entities import (
+    UUID_PATTERN,
     distinct_entities,
     entity_slots,
     shared_entity_links,
@@ -85,7 +86,9 @@ def read_linked_entities(
     slots = main.withColumn("doc_id", PlainValue(document)[feed.id_field].string()).select(
         "line_id", "doc_id", F.inline(entity_slots(document, list_names, map_names))
     )
-    references = slots.withColumn(KEY_FIELD, PlainValue(F.col("cell")).text()).drop("cell")
+    # Other texts in an entity's place match nothing, but could be common enough to skew the join.
+    texts = slots.withColumn(KEY_FIELD, PlainValue(F.col("cell")).text()).drop("cell")
+    references = texts.where(F.col(KEY_FIELD).rlike(f"^{UUID_PATTERN}$"))
     entities = with_canonical_text(sets.where(~is_main), "entity", F.col("record")).select(
         F.col("table_name").alias("set_name"),
         F.get_json_object("record", f"$.{KEY_FIELD}").alias(KEY_FIELD),

@@ -102,7 +102,7 @@ def normalize_lines(
     n_tables = sum(not name.startswith(("_", ".")) for name in storage.list_names(spark, output_path))
     report = NormalizeReport(counts, n_tables, n_records)
     storage.write_json(spark, storage.join(output_path, REPORT_NOTE), asdict(report))
-    logger.info("wrote %s: %s", output_path, report)
+    logger.info("wrote %d records of %d tables to %s; %s", n_records, n_tables, output_path, counts)
     return report
 
 

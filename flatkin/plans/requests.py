@@ -3,7 +3,6 @@
 import logging
 import re
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from urllib.parse import quote
 
@@ -13,6 +12,7 @@ from flatkin import storage
 from flatkin.feed import Feed
 from flatkin.functions.control import constant_rows
 from flatkin.plans.normalize import normalize_lines
+from flatkin.session import run_concurrently
 from flatkin.sources.files import is_small
 
 logger = logging.getLogger(__name__)
@@ -72,8 +72,8 @@ def run_requests(
             logger.warning("request %s is rejected: %s", request.request_id, refusal)
             return {"request_id": request.request_id, "outcome": "rejected"}
 
-    with ThreadPoolExecutor(concurrency) as pool:
-        return constant_rows(requests.sparkSession, list(pool.map(run, queue)), _OUTCOME_SCHEMA)
+    spark = requests.sparkSession
+    return constant_rows(spark, run_concurrently(spark, run, queue, concurrency), _OUTCOME_SCHEMA)
 
 
 def _run(request: Row, sources: Mapping[str, Source], output_root: str) -> dict:

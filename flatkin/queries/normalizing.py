@@ -10,7 +10,7 @@ from flatkin.operators.record_forms import adjacency_records, records_to_depth
 from flatkin.operators.records import split_records
 from flatkin.operators.schema import dynamic_map_entries
 from flatkin.plans.documents import write_narrowed
-from flatkin.plans.normalize import register_records_view
+from flatkin.plans.normalize import normalize_lines, register_records_view
 from flatkin.plans.requests import Source, run_requests
 from flatkin.queries import register
 from flatkin.queries.register import DOSSIERS, FEES, LINE_TABLES, OWNERS, TRADEMARKS
@@ -28,6 +28,16 @@ def records_sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(f"SELECT * FROM {view.name}")
 
 
+def list_element_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trademark records that stand for a list element: those with a one-to-many link to their parent."""
+    return register.trademark_records(spark, data_dir).where(F.col("is_element")).select("table_name", "record")
+
+
+def map_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trademark records that stand for a document or a map field: at most one per parent."""
+    return register.trademark_records(spark, data_dir).where(~F.col("is_element")).select("table_name", "record")
+
+
 def run_job_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the normalisations that users asked for, and say how each went."""
     names = ["trademark_lines", "ans_lines", "fee_lines"]
@@ -60,6 +70,13 @@ def records_parquet_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stored_table_slice(spark: SparkSession, data_dir: str, table_name: str = "ans_ncl") -> DataFrame:
+    """Store all owner records partitioned by table, and read one table back without touching the others."""
+    path = fresh_output(spark, "records")
+    normalize_lines(register.load(spark, data_dir, "ans_lines"), OWNERS, path, "parquet")
+    return read_by_table(spark, path, table_name).select("record")
+
+
 def balanced_table_files(spark: SparkSession, data_dir: str, n_files: int = 8) -> DataFrame:
     """Write each trademark table as evenly filled files; measure the files."""
     path = fresh_output(spark, "balanced")

@@ -1,7 +1,9 @@
 """Spark sessions for the jobs of this library."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -31,3 +33,10 @@ def allow_repeated_names(spark: SparkSession) -> None:
     This is the only setting that results depend on; the library applies it wherever it parses.
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def run_concurrently(spark: SparkSession, job: Callable, items: Iterable, n_at_once: int) -> list:
+    """The results of ``job`` for all items. The jobs share the cluster and the caller's job group and tags."""
+    with ThreadPoolExecutor(n_at_once) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        return [future.result() for future in futures]

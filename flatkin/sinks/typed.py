@@ -1,7 +1,6 @@
 """A family of typed Parquet tables, with column types inferred from all records."""
 
 from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from flatkin import storage
 from flatkin.functions.json_text import plain_decimal
 from flatkin.operators.schema import infer_columns
+from flatkin.session import run_concurrently
 from flatkin.sinks.columns import collect_schema, texts_by_name
 from flatkin.sinks.parquet import read_by_table, write_by_table
 from flatkin.workspace import scratch_folder
@@ -42,8 +42,7 @@ def write_typed_family(records: DataFrame, path: str) -> int:
             typed = texts.select([_typed(column) for column in catalog[table]["columns"]])
             typed.write.parquet(storage.join(path, catalog[table]["sql_name"]))
 
-        with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-            list(pool.map(write, catalog))
+        run_concurrently(spark, write, catalog, _CONCURRENT_WRITES)
     storage.write_json(spark, storage.join(path, _CATALOG_NOTE), catalog)
     return n_records
 

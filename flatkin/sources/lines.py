@@ -38,6 +38,9 @@ class LineCounts:
         """All lines."""
         return self.right + self.failed
 
+    def __str__(self) -> str:
+        return f"{self.right} lines succeeded and {self.failed} failed ({self.wrong} wrong, {self.blank} blank)"
+
     def __add__(self, other: LineCounts) -> LineCounts:
         return LineCounts(self.right + other.right, self.wrong + other.wrong, self.blank + other.blank)
 

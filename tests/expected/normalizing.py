@@ -12,6 +12,18 @@ def records_sql_view(register):
     return [(record.table, record.json) for _, record in register.records()]
 
 
+def list_element_records(register):
+    return [(record.table, record.json) for _, record in register.records() if record.is_element]
+
+
+def map_records(register):
+    return [(record.table, record.json) for _, record in register.records() if not record.is_element]
+
+
+def stored_table_slice(register):
+    return [(record.json,) for _, record in register.records("ans_lines") if record.table == "ans_ncl"]
+
+
 def run_job_requests(register):
     for request in register.rows("job_requests"):
         source, count = request["source_table"], request["partition_count"] or ""

@@ -12,7 +12,7 @@ def _by_table(register):
 
 def table_catalog(register):
     for table, found in _by_table(register):
-        n_elements = sum(bool(record.steps) and isinstance(record.steps[-1], int) for _, record in found)
+        n_elements = sum(record.is_element for _, record in found)
         distinct = [len({row[column] for row, _ in found}) for column in ("line_id", "id")]
         yield table, len(found), n_elements, len(found) - n_elements, *distinct
 

@@ -46,6 +46,10 @@ class Record:
     def pointer(self):
         return pointer(self.steps)
 
+    @property
+    def is_element(self):
+        return bool(self.steps) and isinstance(self.steps[-1], int)
+
     @property
     def own(self):
         return {name: v for name, v in self.entries.items() if kind(v) in SCALARS and name not in self.keys}
