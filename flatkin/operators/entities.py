@@ -6,51 +6,54 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatkin.feed import Feed
-from flatkin.functions.canonical import with_canonical_text
-from flatkin.functions.control import named_struct
+from flatkin.functions.canonical import with_canonical_json
+from flatkin.functions.control import let, named_struct, with_pinned
 from flatkin.functions.json_text import STRING_TOKEN, quote
 from flatkin.functions.values import PlainValue
 from flatkin.operators.nested import KEY_FIELD, extract_list, unwrap
 
 ROWID_FIELD = "rowid"
-UUID_PATTERN = "[0-9a-f]{32}"
 
+_UUID_DIGITS = 32
+# Enough hex digits to number all maps of the largest document that a VARIANT can hold once stamped.
+_NUMBER_DIGITS = 6
+UUID_PATTERN = f"[0-9a-f]{{{_UUID_DIGITS}}}"
 
-def stamp_documents(documents: DataFrame, feed: Feed, rowid_source: str) -> DataFrame:
-    """Unwrap documents and give every map below the top a ``uuid`` and a ``rowid``.
 
-    The ``rowid`` is the document's own top-level field ``rowid_source``. A ``uuid`` is a hash of the
-    line's id and content and of the map's number in it: unique even among repeated lines, and the
-    same when a task is retried. Stamps replace same-named fields.
+def stamp_documents(documents: DataFrame, feed: Feed, rowid_source: str) -> DataFrame:
+    """Unwrap ``doc`` into a plain document in which every map below the top has a ``uuid`` and a ``rowid``.
 
-    ``doc`` gives way to the canonical JSON texts ``stamped`` and ``without_uuids``, and the array ``uuids``.
+    The ``rowid`` is the document's own top-level field ``rowid_source``. A ``uuid`` is the added column
+    ``uuid_stem``, a hash of the line's id and content, followed by the map's number: unique even among
+    repeated lines, and the same when a task is retried. Stamps replace same-named fields.
     """
-    seal, pieces = F.col("_seal"), F.col("_pieces")
     rows = unwrap(documents.withColumn("_rowid", quote(feed.root[rowid_source].string())), feed)
-    rows = rows.withColumn("_seal", F.md5("document"))
-    rows = with_canonical_text(rows, "_sealed", _with_stamps(F.col("document"), F.col("_rowid"), seal))
-    rows = rows.withColumn("_pieces", F.split(F.replace("_sealed", seal, F.lit("\n")), "\n"))
+    stem = F.substring(F.md5(F.concat_ws("/", "line_id", "document")), 1, _UUID_DIGITS - _NUMBER_DIGITS)
+    rows = rows.withColumn("uuid_stem", stem)
+    stamps = F.concat(F.lit(f'"{ROWID_FIELD}":'), "_rowid", F.lit(f',"{KEY_FIELD}":"'), "uuid_stem")
+    stamped = let(stamps, lambda opening: _with_stamps(F.col("document"), opening))
+    return with_pinned(rows, "doc", F.parse_json(stamped)).drop("document", "_rowid")
 
-    uuids = F.transform(
-        F.array_repeat(seal, F.size(pieces) - 1), lambda salt, number: F.md5(F.concat_ws("/", "line_id", salt, number))
-    )
-    stamped = F.zip_with(pieces, "uuids", lambda piece, uuid: F.concat_ws("", piece, uuid))
-    sealed_member = F.concat(F.lit(f',"{KEY_FIELD}":"'), seal, F.lit('"'))
-    return (
-        rows.withColumn("uuids", uuids)
-        .withColumns({"stamped": F.array_join(stamped, ""), "without_uuids": F.replace("_sealed", sealed_member)})
-        .drop("document", "_rowid", "_seal", "_sealed", "_pieces")
-    )
 
+def _with_stamps(document: Column, opening: Column) -> Column:
+    """Put numbered stamps last in every inner map, where they win over same-named fields once parsed."""
+    ends_marked = F.regexp_replace(document, rf'\G((?:[^"}}]++|{STRING_TOKEN})*+)\}}(?!\z)', '$1,\n"}')
+    pieces = F.split(F.replace(ends_marked, F.lit("{,\n"), F.lit("{\n")), "\n")
 
-def _with_stamps(document: Column, rowid: Column, seal: Column) -> Column:
-    """Put the stamps last in every inner map, where they win over same-named fields once parsed again.
+    def stamped(piece: Column, number: Column) -> Column:
+        digits = F.lpad(F.translate(F.hex(number), "ABCDEF", "abcdef"), _NUMBER_DIGITS, "0")
+        return F.when(number == 0, piece).otherwise(F.concat(opening, digits, piece))
 
-    Until then each uuid is the ``seal``, a hash of the document, which the document cannot hold itself.
-    """
-    stamps = F.concat(F.lit(f'"{ROWID_FIELD}":'), rowid, F.lit(f',"{KEY_FIELD}":"'), seal, F.lit('"'))
-    ends_marked = F.regexp_replace(document, rf'\G((?:[^"}}]++|{STRING_TOKEN})*+)\}}(?!\z)', "$1,\n}")
-    return F.replace(F.replace(ends_marked, F.lit("{,\n"), F.lit("{\n")), F.lit("\n"), stamps)
+    return F.concat_ws("", F.transform(pieces, stamped))
+
+
+def with_stamped_json(stamped: DataFrame) -> DataFrame:
+    """Add the canonical JSON of stamped documents: ``stamped``, the same ``without_uuids``, and ``n_uuids``."""
+    rows = with_canonical_json(stamped, "stamped", PlainValue(F.col("doc")))
+    # A document cannot hold its own hash, so the stem tells added uuids from the document's own fields.
+    marked, added = F.replace("stamped", "uuid_stem", F.lit("\n")), f',"{KEY_FIELD}":"\n([0-9a-f]+)"'
+    n_uuids = F.size(F.array_distinct(F.regexp_extract_all(marked, F.lit(added))))
+    return rows.withColumns({"without_uuids": F.regexp_replace(marked, added, ""), "n_uuids": n_uuids})
 
 
 def strip_uuids(entity: Column) -> Column:

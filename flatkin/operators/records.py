@@ -48,7 +48,8 @@ def split_records(documents: DataFrame, feed: Feed) -> DataFrame:
 
 def explode_fields(records: DataFrame) -> DataFrame:
     """One row per cell of the flat tables: ``table_name``, ``column_name``, ``kind``, ``text`` and ``is_key``."""
-    cells = records.select("table_name", F.inline("fields"))
+    # No record is empty, but before an inner generator Catalyst would check that, computing the fields again.
+    cells = records.select("table_name", F.inline_outer("fields"))
     return cells.withColumnRenamed("name", "column_name").withColumn("is_key", F.col("kind").isin(KEY_KINDS))
 
 

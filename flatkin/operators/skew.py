@@ -19,17 +19,21 @@ def earliest(frame: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     return _pick(frame, key, order, F.min_by)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table's files are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return storage.reads_at_most(table, table.sparkSession._jconf.autoBroadcastJoinThreshold())
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "left", costly: bool = False
 ) -> DataFrame:
     """Join ``rows`` with a stored ``table`` that has one row per ``key``.
 
-    The table is broadcast if its files are within ``spark.sql.autoBroadcastJoinThreshold``. Otherwise
-    each key's rows are dealt into salted groups by the ``spread_by`` columns, and every group fetches
-    its own copy of the table's row. That reads ``rows`` twice, so ``costly`` ones are stored first.
+    The table is broadcast if it :func:`fits_broadcast`. Otherwise each key's rows are dealt into salted
+    groups by the ``spread_by`` columns, and every group fetches its own copy of the table's row. That
+    reads ``rows`` twice, so ``costly`` ones are stored first.
     """
-    spark = rows.sparkSession
-    if storage.reads_at_most(table, spark._jconf.autoBroadcastJoinThreshold()):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     salted = _salted(stage(rows) if costly else rows, spread_by)
     copies = salted.select(key, "_salt").distinct().join(table, key)

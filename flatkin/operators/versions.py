@@ -11,8 +11,9 @@ from flatkin.feed import Feed
 from flatkin.functions.control import named_struct
 from flatkin.operators.nodes import explode_values
 from flatkin.operators.records import split_records
-from flatkin.operators.skew import latest, with_previous
+from flatkin.operators.skew import fits_broadcast, latest, with_previous
 from flatkin.sources.lines import parse_documents
+from flatkin.workspace import stage
 
 REMOVE = "REMOVE"
 CHANGE_KINDS = ["INSERT", "MODIFY", REMOVE]
@@ -63,8 +64,12 @@ def change_versions(changes: DataFrame) -> DataFrame:
 def record_differences(exported: DataFrame, changed: DataFrame, feed: Feed) -> DataFrame:
     """The inserts, updates and deletes that lead from the ``exported`` versions to later ``changed`` ones.
 
-    Records are matched by ``table_name`` and ``pointer``. Only documents that changed are split.
+    Records are matched by ``table_name`` and ``pointer``. Only documents that changed are split, and
+    while their ids are few enough to broadcast, the others are not shuffled either.
     """
+    changed_ids = stage(changed.select("doc_id").distinct())
+    if fits_broadcast(changed_ids):
+        exported = exported.join(F.broadcast(changed_ids), "doc_id", "left_semi")
     old = latest(exported, "doc_id", ["version"]).toDF("doc_id", "old_version", "old_doc")
     both = latest(changed, "doc_id", ["version"]).join(old, "doc_id", "left")
     applying = both.where(F.col("old_version").isNull() | (F.col("version") > F.col("old_version")))

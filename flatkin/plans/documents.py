@@ -18,6 +18,7 @@ from flatkin.operators.entities import (
     shared_entity_links,
     stamp_documents,
     strip_uuids,
+    with_stamped_json,
 )
 from flatkin.operators.narrowing import narrowed_json, with_narrowed_fields
 from flatkin.operators.nested import KEY_FIELD, with_lists_as_keys, with_maps_as_keys
@@ -40,7 +41,8 @@ def write_stamped(
 ) -> LineCounts:
     """Write each right line as ordinary nested JSON in which every inner map has a uuid and a rowid."""
     counter = LineCounter(judge_lines(read_lines(spark, input_path, input_format), feed))
-    stamp_documents(right_lines(counter.lines), feed, rowid_source).select("stamped").write.text(output_path)
+    stamped = stamp_documents(right_lines(counter.lines), feed, rowid_source)
+    with_stamped_json(stamped).select("stamped").write.text(output_path)
     return counter.counts()
 
 
@@ -62,7 +64,7 @@ def write_entity_sets(
     if not names or MAIN_SET in names or len(set(names)) < len(names):
         raise ValueError(f"name at least one entity set, each once, and none {MAIN_SET!r}")
     doc = F.col("doc")
-    stamped = stamp_documents(documents, feed, rowid_source).select("line_id", F.parse_json("stamped").alias("doc"))
+    stamped = stamp_documents(documents, feed, rowid_source)
     entities = F.transform(
         F.filter(entity_slots(doc, list_names, map_names), lambda slot: PlainValue(slot["cell"]).is_map()),
         lambda slot: named_struct(table_name=slot["set_name"], record=F.to_json(slot["cell"])),

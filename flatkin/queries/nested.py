@@ -9,7 +9,7 @@ from flatkin.feed import Envelope
 from flatkin.functions.canonical import with_canonical_json
 from flatkin.functions.values import PlainValue
 from flatkin.operators import nested
-from flatkin.operators.entities import stamp_documents
+from flatkin.operators.entities import stamp_documents, with_stamped_json
 from flatkin.operators.versions import current_documents
 from flatkin.plans import documents as jobs
 from flatkin.queries import register
@@ -38,9 +38,8 @@ def unwrap_stamped_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     source, target = register.table_path(data_dir, "trademark_lines"), fresh_output(spark, "stamped")
     jobs.write_stamped(spark, source, TRADEMARKS, target, ROWID_SOURCE, input_format="parquet")
-    stamped = stamp_documents(register.trademarks(spark, data_dir), TRADEMARKS, ROWID_SOURCE)
-    n_uuids = F.size(F.array_distinct("uuids")).alias("n_uuids")
-    return stamped.select("line_id", TRADEMARKS.id_column, "stamped", "without_uuids", n_uuids)
+    stamped = with_stamped_json(stamp_documents(register.trademarks(spark, data_dir), TRADEMARKS, ROWID_SOURCE))
+    return stamped.select("line_id", TRADEMARKS.id_column, "stamped", "without_uuids", "n_uuids")
 
 
 def split_entities(spark: SparkSession, data_dir: str) -> DataFrame:

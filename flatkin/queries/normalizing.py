@@ -56,7 +56,7 @@ def narrow_top_level_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fee payments as flat JSON with narrowed numbers; return one row per field."""
     lines = register.load(spark, data_dir, "fee_lines")
     write_narrowed(lines, FEES, fresh_output(spark, "narrowed"))
-    return with_narrowed_fields(parse_documents(lines, FEES)).select("line_id", F.inline("narrowed"))
+    return with_narrowed_fields(parse_documents(lines, FEES)).select("line_id", F.inline_outer("narrowed"))
 
 
 def records_parquet_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
