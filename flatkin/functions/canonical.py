@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from flatkin.functions.control import let, named_struct, with_pinned
 from flatkin.functions.descent import container_levels, members
-from flatkin.functions.json_text import STRING_TOKEN, json_array, json_member, json_object, plain_decimal, quote
+from flatkin.functions.json_text import (
+    STRING_TOKEN,
+    json_array,
+    json_member,
+    json_object,
+    parse_written,
+    plain_decimal,
+    quote,
+)
 from flatkin.functions.values import CONTAINER_KINDS, PlainValue, TaggedValue, Value
 from flatkin.session import allow_repeated_names
 
@@ -20,19 +28,25 @@ from flatkin.session import allow_repeated_names
 _HOLE = "\x01"
 _UNFINISHED = "\x02"
 
-# A quoted number without exponent, other than minus zero; the group leaves out its needless zeros.
+# The pieces of a soundly tagged value as Spark writes it. Their groups are what remains without the tags.
+# A quoted number must have no exponent and not be minus zero; its group leaves out needless zeros.
 _QUOTED_DECIMAL = r'"(?=-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?")(?!-[0.]++")(-?[0-9]++(?:\.[0-9]*[1-9])?)[0.]*+"'
 _DECIMAL = rf"(?:(-?[0-9.]++)|{_QUOTED_DECIMAL})"
-# The pieces of a soundly tagged value. The groups are what remains once the tags are gone.
-_SOUND_PIECE = (
-    rf"\G(,?+(?:{STRING_TOKEN}:)?+)(?:"
-    rf'\{{"(?:[sb]":({STRING_TOKEN})|n":{_DECIMAL}|bool":(true|false)|(null)":true'
-    rf'|ss":(\[(?:{STRING_TOKEN},?+)*+\]))\}}'
-    r'|\{"(?:m":(\{)|(?:l|ns)":(\[)(?<!"ns":\[(?=\{)))'
-    rf"|([}}\]])\}}{_UNFINISHED}?"
-    rf'|(?<="ns":\[|[0-9"],){_DECIMAL}(?!,\{{))'
-)
-_WITHOUT_TAGS = "".join(f"${group}" for group in range(1, 13))
+_SOUND_PIECES = {
+    "string": rf'\{{"[sb]":({STRING_TOKEN})\}}',
+    "end of a container": rf"([}}\]])\}}{_UNFINISHED}?",
+    "start of a map": r'\{"m":(\{)',
+    "start of a list": r'\{"l":(\[)',
+    "number": rf'\{{"n":{_DECIMAL}\}}',
+    "boolean": r'\{"bool":(true|false)\}',
+    "null": r'\{"(null)":true\}',
+    "string set": rf'\{{"ss":(\[(?:{STRING_TOKEN},?+)*+\])\}}',
+    "start of a number set": r'\{"ns":(\[)(?!\{)',
+    "member of a number set": rf'(?<="ns":\[|[0-9"],){_DECIMAL}(?!,\{{)',
+}
+# Each match must start where the last ended, so the first unsound piece leaves the closing mark in place.
+_NEXT_SOUND_PIECE = rf"\G(,?+(?:{STRING_TOKEN}:)?+)(?:{'|'.join(_SOUND_PIECES.values())})"
+_ALL_GROUPS = "".join(f"${group}" for group in range(1, 14))
 
 
 def with_canonical_json(frame: DataFrame, name: str, value: Value) -> DataFrame:
@@ -43,7 +57,7 @@ def with_canonical_json(frame: DataFrame, name: str, value: Value) -> DataFrame:
 def with_canonical_text(frame: DataFrame, name: str, json: Column) -> DataFrame:
     """Add column ``name``: the canonical form of plain JSON that this library wrote; null stays null."""
     allow_repeated_names(frame.sparkSession)
-    parsed = frame.withColumn("_cell", F.parse_json(json))
+    parsed = frame.withColumn("_cell", parse_written(json))
     return with_pinned(parsed, name, F.when(F.col("_cell").isNotNull(), _canonical(PlainValue))).drop("_cell")
 
 
@@ -52,7 +66,7 @@ def _canonical(value_type: type[Value]) -> Column:
     value = value_type(F.col("_cell"))
     quick = F.to_json(value.cell)
     if value_type is TaggedValue:
-        quick = F.regexp_replace(F.concat(quick, F.lit(_UNFINISHED)), _SOUND_PIECE, _WITHOUT_TAGS)
+        quick = F.regexp_replace(F.concat(quick, F.lit(_UNFINISHED)), _NEXT_SOUND_PIECE, _ALL_GROUPS)
 
     def checked(json: Column) -> Column:
         may_sort_differently = json.rlike(r"[\x{E000}-\x{FFFF}]") & json.rlike(r"[\x{10000}-\x{10FFFF}]")
@@ -97,6 +111,7 @@ def _template(content: Column, value_type: type[Value]) -> Column:
 
 
 def _fill(templates: Column, fillings: Column) -> Column:
+    """The templates with their holes filled in order. They are joined first, so no hole needs a number."""
     pieces = F.split(F.array_join(templates, "\n"), _HOLE)
     filled = F.zip_with(pieces, fillings, lambda piece, filling: F.concat_ws("", piece, filling))
     return F.slice(F.split(F.array_join(filled, ""), "\n"), 1, F.size(templates))

@@ -13,12 +13,18 @@ from flatkin.functions.control import let
 STRING_TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 NUMBER_TOKEN = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
 
-# Sign, whole digits, fraction digits and exponent. Exponents beyond 999 are not spelt out.
-_SCIENTIFIC = r"^(-?)([0-9]+)\.?([0-9]*)[eE]([-+]?0*[0-9]{1,3})\z"
+# Sign, whole digits, fraction digits and exponent. Exponents beyond 399 are not spelt out.
+_SCIENTIFIC = r"^(-?)([0-9]+)\.?([0-9]*)[eE]([-+]?0*[0-3]?[0-9]{1,2})\z"
 # The sign of zero, leading zeros, a fraction of zeros, and zeros after the fraction kept in group 1.
 _NEEDLESS = r"^-(?=[0.]+\z)|(?<![^-])0+(?=[0-9])|\.0*\z|(\.[0-9]*[1-9])0+\z"
 # Bare numbers that Spark's parser would round to a double: with an exponent, or padded with zeros.
 _ROUNDED_BY_PARSER = r"[0-9](?:[eE][-+]?[0-9]++\s*+[,}\]]|[0-9.]{39})"
+# Text up to a number longer than the parser accepts, in group 1, and that number.
+_OVERLONG_NUMBER = rf'\G((?:{STRING_TOKEN}|[^-+.\w"]++|[-+.\w]{{1,999}}+(?![-+.\w]))*+)([-+.\w]++)'
+# Text up to an escape that is only half of a surrogate pair, in group 1, and that escape.
+_HIGH_HALF, _LOW_HALF = r"\\u[dD][89abAB]\p{XDigit}{2}", r"\\u[dD][c-fC-F]\p{XDigit}{2}"
+_HALF = f"(?:{_HIGH_HALF}|{_LOW_HALF})"
+_LONE_HALF = rf"\G((?:[^\\]++|{_HIGH_HALF}{_LOW_HALF}|(?!{_HALF})\\.)*+){_HALF}"
 
 
 def escape(text: Column) -> Column:
@@ -74,10 +80,21 @@ def _shift_point(number: Column) -> Column:
 
 def parse_strict(text: Column) -> Column:
     """``text`` as a VARIANT with exact numbers, or null unless it is exactly one valid JSON value."""
-    exact = F.when(text.rlike(_ROUNDED_BY_PARSER), _spell_out_numbers(text)).otherwise(text)
+    # Spark turns a lone half into "?" only after looking for repeated names, and later fails on the repeat.
+    mended = F.when(text.contains("\\u"), F.regexp_replace(text, _LONE_HALF, "$1?")).otherwise(text)
+    exact = F.when(text.rlike(_ROUNDED_BY_PARSER), _spell_out_numbers(mended)).otherwise(mended)
     return F.when(_is_single_value(text), F.try_parse_json(exact))
 
 
+def parse_written(json: Column) -> Column:
+    """JSON that this library wrote, as a VARIANT. A number too long for the parser becomes a string."""
+
+    def parse(text: Column) -> Column:
+        return F.coalesce(F.try_parse_json(text), F.parse_json(F.regexp_replace(text, _OVERLONG_NUMBER, '$1"$2"')))
+
+    return let(json, parse)
+
+
 def _is_single_value(text: Column) -> Column:
     """Spark's parsers ignore what follows the first value, so check that a seal behind the text is reached.
 

@@ -84,8 +84,9 @@ class Value(ABC):
         return F.when(self.scalar_kind().isNotNull(), self.scalar_text())
 
     def is_bare(self) -> Column:
-        """Whether a scalar is written without quotes."""
-        return F.schema_of_variant(self._payload()) != "STRING"
+        """Whether a scalar is written without quotes. A number too large even for a double needs them."""
+        payload_type = F.schema_of_variant(self._payload())
+        return (payload_type != "STRING") & ~((payload_type == "DOUBLE") & self.scalar_text().endswith("Infinity"))
 
     @classmethod
     def fields_in(cls, content: Column) -> Column:

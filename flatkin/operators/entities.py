@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flatkin.feed import Feed
 from flatkin.functions.canonical import with_canonical_json
 from flatkin.functions.control import let, named_struct, with_pinned
-from flatkin.functions.json_text import STRING_TOKEN, quote
+from flatkin.functions.json_text import STRING_TOKEN, parse_written, quote
 from flatkin.functions.values import PlainValue
 from flatkin.operators.nested import KEY_FIELD, extract_list, unwrap
 
@@ -32,7 +32,7 @@ def stamp_documents(documents: DataFrame, feed: Feed, rowid_source: str) -> Data
     rows = rows.withColumn("uuid_stem", stem)
     stamps = F.concat(F.lit(f'"{ROWID_FIELD}":'), "_rowid", F.lit(f',"{KEY_FIELD}":"'), "uuid_stem")
     stamped = let(stamps, lambda opening: _with_stamps(F.col("document"), opening))
-    return with_pinned(rows, "doc", F.parse_json(stamped)).drop("document", "_rowid")
+    return with_pinned(rows, "doc", parse_written(stamped)).drop("document", "_rowid")
 
 
 def _with_stamps(document: Column, opening: Column) -> Column:

@@ -7,7 +7,8 @@ from flatkin.feed import Feed
 from flatkin.functions import trails
 from flatkin.functions.canonical import with_canonical_json, with_canonical_text
 from flatkin.functions.control import let
-from flatkin.functions.json_text import json_object, plain_decimal, quote, scalar_member
+from flatkin.functions.json_text import escape, json_object, plain_decimal, scalar_member, string_member
+from flatkin.functions.values import Value
 from flatkin.operators.records import is_key_name, keyed_sites, record_json, record_sites
 
 ADJACENCY_KEYS = ["row_id", "pid"]
@@ -21,31 +22,18 @@ def adjacency_records(documents: DataFrame, feed: Feed) -> DataFrame:
     have neither. ``fields`` is the canonical JSON of the record's scalars, all numbers being bare,
     and ``record`` is the same with the keys, which replace same-named fields.
     """
-
-    def surrogate(trail: Column) -> Column:
-        return F.md5(F.concat_ws("/", "line_id", "doc_id", trail))
-
-    def member(entry: Column) -> Column:
-        value = feed.value_type(entry["value"])
-
-        def written(kind: Column) -> Column:
-            text = F.when(kind == "number", plain_decimal(value.scalar_text())).otherwise(value.scalar_text())
-            member = let(text, lambda plain: scalar_member(entry["key"], plain, kind != "string"))
-            return F.when(kind.isNotNull(), member)
-
-        return let(value.scalar_kind(), written)
-
-    trail, parent = F.col("trail"), trails.enclosing_record(F.col("trail"))
-    is_child, names, members = trail != "", F.col("entries.key"), F.col("members")
-    linked = record_sites(documents, feed).withColumn("parent", parent).withColumns(
+    trail, parent, names, members = F.col("trail"), F.col("parent"), F.col("entries.key"), F.col("members")
+    is_child = trail != ""
+    sites = record_sites(documents, feed).withColumn("parent", trails.enclosing_record(trail))
+    linked = sites.withColumns(
         {
-            "row_id": F.when(is_child, surrogate(trail)),
-            "pid": F.when(F.col("parent") != "", surrogate(F.col("parent"))).when(is_child, F.col("doc_id")),
-            "members": F.transform("entries", member),
+            "row_id": F.when(is_child, _surrogate_key(trail)),
+            "pid": F.when(parent != "", _surrogate_key(parent)).when(is_child, F.col("doc_id")),
+            "members": F.transform("entries", lambda entry: _member(entry["key"], feed.value_type(entry["value"]))),
         }
     )
-    keys = F.array(*[F.concat(F.lit(f'"{key}":'), quote(F.col(key))) for key in ADJACENCY_KEYS])
-    others = F.zip_with(names, members, lambda name, written: F.when(~name.isin(ADJACENCY_KEYS), written))
+    keys = F.array(*[string_member(F.lit(key), escape(F.col(key))) for key in ADJACENCY_KEYS])
+    others = F.zip_with(names, members, lambda name, member: F.when(~name.isin(ADJACENCY_KEYS), member))
     fields = json_object(names, members)
     with_keys = json_object(F.concat(names, F.lit(ADJACENCY_KEYS)), F.concat(others, keys))
     return linked.select(
@@ -53,12 +41,26 @@ def adjacency_records(documents: DataFrame, feed: Feed) -> DataFrame:
         "pointer",
         "table_name",
         *ADJACENCY_KEYS,
-        F.when(is_child, trails.pointer(F.col("parent"))).alias("parent_pointer"),
+        F.when(is_child, trails.pointer(parent)).alias("parent_pointer"),
         fields.alias("fields"),
         F.when(is_child, with_keys).otherwise(fields).alias("record"),
     )
 
 
+def _surrogate_key(trail: Column) -> Column:
+    return F.md5(F.concat_ws("/", "line_id", "doc_id", trail))
+
+
+def _member(name: Column, value: Value) -> Column:
+    """A scalar as a member of a JSON object, with a number bare however it was written; else null."""
+
+    def written(kind: Column) -> Column:
+        text = F.when(kind == "number", plain_decimal(value.scalar_text())).otherwise(value.scalar_text())
+        return F.when(kind.isNotNull(), let(text, lambda plain: scalar_member(name, plain, kind != "string")))
+
+    return let(value.scalar_kind(), written)
+
+
 def records_to_depth(documents: DataFrame, feed: Feed, max_depth: int) -> DataFrame:
     """The records down to ``max_depth``, the root's being 0. The deepest keep their maps and lists nested."""
     if max_depth < 0:

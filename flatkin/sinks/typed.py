@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flatkin import storage
+from flatkin.functions.control import named_struct
 from flatkin.functions.json_text import plain_decimal
 from flatkin.operators.schema import infer_columns
 from flatkin.session import run_concurrently
@@ -63,10 +64,7 @@ def describe_typed_family(spark: SparkSession, path: str) -> DataFrame:
     column_keys = ["table_name", "column_name", "data_type"]
     cells = spark.range(0).select([F.lit("").alias(name) for name in [*column_keys, "value"]])
     for table, stored in register_typed_family(spark, path).items():
-        described = [
-            F.struct(*map(F.lit, (table, c["name"], c["data_type"])), stored[c["sql_name"]].cast("string").alias("v"))
-            for c in catalog[table]["columns"]
-        ]
+        described = [_described_cell(table, column) for column in catalog[table]["columns"]]
         cells = cells.union(stored.select(F.inline(F.array(*described))))
     return cells.groupBy(column_keys).agg(
         F.count("*").alias("n_rows"), F.count("value").alias("n_values"), F.count_distinct("value").alias("n_distinct")
@@ -106,5 +104,14 @@ def _typed(column: dict) -> Column:
     return text.try_cast(column["data_type"]).alias(column["sql_name"])
 
 
+def _described_cell(table: str, column: dict) -> Column:
+    return named_struct(
+        table_name=F.lit(table),
+        column_name=F.lit(column["name"]),
+        data_type=F.lit(column["data_type"]),
+        value=F.col(column["sql_name"]).cast("string"),
+    )
+
+
 def _read_catalog(spark: SparkSession, path: str) -> dict[str, dict]:
     return storage.read_json(spark, storage.join(path, _CATALOG_NOTE))

@@ -57,8 +57,8 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
     """Wait for a job's queries to end. If one fails, the others are stopped."""
     running = list(queries)
     try:
-        for query in running:
-            query.awaitTermination()
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in running:
             query.stop()

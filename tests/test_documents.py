@@ -172,3 +172,9 @@ def test_salvage_at_every_possible_cut(spark):
     found = unwrap(salvage_documents(judge_lines(lines, TRADEMARKS), TRADEMARKS), TRADEMARKS)
     assert {row[2] for row in expected} == {2, 3}
     assert_same_rows(found.select("line_id", "doc_id", "n_fields", "document"), expected)
+
+
+def test_half_surrogate_pairs_and_infinite_numbers_stop_nothing(spark):
+    half, other_half, pair = (json.dumps(text)[1:-1] for text in (chr(0xD83D), chr(0xDE00), chr(0x1F600)))
+    line = f'{{"id":"a","m":{{"x{half}":1,"x{other_half}":2,"{pair}":"\\{half}","z":1e9999}}}}'
+    assert tables_of(spark, line, PLAIN)["t_m"] == [{"id": "a", "x?": 2, chr(0x1F600): half, "z": "Infinity"}]
