@@ -1,7 +1,7 @@
-"""Building blocks for large column expressions: local variables, structs and nested literals."""
+"""Building blocks for large plans: local variables, structs, nested literals and long unions."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,3 +38,9 @@ def constant(content: dict | list, data_type: str) -> Column:
 def constant_rows(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
     """A frame of a few given rows, or none. Unlike ``createDataFrame`` it starts no Python worker."""
     return spark.range(1, numPartitions=1).select(F.inline(constant(rows, f"array<struct<{schema}>>")))
+
+
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """The union of one or more frames. Pairing them up keeps analysis quick when there are hundreds."""
+    half = len(frames) // 2
+    return union_all(frames[:half]).union(union_all(frames[half:])) if half else frames[0]

@@ -4,12 +4,10 @@ Both algorithms need a number of passes that grows with the logarithm of the lon
 pass to the shared folder, and never gather a node's neighbours in one task.
 """
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatkin.functions.control import named_struct
+from flatkin.functions.control import named_struct, union_all
 from flatkin.operators.skew import lookup, with_group_total
 from flatkin.workspace import stage_measured
 
@@ -33,7 +31,7 @@ def follow_parents(nodes: DataFrame) -> DataFrame:
     latest_pass, seen = stage_measured(nodes.withColumn("chain", start).drop("parent"), *progress)
     ended, may_progress = [], seen["some_open"]
     while may_progress:
-        known = reduce(DataFrame.union, [*ended, latest_pass]).select("node", "chain").toDF("next", "onward")
+        known = union_all([*ended, latest_pass]).select("node", "chain").toDF("next", "onward")
         ended.append(latest_pass.where(chain["has_ended"]))
         still_open = latest_pass.where(~chain["has_ended"]).withColumn("next", chain["top_parent"])
         advanced = lookup(still_open, known, "next", spread_by=["node"]).withColumn("chain", extended)
@@ -42,7 +40,7 @@ def follow_parents(nodes: DataFrame) -> DataFrame:
         may_progress = seen["some_open"] and seen["some_ended"]
 
     results = {name: F.when(chain["has_ended"], chain[name]) for name in ("top", "top_parent", "n_steps")}
-    return reduce(DataFrame.union, [*ended, latest_pass]).withColumns(results).drop("chain")
+    return union_all([*ended, latest_pass]).withColumns(results).drop("chain")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -57,7 +55,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     def with_least_neighbour(edges: DataFrame) -> DataFrame:
         return with_group_total(edges, "node", "least", F.min, F.least(node, other), spread_by=["other"])
 
-    def edge(larger, smaller):
+    def edge(larger: Column, smaller: Column) -> Column:
         return named_struct(node=larger, other=smaller)
 
     def large_star(edges: DataFrame) -> DataFrame:

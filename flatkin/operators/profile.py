@@ -1,6 +1,6 @@
 """Exact and sketched statistics of the flat tables. Each is one pass with map-side aggregation."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatkin.feed import Feed
@@ -46,7 +46,7 @@ def profile_list_lengths(documents: DataFrame, feed: Feed) -> DataFrame:
         {"n_up_to": F.sum(n).over(path.orderBy(length)), "n_all": F.sum(n).over(path)}
     )
 
-    def quantile(percent: int):
+    def quantile(percent: int) -> Column:
         return F.min(F.when(F.col("n_up_to") * 100 >= F.col("n_all") * percent, length))
 
     return running.groupBy("path").agg(

@@ -1,13 +1,13 @@
 """The register's tables, and how the lines in them are written."""
 
 from collections.abc import Callable, Iterable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatkin import storage
 from flatkin.feed import Envelope, Feed
+from flatkin.functions.control import union_all
 from flatkin.operators.records import split_records
 from flatkin.sources.files import read_table
 from flatkin.sources.lines import parse_documents
@@ -74,4 +74,4 @@ def across_tables(
         report(load(spark, data_dir, name), LINE_TABLES[name]).select(F.lit(name).alias("source_table"), "*")
         for name in names
     ]
-    return reduce(DataFrame.union, reports)
+    return union_all(reports)

@@ -9,6 +9,8 @@ from flatkin.sinks.folders import FOLDER_COLUMN, table_folder
 
 RECORD_SCHEMA = "table_name string, record string"
 
+_SPLITTING_SETTINGS = ["spark.sql.adaptive.enabled", "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled"]
+
 
 def with_table_folder(rows: DataFrame) -> DataFrame:
     """Add the partition column for the rows' ``table_name``."""
@@ -19,10 +21,12 @@ def write_by_table(rows: DataFrame, path: str) -> int:
     """Write rows with a ``table_name`` as Parquet, one partition per table; return their number.
 
     These tables are kept and queried, so they are rebalanced first: adaptive execution splits a large
-    table into files of the advised size and gives a rare one a single file, not one per task.
+    table into files of the advised size and gives a rare one a single file, not one per task. Without
+    adaptive execution nothing would split a table, so the rows are then written where they are.
     """
-    written = Observation()
-    balanced = with_table_folder(rows).hint("rebalance", FOLDER_COLUMN)
+    written, balanced = Observation(), with_table_folder(rows)
+    if all(rows.sparkSession.conf.get(setting).lower() == "true" for setting in _SPLITTING_SETTINGS):
+        balanced = balanced.hint("rebalance", FOLDER_COLUMN)
     balanced.observe(written, F.count("*").alias("n_rows")).write.partitionBy(FOLDER_COLUMN).parquet(path)
     return written.get["n_rows"]
 
@@ -31,8 +35,12 @@ def read_by_table(
     spark: SparkSession, path: str, table_name: str | None = None, schema: str = RECORD_SCHEMA
 ) -> DataFrame:
     """The rows that :func:`write_by_table` wrote; with a ``table_name``, only that table's files are read."""
-    partitioned = StructType.fromDDL(schema).add(FOLDER_COLUMN, "string")
-    return only_table(spark.read.schema(partitioned).parquet(storage.literal(path)), table_name)
+    return only_table(open_by_table(spark, path, schema), table_name)
+
+
+def open_by_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The stored rows with their partition column, so that one listing serves many calls of :func:`only_table`."""
+    return spark.read.schema(StructType.fromDDL(schema).add(FOLDER_COLUMN, "string")).parquet(storage.literal(path))
 
 
 def only_table(stored: DataFrame, table_name: str | None) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flatkin import storage
-from flatkin.functions.control import named_struct
+from flatkin.functions.control import named_struct, union_all
 from flatkin.functions.json_text import plain_decimal
 from flatkin.operators.schema import infer_columns
 from flatkin.session import run_concurrently
 from flatkin.sinks.columns import collect_schema, texts_by_name
-from flatkin.sinks.parquet import read_by_table, write_by_table
+from flatkin.sinks.parquet import only_table, open_by_table, write_by_table
 from flatkin.workspace import scratch_folder
 
 _CATALOG_NOTE = "_catalog.json"
@@ -31,15 +31,15 @@ def write_typed_family(records: DataFrame, path: str) -> int:
         raise FileExistsError(path)
     with scratch_folder(spark) as scratch:
         n_records = write_by_table(rows, scratch)
-        stored_schema = rows.schema.toDDL()
-        schema = collect_schema(infer_columns(read_by_table(spark, scratch, schema=stored_schema), wide_integers=False))
+        stored = open_by_table(spark, scratch, rows.schema.toDDL())
+        schema = collect_schema(infer_columns(stored, wide_integers=False))
         catalog = {
             table: {"sql_name": sql_name, "columns": _describe(schema[table])}
             for table, sql_name in sql_names(schema).items()
         }
 
         def write(table: str) -> None:
-            texts = read_by_table(spark, scratch, table, stored_schema).select(texts_by_name().alias("texts"))
+            texts = only_table(stored, table).select(texts_by_name().alias("texts"))
             typed = texts.select([_typed(column) for column in catalog[table]["columns"]])
             typed.write.parquet(storage.join(path, catalog[table]["sql_name"]))
 
@@ -62,11 +62,11 @@ def describe_typed_family(spark: SparkSession, path: str) -> DataFrame:
     """Per stored column: its ``data_type``, the table's ``n_rows``, ``n_values`` and ``n_distinct``."""
     catalog = _read_catalog(spark, path)
     column_keys = ["table_name", "column_name", "data_type"]
-    cells = spark.range(0).select([F.lit("").alias(name) for name in [*column_keys, "value"]])
+    cells = [spark.range(0).select([F.lit("").alias(name) for name in [*column_keys, "value"]])]
     for table, stored in register_typed_family(spark, path).items():
         described = [_described_cell(table, column) for column in catalog[table]["columns"]]
-        cells = cells.union(stored.select(F.inline(F.array(*described))))
-    return cells.groupBy(column_keys).agg(
+        cells.append(stored.select(F.inline(F.array(*described))))
+    return union_all(cells).groupBy(column_keys).agg(
         F.count("*").alias("n_rows"), F.count("value").alias("n_values"), F.count_distinct("value").alias("n_distinct")
     )
 

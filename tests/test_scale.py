@@ -12,6 +12,7 @@ from flatkin.operators.graphs import connected_components, follow_parents
 from flatkin.operators.schema import first_records
 from flatkin.operators.skew import lookup, with_group_total, with_previous
 from flatkin.queries.register import TRADEMARKS
+from flatkin.sinks.parquet import write_by_table
 from flatkin.workspace import shared_folder, stage
 from tests.expected.hierarchies import chain_from, components
 from tests.support import assert_same_rows, rows_of
@@ -82,6 +83,16 @@ def test_previous_rows_equal_a_window_and_spread_the_hot_key(skewed, without_bro
     assert len({row.task for row in lagged.withColumn("task", F.spark_partition_id()).collect() if row.key == 0}) >= 2
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_one_large_table_is_never_written_by_one_task(spark, tmp_path, adaptive):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", adaptive)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    rows = session.range(200_000, numPartitions=8).selectExpr("'t' AS table_name", "md5(string(id)) AS record")
+    assert write_by_table(rows, str(tmp_path / "out")) == 200_000
+    assert len(list((tmp_path / "out" / "table=t").glob("part-*"))) >= 4
+
+
 def test_parents_along_a_long_chain_a_star_and_cycles(spark):
     parents = {number: number - 1 for number in range(1, 300)} | dict.fromkeys(range(300, 600), 150)
     parents |= {600: None, 601: 600, 602: 602, 603: 604, 604: 605, 605: 603, 606: 605}
