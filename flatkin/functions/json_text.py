@@ -21,7 +21,7 @@ _NEEDLESS = r"^-(?=[0.]+\z)|(?<![^-])0+(?=[0-9])|\.0*\z|(\.[0-9]*[1-9])0+\z"
 _ROUNDED_BY_PARSER = r"[0-9](?:[eE][-+]?[0-9]++\s*+[,}\]]|[0-9.]{39})"
 # Text up to a number longer than the parser accepts, in group 1, and that number.
 _OVERLONG_NUMBER = rf'\G((?:{STRING_TOKEN}|[^-+.\w"]++|[-+.\w]{{1,999}}+(?![-+.\w]))*+)([-+.\w]++)'
-# Text up to an escape that is only half of a surrogate pair, in group 1, and that escape.
+# The two escapes of a surrogate pair; then the text up to a half that stands alone, in group 1, and that half.
 _HIGH_HALF, _LOW_HALF = r"\\u[dD][89abAB]\p{XDigit}{2}", r"\\u[dD][c-fC-F]\p{XDigit}{2}"
 _HALF = f"(?:{_HIGH_HALF}|{_LOW_HALF})"
 _LONE_HALF = rf"\G((?:[^\\]++|{_HIGH_HALF}{_LOW_HALF}|(?!{_HALF})\\.)*+){_HALF}"
@@ -80,7 +80,7 @@ def _shift_point(number: Column) -> Column:
 
 def parse_strict(text: Column) -> Column:
     """``text`` as a VARIANT with exact numbers, or null unless it is exactly one valid JSON value."""
-    # Spark turns a lone half into "?" only after looking for repeated names, and later fails on the repeat.
+    # Spark turns a lone surrogate into "?" only after looking for repeated names, and later fails on the repeat.
     mended = F.when(text.contains("\\u"), F.regexp_replace(text, _LONE_HALF, "$1?")).otherwise(text)
     exact = F.when(text.rlike(_ROUNDED_BY_PARSER), _spell_out_numbers(mended)).otherwise(mended)
     return F.when(_is_single_value(text), F.try_parse_json(exact))
