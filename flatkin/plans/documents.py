@@ -37,12 +37,24 @@ MAIN_SET = "main"
 
 
 def write_stamped(
-    spark: SparkSession, input_path: str, feed: Feed, output_path: str, rowid_source: str, input_format: str = "text"
+    spark: SparkSession,
+    input_path: str,
+    feed: Feed,
+    output_path: str,
+    rowid_source: str,
+    input_format: str = "text",
+    table_path: str | None = None,
 ) -> LineCounts:
-    """Write each right line as ordinary nested JSON in which every inner map has a uuid and a rowid."""
+    """Write each right line as ordinary nested JSON in which every inner map has a uuid and a rowid.
+
+    With a ``table_path``, the same pass also gives a Parquet table that ties each document to its line:
+    ``line_id``, ``doc_id``, ``stamped``, ``without_uuids`` and ``n_uuids``.
+    """
     counter = LineCounter(judge_lines(read_lines(spark, input_path, input_format), feed))
-    stamped = stamp_documents(right_lines(counter.lines), feed, rowid_source)
-    with_stamped_json(stamped).select("stamped").write.text(output_path)
+    rows = with_stamped_json(stamp_documents(right_lines(counter.lines), feed, rowid_source))
+    if table_path:
+        rows = write_and_read(rows.select("line_id", "doc_id", "stamped", "without_uuids", "n_uuids"), table_path)
+    rows.select("stamped").write.text(output_path)
     return counter.counts()
 
 

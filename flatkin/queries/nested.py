@@ -5,11 +5,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatkin import storage
 from flatkin.feed import Envelope
 from flatkin.functions.canonical import with_canonical_json
 from flatkin.functions.values import PlainValue
 from flatkin.operators import nested
-from flatkin.operators.entities import stamp_documents, with_stamped_json
 from flatkin.operators.versions import current_documents
 from flatkin.plans import documents as jobs
 from flatkin.queries import register
@@ -32,14 +32,11 @@ def unwrap_plain_documents(spark: SparkSession, data_dir: str, prefix: int = 32,
 
 
 def unwrap_stamped_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and return each trademark as ordinary JSON with a uuid and its country in every inner map.
-
-    Stamps are deterministic, so the returned documents are the written ones.
-    """
-    source, target = register.table_path(data_dir, "trademark_lines"), fresh_output(spark, "stamped")
-    jobs.write_stamped(spark, source, TRADEMARKS, target, ROWID_SOURCE, input_format="parquet")
-    stamped = with_stamped_json(stamp_documents(register.trademarks(spark, data_dir), TRADEMARKS, ROWID_SOURCE))
-    return stamped.select("line_id", TRADEMARKS.id_column, "stamped", "without_uuids", "n_uuids")
+    """Write and return each trademark as ordinary JSON with a uuid and its country in every inner map."""
+    source, root = register.table_path(data_dir, "trademark_lines"), fresh_output(spark, "stamped")
+    lines_path, table_path = storage.join(root, "lines"), storage.join(root, "table")
+    jobs.write_stamped(spark, source, TRADEMARKS, lines_path, ROWID_SOURCE, "parquet", table_path)
+    return spark.read.parquet(table_path).withColumnRenamed("doc_id", TRADEMARKS.id_field)
 
 
 def split_entities(spark: SparkSession, data_dir: str) -> DataFrame:

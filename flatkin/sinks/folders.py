@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flatkin import storage
-from flatkin.functions.control import constant
+from flatkin.functions.control import constant, constant_rows
 
 FOLDER_COLUMN = "table"
 
@@ -46,6 +46,9 @@ def write_table_lines(rows: DataFrame, line: Column, path: str) -> int:
 def read_table_lines(spark: SparkSession, path: str) -> DataFrame:
     """What :func:`write_table_lines` wrote: ``table_name``, ``line`` and the ``file`` that holds it."""
     lines = spark.read.schema(f"value string, `{FOLDER_COLUMN}` string").text(storage.literal(path), lineSep="\n")
+    if not lines.inputFiles():
+        # Without a folder, Spark would take the partition column for a second text column and refuse it.
+        return constant_rows(spark, [], "table_name string, line string, file string")
     return lines.select(
         stored_table_name(spark, path), F.col("value").alias("line"), F.col("_metadata.file_path").alias("file")
     )

@@ -94,6 +94,12 @@ def test_csv_has_no_header_and_columns_in_code_point_order(spark, tmp_path):
     assert text_under(tmp_path / "out" / "table=t") == ['"A","a",,"a"', ',"b","1",']
 
 
+def test_an_export_without_a_right_line_gives_an_empty_family(spark, tmp_path):
+    report = normalize_lines(lines_of(spark, LINES[2:]), PLAIN, str(tmp_path / "out"))
+    assert report == NormalizeReport(LineCounts(wrong=1, blank=1), n_tables=0, n_records=0)
+    assert read_json(spark, str(tmp_path / "out")).collect() == []
+
+
 def test_a_table_name_too_long_for_a_folder(spark, tmp_path):
     normalize_lines(lines_of(spark, [{"id": "a", "x" * 400: {}}]), PLAIN, str(tmp_path / "out"))
     assert_same_rows(read_json(spark, str(tmp_path / "out")).select("table_name"), [("t",), ("t_" + "x" * 400,)])
@@ -251,6 +257,16 @@ def test_the_gate_accepts_exactly_a_tenth_and_quarantines_whole_files(spark, tmp
     assert rows_of(held.groupBy("file_name").count()) == [("broken.txt", 10)]
 
 
+def test_stamped_lines_are_the_same_with_and_without_their_table(spark, tmp_path):
+    (tmp_path / "in.txt").write_text('{"id":"a","m":{}}\n' * 2)
+    for name, table_path in {"alone": None, "tabled": str(tmp_path / "table")}.items():
+        output = str(tmp_path / name)
+        document_jobs.write_stamped(spark, str(tmp_path / "in.txt"), PLAIN, output, "id", table_path=table_path)
+    stored = sorted(row.stamped for row in spark.read.parquet(str(tmp_path / "table")).collect())
+    assert text_under(tmp_path / "alone") == text_under(tmp_path / "tabled") == stored
+    assert len(set(stored)) == 2
+
+
 def test_the_main_set_holds_uuids_in_place_of_maps(spark, tmp_path):
     documents = documents_of(spark, [{"id": "a", "land": "XA", "l": [{"k": {}}, 5], "m": {}, "other": {}}], PLAIN)
     document_jobs.write_entity_sets(documents, PLAIN, str(tmp_path / "out"), ["l"], ["m"], "land")
