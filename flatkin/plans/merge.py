@@ -80,7 +80,7 @@ class VersionedFamily:
     def _add_load(self, earlier: list[dict], records: DataFrame, heads: DataFrame, n_ids: int) -> list[dict]:
         load = self._ledger.begin()
         write_by_table(records.select("table_name", "doc_id", "version", "record"), load.folder())
-        heads.select("doc_id", "version").write.parquet(load.folder("heads"))
+        heads.select("doc_id", "version").hint("rebalance").write.parquet(load.folder("heads"))
         live = [*earlier, {"id": load.id, "n_ids": n_ids}]
         load.commit(live=live)
         return live
@@ -90,7 +90,7 @@ class VersionedFamily:
         with cached(unusable.select(known.columns).distinct().join(known, "change_id", "left_anti")) as fresh:
             if fresh.count():
                 load = self._quarantine.begin()
-                fresh.write.parquet(load.folder("changes"))
+                fresh.hint("rebalance").write.parquet(load.folder("changes"))
                 load.commit()
 
     def _live_loads(self) -> list[dict]:
