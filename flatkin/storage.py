@@ -31,6 +31,12 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath()
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which means the same to programs that do not know Spark's default file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -50,12 +56,17 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Create a small JSON file, which readers see whole or not at all. An existing file is an error."""
+    """Create a small JSON file with :func:`write_bytes`."""
+    write_bytes(spark, path, json.dumps(content, indent=1, sort_keys=True).encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which readers see whole or not at all. An existing file is an error."""
     file_system, location = _locate(spark, path)
     _, draft = _locate(spark, join(path.rpartition("/")[0], f"_draft-{uuid.uuid4().hex}"))
     stream = file_system.create(draft, False)
     try:
-        stream.write(json.dumps(content, indent=1, sort_keys=True).encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
@@ -65,8 +76,8 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
 def reads_at_most(frame: DataFrame, n_bytes: int) -> bool:
     """Whether ``frame`` comes from files that together are no larger than ``n_bytes``."""
     files, total = frame.inputFiles(), 0
-    for uri in files:
-        file_system, location = _locate(frame.sparkSession, unquote(uri))
+    for file in files:
+        file_system, location = _locate(frame.sparkSession, unquote(file))
         total += file_system.getFileStatus(location).getLen()
         if total > n_bytes:
             return False
