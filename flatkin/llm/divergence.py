@@ -34,7 +34,7 @@ class DivergenceRules:
     min_words: int = 50
     max_repeat_percent: int = 50
     max_char_distance: float = 0.17
-    max_word_distance: float = 0.2
+    max_word_distance: float = 0.14
     sampling_slack: float = 1.5
     min_chars_to_judge: int = 200
     min_words_to_judge: int = 100
