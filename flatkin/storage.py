@@ -4,7 +4,6 @@ import json
 import re
 import uuid
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,14 +73,10 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def reads_at_most(frame: DataFrame, n_bytes: int) -> bool:
-    """Whether ``frame`` comes from files that together are no larger than ``n_bytes``."""
-    files, total = frame.inputFiles(), 0
-    for file in files:
-        file_system, location = _locate(frame.sparkSession, unquote(file))
-        total += file_system.getFileStatus(location).getLen()
-        if total > n_bytes:
-            return False
-    return bool(files)
+    """Whether ``frame`` comes from files that together are no larger than ``n_bytes``, by Spark's own listing."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation"]
+    return 0 < sum(scan.relation().sizeInBytes() for scan in scans) <= n_bytes
 
 
 class OwnFolder:
