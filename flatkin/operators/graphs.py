@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flatkin.functions.control import named_struct, union_all
 from flatkin.operators.skew import lookup, with_group_total
-from flatkin.workspace import stage_measured
+from flatkin.workspace import Passes, stage_measured
 
 
 def follow_parents(nodes: DataFrame) -> DataFrame:
@@ -69,9 +69,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         return with_least_neighbour(edges).select(moved.alias("node"), least.alias("other")).distinct()
 
     oriented = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
-    edges, seen = stage_measured(oriented.where(node != other).distinct(), *fingerprint)
+    passes = Passes()
+    edges, seen = passes.stage_measured(oriented.where(node != other).distinct(), *fingerprint)
     seen_before = None
     while seen != seen_before:
         seen_before = seen
-        edges, seen = stage_measured(small_star(large_star(edges)), *fingerprint)
+        edges, seen = passes.stage_measured(small_star(large_star(edges)), *fingerprint)
     return edges.withColumnRenamed("other", "component")

@@ -46,9 +46,7 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
 
 def stage(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now and read it from a table that lasts as long as the application."""
-    folder = storage.OwnFolder(frame.sparkSession, shared_folder(frame.sparkSession), "stage")
-    folder.discard_at_exit()
-    return write_and_read(frame, storage.join(folder.path, "rows"))
+    return write_and_read(frame, storage.join(_staging_folder(frame.sparkSession).path, "rows"))
 
 
 def stage_measured(frame: DataFrame, *aggregates: Column) -> tuple[DataFrame, dict]:
@@ -57,6 +55,21 @@ def stage_measured(frame: DataFrame, *aggregates: Column) -> tuple[DataFrame, di
     return stage(frame.observe(observation, *aggregates)), observation.get
 
 
+class Passes:
+    """The tables of an iteration in which each pass reads only the one before, which is then deleted."""
+
+    def __init__(self):
+        self._latest: storage.OwnFolder | None = None
+
+    def stage_measured(self, frame: DataFrame, *aggregates: Column) -> tuple[DataFrame, dict]:
+        """Like :func:`stage_measured`, for the next pass."""
+        observation, earlier, self._latest = Observation(), self._latest, _staging_folder(frame.sparkSession)
+        table = write_and_read(frame.observe(observation, *aggregates), storage.join(self._latest.path, "rows"))
+        if earlier:
+            earlier.discard()
+        return table, observation.get
+
+
 @contextmanager
 def staged(frame: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`stage`, but the table is deleted at the end of the block."""
@@ -79,6 +92,12 @@ def write_and_read(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(storage.literal(path))
 
 
+def _staging_folder(spark: SparkSession) -> storage.OwnFolder:
+    folder = storage.OwnFolder(spark, shared_folder(spark), "stage")
+    folder.discard_at_exit()
+    return folder
+
+
 @cache
 def _local_folder() -> str:
     return tempfile.mkdtemp(prefix="flatkin-")
