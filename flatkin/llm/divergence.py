@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatkin.functions.control import let, named_struct, with_pinned
-from flatkin.llm.frames import keep, unpack_rows
+from flatkin.llm.frames import carried, carried_column, keep, restore
 from flatkin.llm.text import SPACES, WORD, text_or_empty, words
 from flatkin.operators.skew import lookup
 
@@ -20,6 +20,7 @@ from flatkin.operators.skew import lookup
 _RARER_CLASSES = [r"\p{Lu}\p{Lt}", r"\p{Lo}\p{Lm}\p{M}", r"\p{N}", r".,;:'\"()\p{Pd}\p{Pi}\p{Pf}、。，", "!?"]
 _SYMBOLS = "#*$%&|<>"
 _UNSTATED = ""
+_MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "char_distance", "word_distance"]
 
 
 @dataclass(frozen=True)
@@ -72,38 +73,15 @@ def judge_documents(
     ``word_distance``. A distance lies between 0 and 1. It is null, and rejects nothing, where the document's
     histogram is empty or its language has no reference. Null and empty texts fail the base rules.
     """
-    references = fit_references(docs) if references is None else references
-    rows = docs.select(F.struct("*").alias("row"), _language(F.col("lang")).alias("language"), "doc_id")
-    paired = lookup(rows, references, "language", spread_by=["doc_id"])
-    text = F.coalesce(F.col("row.text"), F.lit(""))
-    measured = with_pinned(paired, "measures", let(words(text), lambda found: _measure(text, found)))
-
-    measures = F.col("measures")
-    n_words, n_chars = measures["n_words"], measures["n_chars"]
-    repetitive = 100 * measures["n_repeat_words"] > rules.max_repeat_percent * n_words
-    base_failed = (n_words < rules.min_words) | repetitive
-
-    def diverges(distance: Column, maximum: float, n_items: Column, min_items: int) -> Column:
-        limit = maximum + F.try_divide(F.lit(rules.sampling_slack), F.sqrt(n_items))
-        return (n_items >= min_items) & F.coalesce(distance > limit, F.lit(False))
-
-    odd_characters = diverges(measures["char_distance"], rules.max_char_distance, n_chars, rules.min_chars_to_judge)
-    odd_words = diverges(measures["word_distance"], rules.max_word_distance, n_words, rules.min_words_to_judge)
-    shown = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "char_distance", "word_distance"]
-    return unpack_rows(
-        measured,
-        **{name: measures[name] for name in shown},
-        base_failed=base_failed,
-        kept=~(base_failed | odd_characters | odd_words),
-    )
+    measured = _measure_all(docs, references)
+    return restore(measured, docs, **{name: F.col(name) for name in _MEASURES}, **_verdicts(rules))
 
 
 def drop_divergent(
     docs: DataFrame, references: DataFrame | None = None, rules: DivergenceRules = DivergenceRules()
 ) -> DataFrame:
     """The documents that :func:`judge_documents` keeps, with their columns unchanged."""
-    wrapped = docs.select("doc_id", "text", "lang", F.struct("*").alias("document"))
-    return judge_documents(wrapped, references, rules).where("kept").select("document.*")
+    return restore(_measure_all(docs, references).where(_verdicts(rules)["kept"]), docs)
 
 
 def jensen_shannon_distance(first: Column, second: Column) -> Column:
@@ -137,6 +115,26 @@ def _common_words(texts: DataFrame, n_common_words: int) -> DataFrame:
     )
 
 
+def _verdicts(rules: DivergenceRules) -> dict[str, Column]:
+    def diverges(distance: str, maximum: float, n_items: Column, min_items: int) -> Column:
+        limit = maximum + F.try_divide(F.lit(rules.sampling_slack), F.sqrt(n_items))
+        return (n_items >= min_items) & F.coalesce(F.col(distance) > limit, F.lit(False))
+
+    n_words = F.col("n_words")
+    base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
+    odd_characters = diverges("char_distance", rules.max_char_distance, F.col("n_chars"), rules.min_chars_to_judge)
+    odd_words = diverges("word_distance", rules.max_word_distance, n_words, rules.min_words_to_judge)
+    return {"base_failed": base_failed, "kept": ~(base_failed | odd_characters | odd_words)}
+
+
+def _measure_all(docs: DataFrame, references: DataFrame | None) -> DataFrame:
+    """The measures come from a generator, so that a filter on them does not compute them again."""
+    rows = docs.select("doc_id", _language(F.col("lang")).alias("language"), *carried(docs))
+    paired = lookup(rows, fit_references(docs) if references is None else references, "language", spread_by=["doc_id"])
+    text = F.coalesce(carried_column(docs, "text"), F.lit(""))
+    return paired.select("*", F.inline(F.array(let(words(text), lambda found: _measure(text, found)))))
+
+
 def _measure(text: Column, found: Column) -> Column:
     n_words, n_chars = F.size(found).cast("long"), F.length(text)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))

@@ -27,17 +27,21 @@ def row_key() -> list[Column]:
     return [F.coalesce(doc_id(), F.xxhash64("text")).alias("row_id"), F.hash("text").alias("row_tag")]
 
 
-def keyed_rows(docs: DataFrame) -> DataFrame:
-    """The :func:`row_key` and the whole document as the struct ``row``, where its names clash with nothing."""
-    return docs.select(*row_key(), F.struct("*").alias("row"))
+def carried(docs: DataFrame) -> list[Column]:
+    """All columns of ``docs`` under numbered names, which clash with nothing that an operator adds."""
+    quoted = ("`" + name.replace("`", "``") + "`" for name in docs.columns)
+    return [F.col(name).alias(f"column_{number}") for number, name in enumerate(quoted)]
 
 
-def unpack_rows(frame: DataFrame, **results: Column) -> DataFrame:
-    """The fields of ``row``, with ``results`` added or put in the place of fields of the same name."""
-    row = F.col("row")
-    for name, column in results.items():
-        row = row.withField(name, column)
-    return frame.select(row.alias("row")).select("row.*")
+def carried_column(docs: DataFrame, name: str) -> Column:
+    """One of the :func:`carried` columns by its own name."""
+    return F.col(f"column_{docs.columns.index(name)}")
+
+
+def restore(frame: DataFrame, docs: DataFrame, **results: Column) -> DataFrame:
+    """The :func:`carried` columns under their own names, with ``results`` added or in the place of their namesakes."""
+    own = [results.pop(name.lower(), F.col(f"column_{number}")).alias(name) for number, name in enumerate(docs.columns)]
+    return frame.select(*own, *[column.alias(name) for name, column in results.items()])
 
 
 class Scratch(ExitStack):
@@ -76,6 +80,14 @@ def join_counted(
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def join_decisions(rows: DataFrame, decisions: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join documents with what was decided about each.
+
+    Such a table grows with the corpus and packs far better on disk than in memory, so it is never broadcast.
+    """
+    return rows.join(decisions.hint("merge"), list(keys), how)
+
+
 def with_total_before(frame: DataFrame, name: str, value: Column, order: Sequence[str]) -> DataFrame:
     """Add the sum of the whole number ``value`` over all rows that come earlier in ``order``.
 

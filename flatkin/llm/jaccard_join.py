@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from flatkin.llm import shingles
 from flatkin.llm.arrays import Ragged, first_linked, mix
-from flatkin.llm.frames import ROW_KEY, Scratch, doc_id, join_counted, keep, keyed_rows, row_key
+from flatkin.llm.frames import ROW_KEY, Scratch, carried, doc_id, join_counted, keep, restore, row_key
 from flatkin.llm.prefix_signatures import PrefixScheme
 from flatkin.llm.tasks import Columns, map_groups, map_texts
 from flatkin.llm.text import text_or_empty
@@ -98,7 +98,8 @@ def group_similar(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFra
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """The first document of each group of :func:`group_similar`, unchanged. Of rows equal in id and text one stays."""
     firsts = group_similar(docs, join).where("is_first").select(*ROW_KEY).distinct()
-    return keyed_rows(docs).dropDuplicates(ROW_KEY).join(firsts, ROW_KEY, "left_semi").select("row.*")
+    rows = docs.select(*row_key(), *carried(docs)).dropDuplicates(ROW_KEY)
+    return restore(rows.join(firsts, ROW_KEY, "left_semi"), docs)
 
 
 def _sign(texts: DataFrame, join: JaccardJoin) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatkin.functions.control import let, with_pinned
-from flatkin.llm.frames import ROW_KEY, Scratch, join_counted, keep, keyed_rows, row_key, unpack_rows
+from flatkin.llm.frames import ROW_KEY, Scratch, carried, carried_column, join_counted, keep, restore, row_key
 from flatkin.llm.text import SPACES, words
 from flatkin.operators.skew import with_group_total
 
@@ -83,9 +83,10 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), ke
         numbers = F.array_except(F.sequence(F.lit(0), F.size(every_line) - 1), F.col("dropped"))
         return F.array_join(F.transform(numbers, lambda number: every_line[number]), "\n")
 
-    text, untouched = F.col("row.text"), F.col("dropped").isNull()
-    return unpack_rows(
-        keyed_rows(docs).join(by_document, ROW_KEY, "left"),
+    text, untouched = carried_column(docs, "text"), F.col("dropped").isNull()
+    return restore(
+        docs.select(*row_key(), *carried(docs)).join(by_document, ROW_KEY, "left"),
+        docs,
         text=F.when(untouched, text).otherwise(let(F.split(text, "\n"), remaining)),
         n_dropped_lines=F.when(untouched, 0).otherwise(F.size("dropped")).cast("long"),
     )

@@ -14,7 +14,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatkin.functions.control import constant, named_struct, union_all
-from flatkin.llm.frames import ROW_KEY, Scratch, doc_id, join_counted, keep, keyed_rows, row_key, with_total_before
+from flatkin.llm.frames import (
+    ROW_KEY,
+    Scratch,
+    carried,
+    doc_id,
+    join_counted,
+    join_decisions,
+    keep,
+    restore,
+    row_key,
+    with_total_before,
+)
 from flatkin.llm.text import count_words, text_or_empty
 
 _UNIT = ["stratum", *ROW_KEY]
@@ -55,8 +66,9 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
 def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """Each row of ``docs``, unchanged, as many times as :func:`plan_mix` says."""
     chosen = keep(_plan(docs, mixture).where(F.col("copies") > 0).select(*_UNIT, "copies").distinct())
-    rows = keyed_rows(docs).withColumn("stratum", _stratum(F.col("row.source"))).join(chosen, _UNIT)
-    return rows.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")
+    rows = docs.select(*row_key(), _stratum(F.col("source")).alias("stratum"), *carried(docs))
+    copy = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
+    return restore(join_decisions(rows, chosen, _UNIT, "inner").withColumn("copy", copy), docs)
 
 
 def _plan(docs: DataFrame, mixture: Mixture) -> DataFrame:
