@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flatkin import storage
 from flatkin.llm.divergence import drop_divergent
-from flatkin.llm.frames import Scratch, keep, unpack_rows
+from flatkin.llm.frames import Scratch, carried, carried_column, keep, restore
 from flatkin.llm.jaccard_join import JaccardJoin, drop_near_duplicates
 from flatkin.llm.line_templates import drop_template_lines
 from flatkin.llm.mixing import mix_sources
@@ -29,13 +29,12 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     ``n_chars`` is brought up to date where a text changes.
     """
-    other_columns = F.struct("*").withField("text", F.lit("")).alias("row")
-    cleaned = drop_template_lines(docs.select("doc_id", "text", other_columns))
+    cleaned = drop_template_lines(docs.select("doc_id", "text", *carried(docs)))
     is_whole = F.col("n_dropped_lines") == 0
     changes = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        changes["n_chars"] = F.when(is_whole, F.col("row.n_chars")).otherwise(F.length("text"))
-    return unpack_rows(cleaned.where(is_whole | F.col("text").rlike(WORD)), **changes)
+        changes["n_chars"] = F.when(is_whole, carried_column(docs, "n_chars")).otherwise(F.length("text"))
+    return restore(cleaned.where(is_whole | F.col("text").rlike(WORD)), docs, **changes)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
