@@ -5,7 +5,9 @@ _LOWER_CASE_TEXT = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
 
 WORDS_OUTSIDE_REPEATED_WINDOWS = f"""
 WITH texts AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), {_WORDS}) AS words FROM documents),
-words AS (SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+words AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+),
 windows AS (
     SELECT doc_id, place,
         string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING) AS run
@@ -46,7 +48,8 @@ FROM sets JOIN (SELECT doc_id, min(member) AS component_id FROM reached GROUP BY
 COSINE_GROUPS = """
 WITH RECURSIVE usable AS (
     SELECT vec_id, label, list_transform(embedding, x -> coalesce(x::DOUBLE, 0)) AS vector FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding) AND len(list_filter(embedding, x -> x <> 0)) > 0
+    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+        AND len(list_filter(embedding, x -> x <> 0)) > 0
 ),
 links AS MATERIALIZED (
     SELECT a.vec_id AS one, b.vec_id AS other FROM usable a JOIN usable b USING (label)

@@ -57,7 +57,8 @@ def test_references_and_distances_follow_their_definitions(spark, references):
     (reference,) = references.collect()
     corpus = Counter(word for text in CLEAN for word in brute_force.words(text))
     assert set(reference.common_words) == {word for word, _ in corpus.most_common(8)}
-    assert reference.word_shares[:-1] == pytest.approx([corpus[word] / corpus.total() for word in reference.common_words])
+    shares = [corpus[word] / corpus.total() for word in reference.common_words]
+    assert reference.word_shares == pytest.approx([*shares, 1 - sum(shares)])
 
     texts = [CLEAN[0], "The 3 (old) café’s — 漢字!? #1 of\tthe"]
     for row in judge_documents(documents_frame(spark, numbered(texts)), references).collect():
@@ -91,7 +92,8 @@ def test_scoring_stays_in_the_jvm_and_shuffles_no_text(spark, references):
 def test_verdicts_agree_with_labels_that_were_never_seen(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     labelled = queries.divergence_quality(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
-    kept_shares = dict(labelled.where("n_words >= 50").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
+    kept_share = F.avg(F.col("kept").cast("int"))
+    kept_shares = dict(labelled.where("n_words >= 50").groupBy("quality").agg(kept_share).collect())
     assert kept_shares[1] > 0.97 and kept_shares[0] < 0.25
 
 

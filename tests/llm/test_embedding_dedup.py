@@ -52,7 +52,8 @@ def test_pairs_near_the_threshold_chains_and_hot_groups(spark, without_broadcast
         chain.append(at_cosine(rng, chain[-1], 0.985))
     crowd = at_cosine(rng, np.repeat(seeds[1:2], 200, axis=0), 0.99)
     copies = np.repeat(seeds[2:3], 300, axis=0)
-    vectors = np.vstack([seeds, at_cosine(rng, seeds, 0.980001), at_cosine(rng, seeds, 0.979999), *chain, crowd, copies])
+    just_above, just_below = at_cosine(rng, seeds, 0.980001), at_cosine(rng, seeds, 0.979999)
+    vectors = np.vstack([seeds, just_above, just_below, *chain, crowd, copies])
     rows = [(key, vector, int(key % 10 == 0)) for key, vector in zip(rng.permutation(2000).tolist(), vectors.tolist())]
     check(spark, rows, CodeSearch(bucket_size=16, block_size=40))
 

@@ -37,7 +37,8 @@ def test_every_token_has_one_place_in_a_batch_within_the_budget(spark, without_b
     pieces = [(key, start, min(64, length - start)) for key, length in lengths for start in range(0, length or 0, 64)]
     assert Counter((row.doc_id, row.start, row.n_tokens) for row in rows) == Counter(pieces)
     boundaries = optimal_boundaries(Counter(row.n_tokens for row in rows), 4)
-    assert all(row.padded_length == boundaries[row.bucket] == min(b for b in boundaries if b >= row.n_tokens) for row in rows)
+    for row in rows:
+        assert row.padded_length == boundaries[row.bucket] == min(b for b in boundaries if b >= row.n_tokens)
 
     batches = grouped((row.batch_id, row) for row in rows)
     assert sorted(batches) == list(range(len(batches)))

@@ -45,8 +45,7 @@ def without_templates(rows, tree, keep_first):
 @pytest.mark.parametrize("keep_first", [True, False])
 def test_variable_fields_are_generalised_and_prose_is_left(spark, keep_first):
     def page(number, name):
-        lines = [f"{number}:15 fetched in {7 * number}ms", prose(number, 40), f"Posted by {name} in our weekly letter", ""]
-        return "\n".join(lines)
+        return f"{number}:15 fetched in {7 * number}ms\n{prose(number, 40)}\nPosted by {name} in our weekly letter\n"
 
     texts = [page(number, name) for number, name in enumerate(NAMES)]
     rare = ["Posted by hand, it came too late", *["Seen four times only"] * 4, "\n".join(["In one document"] * 9)]
@@ -61,7 +60,8 @@ def test_random_odd_and_hot_lines_equal_brute_force(spark, without_broadcasts, t
     rng = random.Random(5)
 
     def line():
-        return " ".join(rng.choices(["a", "b", "c", "7", "x9", *NAMES], [20, 9, 3, 2, 2, *[1] * 6], k=rng.randint(0, 8)))
+        tokens = rng.choices(["a", "b", "c", "7", "x9", *NAMES], [20, 9, 3, 2, 2, *[1] * 6], k=rng.randint(0, 8))
+        return " ".join(tokens)
 
     texts = ["\n".join([line(), "All of them have this line", line(), line()]) for _ in range(300)]
     rows = [(100 + number, *rest) for number, *rest in numbered(texts)] + odd_documents()

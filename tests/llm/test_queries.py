@@ -52,8 +52,9 @@ def test_token_counts_and_records(spark, folder, texts):
 
     lengths = [len(found) + 1 for found in ids]
     checksums = [zlib.crc32(struct.pack(f"<{len(found) + 1}I", *found.ids, 2)) for found in ids]
-    assert_same_rows(queries.framed_token_records(spark, folder), zip(texts, [0, *accumulate(lengths)], lengths, checksums))
-    assert_same_rows(queries.length_bucket_batches(spark, folder).groupBy("doc_id").sum("n_tokens"), zip(texts, lengths))
+    records, batches = queries.framed_token_records(spark, folder), queries.length_bucket_batches(spark, folder)
+    assert_same_rows(records, zip(texts, [0, *accumulate(lengths)], lengths, checksums))
+    assert_same_rows(batches.groupBy("doc_id").sum("n_tokens"), zip(texts, lengths))
 
 
 def test_a_seventh_is_held_out_from_scoring_models(spark, folder, texts):

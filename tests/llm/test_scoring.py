@@ -1,6 +1,5 @@
 """Context-tree weighting and the word baseline against their definitions."""
 
-import math
 import random
 
 import pytest

@@ -17,7 +17,8 @@ def check(spark, rows, window):
     results = [(row.doc_id, row.n_words, brute_force.words(row.text)) for row in found]
     assert sorted(results, key=repr) == sorted(expected, key=repr)
     for row in found:
-        assert row.n_removed == sum(span.n_words for span in row.spans) == row.n_words - len(brute_force.words(row.text))
+        assert row.n_removed == sum(span.n_words for span in row.spans)
+        assert row.n_removed == row.n_words - len(brute_force.words(row.text))
     return found
 
 
