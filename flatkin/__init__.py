@@ -4,7 +4,7 @@ from flatkin.feed import Envelope, Feed
 from flatkin.operators.nested import unwrap
 from flatkin.operators.records import split_records
 from flatkin.operators.typed import typed_table
-from flatkin.plans.normalize import NormalizeReport, normalize_files, normalize_lines, register_records_view
+from flatkin.plans.normalize import NormalizeReport, normalize_files, normalize_lines, open_table, register_records_view
 from flatkin.session import build_session
 from flatkin.sources.files import read_lines
 from flatkin.sources.lines import LineCounts, judge_lines, parse_documents
@@ -18,6 +18,7 @@ __all__ = [
     "judge_lines",
     "normalize_files",
     "normalize_lines",
+    "open_table",
     "parse_documents",
     "read_lines",
     "register_records_view",

@@ -13,12 +13,16 @@ from pyspark.sql import SparkSession
 
 from flatkin.feed import Envelope, Feed
 from flatkin.operators.schema import TableNameClash
-from flatkin.plans.documents import write_entity_sets, write_stamped
+from flatkin.plans.adjacency import write_adjacency_tables
+from flatkin.plans.documents import unwrap_files, write_entity_sets, write_stamped, write_tagged
 from flatkin.plans.normalize import OUTPUT_FORMATS, normalize_files, register_records_view
 from flatkin.plans.requests import BadRequest, partition_count, required
 from flatkin.plans.resumable import ResumableFamily
+from flatkin.plans.snapshot import publish_snapshot
 from flatkin.session import build_session
-from flatkin.sources.files import read_lines
+from flatkin.sinks.columns import MAX_FAMILY_COLUMNS
+from flatkin.sinks.nested import write_nested_table
+from flatkin.sources.files import read_lines, scan_text
 from flatkin.sources.lines import parse_documents
 from flatkin.streaming.normalize import NormalizingStream
 from flatkin.streaming.runner import await_all, read_arriving
@@ -42,9 +46,37 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _normalize(spark: SparkSession, feed: Feed, options: argparse.Namespace) -> dict:
     """write one folder per flat table"""
-    return asdict(
-        normalize_files(spark, options.input, feed, options.output, options.format, options.partitions, options.strict)
-    )
+    choices = options.format, options.partitions, options.strict, options.max_columns
+    return asdict(normalize_files(spark, options.input, feed, options.output, *choices))
+
+
+def _adjacency(spark: SparkSession, feed: Feed, options: argparse.Namespace) -> dict:
+    """write one folder per flat table, linked by row_id and pid"""
+    return {"lines": asdict(write_adjacency_tables(spark, options.input, feed, options.output))}
+
+
+def _unwrap(spark: SparkSession, feed: Feed, options: argparse.Namespace) -> dict:
+    """write ordinary nested JSON, one folder per input file"""
+    return {"lines": asdict(unwrap_files(spark, options.input, feed, options.output))}
+
+
+def _tag(spark: SparkSession, feed: Feed, options: argparse.Namespace) -> dict:
+    """write the latest plain document of each id as tagged JSON"""
+    write_tagged(parse_documents(read_lines(spark, options.input), feed), feed, options.output)
+    return {"output": options.output}
+
+
+def _nested(spark: SparkSession, feed: Feed, options: argparse.Namespace) -> dict:
+    """write one Parquet table with typed nested columns"""
+    documents = parse_documents(scan_text(spark, options.input), feed)
+    write_nested_table(documents, feed, options.output, options.max_columns)
+    return {"output": options.output}
+
+
+def _snapshot(spark: SparkSession, feed: Feed, options: argparse.Namespace) -> dict:
+    """replace the stored tables by those of the latest document of each id"""
+    documents = parse_documents(read_lines(spark, options.input), feed)
+    return {"n_records": publish_snapshot(documents, feed, options.output)}
 
 
 def _catch_up(spark: SparkSession, feed: Feed, options: argparse.Namespace) -> dict:
@@ -73,7 +105,7 @@ def _split(spark: SparkSession, feed: Feed, options: argparse.Namespace) -> dict
 
 def _sql(spark: SparkSession, feed: Feed, options: argparse.Namespace) -> dict:
     """query the view records(fileName, record) and show the first rows"""
-    view = register_records_view(read_lines(spark, options.input), feed, "records")
+    view = register_records_view(scan_text(spark, options.input), feed, "records")
     result = spark.sql(options.query) if options.query else view.preview(options.rows)
     result.show(options.rows, truncate=False)
     return {"lines": asdict(view.lines)}
@@ -106,11 +138,12 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     text = _checked(partial(required, what="the value"))
 
-    def add(name: str, command: Callable, writes: bool = True) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable, writes: bool = True, has_tables: bool = True) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        sub.set_defaults(command=command)
+        sub.set_defaults(command=command, root_table="document")
         sub.add_argument("input", type=text, help="text file or folder, on any file system")
-        sub.add_argument("root_table", type=text, help="name of the table with one record per document")
+        if has_tables:
+            sub.add_argument("root_table", type=text, help="name of the table with one record per document")
         sub.add_argument("id_field", type=text, help="top-level field that identifies a document")
         if writes:
             sub.add_argument("output", type=text, help="output folder")
@@ -131,7 +164,13 @@ def _parser() -> argparse.ArgumentParser:
     normalize.add_argument("partitions", nargs="?", type=_checked(partition_count), help="default: one per input split")
     normalize.add_argument("--format", type=str.lower, choices=OUTPUT_FORMATS, default="json")
     normalize.add_argument("--strict", action="store_true", help="refuse fields that would share a table")
+    for sub in (normalize, add("nested", _nested, has_tables=False)):
+        sub.add_argument("--max-columns", type=_length, default=MAX_FAMILY_COLUMNS, help="refuse a wider schema")
 
+    add("adjacency", _adjacency)
+    add("unwrap", _unwrap, has_tables=False)
+    add("tag", _tag, has_tables=False).set_defaults(plain=True)
+    add("snapshot", _snapshot)
     add("catch-up", _catch_up)
     add("stream", _stream).add_argument("--interval", help="such as '1 minute' (default: take what is there and stop)")
 

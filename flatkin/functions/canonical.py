@@ -61,11 +61,10 @@ def with_canonical_text(frame: DataFrame, name: str, json: Column) -> DataFrame:
     return with_pinned(parsed, name, F.when(F.col("_cell").isNotNull(), _canonical(PlainValue))).drop("_cell")
 
 
-@cache
-def _canonical(value_type: type[Value]) -> Column:
-    value = value_type(F.col("_cell"))
+def canonical_json(value: Value) -> Column:
+    """The canonical JSON of a value whose cell is a plain column or a lambda variable."""
     quick = F.to_json(value.cell)
-    if value_type is TaggedValue:
+    if isinstance(value, TaggedValue):
         quick = F.regexp_replace(F.concat(quick, F.lit(_UNFINISHED)), _NEXT_SOUND_PIECE, _ALL_GROUPS)
 
     def checked(json: Column) -> Column:
@@ -75,6 +74,11 @@ def _canonical(value_type: type[Value]) -> Column:
     return F.coalesce(let(quick, checked), _rebuilt(value))
 
 
+@cache
+def _canonical(value_type: type[Value]) -> Column:
+    return canonical_json(value_type(F.col("_cell")))
+
+
 def _rebuilt(value: Value) -> Column:
     """Write the deepest containers first, and fill each level's holes with the level below it."""
     value_type = type(value)

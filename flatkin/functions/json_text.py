@@ -7,7 +7,7 @@ zeros, and escapes only ``"``, ``\\`` and control characters. Equal values have
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flatkin.functions.control import let
+from flatkin.functions.control import let, named_struct
 
 # Tokens of the JSON grammar (RFC 8259) as Java regular expressions.
 STRING_TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
@@ -26,6 +26,9 @@ _HIGH_HALF, _LOW_HALF = r"\\u[dD][89abAB]\p{XDigit}{2}", r"\\u[dD][c-fC-F]\p{XDi
 _HALF = f"(?:{_HIGH_HALF}|{_LOW_HALF})"
 _LONE_HALF = rf"\G((?:[^\\]++|{_HIGH_HALF}{_LOW_HALF}|(?!{_HALF})\\.)*+){_HALF}"
 
+# What Spark's JSON parser accepts: levels of nesting, and characters in a name and in a string.
+MAX_LEVELS, MAX_NAME_LENGTH, MAX_STRING_LENGTH = 1000, 50_000, 20_000_000
+
 
 def escape(text: Column) -> Column:
     """``text`` as it stands between the quotes of a canonical JSON string."""
@@ -86,6 +89,33 @@ def parse_strict(text: Column) -> Column:
     return F.when(_is_single_value(text), F.try_parse_json(exact))
 
 
+def is_too_deep(text: Column) -> Column:
+    """Whether the brackets of ``text`` all close, but nest more deeply than the parser accepts."""
+
+    def step(state: Column, bracket: Column) -> Column:
+        level = state["level"] + F.when(bracket.isin("{", "["), 1).otherwise(-1)
+        return named_struct(level=level, deepest=F.greatest(state["deepest"], level))
+
+    def scan(brackets: Column) -> Column:
+        end = F.aggregate(F.split(brackets, ""), named_struct(level=F.lit(0), deepest=F.lit(0)), step)
+        too_deep = let(end, lambda state: (state["level"] == 0) & (state["deepest"] >= MAX_LEVELS))
+        return (F.octet_length(brackets) >= 2 * MAX_LEVELS) & too_deep
+
+    only_brackets = F.regexp_replace(text, rf'(?s){STRING_TOKEN}|[^"{{}}\[\]]++', "")
+    return (F.octet_length(text) >= 2 * MAX_LEVELS) & let(only_brackets, scan)
+
+
+def exceeds_parser(text: Column) -> Column:
+    """Whether ``text`` looks like a whole object that is too deep, or has too long a name or string, to be parsed."""
+
+    def is_too_long(token: Column) -> Column:
+        return F.length(token) > F.when(token.endswith(":"), MAX_NAME_LENGTH).otherwise(MAX_STRING_LENGTH) + 2
+
+    has_long_token = F.exists(F.regexp_extract_all(text, F.lit(rf"(?s){STRING_TOKEN}(?:\s*+:)?"), 0), is_too_long)
+    is_whole = text.rlike(r"(?s)^\s*+\{.*\}\s*+\z")
+    return is_whole & (is_too_deep(text) | (F.octet_length(text) > MAX_NAME_LENGTH) & has_long_token)
+
+
 def parse_written(json: Column) -> Column:
     """JSON that this library wrote, as a VARIANT. A number too long for the parser becomes a string."""
 

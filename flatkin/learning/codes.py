@@ -2,11 +2,12 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatkin.functions.control import constant
+from flatkin.learning.hashing import MAX_DIMENSIONS, dimensions_for
 from flatkin.learning.holdout import TRAIN
 
 # Chinese and Japanese are written without spaces, so each of their characters counts as a word.
@@ -15,12 +16,12 @@ _WORD = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}]|[\p{L}\p{N}]+"
 _ANY_TEXT = ""
 
 
-def predict_codes(rows: DataFrame, vocabulary_size: int = 1 << 18, smoothing: float = 0.2) -> DataFrame:
+def predict_codes(rows: DataFrame, max_dimensions: int = MAX_DIMENSIONS, smoothing: float = 0.2) -> DataFrame:
     """Add ``predicted``, the most likely ``label`` given only the array ``texts``.
 
-    It is the label of some train row, or null if there is none. The model holds one weight per code
-    and word of the vocabulary, whatever the number of rows, and scoring needs no shuffle. Training reads
-    ``rows`` several times, so they should be stored.
+    It is the label of some train row, or null if there is none. Every word counts, however rare.
+    The model holds one weight per code and hashed word, whatever the number of rows, and scoring needs no
+    shuffle. Training reads ``rows`` several times, so they should be stored.
     """
     words = F.regexp_extract_all(F.lower(F.array_join("texts", " ")), F.lit(_WORD), 0)
     worded = rows.withColumn("words", F.array_append(words, _ANY_TEXT))
@@ -28,11 +29,14 @@ def predict_codes(rows: DataFrame, vocabulary_size: int = 1 << 18, smoothing: fl
     if train.isEmpty():
         return rows.withColumn("predicted", F.lit(None).cast("string"))
 
+    n_words = train.select(F.explode("words")).distinct().count()
+    n_dimensions = dimensions_for(n_words, max_dimensions)
     steps = [
         StringIndexer(inputCol="label", outputCol="label_number", stringOrderType="alphabetAsc"),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary_size),
-        NaiveBayes(labelCol="label_number", smoothing=smoothing),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=n_dimensions),
+        # Unused dimensions are smoothed too, so each gets less for the total to be that of the words.
+        NaiveBayes(labelCol="label_number", smoothing=smoothing * n_words / n_dimensions),
     ]
-    numbering, vocabulary, classifier = Pipeline(stages=steps).fit(train).stages
+    numbering, hashing, classifier = Pipeline(stages=steps).fit(train).stages
     code = constant(list(numbering.labels), "array<string>")[F.col("prediction").cast("int")]
-    return classifier.transform(vocabulary.transform(worded)).select(*rows.columns, code.alias("predicted"))
+    return classifier.transform(hashing.transform(worded)).select(*rows.columns, code.alias("predicted"))

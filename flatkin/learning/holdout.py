@@ -1,10 +1,15 @@
 """Holding labelled rows back from training, and measuring predictions on them."""
 
-from dataclasses import dataclass
+import logging
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flatkin import storage
+
+logger = logging.getLogger(__name__)
+
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
 
@@ -27,3 +32,11 @@ def measure(rows: DataFrame) -> Accuracy:
     is_right = F.col("predicted") == F.col("label")
     shares = [F.try_divide(F.count_if(outcome), F.count("*")) for outcome in (is_right, ~is_right)]
     return Accuracy(*rows.where(F.col("split") == TEST).agg(F.count("*"), *shares).first())
+
+
+def report_accuracy(rows: DataFrame, folder: str) -> Accuracy:
+    """:func:`measure` the rows, and write the figures to ``accuracy.json`` in a folder."""
+    accuracy, path = measure(rows), storage.join(folder, "accuracy.json")
+    storage.write_json(rows.sparkSession, path, asdict(accuracy))
+    logger.info("%s, written to %s", accuracy, path)
+    return accuracy

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatkin.feed import Feed
+from flatkin.learning.hashing import MAX_DIMENSIONS, dimensions_for
 from flatkin.operators.nodes import with_layout
 from flatkin.operators.skew import lookup
 from flatkin.workspace import cached, stage, stage_measured
 
-# Paths are hashed into this many dimensions for training, so centres stay small if names are data.
-_N_DIMENSIONS = 1 << 13
 _DOCUMENTS_PER_PARTITION = 2_000_000
 _MIN_PARTITIONS = 4
 
@@ -31,11 +30,13 @@ class LayoutClusters:
     profiles: DataFrame
 
 
-def cluster_layouts(documents: DataFrame, feed: Feed, n_clusters: int, seed: int) -> LayoutClusters:
+def cluster_layouts(
+    documents: DataFrame, feed: Feed, n_clusters: int, seed: int, max_dimensions: int = MAX_DIMENSIONS
+) -> LayoutClusters:
     """Cluster documents with unique ids by the set of their paths, taken as vectors of zeros and ones."""
     paths = F.sort_array(F.array_distinct("layout.path")).alias("paths")
     layouts, seen = stage_measured(with_layout(documents, feed).select("doc_id", paths), F.count("*").alias("n"))
-    assigned = _assign(layouts, seen["n"], n_clusters, seed)
+    assigned = _assign(layouts, seen["n"], n_clusters, seed, max_dimensions)
     uses = assigned.select("doc_id", "cluster_id", F.explode("paths").alias("path"))
     uses = uses.withColumn("cell", F.struct("cluster_id", "path"))
 
@@ -57,11 +58,12 @@ def cluster_layouts(documents: DataFrame, feed: Feed, n_clusters: int, seed: int
     return LayoutClusters(members, profiles.select("cluster_id", "path", "share"))
 
 
-def _assign(layouts: DataFrame, n_documents: int, n_clusters: int, seed: int) -> DataFrame:
+def _assign(layouts: DataFrame, n_documents: int, n_clusters: int, seed: int, max_dimensions: int) -> DataFrame:
     """Train k-means on the distinct layouts, weighted by their documents, and add ``cluster_id``."""
     if n_documents == 0 or n_clusters == 1:
         return layouts.withColumn("cluster_id", F.lit(0))
-    hashing = HashingTF(inputCol="paths", outputCol="features", numFeatures=_N_DIMENSIONS, binary=True)
+    n_dimensions = dimensions_for(layouts.select(F.explode("paths")).distinct().count(), max_dimensions)
+    hashing = HashingTF(inputCol="paths", outputCol="features", numFeatures=n_dimensions, binary=True)
     # Initial centres are drawn partition by partition, so the partitions must follow from the data alone.
     n_partitions = max(_MIN_PARTITIONS, n_documents // _DOCUMENTS_PER_PARTITION)
     distinct = layouts.groupBy("paths").count().repartition(n_partitions, "paths").sortWithinPartitions("paths")

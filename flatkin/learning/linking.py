@@ -1,10 +1,11 @@
 """Matching mentions of a party to a table of parties, despite misspelt, shortened and reordered names.
 
 Mentions and parties are described by *signatures*, such as the set of words in the name or its
-spelling with one letter left out. A signature that belongs to exactly one party points at that party;
-one that several share says nothing. So a mention has at most one candidate per signature, no block
-of similar names is ever compared pair by pair, and no candidate list needs a cap. A logistic regression
-then learns how far to trust each kind of signature and the agreement of name and address.
+spelling with one letter left out. A signature that belongs to exactly one party points at that party.
+One that several share is refined by country, city, postcode and at last all details, and points at whoever
+is then alone with it. So a mention has a few candidates per signature, no block of similar names is ever
+compared pair by pair, and no candidate list needs a cap. A logistic regression then learns how far to
+trust each kind of signature and the agreement of name and address, and ranks the candidates.
 """
 
 from pyspark.ml.classification import LogisticRegression
@@ -20,8 +21,7 @@ from flatkin.workspace import stage, stage_measured
 DETAILS = ["name", "city", "postcode", "country"]
 
 _SORTS = ["words", "words_in_city", "word", "spelling", "abbreviation", "address"]
-# A name gets this many spellings with a gap; the gaps widen beyond one letter so as to cover all of it.
-_N_GAPS = 64
+_REFINEMENTS = [["country"], ["city"], ["postcode"], ["country", "city", "postcode"], DETAILS]
 _FIRST_WORD_ABBREVIATED = r"^(\S{3})\S*"
 # With equal weights, a match takes about three agreeing features.
 _UNTRAINED_INTERCEPT = -2.75
@@ -31,7 +31,8 @@ def link_mentions(mentions: DataFrame, parties: DataFrame, min_probability: floa
     """Add ``predicted`` to stored mentions: the ``party_id`` of the best match, or null if none is likely.
 
     Both frames have ``name``, ``city``, ``postcode`` and ``country``. Mentions also have ``split``, and
-    their true party as ``label``, which is read in train rows only. Equal mentions are matched once.
+    their true party as ``label``, which is read in train rows only. Equal mentions are matched once,
+    and of parties that are equal in all details the least id stands for all.
     """
     keyed = mentions.withColumn("mention", F.struct(*DETAILS))
     candidates = stage(_candidates(keyed.select("mention").distinct(), parties))
@@ -44,15 +45,20 @@ def link_mentions(mentions: DataFrame, parties: DataFrame, min_probability: floa
 
 def _candidates(mentions: DataFrame, parties: DataFrame) -> DataFrame:
     """Each ``mention`` with every ``party_id`` that one of its signatures points at, and their ``features``."""
-    described = _explode_signatures(parties.select(F.struct("party_id", *DETAILS).alias("party")), "party")
-    holders = described.groupBy("signature").agg(
-        F.min("party.party_id").alias("party_id"), F.max("party.party_id").alias("last_id")
-    )
-    index = stage(holders.where(F.col("party_id") == F.col("last_id")).drop("last_id"))
-    hits = lookup(_explode_signatures(mentions, "mention"), index, "signature", spread_by=["mention"], how="inner")
-    pairs = hits.groupBy("mention", "party_id").agg(
-        F.array(*[F.count_if(F.col("sort") == sort) for sort in _SORTS]).alias("n_hits")
-    )
+    distinct = parties.groupBy(DETAILS).agg(F.min("party_id").alias("party_id"))
+    described = stage(_explode_signatures(distinct.select(F.struct("party_id", *DETAILS).alias("party")), "party"))
+    index, is_shared = stage(_sole_holders(described)), F.col("party_id").isNull()
+    namesakes = lookup(described, index.where(is_shared), "signature", spread_by=["party"], how="left_semi")
+    finer_index = stage(_sole_holders(_refine(namesakes, "party")).where(~is_shared))
+
+    found = stage(lookup(_explode_signatures(mentions, "mention"), index, "signature", ["mention"], "inner"))
+    refined = _refine(found.where(is_shared).drop("party_id"), "mention")
+    finer = lookup(refined, finer_index, "signature", ["mention"], "inner").withColumn("is_refined", F.lit(True))
+    hits = found.where(~is_shared).withColumn("is_refined", F.lit(False)).unionByName(finer)
+    sorts = [F.col("sort") == sort for sort in _SORTS]
+    counts = [F.count_if(sort & ~F.col("is_refined")) for sort in sorts]
+    counts += [F.max(sort & F.col("is_refined")).cast("bigint") for sort in sorts]
+    pairs = hits.groupBy("mention", "party_id").agg(F.array(*counts).alias("n_hits"))
     details = stage(parties.select("party_id", F.struct(*DETAILS).alias("party")))
     compared = lookup(pairs, details, "party_id", spread_by=["mention"], how="inner", costly=True)
     return compared.select("mention", "party_id", _features(F.col("mention"), F.col("party")).alias("features"))
@@ -69,13 +75,12 @@ def _explode_signatures(rows: DataFrame, column: str) -> DataFrame:
             "stems": F.array_distinct(F.array(*[F.array_join(F.sort_array(kept), " ") for kept in shortened])),
         }
     )
-    gap = F.greatest(F.ceil(F.length(letters) / _N_GAPS), F.lit(1)).cast("int")
-    starts = F.sequence(F.lit(1), F.length(letters) + gap, gap)
+    gaps = F.sequence(F.lit(1), F.length(letters) + 1)
     texts = {
         "words": stems,
         "words_in_city": F.transform(F.concat(stems, words), lambda text: F.concat(text, F.lit("/"), details["city"])),
         "word": words,
-        "spelling": F.transform(starts, lambda start: F.overlay(letters, F.lit(""), start, gap)),
+        "spelling": F.transform(gaps, lambda gap: _spelling_without(letters, gap)),
         "abbreviation": F.array(F.regexp_replace(F.array_join(words, " "), _FIRST_WORD_ABBREVIATED, "$1")),
         "address": F.array(F.concat(details["city"], F.lit("/"), details["postcode"])),
     }
@@ -84,6 +89,26 @@ def _explode_signatures(rows: DataFrame, column: str) -> DataFrame:
     return found.where(F.col("text") != "").select(column, "sort", F.xxhash64("sort", "text").alias("signature"))
 
 
+def _spelling_without(letters: Column, gap: Column) -> Column:
+    """It is hashed at once, so that the spellings of a long name take no more room than the name."""
+    return let(F.overlay(letters, F.lit(""), gap, 1), lambda rest: F.when(rest != "", F.xxhash64(rest).cast("string")))
+
+
+def _refine(signed: DataFrame, column: str) -> DataFrame:
+    """Each signature once per refinement, joined with these details of the struct ``column``."""
+    refined = [
+        F.xxhash64("signature", F.lit(number), *[F.col(column)[name] for name in names])
+        for number, names in enumerate(_REFINEMENTS)
+    ]
+    return signed.withColumn("signature", F.explode(F.array(*refined)))
+
+
+def _sole_holders(signed: DataFrame) -> DataFrame:
+    """Each ``signature`` with the ``party_id`` that has it, or null if several do."""
+    first, last = F.min("party.party_id"), F.max("party.party_id")
+    return signed.groupBy("signature").agg(F.when(first == last, first).alias("party_id"))
+
+
 def _words(name: Column) -> Column:
     return F.regexp_extract_all(F.lower(name), F.lit(r"[\p{L}\p{N}]+"), 0)
 
@@ -98,7 +123,7 @@ def _features(mention: Column, party: Column) -> Column:
         n_shared = F.size(F.array_intersect(pairs[0], pairs[1]))
         return F.coalesce(F.try_divide(n_shared, F.size(pairs[0])), F.lit(0.0))
 
-    hits = [F.least(F.col("n_hits")[number], F.lit(2)) for number in range(len(_SORTS))]
+    hits = [F.least(F.col("n_hits")[number], F.lit(2)) for number in range(2 * len(_SORTS))]
     likeness = let(F.array(letter_pairs(mention["name"]), letter_pairs(party["name"])), overlap)
     agreements = [
         F.when(mention[detail] == party[detail], 1).when(mention[detail] != party[detail], -1).otherwise(0)

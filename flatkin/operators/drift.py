@@ -4,17 +4,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatkin.feed import Feed
-from flatkin.functions import trails
-from flatkin.functions.control import named_struct
+from flatkin.functions.control import let, named_struct
 from flatkin.functions.values import SCALAR_KINDS
 from flatkin.operators.nodes import explode_layout, explode_values
-from flatkin.operators.skew import lookup, with_group_total
+from flatkin.operators.skew import lookup
 from flatkin.sources.lines import parse_documents
 from flatkin.workspace import stage, stage_measured
 
 _SAMPLE_RESOLUTION = 1 << 40
-# A field seen on fewer lines than this says nothing about when it came or went.
-_MIN_LINES = 5
+_DRAWS_PER_SORT = 96
+# Letter pairs agree by chance more often than words. Patterns agree so often that they make no band.
+_DRAWS_PER_BAND = {"word": 2, "pair": 4, "pattern": 0}
 
 
 def weekly_drift(documents: DataFrame, feed: Feed, time_column: str) -> DataFrame:
@@ -56,35 +56,40 @@ def sampled_layout(lines: DataFrame, feed: Feed, probability: float, seed: int)
 
 
 def renamed_fields(
-    documents: DataFrame, feed: Feed, time_column: str, min_share: float = 0.005, min_score: float = 0.5
+    documents: DataFrame, feed: Feed, time_column: str, max_chance: float = 1e-3, min_score: float = 0.5
 ) -> DataFrame:
     """For each scalar field that vanished, the new field that most likely continues it.
 
-    A field is taken to have vanished or appeared only if at least ``min_share`` of all documents have
-    it; rarer ones miss weeks by chance. This also bounds the fields compared by the size of a typical
-    document, however many names the feed uses. The ``score`` weighs three signs:
+    A field is judged by its own lines, however small their share of the feed. It has vanished or appeared if
+    these lines, spread evenly, would have missed the weeks after or before them with at most ``max_chance``.
+    Fields are compared only if they are of one kind and agree on a band of their sketches. The ``score``
+    weighs three signs:
 
     * ``value_similarity``: the overlap, from 0 to 1, of the words, letter pairs and patterns in their values
     * ``same_parent``: whether they lie in the same map
     * ``gap_weeks``: how far the new field's first week is from the week after the old one's last
     """
-    fields = _changing_fields(weekly_drift(documents, feed, time_column), feed, min_share)
+    fields = _changing_fields(weekly_drift(documents, feed, time_column), max_chance)
     values = explode_values(documents, feed).select("line_id", F.struct("path", "kind").alias("field"), "text")
-    unit = _trait_vectors(lookup(values, fields, "field", spread_by=["line_id"], how="inner"))
-
-    old, new = unit.where("span.is_dropped").alias("old"), unit.where("span.is_added").alias("new")
-    may_follow = (F.col("old.field.kind") == F.col("new.field.kind")) & (
-        (F.col("old.span.first_week") < F.col("new.span.first_week"))
-        & (F.col("old.span.last_week") < F.col("new.span.last_week"))
-    )
-    pairs = old.join(new, (F.col("old.trait") == F.col("new.trait")) & may_follow).groupBy(
-        F.col("old.field.path").alias("old_path"),
-        F.col("new.field.path").alias("new_path"),
-        F.col("old.field.kind").alias("kind"),
+    sketches = stage(_sketch(lookup(values, fields, "field", spread_by=["line_id"], how="inner")))
+    banded = sketches.select("field", "span", F.explode(_bands(F.col("field.kind"), F.col("draws"))).alias("band"))
+
+    old, new = banded.where("span.is_dropped").alias("old"), banded.where("span.is_added").alias("new")
+    follows = [F.col(f"old.span.{end}") < F.col(f"new.span.{end}") for end in ("first_week", "last_week")]
+    met = old.join(new, [F.col("old.band") == F.col("new.band"), *follows])
+    pairs = met.select(F.col("old.field").alias("old_field"), F.col("new.field").alias("new_field")).distinct()
+    for side, other in (("old", "new"), ("new", "old")):
+        details = sketches.select(F.col("field").alias(f"{side}_field"), F.struct("span", "draws").alias(side))
+        pairs = lookup(pairs, details, f"{side}_field", spread_by=[f"{other}_field"], costly=True)
+    n_agreeing = F.size(F.array_intersect("old.draws.trait", "new.draws.trait"))
+    similar = pairs.select(
+        F.col("old_field.path").alias("old_path"),
+        F.col("new_field.path").alias("new_path"),
+        F.col("old_field.kind").alias("kind"),
         F.col("old.span.last_week").alias("old_last_week"),
         F.col("new.span.first_week").alias("new_first_week"),
+        F.round(n_agreeing / (len(_DRAWS_PER_BAND) * _DRAWS_PER_SORT), 6).alias("value_similarity"),
     )
-    similar = pairs.agg(F.round(F.sum(F.col("old.weight") * F.col("new.weight")), 6).alias("value_similarity"))
     return _best_successors(similar, min_score)
 
 
@@ -92,22 +97,25 @@ def _week(time: Column) -> Column:
     return F.trunc(time.cast("date"), "week")
 
 
-def _changing_fields(drift: DataFrame, feed: Feed, min_share: float) -> DataFrame:
-    is_id = F.col("path") == trails.to_field(F.lit(""), F.lit(feed.id_field))
-    n_documents = drift.where(is_id).agg(F.sum("n_lines")).first()[0] or 0
-    changing = drift.where(
-        (F.col("is_added") | F.col("is_dropped"))
-        & F.col("kind").isin(SCALAR_KINDS)
-        & (F.col("n_lines") >= max(min_share * n_documents, _MIN_LINES))
-    )
-    span = F.struct("first_week", "last_week", "is_added", "is_dropped")
+def _changing_fields(drift: DataFrame, max_chance: float) -> DataFrame:
+    first, last = F.col("first_week"), F.col("last_week")
+    feed_start, feed_end = (F.lit(week).cast("date") for week in drift.agg(F.min(first), F.max(last)).first())
+
+    def is_no_accident(start: Column, end: Column) -> Column:
+        own_share = (F.datediff(last, first) + 7) / (F.datediff(end, start) + 7)
+        return F.pow(own_share, F.col("n_lines") - 1) <= max_chance
+
+    is_added, is_dropped = is_no_accident(feed_start, last), is_no_accident(first, feed_end)
+    span = named_struct(first_week=first, last_week=last, is_added=is_added, is_dropped=is_dropped)
+    changing = drift.where((is_added | is_dropped) & F.col("kind").isin(SCALAR_KINDS))
     return stage(changing.select(F.struct("path", "kind").alias("field"), span.alias("span")))
 
 
-def _trait_vectors(values: DataFrame) -> DataFrame:
-    """Each field as a unit vector over ``trait``, in which words, letter pairs and patterns weigh the same.
+def _sketch(values: DataFrame) -> DataFrame:
+    """Per field, ``draws`` from the words, the letter pairs and the patterns of its values.
 
-    In a value's pattern, each run of letters and each run of digits is one symbol.
+    In a pattern, each run of letters and each run of digits is one symbol. All fields draw with the same luck
+    for the same trait (weighted MinHash), so two draws agree about as often as the fields' traits overlap.
     """
     pattern = F.regexp_replace(F.regexp_replace("text", r"\p{L}+", "a"), r"\p{N}+", "9")
     sorts = {
@@ -117,11 +125,26 @@ def _trait_vectors(values: DataFrame) -> DataFrame:
     }
     sorted_texts = F.array(*[named_struct(sort=F.lit(sort), texts=texts) for sort, texts in sorts.items()])
     traits = values.select("field", "span", F.inline(sorted_texts)).withColumn("text", F.explode("texts"))
-    counts = stage(traits.groupBy("field", "span", "sort", "text").count())
-    parts = counts.withColumn("part", F.struct("field", "sort"))
-    shares = with_group_total(parts, "part", "total", F.sum, F.col("count"), spread_by=["text"])
-    weight = F.sqrt(F.col("count") / F.col("total") / len(sorts))
-    return shares.select("field", "span", F.struct("sort", "text").alias("trait"), weight.alias("weight"))
+    counts = traits.groupBy("field", "span", "sort", "text").count()
+
+    trait = F.xxhash64("sort", "draw", "text")
+    waiting_time = -F.log((F.shiftrightunsigned(trait, 11) + 1) / float(1 << 53)) / F.col("count")
+    entrants = counts.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(_DRAWS_PER_SORT))))
+    draws = entrants.groupBy("field", "span", "sort", "draw").agg(F.min_by(trait, waiting_time).alias("trait"))
+    in_order = F.sort_array(F.collect_list(F.struct("sort", "draw", "trait")))
+    return draws.groupBy("field", "span").agg(in_order.alias("draws"))
+
+
+def _bands(kind: Column, draws: Column) -> Column:
+    def of_sort(sort: str, width: int) -> Column:
+        def cut(traits: Column) -> Column:
+            starts = F.sequence(F.lit(1), F.lit(_DRAWS_PER_SORT), F.lit(width))
+            drawn = F.filter(starts, lambda start: start <= F.size(traits))
+            return F.transform(drawn, lambda start: F.xxhash64(kind, F.slice(traits, start, width)))
+
+        return let(F.filter(draws, lambda draw: draw["sort"] == sort)["trait"], cut)
+
+    return F.concat(*[of_sort(sort, width) for sort, width in _DRAWS_PER_BAND.items() if width])
 
 
 def _best_successors(pairs: DataFrame, min_score: float) -> DataFrame:

@@ -7,16 +7,53 @@ from pyspark.sql import functions as F
 
 from flatkin.feed import Feed
 from flatkin.functions.canonical import with_canonical_json
+from flatkin.functions.control import constant
+from flatkin.functions.json_text import STRING_TOKEN
 from flatkin.functions.values import PlainValue
 
 KEY_FIELD = "uuid"
 
+# A token of canonical JSON, a name with its colon being one; and by its first character, what tags put around it.
+_TOKEN = rf"{STRING_TOKEN}:?|[-+.\w]++|."
+_AROUND_TOKENS = {
+    '"': ['{"s":', "}"],
+    "{": ['{"m":', ""],
+    "}": ["", "}"],
+    "[": ['{"l":', ""],
+    "]": ["", "}"],
+    "t": ['{"bool":', "}"],
+    "f": ['{"bool":', "}"],
+    "n": ['{"', '":true}'],
+    **dict.fromkeys("-0123456789", ['{"n":"', '"}']),
+}
+
 
 def unwrap(documents: DataFrame, feed: Feed) -> DataFrame:
     """Replace ``doc`` by ``document``: ordinary canonical JSON without type tags, bad values being null."""
     return with_canonical_json(documents, "document", feed.root).drop("doc")
 
 
+def add_tags(documents: DataFrame, feed: Feed) -> DataFrame:
+    """Replace a plain ``doc`` by ``tagged_line``: JSON with sorted names in which every value has a type tag.
+
+    Numbers are quoted, lists never become sets, and the id is a string. :func:`unwrap` undoes it.
+    """
+    if feed.tagged:
+        raise ValueError("the documents have their tags already")
+
+    def with_id_as_text(name: Column, cell: Column) -> Column:
+        return F.when(name == feed.id_field, F.col("doc_id").cast("variant")).otherwise(cell)
+
+    def tagged(token: Column) -> Column:
+        around = constant(_AROUND_TOKENS, "map<string, array<string>>")[F.substring(token, 1, 1)]
+        return F.when(token.endswith(":") | (token == ","), token).otherwise(F.concat(around[0], token, around[1]))
+
+    plain = with_canonical_json(documents, "_json", PlainValue(_with_fields_replaced(F.col("doc"), with_id_as_text)))
+    tokens = F.regexp_extract_all(F.substring("_json", 2, F.length("_json") - 2), F.lit(_TOKEN), 0)
+    line = F.concat(F.lit("{"), F.array_join(F.transform(tokens, tagged), ""), F.lit("}"))
+    return plain.withColumn("tagged_line", line).drop("doc", "_json")
+
+
 def extract_list(documents: DataFrame, feed: Feed, list_name: str) -> DataFrame:
     """One row per map in a top-level list: its ``position`` among all elements and the ``element`` as JSON."""
     rows = documents.select("*", F.posexplode(feed.root[list_name].elements()).alias("position", "_element"))

@@ -13,7 +13,7 @@ from flatkin.functions.values import PlainValue, TaggedValue
 from flatkin.operators.nested import unwrap
 from flatkin.operators.nodes import explode_values
 from flatkin.operators.records import is_key_name, key_text, keyed_sites
-from flatkin.sources.lines import state_counts
+from flatkin.sources.lines import is_over_limit, state_counts
 
 
 def count_states_by_file(judged: DataFrame) -> DataFrame:
@@ -24,11 +24,12 @@ def count_states_by_file(judged: DataFrame) -> DataFrame:
 def explain_wrong_lines(judged: DataFrame, feed: Feed) -> DataFrame:
     """The wrong lines with their own columns, a ``reason``, and an ``id_hint`` where the id is visible.
 
-    The reason is ``too_short`` if the envelope leaves no core, ``not_object`` if the core is not exactly
-    one JSON object, and else ``no_id``.
+    The reason is ``too_short`` if the envelope leaves no core, ``over_limit`` if the core is beyond what
+    Spark's JSON parser accepts, ``not_object`` if it is not exactly one JSON object, and else ``no_id``.
     """
     reason = (
         F.when(F.length("raw_line") <= feed.envelope.prefix + feed.envelope.suffix, "too_short")
+        .when(is_over_limit(feed), "over_limit")
         .when(~PlainValue(F.col("doc")).is_map(), "not_object")
         .otherwise("no_id")
     )

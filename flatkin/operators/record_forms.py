@@ -7,11 +7,13 @@ from flatkin.feed import Feed
 from flatkin.functions import trails
 from flatkin.functions.canonical import with_canonical_json, with_canonical_text
 from flatkin.functions.control import let
-from flatkin.functions.json_text import escape, json_object, plain_decimal, scalar_member, string_member
+from flatkin.functions.json_text import STRING_TOKEN, escape, json_object, plain_decimal, scalar_member, string_member
 from flatkin.functions.values import Value
 from flatkin.operators.records import is_key_name, keyed_sites, record_json, record_sites
 
-ADJACENCY_KEYS = ["row_id", "pid"]
+_KEYS_OF_A_LINE = rf'^\{{"row_id":"([0-9a-f]{{32}})","pid":({STRING_TOKEN}),?'
+_FLAT_MEMBER = f"{STRING_TOKEN}:(?:{STRING_TOKEN}|[^,}}]++)"
+_NAMED_LIKE_A_KEY = '"(?:row_id|pid)":'
 
 
 def adjacency_records(documents: DataFrame, feed: Feed) -> DataFrame:
@@ -19,34 +21,42 @@ def adjacency_records(documents: DataFrame, feed: Feed) -> DataFrame:
 
     ``row_id`` is a hash of the line and the record's place in it, so that a retried task gives the
     same keys. ``pid`` is the parent's ``row_id``, or the document's id below the root. Root records
-    have neither. ``fields`` is the canonical JSON of the record's scalars, all numbers being bare,
-    and ``record`` is the same with the keys, which replace same-named fields.
+    have neither. ``fields`` is the canonical JSON of the record's scalars, all numbers being bare.
     """
-    trail, parent, names, members = F.col("trail"), F.col("parent"), F.col("entries.key"), F.col("members")
+    trail, parent = F.col("trail"), F.col("parent")
     is_child = trail != ""
-    sites = record_sites(documents, feed).withColumn("parent", trails.enclosing_record(trail))
-    linked = sites.withColumns(
-        {
-            "row_id": F.when(is_child, _surrogate_key(trail)),
-            "pid": F.when(parent != "", _surrogate_key(parent)).when(is_child, F.col("doc_id")),
-            "members": F.transform("entries", lambda entry: _member(entry["key"], feed.value_type(entry["value"]))),
-        }
-    )
-    keys = F.array(*[string_member(F.lit(key), escape(F.col(key))) for key in ADJACENCY_KEYS])
-    others = F.zip_with(names, members, lambda name, member: F.when(~name.isin(ADJACENCY_KEYS), member))
-    fields = json_object(names, members)
-    with_keys = json_object(F.concat(names, F.lit(ADJACENCY_KEYS)), F.concat(others, keys))
-    return linked.select(
+    members = F.transform("entries", lambda entry: _member(entry["key"], feed.value_type(entry["value"])))
+    return record_sites(documents, feed).withColumn("parent", trails.enclosing_record(trail)).select(
         "line_id",
         "pointer",
         "table_name",
-        *ADJACENCY_KEYS,
+        F.when(is_child, _surrogate_key(trail)).alias("row_id"),
+        F.when(parent != "", _surrogate_key(parent)).when(is_child, F.col("doc_id")).alias("pid"),
         F.when(is_child, trails.pointer(parent)).alias("parent_pointer"),
-        fields.alias("fields"),
-        F.when(is_child, with_keys).otherwise(fields).alias("record"),
+        json_object(F.col("entries.key"), members).alias("fields"),
     )
 
 
+def with_adjacency_line(records: DataFrame) -> DataFrame:
+    """Add ``record`` to :func:`adjacency_records`: a child's keys, then the fields that they do not replace."""
+    fields = F.col("fields")
+    others = F.filter(F.regexp_extract_all(fields, F.lit(_FLAT_MEMBER), 0), lambda m: ~m.rlike(f"^{_NAMED_LIKE_A_KEY}"))
+    every_member = F.when(fields != "{}", F.array(F.substring(fields, 2, F.length(fields) - 2)))
+    keys = [string_member(F.lit(key), escape(F.col(key))) for key in ("row_id", "pid")]
+    members = F.concat_ws(",", *keys, F.when(fields.rlike(_NAMED_LIKE_A_KEY), others).otherwise(every_member))
+    line = F.when(F.col("row_id").isNull(), fields).otherwise(F.concat(F.lit("{"), members, F.lit("}")))
+    return records.withColumn("record", line)
+
+
+def split_adjacency_lines(lines: DataFrame, root_table: str) -> DataFrame:
+    """Each written ``record`` of a ``table_name`` as ``row_id``, ``pid`` and its other ``fields``."""
+    is_child = F.col("table_name") != root_table
+    row_id, quoted_pid = (F.when(is_child, F.regexp_extract("record", _KEYS_OF_A_LINE, group)) for group in (1, 2))
+    fields = F.when(is_child, F.regexp_replace("record", _KEYS_OF_A_LINE, "{")).otherwise(F.col("record"))
+    pid = F.parse_json(quoted_pid).cast("string")
+    return lines.select("table_name", row_id.alias("row_id"), pid.alias("pid"), fields.alias("fields"))
+
+
 def _surrogate_key(trail: Column) -> Column:
     return F.md5(F.concat_ws("/", "line_id", "doc_id", trail))
 

@@ -26,11 +26,11 @@ class FieldRule:
     is_required: bool
 
 
-def load_rules(rules: DataFrame) -> list[FieldRule]:
+def load_rules(rules: DataFrame, max_rules: int = MAX_RULES) -> list[FieldRule]:
     """The rules in a table with the columns of :class:`FieldRule`. Like a schema, they become part of the plan."""
-    rows = rules.select("field_path", "field_kind", "is_required").take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} rules; check them in several runs")
+    rows = rules.select("field_path", "field_kind", "is_required").take(max_rules + 1)
+    if len(rows) > max_rules:
+        raise ValueError(f"more than {max_rules} rules; check them in several runs")
     return [FieldRule(*row) for row in rows]
 
 

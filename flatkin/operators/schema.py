@@ -16,7 +16,11 @@ from flatkin.workspace import stage
 
 
 class TableNameClash(ValueError):
-    """Different nested fields would be written to one table."""
+    """Different nested fields would be written to one table. ``routes`` has each ``table_name`` and ``route``."""
+
+    def __init__(self, message: str, routes: DataFrame):
+        super().__init__(message)
+        self.routes = routes
 
 
 def catalog_tables(records: DataFrame) -> DataFrame:
@@ -51,15 +55,10 @@ def infer_columns(records: DataFrame, wide_integers: bool = True) -> DataFrame:
     """
     kind = F.col("kind")
     cells = explode_fields(records).withColumn("number", F.when(kind == "number", plain_decimal(F.col("text"))))
-    whole = F.when(F.col("number").rlike(r"^-?[0-9]{1,38}\z"), F.col("number").cast("decimal(38,0)"))
     data_type = (
         F.when(F.bool_or(kind == ID_KEY), "string")
         .when(F.bool_or(kind == POSITION_KEY), "int")
-        .when(F.bool_and(whole.try_cast("bigint").isNotNull()), "bigint")
-        .when(F.bool_and(whole.isNotNull()) & F.lit(wide_integers), "decimal(38,0)")
-        .when(F.bool_and(kind == "number"), "double")
-        .when(F.bool_and(kind == "boolean"), "boolean")
-        .otherwise("string")
+        .otherwise(narrowest_scalar_type(kind, F.col("number"), wide_integers))
     )
     columns = cells.groupBy("table_name", "column_name").agg(
         data_type.alias("data_type"), F.bool_or("is_key").alias("is_key"), F.count("*").alias("n_values")
@@ -76,6 +75,22 @@ def infer_columns(records: DataFrame, wide_integers: bool = True) -> DataFrame:
     )
 
 
+def narrowest_scalar_type(kind: Column, number: Column, wide_integers: bool = True) -> Column:
+    """The aggregate that names the first type to fit all values with a ``kind``; ``number`` is in plain decimals."""
+    whole = F.when(number.rlike(r"^-?[0-9]{1,38}\z"), number.cast("decimal(38,0)"))
+
+    def always(condition: Column) -> Column:
+        return F.bool_and(F.when(kind.isNotNull(), condition))
+
+    return (
+        F.when(always(whole.try_cast("bigint").isNotNull()), "bigint")
+        .when(always(whole.isNotNull()) & F.lit(wide_integers), "decimal(38,0)")
+        .when(always(kind == "number"), "double")
+        .when(always(kind == "boolean"), "boolean")
+        .otherwise("string")
+    )
+
+
 def top_level_names(documents: DataFrame, feed: Feed) -> DataFrame:
     """Per top-level ``field_name``: the ``n_lines`` that have it, and the ``n_null`` where it is null or bad."""
     fields = documents.select(F.explode(feed.value_type.fields_in(F.col("doc"))).alias("field_name", "cell"))
@@ -94,13 +109,15 @@ def name_clashes(records: DataFrame) -> DataFrame:
     return _sharing_a_table(routes)
 
 
-def refuse_name_clashes(records: DataFrame, n_named: int = 20) -> None:
-    """Raise :class:`TableNameClash`, naming the first routes, if :func:`name_clashes` finds any."""
-    shared = _sharing_a_table(records.select("table_name", "route").distinct())
-    clashes = shared.orderBy("table_name", "route").take(n_named)
-    if clashes:
-        routes = ", ".join(f"{clash.route} -> {clash.table_name}" for clash in clashes)
-        raise TableNameClash(f"different fields would share a table: {routes}")
+def refuse_name_clashes(records: DataFrame, n_named: int = 100) -> None:
+    """Raise :class:`TableNameClash` with all routes that :func:`name_clashes` finds, ``n_named`` in its message."""
+    routes = stage(_sharing_a_table(records.select("table_name", "route").distinct()))
+    n_routes = routes.count()
+    if n_routes:
+        named = [f"{route} -> {table}" for table, route in routes.orderBy("table_name", "route").take(n_named)]
+        if n_routes > n_named:
+            named.append(f"and {n_routes - n_named} more, which name_clashes lists")
+        raise TableNameClash(f"{n_routes} different fields would share a table: {', '.join(named)}", routes)
 
 
 def _sharing_a_table(routes: DataFrame) -> DataFrame:

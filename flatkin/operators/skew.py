@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from flatkin import storage
 from flatkin.workspace import stage
 
+_BYTES_PER_BROADCAST_ROW = 16
+
 
 def latest(frame: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Per ``key``, the row that is greatest in ``order``. Each task sends on one row per key."""
@@ -24,6 +26,16 @@ def fits_broadcast(table: DataFrame) -> bool:
     return storage.reads_at_most(table, table.sparkSession._jconf.autoBroadcastJoinThreshold())
 
 
+def only_keys_of(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Before ``rows`` are shuffled to meet a cached or stored ``batch``, drop those whose key the batch lacks.
+
+    That is done if the batch's keys, measured here, are within the broadcast threshold. Otherwise all rows stay.
+    """
+    n_bytes = batch.agg(F.sum(F.octet_length(F.col(key).cast("string")) + _BYTES_PER_BROADCAST_ROW)).first()[0] or 0
+    fits = n_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows.join(F.broadcast(batch.select(key)), key, "left_semi") if fits else rows
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "left", costly: bool = False
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from flatkin.feed import Feed
 from flatkin.functions.control import named_struct
 from flatkin.operators.nodes import explode_values
 from flatkin.operators.records import split_records
-from flatkin.operators.skew import fits_broadcast, latest, with_previous
+from flatkin.operators.skew import latest, only_keys_of, with_previous
 from flatkin.sources.lines import parse_documents
 from flatkin.workspace import stage
 
@@ -47,6 +47,15 @@ def usable_changes(changes: DataFrame, feed: Feed) -> DataFrame:
     return parse_documents(changes.where(is_complete), feed)
 
 
+def batches_by_time(rows: DataFrame, time_column: str, n_batches: int) -> list[DataFrame]:
+    """All rows in batches of about equal size, earliest first. Rows without a time are in the first."""
+    time = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), time_column)
+    shares = [number / n_batches for number in range(1, n_batches + 1)]
+    borders = (rows.agg(F.percentile_approx(time, shares)).first()[0] or [])[:-1]
+    batch = sum((F.when(time > border, 1).otherwise(0) for border in borders), F.lit(0))
+    return [rows.where(batch == number) for number in range(n_batches)]
+
+
 def export_versions(documents: DataFrame) -> DataFrame:
     """Exported documents as ``doc_id``, an orderable ``version`` and ``doc``."""
     return documents.select("doc_id", _version("exported_at", False, "line_id"), "doc")
@@ -67,11 +76,9 @@ def record_differences(exported: DataFrame, changed: DataFrame, feed: Feed) -> D
     Records are matched by ``table_name`` and ``pointer``. Only documents that changed are split, and
     while their ids are few enough to broadcast, the others are not shuffled either.
     """
-    changed_ids = stage(changed.select("doc_id").distinct())
-    if fits_broadcast(changed_ids):
-        exported = exported.join(F.broadcast(changed_ids), "doc_id", "left_semi")
-    old = latest(exported, "doc_id", ["version"]).toDF("doc_id", "old_version", "old_doc")
-    both = latest(changed, "doc_id", ["version"]).join(old, "doc_id", "left")
+    new = stage(latest(changed, "doc_id", ["version"]))
+    old = latest(only_keys_of(exported, new, "doc_id"), "doc_id", ["version"]).toDF("doc_id", "old_version", "old_doc")
+    both = new.join(old, "doc_id", "left")
     applying = both.where(F.col("old_version").isNull() | (F.col("version") > F.col("old_version")))
     records = split_records(_sides(applying, "old_doc", "doc", "doc_id"), feed)
     differences = _differences(records, ["doc_id", "table_name", "pointer"], "record")

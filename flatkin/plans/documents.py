@@ -1,4 +1,4 @@
-"""Jobs whose output is documents rather than flat tables: stamped, split into entities, narrowed, rebuilt."""
+"""Jobs whose output is documents rather than flat tables: unwrapped, tagged, stamped, split, narrowed, rebuilt."""
 
 import logging
 from collections.abc import Sequence
@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from flatkin import storage
 from flatkin.feed import Feed
-from flatkin.functions.canonical import with_canonical_text
-from flatkin.functions.control import named_struct
+from flatkin.functions.canonical import with_canonical_json
+from flatkin.functions.control import named_struct, with_pinned
+from flatkin.functions.json_text import parse_written
 from flatkin.functions.values import PlainValue
 from flatkin.operators.entities import (
     UUID_PATTERN,
@@ -21,20 +22,45 @@ from flatkin.operators.entities import (
     with_stamped_json,
 )
 from flatkin.operators.narrowing import narrowed_json, with_narrowed_fields
-from flatkin.operators.nested import KEY_FIELD, with_lists_as_keys, with_maps_as_keys
+from flatkin.operators.nested import KEY_FIELD, add_tags, unwrap, with_lists_as_keys, with_maps_as_keys
 from flatkin.operators.records import split_records
 from flatkin.operators.renest import renest, table_place
 from flatkin.operators.versions import current_documents
+from flatkin.sinks.folders import read_table_lines, write_table_lines
 from flatkin.sinks.parquet import read_by_table, write_by_table
 from flatkin.sinks.text import read_json, write_json
-from flatkin.sources.files import read_lines
-from flatkin.sources.lines import LineCounter, LineCounts, judge_lines, right_lines
+from flatkin.sources.files import read_lines, scan_text
+from flatkin.sources.lines import LineCounter, LineCounts, right_lines
 from flatkin.workspace import staged, write_and_read
 
 logger = logging.getLogger(__name__)
 
 MAIN_SET = "main"
 
+_FILE_COLUMN = "source"
+
+
+def unwrap_files(
+    spark: SparkSession, input_folder: str, feed: Feed, output_path: str, in_parts: bool = False
+) -> LineCounts:
+    """Write each right line as ordinary nested JSON into the folder ``source=<its input file>``, without a shuffle."""
+    counter = LineCounter(scan_text(spark, input_folder, in_parts=in_parts), feed)
+    plain = unwrap(right_lines(counter.lines), feed).withColumnRenamed("file_name", "table_name")
+    write_table_lines(plain, F.col("document"), output_path, _FILE_COLUMN)
+    logger.info("unwrapped %s into %s: %s", input_folder, output_path, counter.counts())
+    return counter.counts()
+
+
+def read_unwrapped(spark: SparkSession, path: str, file_name: str | None = None) -> DataFrame:
+    """The ``file_name`` and ``document`` of what :func:`unwrap_files` wrote, for one input file if it is named."""
+    lines = read_table_lines(spark, path, file_name, _FILE_COLUMN)
+    return lines.select(F.col("table_name").alias("file_name"), F.col("line").alias("document"))
+
+
+def write_tagged(documents: DataFrame, feed: Feed, output_path: str) -> None:
+    """Write the current document of each id of a plain feed as a line of tagged JSON without an envelope."""
+    add_tags(current_documents(documents), feed).select("tagged_line").write.text(output_path)
+
 
 def write_stamped(
     spark: SparkSession,
@@ -50,7 +76,7 @@ def write_stamped(
     With a ``table_path``, the same pass also gives a Parquet table that ties each document to its line:
     ``line_id``, ``doc_id``, ``stamped``, ``without_uuids`` and ``n_uuids``.
     """
-    counter = LineCounter(judge_lines(read_lines(spark, input_path, input_format), feed))
+    counter = LineCounter(read_lines(spark, input_path, input_format), feed)
     rows = with_stamped_json(stamp_documents(right_lines(counter.lines), feed, rowid_source))
     if table_path:
         rows = write_and_read(rows.select("line_id", "doc_id", "stamped", "without_uuids", "n_uuids"), table_path)
@@ -103,9 +129,10 @@ def read_linked_entities(
     # Other texts in an entity's place match nothing, but could be common enough to skew the join.
     texts = slots.withColumn(KEY_FIELD, PlainValue(F.col("cell")).text()).drop("cell")
     references = texts.where(F.col(KEY_FIELD).rlike(f"^{UUID_PATTERN}$"))
-    entities = with_canonical_text(sets.where(~is_main), "entity", F.col("record")).select(
+    parsed, entity = with_pinned(sets.where(~is_main), "doc", parse_written(F.col("record"))), PlainValue(F.col("doc"))
+    entities = with_canonical_json(parsed, "entity", entity).select(
         F.col("table_name").alias("set_name"),
-        F.get_json_object("record", f"$.{KEY_FIELD}").alias(KEY_FIELD),
+        entity[KEY_FIELD].scalar_text().alias(KEY_FIELD),
         strip_uuids(F.col("entity")).alias("entity"),
     )
     return references.join(entities, ["set_name", KEY_FIELD])
@@ -122,10 +149,16 @@ def write_shared_entities(documents: DataFrame, feed: Feed, list_name: str, outp
         return write_and_read(distinct_entities(links), storage.join(output_path, "entities"))
 
 
-def write_narrowed(lines: DataFrame, feed: Feed, output_path: str) -> LineCounts:
-    """Write each right line of a tagged feed as flat JSON with narrowed numbers; return the line counts."""
-    counter = LineCounter(judge_lines(lines, feed))
-    with_narrowed_fields(right_lines(counter.lines)).select(narrowed_json(F.col("narrowed"))).write.text(output_path)
+def write_narrowed(lines: DataFrame, feed: Feed, output_path: str, table_path: str | None = None) -> LineCounts:
+    """Write each right line of a tagged feed as flat JSON with narrowed numbers; return the line counts.
+
+    With a ``table_path``, the same pass also gives a Parquet table of ``line_id`` and the ``narrowed`` fields.
+    """
+    counter = LineCounter(lines, feed)
+    rows = with_narrowed_fields(right_lines(counter.lines))
+    if table_path:
+        rows = write_and_read(rows.select("line_id", "narrowed"), table_path)
+    rows.select(narrowed_json(F.col("narrowed"))).write.text(output_path)
     counts = counter.counts()
     logger.info("narrowed %d of %d input lines into %s", counts.right, counts.total, output_path)
     return counts

@@ -3,81 +3,109 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatkin import storage
 from flatkin.feed import Feed
-from flatkin.functions.control import constant
+from flatkin.functions.control import constant, constant_rows, union_all
 from flatkin.operators.records import split_records
-from flatkin.sinks.columns import TableColumns, discover_columns, texts_in_order, widest
-from flatkin.sinks.ledger import Ledger
-from flatkin.sinks.parquet import write_by_table
+from flatkin.session import run_concurrently
+from flatkin.sinks.columns import (
+    MAX_FAMILY_COLUMNS,
+    NamedTable,
+    discover_columns,
+    names_and_texts,
+    sql_names,
+    texts_in_order,
+)
+from flatkin.sinks.ledger import TABLES_AREA, Ledger
+from flatkin.sinks.parquet import CONCURRENT_WRITES, only_table, open_by_table, write_by_table
 from flatkin.sources.lines import parse_documents
-from flatkin.workspace import staged
+from flatkin.workspace import scratch_folder
+
+# No field is stored under a name that starts with an underscore.
+_DELIVERY = "_delivery"
+_FILLS_SCHEMA = f"table_name string, {_DELIVERY} string, n_rows bigint, column_name string, n_values bigint"
 
 
 class EvolvingFamily:
     """Tables with one string column per field name, to which whole deliveries are appended.
 
-    Files name their columns by number, and the newest note lists each table's names in that order. A
-    new name takes its table's next number, so earlier files are never touched and read null there, and
-    names that differ only in case or hold odd characters need no special care.
+    Every table has its own folder and its own columns. A field is stored under a plain name that is chosen
+    when it is first met and never changes, so earlier files stay untouched and read null in later columns.
     """
 
-    def __init__(self, spark: SparkSession, root: str, feed: Feed):
+    def __init__(self, spark: SparkSession, root: str, feed: Feed, max_columns: int = MAX_FAMILY_COLUMNS):
         self._ledger = Ledger(spark, root)
         self._feed = feed
+        self._max_columns = max_columns
 
-    def columns(self) -> dict[str, list[str]]:
-        """Each table's column names, in the order in which they were first met."""
-        note = self._ledger.last_note()
-        return note["columns"] if note else {}
+    def columns(self) -> dict[str, dict[str, str]]:
+        """For each table, the stored name of each of its fields."""
+        return self._state()["columns"]
 
     def append(self, delivery: str, lines: DataFrame) -> bool:
         """Append the records of ``lines``, unless a delivery of this name is stored; say whether it was new."""
-        if any(note["delivery"] == delivery for note in self._ledger.notes()):
+        spark, load, state = lines.sparkSession, self._ledger.begin(), self._state()
+        if delivery in state["deliveries"]:
             return False
-        load, columns = self._ledger.begin(), self.columns()
-        records = split_records(parse_documents(lines, self._feed), self._feed)
-        with staged(records.select("table_name", "fields")) as stored:
-            for table, names in discover_columns(stored).items():
-                columns[table] = list(dict.fromkeys([*columns.get(table, []), *names]))
-            rows = stored.withColumns({"delivery": F.lit(delivery), "texts": texts_in_order(columns)})
-            slots = [F.get("texts", number).alias(slot) for number, slot in enumerate(_slots(columns))]
-            write_by_table(rows.select("table_name", "delivery", *slots), load.folder())
-        load.commit(delivery=delivery, columns=columns)
+        records = names_and_texts(split_records(parse_documents(lines, self._feed), self._feed))
+        with scratch_folder(spark) as scratch:
+            write_by_table(records, scratch)
+            stored = open_by_table(spark, scratch, records.schema.toDDL())
+            found = discover_columns(stored, self._max_columns)
+            folders, columns = sql_names(found, state["folders"]), state["columns"]
+            columns |= {table: sql_names(names, columns.get(table)) for table, names in found.items()}
+
+            def write(table: str) -> None:
+                texts = texts_in_order(constant(found[table], "array<string>"))
+                present = {name: columns[table][name] for name in found[table]}
+                rows = NamedTable.of_cells(only_table(stored, table), texts, present).rows
+                rows.withColumn(_DELIVERY, F.lit(delivery)).write.parquet(load.folder(_area(folders[table])))
+
+            run_concurrently(spark, write, found, CONCURRENT_WRITES)
+        deliveries = state["deliveries"] | {delivery: {"load": load.id, "tables": list(found)}}
+        load.commit(deliveries=deliveries, folders=folders, columns=columns)
         return True
 
     def append_by_month(self, lines: DataFrame, time_column: str) -> None:
-        """Append each calendar month as a delivery named after its first day, oldest first."""
-        time = F.col(time_column)
-        for (month,) in sorted(lines.select(F.trunc(time.cast("date"), "month")).distinct().collect()):
-            self.append(month.isoformat(), lines.where((time >= F.lit(month)) & (time < F.add_months(F.lit(month), 1))))
+        """Append each calendar month as a delivery named after its first day, oldest first. ``lines`` are read once."""
+        spark, month = lines.sparkSession, F.trunc(F.col(time_column).cast("date"), "month")
+        dated = F.coalesce(month, F.raise_error(F.lit(f"a line without {time_column} belongs to no month")))
+        with scratch_folder(spark) as by_month:
+            lines.select(dated.alias("month"), "raw_line").write.partitionBy("month").parquet(by_month)
+            for folder in storage.list_names(spark, by_month):
+                if folder.startswith("month="):
+                    delivered = spark.read.schema("raw_line string").parquet(storage.join(by_month, folder))
+                    self.append(folder.removeprefix("month="), delivered)
 
-    def table(self, table_name: str) -> DataFrame:
-        """All rows of one table under its combined schema, with names as in the documents."""
-        names = self.columns()[table_name]
-        slots = _slots({table_name: names})
-        return self._read(slots, table_name).select(slots).toDF(*names)
+    def table(self, table_name: str) -> NamedTable:
+        """All rows of one table under its combined schema."""
+        state = self._state()
+        return NamedTable(self._read(state, table_name).drop(_DELIVERY), state["columns"][table_name])
 
     def describe(self) -> DataFrame:
         """Per table and column: the first and last delivery with a value, ``n_values`` and ``n_rows``."""
-        columns = self.columns()
-        slots = _slots(columns)
-        fills = self._read(slots).groupBy("table_name", "delivery").agg(
-            F.count("*").alias("n_rows"), F.array(*map(F.count, slots)).alias("n_values")
-        )
-        names = constant(columns, "map<string, array<string>>")[F.col("table_name")].alias("column_name")
-        cells = fills.select("table_name", "delivery", "n_rows", F.inline(F.arrays_zip(names, "n_values")))
-        if_filled = F.when(F.col("n_values") > 0, F.col("delivery"))
-        return cells.where(F.col("column_name").isNotNull()).groupBy("table_name", "column_name").agg(
+        state, fills = self._state(), [constant_rows(self._ledger.spark, [], _FILLS_SCHEMA)]
+        for table, columns in state["columns"].items():
+            counts = F.array(*map(F.count, columns.values())).alias("n_values")
+            counted = self._read(state, table).groupBy(_DELIVERY).agg(F.count("*").alias("n_rows"), counts)
+            cells = F.arrays_zip(constant(list(columns), "array<string>"), "n_values")
+            fills.append(counted.select(F.lit(table), _DELIVERY, "n_rows", F.inline(cells)))
+        if_filled = F.when(F.col("n_values") > 0, F.col(_DELIVERY))
+        return union_all(fills).groupBy("table_name", "column_name").agg(
             F.min(if_filled).alias("first_delivery"),
             F.max(if_filled).alias("last_delivery"),
             F.sum("n_values").alias("n_values"),
             F.sum("n_rows").alias("n_rows"),
         )
 
-    def _read(self, slots: list[str], table_name: str | None = None) -> DataFrame:
-        schema = ", ".join(f"{name} string" for name in ["table_name", "delivery", *slots])
-        return self._ledger.read_tables(schema, table_name)
+    def _state(self) -> dict:
+        return self._ledger.last_note() or {"deliveries": {}, "folders": {}, "columns": {}}
+
+    def _read(self, state: dict, table: str) -> DataFrame:
+        schema = ", ".join(f"`{name}` string" for name in [*state["columns"][table].values(), _DELIVERY])
+        loads = [delivery["load"] for delivery in state["deliveries"].values() if table in delivery["tables"]]
+        return self._ledger.read(_area(state["folders"][table]), schema, loads)
 
 
-def _slots(columns: TableColumns) -> list[str]:
-    return [f"c{number}" for number in range(widest(columns))]
+def _area(folder: str) -> str:
+    return storage.join(TABLES_AREA, folder)

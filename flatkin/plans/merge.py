@@ -1,20 +1,21 @@
 """Flat tables that are kept current by merging new versions and removals of whole documents."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatkin import storage
 from flatkin.feed import Feed
+from flatkin.functions.control import constant_rows, union_all
 from flatkin.operators.records import split_records
-from flatkin.operators.skew import latest
+from flatkin.operators.skew import latest, only_keys_of
 from flatkin.operators.versions import VERSION_TYPE, change_defect, change_versions, export_versions
-from flatkin.sinks.ledger import Ledger
+from flatkin.sinks.ledger import TABLES_AREA, Journal, Ledger
 from flatkin.sinks.parquet import write_by_table
 from flatkin.sources.lines import judge_lines
 from flatkin.workspace import cached
 
 _RECORD_SCHEMA = f"table_name string, doc_id string, version {VERSION_TYPE}, record string"
-_HEAD_SCHEMA = f"doc_id string, version {VERSION_TYPE}"
+_HEAD_SCHEMA = f"doc_id string, version {VERSION_TYPE}, bucket int"
 _REFUSED_SCHEMA = "change_id bigint, change_kind string, changed_at timestamp_ntz, raw_line string, reason string"
 # Loads are combined once this many of like size have gathered, so a record is rewritten only a few times.
 _LOADS_PER_COMPACTION = 8
@@ -24,15 +25,18 @@ class VersionedFamily:
     """Flat tables in which each id has the records of its greatest version, or none if that is a removal.
 
     A merge writes only the documents that it changes, with their ids and versions as *heads*. Readers
-    drop the records that a later head supersedes, and compaction deletes them for good. So a merge
-    costs in proportion to the changes, not to the tables. Heads of removed ids are kept, so that an
-    older change arriving late cannot revive them. Every merge can be repeated or restarted.
+    drop the records that a later head supersedes, and compaction deletes them for good. Heads of removed
+    ids are kept, so that an older change arriving late cannot revive them.
+
+    Heads lie in hash buckets of about ``ids_per_bucket``. A merge reads only the buckets of its own ids, and
+    while these ids fit a broadcast it shuffles no other head. Every merge can be repeated or restarted.
     """
 
-    def __init__(self, spark: SparkSession, root: str, feed: Feed):
+    def __init__(self, spark: SparkSession, root: str, feed: Feed, ids_per_bucket: int = 1 << 20):
         self._ledger = Ledger(spark, root)
-        self._quarantine = Ledger(spark, storage.join(root, "quarantine"))
+        self._quarantine = Journal(spark, storage.join(root, "quarantine"))
         self._feed = feed
+        self._ids_per_bucket = ids_per_bucket
 
     def merge_export(self, documents: DataFrame) -> int:
         """Merge exported documents; return the number of ids that got a later version."""
@@ -48,6 +52,10 @@ class VersionedFamily:
         """The ``table_name``, ``doc_id``, ``version`` and ``record`` of all current records, or of one table."""
         return self._records_in(self._live_loads(), table_name)
 
+    def stored_records(self) -> DataFrame:
+        """Like :meth:`records`, with the superseded ones that the files in use still hold."""
+        return self._ledger.read_tables(_RECORD_SCHEMA, loads=_ids(self._live_loads()))
+
     def refused_changes(self) -> DataFrame:
         """The quarantined changes, each once, with the ``reason``."""
         return self._quarantine.read("changes", _REFUSED_SCHEMA)
@@ -58,11 +66,22 @@ class VersionedFamily:
         if len(live) > 1:
             self._combine(live, 0)
 
+    def unneeded_files(self) -> DataFrame:
+        """The ``path`` and ``length`` of every data file that was compacted away or left by a stopped step.
+
+        Ask while no merge is running, and delete the files only once readers that began earlier are done.
+        """
+        spark, live = self._ledger.spark, _ids(self._live_loads())
+        folders = [folder for area in (TABLES_AREA, "heads") for folder in self._ledger.other_folders(area, live)]
+        folders += self._quarantine.other_folders("changes", self._quarantine.loads())
+        if not folders:
+            return constant_rows(spark, [], "path string, length bigint")
+        files = spark.read.format("binaryFile").load(list(map(storage.literal, folders)), recursiveFileLookup=True)
+        return files.select("path", "length")
+
     def _merge(self, versions: DataFrame) -> int:
-        live, newest = self._live_loads(), latest(versions, "doc_id", ["version"])
-        if live:
-            newest = _without_superseded(newest, self._heads_in(live), or_equal=True)
-        with cached(newest) as winners:
+        live = self._live_loads()
+        with cached(latest(versions, "doc_id", ["version"])) as newest, cached(self._winners(newest, live)) as winners:
             n_ids = winners.count()
             if n_ids:
                 records = split_records(winners.where(F.col("doc").isNotNull()), self._feed)
@@ -72,43 +91,66 @@ class VersionedFamily:
             self._combine(live, start)
         return n_ids
 
+    def _winners(self, newest: DataFrame, live: list[dict]) -> DataFrame:
+        """The versions that are later than their stored heads."""
+        if not live:
+            return newest
+        # Bucket counts are powers of two, so the buckets of the largest load tell those of all others.
+        most_buckets = max(load["n_buckets"] for load in live)
+        touched = [row[0] for row in newest.select(_bucket(most_buckets)).distinct().collect()]
+        heads = [
+            self._heads_in([load]).where(F.col("bucket").isin({bucket % load["n_buckets"] for bucket in touched}))
+            for load in live
+        ]
+        return _without_superseded(newest, only_keys_of(union_all(heads), newest, "doc_id"), or_equal=True)
+
     def _combine(self, live: list[dict], start: int) -> None:
         heads = self._heads_in(live[start:]).groupBy("doc_id").agg(F.max("version").alias("version"))
         with cached(heads):
             self._add_load(live[:start], self._records_in(live[start:]), heads, heads.count())
 
     def _add_load(self, earlier: list[dict], records: DataFrame, heads: DataFrame, n_ids: int) -> list[dict]:
-        load = self._ledger.begin()
+        load, n_buckets = self._ledger.begin(), 1 << (n_ids // self._ids_per_bucket).bit_length()
         write_by_table(records.select("table_name", "doc_id", "version", "record"), load.folder())
-        heads.select("doc_id", "version").hint("rebalance").write.parquet(load.folder("heads"))
-        live = [*earlier, {"id": load.id, "n_ids": n_ids}]
+        bucketed = heads.select("doc_id", "version", _bucket(n_buckets)).repartition("bucket")
+        bucketed.write.partitionBy("bucket").parquet(load.folder("heads"))
+        live = [*earlier, {"id": load.id, "n_ids": n_ids, "n_buckets": n_buckets}]
         load.commit(live=live)
         return live
 
     def _refuse(self, unusable: DataFrame) -> None:
-        known = self.refused_changes()
-        with cached(unusable.select(known.columns).distinct().join(known, "change_id", "left_anti")) as fresh:
+        refused = self.refused_changes()
+        known = only_keys_of(refused, unusable, "change_id")
+        with cached(unusable.select(refused.columns).distinct().join(known, "change_id", "left_anti")) as fresh:
             if fresh.count():
-                load = self._quarantine.begin()
-                fresh.hint("rebalance").write.parquet(load.folder("changes"))
-                load.commit()
+                entry = self._quarantine.begin()
+                entry.append("changes", fresh)
+                entry.commit()
 
     def _live_loads(self) -> list[dict]:
         note = self._ledger.last_note()
         return note["live"] if note else []
 
     def _heads_in(self, loads: list[dict]) -> DataFrame:
-        return self._ledger.read("heads", _HEAD_SCHEMA, [load["id"] for load in loads])
+        return self._ledger.read("heads", _HEAD_SCHEMA, _ids(loads))
 
     def _records_in(self, loads: list[dict], table_name: str | None = None) -> DataFrame:
-        stored = self._ledger.read_tables(_RECORD_SCHEMA, table_name, [load["id"] for load in loads])
+        stored = self._ledger.read_tables(_RECORD_SCHEMA, table_name, _ids(loads))
         return _without_superseded(stored, self._heads_in(loads[1:]), or_equal=False) if loads[1:] else stored
 
 
+def _ids(loads: list[dict]) -> list[str]:
+    return [load["id"] for load in loads]
+
+
+def _bucket(n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(n_buckets)).cast("int").alias("bucket")
+
+
 def _without_superseded(rows: DataFrame, heads: DataFrame, or_equal: bool) -> DataFrame:
     own, head = F.col("version"), F.col("head_version")
     is_superseded = (F.col("doc_id") == F.col("head_id")) & (head >= own if or_equal else head > own)
-    return rows.join(heads.toDF("head_id", "head_version"), is_superseded, "left_anti")
+    return rows.join(heads.selectExpr("doc_id AS head_id", "version AS head_version"), is_superseded, "left_anti")
 
 
 def _first_outgrown(sizes: list[int]) -> int:

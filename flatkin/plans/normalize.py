@@ -10,24 +10,21 @@ from flatkin import storage
 from flatkin.feed import Feed
 from flatkin.operators.records import split_records
 from flatkin.operators.schema import refuse_name_clashes
-from flatkin.sinks.csv import write_csv
+from flatkin.sinks.columns import MAX_FAMILY_COLUMNS, NamedTable
+from flatkin.sinks.csv import read_csv_table, write_csv
 from flatkin.sinks.parquet import write_by_table
-from flatkin.sinks.text import write_json, write_keyed_text
+from flatkin.sinks.text import read_json_table, write_json, write_keyed_text
 from flatkin.sinks.typed import write_typed_family
-from flatkin.sources.files import read_lines
-from flatkin.sources.lines import LineCounter, LineCounts, count_lines, judge_lines, right_lines
-from flatkin.workspace import stage
+from flatkin.sources.files import scan_text
+from flatkin.sources.lines import LineCounter, LineCounts, parse_documents, right_lines
+from flatkin.workspace import stage, staged
 
 logger = logging.getLogger(__name__)
 
 REPORT_NOTE = "_report.json"
+OUTPUT_FORMATS = ["json", "csv", "keyed", "parquet", "typed"]
 
-_DIRECT_SINKS = {"json": write_json, "csv": write_csv, "keyed": write_keyed_text}
-_SHUFFLING_SINKS = {
-    "parquet": lambda records, path: write_by_table(records.select("table_name", "record"), path),
-    "typed": write_typed_family,
-}
-OUTPUT_FORMATS = [*_DIRECT_SINKS, *_SHUFFLING_SINKS]
+_TABLE_READERS = {"json": read_json_table, "csv": read_csv_table}
 
 
 @dataclass(frozen=True)
@@ -60,9 +57,11 @@ def normalize_files(
     output_format: str = "json",
     partitions: int | None = None,
     strict: bool = False,
+    max_columns: int = MAX_FAMILY_COLUMNS,
 ) -> NormalizeReport:
     """Run :func:`normalize_lines` on the text files under ``input_path``."""
-    return normalize_lines(read_lines(spark, input_path), feed, output_path, output_format, partitions, strict)
+    lines = scan_text(spark, input_path)
+    return normalize_lines(lines, feed, output_path, output_format, partitions, strict, max_columns)
 
 
 def normalize_lines(
@@ -72,6 +71,7 @@ def normalize_lines(
     output_format: str = "json",
     partitions: int | None = None,
     strict: bool = False,
+    max_columns: int = MAX_FAMILY_COLUMNS,
 ) -> NormalizeReport:
     """Write the records of all right lines, one folder per table. Bad lines and values never stop the job.
 
@@ -83,21 +83,17 @@ def normalize_lines(
         partitions: Shuffle the lines into this many tasks first. Leave it out for large inputs: the job
             then has one task per input split, and for JSON and keyed lines a single stage.
         strict: Refuse, before writing anything, a feed in which different fields would share a table.
+        max_columns: Refuse CSV or typed output whose tables together have more columns than this.
     """
     if output_format not in OUTPUT_FORMATS:
         raise ValueError(f"the output format must be one of {OUTPUT_FORMATS}, not {output_format!r}")
     spark, texts = lines.sparkSession, lines.select("raw_line")
-    judged = judge_lines(texts.repartition(partitions) if partitions else texts, feed)
+    texts = texts.repartition(partitions) if partitions else texts
     if strict:
-        refuse_name_clashes(split_records(right_lines(judged), feed))
-
-    if output_format in _DIRECT_SINKS:
-        counter = LineCounter(judged)
-        n_records = _DIRECT_SINKS[output_format](split_records(right_lines(counter.lines), feed), output_path)
-        counts = counter.counts()
-    else:
-        n_records = _SHUFFLING_SINKS[output_format](split_records(right_lines(judged), feed), output_path)
-        counts = count_lines(judged)
+        refuse_name_clashes(split_records(parse_documents(texts, feed), feed))
+    counter = LineCounter(texts, feed)
+    n_records = _write(split_records(right_lines(counter.lines), feed), output_path, output_format, max_columns)
+    counts = counter.counts()
 
     n_tables = sum(not name.startswith(("_", ".")) for name in storage.list_names(spark, output_path))
     report = NormalizeReport(counts, n_tables, n_records)
@@ -106,12 +102,36 @@ def normalize_lines(
     return report
 
 
+def open_table(spark: SparkSession, path: str, output_format: str, table_name: str) -> NamedTable:
+    """One table of a written ``json`` or ``csv`` output, with named columns. The other tables are not read."""
+    if output_format not in _TABLE_READERS:
+        raise ValueError(f"the format must be one of {list(_TABLE_READERS)}, not {output_format!r}")
+    return _TABLE_READERS[output_format](spark, path, table_name)
+
+
 def register_records_view(lines: DataFrame, feed: Feed, view_name: str) -> RecordsView:
     """Expose all records to SQL. They are stored once, so no query parses or counts the lines again."""
-    counter = LineCounter(judge_lines(lines, feed))
+    counter = LineCounter(lines, feed)
     records = split_records(right_lines(counter.lines), feed)
     rows = stage(records.select(F.col("table_name").alias("fileName"), "record"))
     rows.createOrReplaceTempView(view_name)
     view = RecordsView(view_name, rows, counter.counts())
     logger.info("registered view %s: %s", view_name, view.lines)
     return view
+
+
+def _write(records: DataFrame, path: str, output_format: str, max_columns: int) -> int:
+    """Records for a sink that shuffles are stored first, so that lines are parsed once and counted exactly."""
+    match output_format:
+        case "json":
+            return write_json(records, path)
+        case "keyed":
+            return write_keyed_text(records, path)
+        case "csv":
+            return write_csv(records, path, max_columns)
+        case "parquet":
+            with staged(records.select("table_name", "record")) as stored:
+                return write_by_table(stored, path)
+        case _:
+            with staged(records.select("table_name", "fields")) as stored:
+                return write_typed_family(stored, path, max_columns)

@@ -13,11 +13,11 @@ from flatkin.feed import Feed
 from flatkin.functions.control import constant_rows
 from flatkin.plans.normalize import normalize_lines
 from flatkin.session import run_concurrently
-from flatkin.sources.files import is_small
 
 logger = logging.getLogger(__name__)
 
-MAX_REQUESTS = 10_000
+# The most partitions that the sort-based shuffle of Spark can address.
+_MAX_PARTITIONS = 1 << 24
 
 _OUTCOME_SCHEMA = (
     "request_id bigint, outcome string, used_format string, "
@@ -53,17 +53,21 @@ def partition_count(text: str | None) -> int:
 
 
 def run_requests(
-    requests: DataFrame, sources: Mapping[str, Source], output_root: str, concurrency: int = 4
+    requests: DataFrame,
+    sources: Mapping[str, Source],
+    output_root: str,
+    concurrency: int = 4,
+    max_requests: int = 10_000,
 ) -> DataFrame:
     """Check and run every request; return its ``outcome``, ``done`` or ``rejected``, with its counts.
 
     A request has ``request_id``, ``source_table``, ``root_table``, ``id_field``, ``out_folder``,
     ``partition_count`` and ``out_format``. It writes below a folder of its own in ``output_root``, or
-    nothing if it is rejected.
+    nothing if it is rejected. A partition count that no shuffle can have is left out with a warning.
     """
-    queue = requests.take(MAX_REQUESTS + 1)
-    if len(queue) > MAX_REQUESTS:
-        raise ValueError(f"more than {MAX_REQUESTS} requests; submit them in several runs")
+    queue = requests.take(max_requests + 1)
+    if len(queue) > max_requests:
+        raise ValueError(f"more than {max_requests} requests; submit them in several runs")
 
     def run(request: Row) -> dict:
         try:
@@ -87,8 +91,9 @@ def _run(request: Row, sources: Mapping[str, Source], output_root: str) -> dict:
     )
     folder = _confined(required(request.out_folder, "the output folder"))
     partitions = partition_count(request.partition_count)
-    if is_small(source.lines):
-        partitions = min(partitions, source.lines.sparkSession.sparkContext.defaultParallelism)
+    if partitions > _MAX_PARTITIONS:
+        logger.warning("request %s: %d partitions are too many; using the input's", request.request_id, partitions)
+        partitions = None
     used_format = "csv" if (request.out_format or "").lower() == "csv" else "json"
 
     output_path = storage.join(output_root, f"request-{request.request_id}", *folder)

@@ -17,19 +17,23 @@ logger = logging.getLogger(__name__)
 
 
 class ResumableFamily:
-    """Flat tables together with a durable note of the input files that they hold."""
+    """Flat tables together with a durable note of the input files that they hold.
+
+    With ``in_parts``, each input file is a folder of parts that are taken together.
+    """
 
     _SCHEMA = "file_name string, table_name string, doc_id string, record string"
 
-    def __init__(self, spark: SparkSession, root: str, feed: Feed):
+    def __init__(self, spark: SparkSession, root: str, feed: Feed, in_parts: bool = False):
         self._spark = spark
         self._ledger = Ledger(spark, root)
         self._feed = feed
+        self._in_parts = in_parts
 
     def pending_files(self, input_folder: str) -> list[str]:
         """The files below ``input_folder`` that no finished step has taken."""
         finished = {name for note in self._ledger.notes() for name in note["files"]}
-        return [name for name in list_files(self._spark, input_folder) if name not in finished]
+        return [name for name in list_files(self._spark, input_folder, self._in_parts) if name not in finished]
 
     def catch_up(self, input_folder: str, files_per_step: int = 10_000) -> int:
         """Normalise all pending files and return their number. A stop loses at most one step's work."""
@@ -43,7 +47,7 @@ class ResumableFamily:
     def write_step(self, input_folder: str, files: Sequence[str]) -> Load:
         """Write the records of these files. Readers do not see them until the returned step is committed."""
         load = self._ledger.begin()
-        documents = parse_documents(read_listed_files(self._spark, input_folder, files), self._feed)
+        documents = parse_documents(read_listed_files(self._spark, input_folder, files, self._in_parts), self._feed)
         records = split_records(documents, self._feed)
         write_by_table(records.select("file_name", "table_name", "doc_id", "record"), load.folder())
         return load

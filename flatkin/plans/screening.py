@@ -9,7 +9,7 @@ from flatkin import storage
 from flatkin.feed import Feed
 from flatkin.operators.quality import count_states_by_file, explain_wrong_lines
 from flatkin.operators.records import split_records
-from flatkin.operators.rules import load_rules, with_problems
+from flatkin.operators.rules import MAX_RULES, load_rules, with_problems
 from flatkin.operators.skew import lookup
 from flatkin.sinks.parquet import read_by_table, write_by_table
 from flatkin.sources.lines import judge_lines, parse_documents
@@ -21,12 +21,14 @@ def set_aside_wrong_lines(lines: DataFrame, feed: Feed, quarantine_path: str) ->
     return write_and_read(explain_wrong_lines(judge_lines(lines, feed), feed), quarantine_path)
 
 
-def screen_by_rules(lines: DataFrame, feed: Feed, rules: DataFrame, output_path: str) -> DataFrame:
+def screen_by_rules(
+    lines: DataFrame, feed: Feed, rules: DataFrame, output_path: str, max_rules: int = MAX_RULES
+) -> DataFrame:
     """Write the right lines to ``verdict=accepted`` or ``verdict=quarantine``, in one pass without a shuffle.
 
     Returns one row per problem of a quarantined line, read from what was written.
     """
-    checked = with_problems(parse_documents(lines, feed), feed, load_rules(rules)).drop("doc")
+    checked = with_problems(parse_documents(lines, feed), feed, load_rules(rules, max_rules)).drop("doc")
     judged = checked.withColumn("verdict", F.when(F.size("problems") > 0, "quarantine").otherwise("accepted"))
     judged.write.partitionBy("verdict").parquet(output_path)
     stored = lines.sparkSession.read.schema(judged.schema).parquet(storage.literal(output_path))

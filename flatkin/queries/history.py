@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatkin import storage
 from flatkin.operators import versions
 from flatkin.plans.evolving import EvolvingFamily
 from flatkin.plans.merge import VersionedFamily
@@ -12,24 +13,41 @@ from flatkin.queries.register import TRADEMARKS
 from flatkin.workspace import fresh_output
 
 
-def current_family_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_family_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the flat tables of the latest version of each trademark; return their records."""
-    root = fresh_output(spark, "snapshot")
+    root = output or fresh_output(spark, "snapshot")
     publish_snapshot(register.trademarks(spark, data_dir), TRADEMARKS, root)
     return read_snapshot(spark, root).select("table_name", TRADEMARKS.id_column, "record")
 
 
-def merge_changes_into_family(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_changes_into_family(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the exported trademarks as flat tables and merge the change feed into them; return the records."""
-    family = VersionedFamily(spark, fresh_output(spark, "merged"), TRADEMARKS)
+    family = VersionedFamily(spark, output or fresh_output(spark, "merged"), TRADEMARKS)
     family.merge_export(register.trademarks(spark, data_dir))
     family.merge_changes(register.load(spark, data_dir, "trademark_changes"))
     return family.records().select("table_name", TRADEMARKS.id_column, "record")
 
 
-def append_with_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_family(spark: SparkSession, data_dir: str, n_batches: int = 3, output: str | None = None) -> DataFrame:
+    """Merge the changes in order of receipt, compacting midway and at the end; return what the files in use hold.
+
+    The files that are no longer needed are listed in ``unneeded``, beside the ``family``.
+    """
+    root, changes = output or fresh_output(spark, "compacted"), register.load(spark, data_dir, "trademark_changes")
+    family = VersionedFamily(spark, storage.join(root, "family"), TRADEMARKS)
+    family.merge_export(register.trademarks(spark, data_dir))
+    for number, batch in enumerate(versions.batches_by_time(changes, "received_at", n_batches), 1):
+        family.merge_changes(batch)
+        if number in ((n_batches + 1) // 2, n_batches):
+            family.compact()
+    family.unneeded_files().write.parquet(storage.join(root, "unneeded"))
+    change_id = F.when(F.col("version.is_change"), F.col("version.number")).alias("change_id")
+    return family.stored_records().select("table_name", TRADEMARKS.id_column, change_id, "record")
+
+
+def append_with_schema_evolution(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append the trademark export month by month to tables that grow with it; describe their columns."""
-    family = EvolvingFamily(spark, fresh_output(spark, "monthly"), TRADEMARKS)
+    family = EvolvingFamily(spark, output or fresh_output(spark, "monthly"), TRADEMARKS)
     family.append_by_month(register.load(spark, data_dir, "trademark_lines"), "exported_at")
     months = [F.to_date(f"{end}_delivery").alias(f"{end}_month") for end in ("first", "last")]
     return family.describe().select("table_name", "column_name", *months, "n_values", "n_rows")

@@ -1,14 +1,12 @@
 """Models learnt from the current trademarks. A fifth of the labelled documents is held back for testing."""
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatkin.functions.control import named_struct
 from flatkin.functions.values import Value
 from flatkin.learning.codes import predict_codes
-from flatkin.learning.holdout import measure, split_by
+from flatkin.learning.holdout import report_accuracy, split_by
 from flatkin.learning.layouts import cluster_layouts
 from flatkin.learning.linking import link_mentions
 from flatkin.operators.skew import lookup
@@ -17,18 +15,18 @@ from flatkin.queries import register
 from flatkin.queries.register import OWNERS, TRADEMARKS
 from flatkin.workspace import fresh_output, stage
 
-logger = logging.getLogger(__name__)
-
 
-def cluster_document_layouts(spark: SparkSession, data_dir: str, n_clusters: int = 8, seed: int = 1) -> DataFrame:
+def cluster_document_layouts(
+    spark: SparkSession, data_dir: str, n_clusters: int = 8, seed: int = 1, output: str | None = None
+) -> DataFrame:
     """Group the trademarks by layout, and write the share of each cluster's documents that has each path."""
     clusters = cluster_layouts(current_documents(register.trademarks(spark, data_dir)), TRADEMARKS, n_clusters, seed)
-    clusters.profiles.write.parquet(fresh_output(spark, "layouts"))
+    clusters.profiles.write.parquet(output or fresh_output(spark, "layouts"))
     return clusters.members.select(TRADEMARKS.id_column, "n_paths", "cluster_id", "distance")
 
 
-def predict_missing_class_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose an ncl code for every class entry from its goods alone, and log the accuracy."""
+def predict_missing_class_codes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Propose an ncl code for every class entry from its goods alone, and write down the accuracy."""
 
     def read(entry: Value) -> Column:
         goods = entry["goods"].each(lambda good: good.text_if("string"))
@@ -37,12 +35,12 @@ def predict_missing_class_codes(spark: SparkSession, data_dir: str) -> DataFrame
     entries = _current_elements(spark, data_dir, TRADEMARKS.root["ncl"].each(read)).where(F.size("texts") > 0)
     codes = register.load(spark, data_dir, "class_codes").where(F.col("scheme") == "ncl")
     predicted = predict_codes(_labelled(entries, codes, "code"))
-    logger.info("class codes: %s", measure(predicted))
+    report_accuracy(predicted, output or fresh_output(spark, "class-codes"))
     return _result(predicted, "ncl_row", "known_code", "predicted_code")
 
 
-def link_assignees_to_owners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match every named assignee to an owner by name and address alone, and log how often that is right."""
+def link_assignees_to_owners(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Match every named assignee to an owner by name and address alone, and write down how often that is right."""
 
     def details(party: Value, country: Value) -> dict[str, Column]:
         address = {name: party["address"][name].string() for name in ("city", "postcode")}
@@ -55,7 +53,7 @@ def link_assignees_to_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     parties = stage(owners.withColumnRenamed("doc_id", "party_id"))
     assignees = _current_elements(spark, data_dir, TRADEMARKS.root["assignee"].each(read))
     linked = link_mentions(_labelled(assignees.where(F.col("name").isNotNull()), parties, "party_id"), parties)
-    logger.info("owner links: %s", measure(linked))
+    report_accuracy(linked, output or fresh_output(spark, "owner-links"))
     return _result(linked, "assignee_row", "known_id", "predicted_id")
 
 

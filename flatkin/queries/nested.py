@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatkin import storage
-from flatkin.feed import Envelope
+from flatkin.feed import Envelope, Feed
 from flatkin.functions.canonical import with_canonical_json
 from flatkin.functions.values import PlainValue
 from flatkin.operators import nested
@@ -31,27 +31,42 @@ def unwrap_plain_documents(spark: SparkSession, data_dir: str, prefix: int = 32,
     return nested.unwrap(documents, feed).select("line_id", feed.id_column, "document")
 
 
-def unwrap_stamped_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_plain_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the current owners and dossiers as tagged load files, one folder per feed; return the written lines."""
+    root = output or fresh_output(spark, "tagged")
+
+    def tag(lines: DataFrame, feed: Feed) -> DataFrame:
+        path = storage.join(root, feed.root_table)
+        jobs.write_tagged(parse_documents(lines, feed), feed, path)
+        root_id = F.variant_get(F.parse_json("value"), f"$.{feed.id_field}.s", "string").alias("root_id")
+        return spark.read.text(storage.literal(path), lineSep="\n").select(root_id, F.col("value").alias("tagged_line"))
+
+    return register.across_tables(spark, data_dir, ["ans_lines", "dossier_lines"], tag)
+
+
+def unwrap_stamped_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write and return each trademark as ordinary JSON with a uuid and its country in every inner map."""
-    source, root = register.table_path(data_dir, "trademark_lines"), fresh_output(spark, "stamped")
+    source, root = register.table_path(data_dir, "trademark_lines"), output or fresh_output(spark, "stamped")
     lines_path, table_path = storage.join(root, "lines"), storage.join(root, "table")
     jobs.write_stamped(spark, source, TRADEMARKS, lines_path, ROWID_SOURCE, "parquet", table_path)
     return spark.read.parquet(table_path).withColumnRenamed("doc_id", TRADEMARKS.id_field)
 
 
-def split_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_entities(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the trademarks' entity sets and main set; return the entities that the main set leads to."""
-    path = fresh_output(spark, "entities")
+    path = output or fresh_output(spark, "entities")
     documents = register.trademarks(spark, data_dir)
     jobs.write_entity_sets(documents, TRADEMARKS, path, ENTITY_LISTS, ENTITY_MAPS, ROWID_SOURCE)
     linked = jobs.read_linked_entities(spark, path, TRADEMARKS, ENTITY_LISTS, ENTITY_MAPS)
     return linked.select("line_id", TRADEMARKS.id_column, "set_name", "position", "uuid", "entity")
 
 
-def shared_entity_table(spark: SparkSession, data_dir: str, list_name: str = "representative") -> DataFrame:
+def shared_entity_table(
+    spark: SparkSession, data_dir: str, list_name: str = "representative", output: str | None = None
+) -> DataFrame:
     """Store each representative of the current trademarks once, with a link table in place of the copies."""
     current = current_documents(register.trademarks(spark, data_dir), doc=nested.only_field(F.col("doc"), list_name))
-    entities = jobs.write_shared_entities(current, TRADEMARKS, list_name, fresh_output(spark, "shared"))
+    entities = jobs.write_shared_entities(current, TRADEMARKS, list_name, output or fresh_output(spark, "shared"))
     return entities.withColumnRenamed("n_documents", "n_trademarks")
 
 
@@ -90,8 +105,8 @@ def array_text_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return elements.select("record_id", "child_table", "position", "element")
 
 
-def renest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def renest_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the current owners as flat tables and rebuild their documents from those alone."""
-    path = fresh_output(spark, "renest")
+    path = output or fresh_output(spark, "renest")
     jobs.write_with_places(register.owners(spark, data_dir), OWNERS, path)
     return jobs.read_renested(spark, path, OWNERS).withColumnRenamed("doc_id", OWNERS.id_field)

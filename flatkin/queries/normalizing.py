@@ -1,25 +1,31 @@
 """The register's feeds as flat records, in the forms that their consumers ask for."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatkin import storage
 from flatkin.feed import Feed
-from flatkin.operators.narrowing import with_narrowed_fields
-from flatkin.operators.nodes import explode_leaves
-from flatkin.operators.record_forms import adjacency_records, records_to_depth
+from flatkin.functions.control import constant, union_all
+from flatkin.operators.deep import leaves_at_any_depth
+from flatkin.operators.record_forms import adjacency_records, records_to_depth, with_adjacency_line
 from flatkin.operators.records import split_records
 from flatkin.operators.schema import dynamic_map_entries
 from flatkin.plans.documents import write_narrowed
-from flatkin.plans.normalize import normalize_lines, register_records_view
+from flatkin.plans.normalize import normalize_lines, open_table, register_records_view
 from flatkin.plans.requests import Source, run_requests
 from flatkin.queries import register
 from flatkin.queries.register import DOSSIERS, FEES, LINE_TABLES, OWNERS, TRADEMARKS
+from flatkin.sinks.csv import write_csv
+from flatkin.sinks.nested import describe_nested_table, register_nested_table, write_nested_table
 from flatkin.sinks.parquet import read_by_table, write_by_table
 from flatkin.sinks.text import file_fill, write_balanced_json, write_json
 from flatkin.sinks.typed import describe_typed_family, write_typed_family
 from flatkin.sources.columns import column_documents
-from flatkin.sources.lines import parse_documents
-from flatkin.workspace import fresh_output, stage
+from flatkin.workspace import fresh_output, stage, staged
+
+EXPORTED_TABLES = ["trademark", "trademark_localNcl", "trademark_assignee_address"]
 
 
 def records_sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,30 +44,31 @@ def map_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return register.trademark_records(spark, data_dir).where(~F.col("is_element")).select("table_name", "record")
 
 
-def run_job_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_job_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the normalisations that users asked for, and say how each went."""
     names = ["trademark_lines", "ans_lines", "fee_lines"]
     sources = {name: Source(register.load(spark, data_dir, name), LINE_TABLES[name]) for name in names}
-    return run_requests(register.load(spark, data_dir, "job_requests"), sources, fresh_output(spark, "requests"))
+    requests = register.load(spark, data_dir, "job_requests")
+    return run_requests(requests, sources, output or fresh_output(spark, "requests"))
 
 
-def normalize_adjacency_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_adjacency_keys(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the trademark tables linked by ``row_id`` and ``pid``; return the child records."""
     records = stage(adjacency_records(register.trademarks(spark, data_dir), TRADEMARKS))
-    write_json(records, fresh_output(spark, "adjacency"))
-    return records.where(F.col("row_id").isNotNull()).drop("record")
+    write_json(with_adjacency_line(records), output or fresh_output(spark, "adjacency"))
+    return records.where(F.col("row_id").isNotNull())
 
 
-def narrow_top_level_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+def narrow_top_level_numbers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the fee payments as flat JSON with narrowed numbers; return one row per field."""
-    lines = register.load(spark, data_dir, "fee_lines")
-    write_narrowed(lines, FEES, fresh_output(spark, "narrowed"))
-    return with_narrowed_fields(parse_documents(lines, FEES)).select("line_id", F.inline_outer("narrowed"))
+    lines, root = register.load(spark, data_dir, "fee_lines"), output or fresh_output(spark, "narrowed")
+    write_narrowed(lines, FEES, storage.join(root, "lines"), storage.join(root, "table"))
+    return spark.read.parquet(storage.join(root, "table")).select("line_id", F.inline_outer("narrowed"))
 
 
-def records_parquet_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def records_parquet_by_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the trademark records partitioned by table; count what is stored per table and trademark."""
-    path = fresh_output(spark, "records")
+    path = output or fresh_output(spark, "records")
     records = register.trademark_records(spark, data_dir).select("table_name", TRADEMARKS.id_column, "record")
     write_by_table(records, path)
     stored = read_by_table(spark, path, schema=records.schema.toDDL())
@@ -70,16 +77,18 @@ def records_parquet_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stored_table_slice(spark: SparkSession, data_dir: str, table_name: str = "ans_ncl") -> DataFrame:
+def stored_table_slice(
+    spark: SparkSession, data_dir: str, table_name: str = "ans_ncl", output: str | None = None
+) -> DataFrame:
     """Store all owner records partitioned by table, and read one table back without touching the others."""
-    path = fresh_output(spark, "records")
+    path = output or fresh_output(spark, "records")
     normalize_lines(register.load(spark, data_dir, "ans_lines"), OWNERS, path, "parquet")
     return read_by_table(spark, path, table_name).select("record")
 
 
-def balanced_table_files(spark: SparkSession, data_dir: str, n_files: int = 8) -> DataFrame:
+def balanced_table_files(spark: SparkSession, data_dir: str, n_files: int = 8, output: str | None = None) -> DataFrame:
     """Write each trademark table as evenly filled files; measure the files."""
-    path = fresh_output(spark, "balanced")
+    path = output or fresh_output(spark, "balanced")
     write_balanced_json(register.trademark_records(spark, data_dir), path, n_files)
     return file_fill(spark, path)
 
@@ -91,25 +100,47 @@ def normalize_json_column(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_records(documents, feed).select("event_id", "table_name", "record")
 
 
-def normalize_to_depth(spark: SparkSession, data_dir: str, max_depth: int = 2) -> DataFrame:
+def normalize_to_depth(spark: SparkSession, data_dir: str, max_depth: int = 2, output: str | None = None) -> DataFrame:
     """Write and return the dossiers' records, with replies to replies kept nested."""
     shallow = records_to_depth(register.dossiers(spark, data_dir), DOSSIERS, max_depth)
     records = stage(shallow.select("line_id", "pointer", "table_name", "depth", "record"))
-    write_json(records, fresh_output(spark, "shallow"))
+    write_json(records, output or fresh_output(spark, "shallow"))
     return records
 
 
-def typed_parquet_family(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_parquet_family(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the owners as typed Parquet tables, register them as views, and describe their columns."""
-    path = fresh_output(spark, "typed")
+    path = output or fresh_output(spark, "typed")
     write_typed_family(split_records(register.owners(spark, data_dir), OWNERS), path)
     return describe_typed_family(spark, path)
 
 
+def nested_parquet_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the trademarks as one table of typed nested columns, the view ``trademarks``; describe its paths."""
+    path = output or fresh_output(spark, "nested")
+    write_nested_table(register.trademarks(spark, data_dir), TRADEMARKS, path)
+    register_nested_table(spark, path, "trademarks")
+    return describe_nested_table(spark, path)
+
+
+def read_exported_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the trademark tables as JSON and as CSV, and open three by name in each; a row is a JSON object."""
+    root, rows = output or fresh_output(spark, "exported"), []
+    with staged(register.trademark_records(spark, data_dir).select("table_name", "record", "fields")) as records:
+        write_json(records, storage.join(root, "json"))
+        write_csv(records, storage.join(root, "csv"))
+    for stored_format, table_name in product(["json", "csv"], EXPORTED_TABLES):
+        table = open_table(spark, storage.join(root, stored_format), stored_format, table_name)
+        names, texts = list(table.sql_names), F.array(*table.rows.columns).cast("array<string>")
+        cells = F.to_json(F.map_from_arrays(constant(names, "array<string>"), texts))
+        rows.append(table.rows.select(F.lit(stored_format), F.lit(table_name), cells))
+    return union_all(rows).toDF("stored_format", "table_name", "cells")
+
+
 def path_value_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dossiers as one long table of leaves, which needs no schema at all."""
-    leaves = explode_leaves(register.dossiers(spark, data_dir), DOSSIERS)
-    return leaves.select("line_id", "pointer", "path", "depth", "kind", F.col("text").alias("leaf_text"))
+    leaves = leaves_at_any_depth(register.load(spark, data_dir, "dossier_lines"), DOSSIERS)
+    return leaves.withColumnRenamed("text", "leaf_text")
 
 
 def dynamic_maps_to_rows(spark: SparkSession, data_dir: str, max_names: int = 100) -> DataFrame:

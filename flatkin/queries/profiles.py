@@ -2,9 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flatkin.functions.control import union_all
 from flatkin.operators import profile
+from flatkin.operators.keys import discover_keys
+from flatkin.operators.records import split_records
+from flatkin.operators.versions import current_documents
 from flatkin.queries import register
 from flatkin.queries.register import TRADEMARKS
+from flatkin.workspace import fresh_output
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,3 +35,16 @@ def approx_record_size_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that make up a twentieth of their column and would skew work on it."""
     return profile.estimate_frequent_values(register.trademark_records(spark, data_dir))
+
+
+def discover_foreign_keys(
+    spark: SparkSession, data_dir: str, min_distinct: int = 10, min_share: float = 0.8, output: str | None = None
+) -> DataFrame:
+    """Write the candidate keys of all feeds' current tables, and return the columns that refer to them."""
+    records = [
+        split_records(current_documents(register.load_documents(spark, data_dir, name)), feed)
+        for name, feed in register.LINE_TABLES.items()
+    ]
+    found = discover_keys(union_all(records), min_distinct, min_share)
+    found.keys.write.parquet(output or fresh_output(spark, "candidate-keys"))
+    return found.references

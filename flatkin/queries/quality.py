@@ -23,10 +23,10 @@ def line_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quarantine_wrong_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_wrong_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Set aside every wrong trademark line with its reason, so that it can be fixed and sent again."""
     lines = register.load(spark, data_dir, "trademark_lines").select("line_id", "file_name", "raw_line")
-    return screening.set_aside_wrong_lines(lines, TRADEMARKS, fresh_output(spark, "quarantine"))
+    return screening.set_aside_wrong_lines(lines, TRADEMARKS, output or fresh_output(spark, "quarantine"))
 
 
 def bad_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,17 +45,19 @@ def salvage_cut_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return salvaged.select("line_id", TRADEMARKS.id_column, "n_fields", "document")
 
 
-def validate_field_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_field_rules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Part the trademarks that keep the declared rules from those that do not; return the problems."""
     lines, rules = (register.load(spark, data_dir, name) for name in ("trademark_lines", "field_rules"))
-    problems = screening.screen_by_rules(lines, TRADEMARKS, rules, fresh_output(spark, "screened"))
+    problems = screening.screen_by_rules(lines, TRADEMARKS, rules, output or fresh_output(spark, "screened"))
     return problems.select("line_id", TRADEMARKS.id_column, "field_path", "pointer", "problem", "found_kind")
 
 
-def delivery_quality_gate(spark: SparkSession, data_dir: str, max_wrong_share: float = 0.1) -> DataFrame:
+def delivery_quality_gate(
+    spark: SparkSession, data_dir: str, max_wrong_share: float = 0.1, output: str | None = None
+) -> DataFrame:
     """Publish the sound files of the trademark export and hold back the others."""
     lines = register.load(spark, data_dir, "trademark_lines")
-    return screening.publish_sound_files(lines, TRADEMARKS, fresh_output(spark, "gate"), max_wrong_share)
+    return screening.publish_sound_files(lines, TRADEMARKS, output or fresh_output(spark, "gate"), max_wrong_share)
 
 
 def repeated_id_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,53 +1,103 @@
-"""The column lists that sinks with fixed columns need before they can write."""
+"""The column lists that sinks with fixed columns need, and names for these columns that SQL can tell apart."""
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from flatkin.functions.control import constant, let
+from flatkin.functions.control import with_pinned
 
 MAX_FAMILY_COLUMNS = 100_000
 
-TableColumns = Mapping[str, Sequence[str]]
+_MAX_NAME_LENGTH = 120
 
 
-def collect_schema(columns: DataFrame) -> dict[str, list[Row]]:
-    """Rows that each describe one ``column_name`` of a ``table_name``, by table, in code point order.
+@dataclass(frozen=True)
+class NamedTable:
+    """One flat table. ``table["Status"]`` is the column of exactly this field name.
 
-    Raises:
-        ValueError: If the family has more columns than fixed-column formats can sensibly hold.
+    Attributes:
+        rows: The table, with plain column names that differ even where SQL ignores case.
+        sql_names: For each name as the documents spell it, its column in ``rows``.
     """
-    rows = columns.limit(MAX_FAMILY_COLUMNS + 1).collect()
-    if len(rows) > MAX_FAMILY_COLUMNS:
-        raise ValueError(
-            f"the tables have over {MAX_FAMILY_COLUMNS} columns, so some field names are probably data: "
-            "write JSON lines instead, or turn those maps into rows with dynamic_map_entries"
-        )
+
+    rows: DataFrame
+    sql_names: Mapping[str, str]
+
+    @classmethod
+    def of_cells(cls, frame: DataFrame, cells: Column, sql_names: Mapping[str, str]) -> "NamedTable":
+        """The table whose rows are the arrays ``cells``, which are in the order of ``sql_names``."""
+        columns = [f"_cells[{number}] AS `{sql_name}`" for number, sql_name in enumerate(sql_names.values())]
+        return cls(with_pinned(frame, "_cells", cells).selectExpr(*columns), sql_names)
+
+    def __getitem__(self, name: str) -> Column:
+        return self.rows[self.sql_names[name]]
+
+
+def collect_schema(columns: DataFrame, max_columns: int = MAX_FAMILY_COLUMNS) -> dict[str, list[Row]]:
+    """Rows that each describe one ``column_name`` of a ``table_name``, by table, in code point order."""
     by_table = defaultdict(list)
-    for row in sorted(rows, key=lambda row: (row.table_name, row.column_name)):
+    for row in sorted(collect_columns(columns, max_columns), key=lambda row: (row.table_name, row.column_name)):
         by_table[row.table_name].append(row)
     return dict(by_table)
 
 
-def discover_columns(records: DataFrame) -> dict[str, list[str]]:
-    """All names that occur in each table's records, in code point order."""
-    names = records.select("table_name", F.explode("fields.name").alias("column_name")).distinct()
-    return {table: [row.column_name for row in rows] for table, rows in collect_schema(names).items()}
+def collect_columns(columns: DataFrame, max_columns: int) -> list[Row]:
+    """Rows that each describe one column.
+
+    Raises:
+        ValueError: If there are more than ``max_columns``, which fixed-column formats cannot sensibly hold.
+    """
+    rows = columns.limit(max_columns + 1).collect()
+    if len(rows) > max_columns:
+        raise ValueError(
+            f"the tables have over {max_columns} columns, so some field names are probably data: "
+            "write JSON lines instead, turn those maps into rows with dynamic_map_entries, or raise max_columns"
+        )
+    return rows
 
 
-def texts_by_name() -> Column:
-    """A record's ``fields`` as a map from name to text."""
-    return F.map_from_arrays("fields.name", "fields.text")
+def discover_columns(records: DataFrame, max_columns: int = MAX_FAMILY_COLUMNS) -> dict[str, list[str]]:
+    """All that occur in the arrays ``names`` of each table's records, in code point order."""
+    names = records.select("table_name", F.explode("names").alias("column_name")).distinct()
+    return {table: [row.column_name for row in rows] for table, rows in collect_schema(names, max_columns).items()}
 
 
-def texts_in_order(columns: TableColumns) -> Column:
-    """A record's texts in the order of its table's columns, null where it lacks one."""
-    names = constant(dict(columns), "map<string, array<string>>")[F.col("table_name")]
-    return let(texts_by_name(), lambda texts: F.transform(names, lambda name: texts[name]))
+def names_and_texts(records: DataFrame) -> DataFrame:
+    """Each record as its ``table_name`` and the arrays ``names`` and ``texts``."""
+    return records.select("table_name", F.col("fields.name").alias("names"), F.col("fields.text").alias("texts"))
 
 
-def widest(columns: TableColumns) -> int:
-    """The greatest number of columns in one table, at least 1."""
-    return max(map(len, columns.values()), default=1)
+def texts_in_order(columns: Column) -> Column:
+    """A record's ``texts`` in the order of its table's ``columns``, null where it lacks one.
+
+    The columns are in code point order, so one sort lines the texts up and no cell has to be searched for.
+    """
+    names = F.concat("names", F.array_except(columns, "names"))
+    return F.sort_array(F.arrays_zip(names.alias("names"), "texts"))["texts"]
+
+
+def sql_names(names: Iterable[str], earlier: Mapping[str, str] | None = None) -> dict[str, str]:
+    """A plain identifier for each name, distinct even where SQL ignores case.
+
+    The ``earlier`` choices come first and stay. Among the others, plain lower-case names have first pick.
+    """
+    chosen = dict(earlier or {})
+    taken = {identifier.lower() for identifier in chosen.values()}
+    new_names = [name for name in names if name not in chosen]
+    chosen |= dict.fromkeys(new_names, "")
+    for name in sorted(new_names, key=lambda name: (name != _identifier(name).lower(), name)):
+        candidate, number = _identifier(name), 1
+        while candidate.lower() in taken:
+            number += 1
+            candidate = f"{_identifier(name)}_{number}"
+        taken.add(candidate.lower())
+        chosen[name] = candidate
+    return chosen
+
+
+def _identifier(name: str) -> str:
+    plain = "".join(c if c.isascii() and c.isalnum() else "_" for c in name[:_MAX_NAME_LENGTH])
+    return plain if plain[:1].isalpha() else f"f_{plain}"

@@ -11,25 +11,30 @@ from pyspark.sql import functions as F
 
 from flatkin import storage
 from flatkin.functions.control import constant
-from flatkin.sinks.columns import discover_columns, texts_in_order, widest
-from flatkin.sinks.folders import FOLDER_COLUMN, stored_table_name, write_table_lines
+from flatkin.sinks.columns import (
+    MAX_FAMILY_COLUMNS,
+    NamedTable,
+    discover_columns,
+    names_and_texts,
+    sql_names,
+    texts_in_order,
+)
+from flatkin.sinks.folders import FOLDER_COLUMN, with_table_name, write_table_lines
 from flatkin.workspace import staged
 
 _COLUMNS_NOTE = "_columns.json"
 
 
-def write_csv(records: DataFrame, path: str) -> int:
+def write_csv(records: DataFrame, path: str, max_columns: int = MAX_FAMILY_COLUMNS) -> int:
     """Write one CSV folder per table, with columns found from all records; return their number.
 
     The rows are put together here rather than by Spark's CSV writer, which takes one schema and so
     would need one job per table.
     """
-    with staged(records.select("table_name", "fields")) as stored:
-        columns = discover_columns(stored)
-        quote = F.lit('"')
-        cells = F.transform(
-            texts_in_order(columns), lambda text: F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
-        )
+    with staged(names_and_texts(records)) as stored:
+        columns, quote = discover_columns(stored, max_columns), F.lit('"')
+        texts = texts_in_order(constant(columns, "map<string, array<string>>")[F.col("table_name")])
+        cells = F.transform(texts, lambda text: F.concat(quote, F.replace(text, quote, F.lit('""')), quote))
         n_records = write_table_lines(stored, F.array_join(cells, ",", ""), path)
     storage.write_json(records.sparkSession, storage.join(path, _COLUMNS_NOTE), columns)
     return n_records
@@ -40,10 +45,10 @@ def csv_columns(spark: SparkSession, path: str) -> dict[str, list[str]]:
     return storage.read_json(spark, storage.join(path, _COLUMNS_NOTE))
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Every row that :func:`write_csv` wrote: its ``table_name`` and the array of its ``cells``."""
-    columns = csv_columns(spark, path)
-    slots = [f"c{number}" for number in range(widest(columns))]
+def read_csv(spark: SparkSession, path: str, table_name: str | None = None) -> DataFrame:
+    """The rows that :func:`write_csv` wrote, of one table if it is named: ``table_name`` and the array of ``cells``."""
+    widths = {table: len(names) for table, names in csv_columns(spark, path).items() if table_name in (None, table)}
+    slots = [f"c{number}" for number in range(max(widths.values(), default=1))]
     schema = ", ".join(f"`{name}` string" for name in [*slots, FOLDER_COLUMN])
     # Spark reads the empty string as null unless the null marker is some text that never occurs.
     rows = spark.read.schema(schema).csv(
@@ -54,6 +59,11 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
         nullValue=uuid.uuid4().hex,
         maxColumns=len(slots) + 1,
     )
-    widths = constant({table: len(names) for table, names in columns.items()}, "map<string, int>")
-    named = rows.select(stored_table_name(spark, path), F.array(*slots).alias("cells"))
-    return named.withColumn("cells", F.slice("cells", 1, widths[F.col("table_name")]))
+    named = with_table_name(rows.select(FOLDER_COLUMN, F.array(*slots).alias("cells")), path, table_name)
+    return named.withColumn("cells", F.slice("cells", 1, constant(widths, "map<string, int>")[F.col("table_name")]))
+
+
+def read_csv_table(spark: SparkSession, path: str, table_name: str) -> NamedTable:
+    """One table with a string column per name. No other table's files are read; an unknown table is empty."""
+    names = csv_columns(spark, path).get(table_name, [])
+    return NamedTable.of_cells(read_csv(spark, path, table_name), F.col("cells"), sql_names(names))

@@ -1,63 +1,73 @@
 """One folder of text lines per table, named ``table=<table name>``.
 
-Table names come from the data, so some are too long or too odd for a file system. Those get a
-substitute, and a note beside the folders says which table each substitute stands for.
+Table names come from the data, so some are too odd or too long for a file system. Odd characters are
+escaped as ``~`` and their bytes in hex, which can be undone. A name that is then too long is cut and gets
+its hash, and the Parquet table ``_long_names`` beside the folders says what it stands for.
 """
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flatkin import storage
-from flatkin.functions.control import constant, constant_rows
+from flatkin.functions.control import constant_rows
+from flatkin.operators.skew import lookup
 
 FOLDER_COLUMN = "table"
 
-_NAMES_NOTE = "_table_names.json"
-_PORTABLE_NAME = r"^[A-Za-z0-9][A-Za-z0-9_.-]{0,199}\z"
+_LONG_NAMES = "_long_names/rows"
+_MAX_FOLDER_LENGTH = 200
+_PORTABLE_NAME = rf"^[A-Za-z0-9_.-]{{1,{_MAX_FOLDER_LENGTH}}}\z"
+# No escaped name holds this, because a tilde in a name is itself escaped.
+_HASH_MARK = "~~"
 
 
 def table_folder(table_name: Column) -> Column:
-    """The table's name if any file system takes it, else its readable start and its hash."""
-    start = F.substring(F.regexp_replace(table_name, "[^A-Za-z0-9]", "_"), 1, 100)
-    substitute = F.concat(start, F.lit("~"), F.md5(table_name))
-    return F.when(table_name.rlike(_PORTABLE_NAME), table_name).otherwise(substitute)
+    """The table's name in a form that any file system takes."""
+    escaped = F.url_encode(table_name)
+    for character, escape in {"%": "~", "+": "~20", "*": "~2A"}.items():
+        escaped = F.replace(escaped, F.lit(character), F.lit(escape))
+    hashed = F.concat(F.substring(escaped, 1, _MAX_FOLDER_LENGTH // 2), F.lit(_HASH_MARK), F.md5(table_name))
+    fitted = F.when(F.length(escaped) <= _MAX_FOLDER_LENGTH, escaped).otherwise(hashed)
+    return F.when(table_name.rlike(_PORTABLE_NAME), table_name).otherwise(fitted)
 
 
-def write_table_lines(rows: DataFrame, line: Column, path: str) -> int:
+def write_table_lines(rows: DataFrame, line: Column, path: str, folder_column: str = FOLDER_COLUMN) -> int:
     """Write ``line`` for each row into the folder of its ``table_name``; return the number of lines.
 
     There is no shuffle: each task writes its own file per table, so a large table spreads over as many
-    files as there are partitions.
+    files as there are partitions. Only if a name had to be cut are the rows read again, to list such names.
     """
-    name, folder = F.col("table_name"), F.col(FOLDER_COLUMN)
-    written = Observation()
-    routed = rows.select(name, table_folder(name).alias(FOLDER_COLUMN), line.alias("value")).observe(
-        written,
-        F.count("*").alias("n_lines"),
-        F.collect_set(F.when(folder != name, F.struct(folder, name))).alias("substitutes"),
-    )
-    routed.drop("table_name").write.partitionBy(FOLDER_COLUMN).text(path)
-    seen = written.get
-    if seen["substitutes"]:
-        storage.write_json(rows.sparkSession, storage.join(path, _NAMES_NOTE), dict(seen["substitutes"]))
-    return seen["n_lines"]
-
-
-def read_table_lines(spark: SparkSession, path: str) -> DataFrame:
-    """What :func:`write_table_lines` wrote: ``table_name``, ``line`` and the ``file`` that holds it."""
-    lines = spark.read.schema(f"value string, `{FOLDER_COLUMN}` string").text(storage.literal(path), lineSep="\n")
+    written, is_cut = Observation(), F.col(folder_column).contains(_HASH_MARK)
+    routed = rows.select("table_name", table_folder(F.col("table_name")).alias(folder_column), line.alias("value"))
+    counted = routed.observe(written, F.count("*").alias("n_lines"), F.count(F.when(is_cut, 1)).alias("n_cut"))
+    counted.drop("table_name").write.partitionBy(folder_column).text(path)
+    if written.get["n_cut"]:
+        routed.where(is_cut).drop("value").distinct().write.parquet(storage.join(path, _LONG_NAMES))
+    return written.get["n_lines"]
+
+
+def read_table_lines(
+    spark: SparkSession, path: str, table_name: str | None = None, folder_column: str = FOLDER_COLUMN
+) -> DataFrame:
+    """What :func:`write_table_lines` wrote, for one table if it is named: ``table_name``, ``line`` and its ``file``."""
+    lines = spark.read.schema(f"value string, `{folder_column}` string").text(storage.literal(path), lineSep="\n")
     if not lines.inputFiles():
         # Without a folder, Spark would take the partition column for a second text column and refuse it.
         return constant_rows(spark, [], "table_name string, line string, file string")
-    return lines.select(
-        stored_table_name(spark, path), F.col("value").alias("line"), F.col("_metadata.file_path").alias("file")
-    )
-
-
-def stored_table_name(spark: SparkSession, path: str) -> Column:
-    """The ``table_name`` of rows read from the folders under ``path``."""
-    note, folder = storage.join(path, _NAMES_NOTE), F.col(FOLDER_COLUMN)
-    if not storage.exists(spark, note):
-        return folder.alias("table_name")
-    substitutes = constant(storage.read_json(spark, note), "map<string, string>")
-    return F.coalesce(substitutes[folder], folder).alias("table_name")
+    stored = lines.select(folder_column, F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"))
+    return with_table_name(stored, path, table_name, folder_column)
+
+
+def with_table_name(
+    stored: DataFrame, path: str, table_name: str | None = None, folder_column: str = FOLDER_COLUMN
+) -> DataFrame:
+    """Rows read from the folders under ``path``, led by their ``table_name``. Naming one prunes the other folders."""
+    folder, others = F.col(folder_column), [name for name in stored.columns if name != folder_column]
+    if table_name is not None:
+        name = F.lit(table_name)
+        return stored.where(folder == table_folder(name)).select(name.alias("table_name"), *others)
+    name, long_names = F.url_decode(F.replace(folder, F.lit("~"), F.lit("%"))), storage.join(path, _LONG_NAMES)
+    if storage.exists(stored.sparkSession, long_names):
+        stored = lookup(stored, stored.sparkSession.read.parquet(storage.literal(long_names)), folder_column, others)
+        name = F.coalesce("table_name", name)
+    return stored.select(name.alias("table_name"), *others)

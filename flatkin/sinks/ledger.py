@@ -3,15 +3,15 @@
 Each step writes into a folder of its own and then adds a numbered note. Readers follow the notes, so
 a step that was stopped is invisible and can simply be run again, and nothing is overwritten::
 
-    <root>/<area>/load=<random id>/...    the data of one step
-    <root>/_notes/0000000007.json         the step's load id and whatever the job wants to remember
+    <root>/<area>/ledger-load=<random id>/...    the data of one step
+    <root>/_notes/0000000007.json                the step's load id and whatever the job wants to remember
 
 One job writes to a ledger at a time. Of two that start from the same state, the second to finish fails.
 """
 
 import uuid
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,10 +19,16 @@ from pyspark.sql.types import StructType
 from flatkin import storage
 from flatkin.functions.control import constant_rows
 from flatkin.sinks.folders import FOLDER_COLUMN
-from flatkin.sinks.parquet import only_table
+from flatkin.sinks.parquet import only_table, write_by_table
 
 TABLES_AREA = "tables"
 
+# The hyphen keeps this apart from every stored column.
+_LOAD_COLUMN = "ledger-load"
+# A journal combines this many loads of equally many steps, unless they are large enough already.
+_LOADS_PER_COMBINATION = 8
+_MAX_COMBINED_BYTES = 8 << 30
+
 
 class Ledger:
     """The finished steps under one root folder."""
@@ -47,29 +53,41 @@ class Ledger:
         n_notes = len(self)
         return storage.read_json(self.spark, self._note_path(n_notes - 1)) if n_notes else None
 
+    def loads(self) -> list[str]:
+        """The loads that together hold all finished steps."""
+        return [note["load"] for note in self.notes()]
+
     def last_loads(self) -> list[str]:
-        """The newest load alone, or none; for ledgers in which each step replaces the one before."""
+        """The newest load alone, or none; for areas in which each step replaces the one before."""
         note = self.last_note()
         return [note["load"]] if note else []
 
     def begin(self) -> "Load":
         """Start the next step."""
-        return Load(self.spark, self.root, self._note_path(len(self)))
+        return Load(self, self._note_path(len(self)))
 
     def read(self, area: str, schema: str, loads: Sequence[str] | None = None) -> DataFrame:
         """The Parquet rows that the given loads, by default all finished ones, wrote into an area."""
-        if loads is None:
-            loads = [note["load"] for note in self.notes()]
+        loads = self.loads() if loads is None else loads
         if not loads:
             return constant_rows(self.spark, [], schema)
-        folders = [storage.literal(_load_folder(self.root, area, load)) for load in loads]
-        reader = self.spark.read.schema(StructType.fromDDL(schema).add("load", "string"))
-        return reader.option("basePath", storage.join(self.root, area)).parquet(*folders).drop("load")
+        folders = [storage.literal(self.folder(area, load)) for load in loads]
+        reader = self.spark.read.schema(StructType.fromDDL(schema).add(_LOAD_COLUMN, "string"))
+        return reader.option("basePath", storage.join(self.root, area)).parquet(*folders).drop(_LOAD_COLUMN)
 
     def read_tables(self, schema: str, table_name: str | None = None, loads: Sequence[str] | None = None) -> DataFrame:
         """Like :meth:`read` for rows written by table; with a ``table_name`` only its files are read."""
         return only_table(self.read(TABLES_AREA, f"{schema}, `{FOLDER_COLUMN}` string", loads), table_name)
 
+    def folder(self, area: str, load: str) -> str:
+        """Where a load has its part of an area."""
+        return storage.join(self.root, area, f"{_LOAD_COLUMN}={load}")
+
+    def other_folders(self, area: str, loads: Collection[str]) -> list[str]:
+        """The folders in an area of all loads but these, finished or not."""
+        stored = [name.partition("=")[2] for name in storage.list_names(self.spark, storage.join(self.root, area))]
+        return [self.folder(area, load) for load in stored if load and load not in loads]
+
     def _has_note(self, number: int) -> bool:
         return storage.exists(self.spark, self._note_path(number))
 
@@ -80,20 +98,70 @@ class Ledger:
 class Load:
     """One step in the making."""
 
-    def __init__(self, spark: SparkSession, root: str, note_path: str):
+    def __init__(self, ledger: Ledger, note_path: str):
         self.id = uuid.uuid4().hex
-        self._spark = spark
-        self._root = root
+        self._ledger = ledger
         self._note_path = note_path
 
     def folder(self, area: str = TABLES_AREA) -> str:
         """Where this step writes its part of an area."""
-        return _load_folder(self._root, area, self.id)
+        return self._ledger.folder(area, self.id)
 
     def commit(self, **facts) -> None:
         """Make everything that this step wrote visible at once, and remember ``facts`` with it."""
-        storage.write_json(self._spark, self._note_path, {"load": self.id, **facts})
+        storage.write_json(self._ledger.spark, self._note_path, {"load": self.id, **facts})
+
+
+class Journal(Ledger):
+    """A ledger to which steps only add rows, and which stays quick to read however many steps there are.
+
+    The newest note lists all loads that readers need, and small loads are combined as they gather. After
+    ``n`` small steps there are about ``log n`` folders to read, and a row has been rewritten as many times.
+    """
 
+    def loads(self) -> list[str]:
+        return [load["id"] for load in (self.last_note() or {}).get("live", [])]
 
-def _load_folder(root: str, area: str, load: str) -> str:
-    return storage.join(root, area, f"load={load}")
+    def begin(self) -> "Entry":
+        return Entry(self, self._note_path(len(self)))
+
+
+class Entry(Load):
+    """One step of a :class:`Journal` in the making. Every step must append to the same areas."""
+
+    def __init__(self, journal: Journal, note_path: str):
+        super().__init__(journal, note_path)
+        self._schemas: dict[str, str] = {}
+
+    def append(self, area: str, rows: DataFrame) -> None:
+        """Add rows to an area. Those of the tables area are partitioned by their ``table_name``."""
+        self._schemas[area] = ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
+        self._write(area, rows, self.id)
+
+    def commit(self, **facts) -> None:
+        live = [*(self._ledger.last_note() or {}).get("live", []), {"id": self.id, "n_steps": 1}]
+        while combined := self._combine(live[-_LOADS_PER_COMBINATION:]):
+            live[-_LOADS_PER_COMBINATION:] = [combined]
+        super().commit(live=live, **facts)
+
+    def _combine(self, loads: list[dict]) -> dict | None:
+        if [load["n_steps"] for load in loads] != [loads[-1]["n_steps"]] * _LOADS_PER_COMBINATION:
+            return None
+        areas = {area: self._read(area, [load["id"] for load in loads]) for area in self._schemas}
+        if any(rows.inputFiles() and not storage.reads_at_most(rows, _MAX_COMBINED_BYTES) for rows in areas.values()):
+            return None
+        combined = {"id": uuid.uuid4().hex, "n_steps": sum(load["n_steps"] for load in loads)}
+        for area, rows in areas.items():
+            self._write(area, rows, combined["id"])
+        return combined
+
+    def _read(self, area: str, loads: list[str]) -> DataFrame:
+        if area == TABLES_AREA:
+            return self._ledger.read_tables(self._schemas[area], loads=loads)
+        return self._ledger.read(area, self._schemas[area], loads)
+
+    def _write(self, area: str, rows: DataFrame, load: str) -> None:
+        if area == TABLES_AREA:
+            write_by_table(rows, self._ledger.folder(area, load))
+        else:
+            rows.hint("rebalance").write.parquet(self._ledger.folder(area, load))

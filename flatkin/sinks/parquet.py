@@ -8,6 +8,8 @@ from flatkin import storage
 from flatkin.sinks.folders import FOLDER_COLUMN, table_folder
 
 RECORD_SCHEMA = "table_name string, record string"
+# How many tables are written at once where each needs a job of its own.
+CONCURRENT_WRITES = 8
 
 _SPLITTING_SETTINGS = ["spark.sql.adaptive.enabled", "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled"]
 

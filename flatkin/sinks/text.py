@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatkin.functions.control import constant, with_pinned
+from flatkin.functions.json_text import parse_written
+from flatkin.sinks.columns import MAX_FAMILY_COLUMNS, NamedTable, discover_columns, sql_names, texts_in_order
 from flatkin.sinks.folders import read_table_lines, write_table_lines
 
 # How a table name is kept on one line and free of tabs. The percent sign must come first.
@@ -14,9 +17,20 @@ def write_json(records: DataFrame, path: str) -> int:
     return write_table_lines(records, F.col("record"), path)
 
 
-def read_json(spark: SparkSession, path: str) -> DataFrame:
-    """The ``table_name`` and ``record`` of every line that :func:`write_json` wrote."""
-    return read_table_lines(spark, path).select("table_name", F.col("line").alias("record"))
+def read_json(spark: SparkSession, path: str, table_name: str | None = None) -> DataFrame:
+    """The ``table_name`` and ``record`` of the lines that :func:`write_json` wrote, of one table if it is named."""
+    return read_table_lines(spark, path, table_name).select("table_name", F.col("line").alias("record"))
+
+
+def read_json_table(
+    spark: SparkSession, path: str, table_name: str, max_columns: int = MAX_FAMILY_COLUMNS
+) -> NamedTable:
+    """One table with a string column per name. No other table's files are read; an unknown table is empty."""
+    records = read_json(spark, path, table_name)
+    names = discover_columns(records.withColumn("names", F.json_object_keys("record")), max_columns).get(table_name, [])
+    fields = with_pinned(records, "fields", parse_written(F.col("record")).cast("map<string, string>"))
+    rows = fields.select(F.map_keys("fields").alias("names"), F.map_values("fields").alias("texts"))
+    return NamedTable.of_cells(rows, texts_in_order(constant(names, "array<string>")), sql_names(names))
 
 
 def write_balanced_json(records: DataFrame, path: str, n_files: int) -> int:

@@ -1,30 +1,30 @@
 """A family of typed Parquet tables, with column types inferred from all records."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flatkin import storage
-from flatkin.functions.control import named_struct, union_all
+from flatkin.functions.control import constant, named_struct, union_all, with_pinned
 from flatkin.functions.json_text import plain_decimal
+from flatkin.operators.records import POSITION_SUFFIX, explode_fields
 from flatkin.operators.schema import infer_columns
 from flatkin.session import run_concurrently
-from flatkin.sinks.columns import collect_schema, texts_by_name
-from flatkin.sinks.parquet import only_table, open_by_table, write_by_table
+from flatkin.sinks.columns import MAX_FAMILY_COLUMNS, collect_schema, names_and_texts, sql_names, texts_in_order
+from flatkin.sinks.parquet import CONCURRENT_WRITES, only_table, open_by_table, write_by_table
 from flatkin.workspace import scratch_folder
 
 _CATALOG_NOTE = "_catalog.json"
-_CONCURRENT_WRITES = 8
-_MAX_NAME_LENGTH = 120
 
 
-def write_typed_family(records: DataFrame, path: str) -> int:
+def write_typed_family(records: DataFrame, path: str, max_columns: int = MAX_FAMILY_COLUMNS) -> int:
     """Write one typed Parquet folder per table; return the number of records.
 
     A catalog beside the folders maps each table to its ``sql_name`` and its ``columns``, each with
     ``name``, ``sql_name`` and ``data_type``. The records are first sorted into one partition per table,
     so every table's job reads only its own rows.
+
+    Positions are ints. Where some records have a field of their own under a position's name, its values
+    that are no ints go to a further string column, which the catalog names in ``other_values``.
     """
     spark, rows = records.sparkSession, records.select("table_name", "fields")
     if storage.exists(spark, path):
@@ -32,18 +32,21 @@ def write_typed_family(records: DataFrame, path: str) -> int:
     with scratch_folder(spark) as scratch:
         n_records = write_by_table(rows, scratch)
         stored = open_by_table(spark, scratch, rows.schema.toDDL())
-        schema = collect_schema(infer_columns(stored, wide_integers=False))
+        columns = infer_columns(stored, wide_integers=False)
+        schema = collect_schema(columns.join(_non_ints(stored), ["table_name", "column_name"], "left"), max_columns)
         catalog = {
             table: {"sql_name": sql_name, "columns": _describe(schema[table])}
             for table, sql_name in sql_names(schema).items()
         }
 
         def write(table: str) -> None:
-            texts = only_table(stored, table).select(texts_by_name().alias("texts"))
-            typed = texts.select([_typed(column) for column in catalog[table]["columns"]])
-            typed.write.parquet(storage.join(path, catalog[table]["sql_name"]))
+            described = catalog[table]["columns"]
+            names = constant([column["name"] for column in described], "array<string>")
+            cells = with_pinned(names_and_texts(only_table(stored, table)), "cells", texts_in_order(names))
+            typed = [cell for number, column in enumerate(described) for cell in _typed(F.col("cells")[number], column)]
+            cells.select(typed).write.parquet(storage.join(path, catalog[table]["sql_name"]))
 
-        run_concurrently(spark, write, catalog, _CONCURRENT_WRITES)
+        run_concurrently(spark, write, catalog, CONCURRENT_WRITES)
     storage.write_json(spark, storage.join(path, _CATALOG_NOTE), catalog)
     return n_records
 
@@ -52,7 +55,7 @@ def register_typed_family(spark: SparkSession, path: str) -> dict[str, DataFrame
     """Register each stored table as a view under its ``sql_name``; return the tables by their own names."""
     tables = {}
     for table, entry in _read_catalog(spark, path).items():
-        schema = ", ".join(f"`{column['sql_name']}` {column['data_type']}" for column in entry["columns"])
+        schema = ", ".join(map(_definition, entry["columns"]))
         tables[table] = spark.read.schema(schema).parquet(storage.literal(storage.join(path, entry["sql_name"])))
         tables[table].createOrReplaceTempView(f"`{entry['sql_name']}`")
     return tables
@@ -71,45 +74,48 @@ def describe_typed_family(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def sql_names(names: Iterable[str]) -> dict[str, str]:
-    """A plain identifier for each name, distinct even where SQL ignores case. Plain lower-case names stay."""
-    chosen, taken = {}, set()
-    for name in sorted(names, key=lambda name: (name != _identifier(name).lower(), name)):
-        candidate, number = _identifier(name), 1
-        while candidate.lower() in taken:
-            number += 1
-            candidate = f"{_identifier(name)}_{number}"
-        taken.add(candidate.lower())
-        chosen[name] = candidate
-    return chosen
+def _non_ints(records: DataFrame) -> DataFrame:
+    """The columns named like a position in which some text is no int."""
+    cells = explode_fields(records).where(F.col("column_name").endswith(POSITION_SUFFIX) & ~_is_int(F.col("text")))
+    return cells.select("table_name", "column_name", F.lit(True).alias("has_non_ints")).distinct()
 
 
-def _identifier(name: str) -> str:
-    plain = "".join(c if c.isascii() and c.isalnum() else "_" for c in name[:_MAX_NAME_LENGTH])
-    return plain if plain[:1].isalpha() else f"f_{plain}"
+def _is_int(text: Column) -> Column:
+    return text.try_cast("int").cast("string").eqNullSafe(text)
 
 
 def _describe(columns: list[Row]) -> list[dict]:
-    identifiers = sql_names(column.column_name for column in columns)
-    return [
-        {"name": column.column_name, "sql_name": identifiers[column.column_name], "data_type": column.data_type}
-        for column in columns
-    ]
+    identifiers, described = sql_names(column.column_name for column in columns), []
+    taken = {identifier: identifier for identifier in identifiers.values()}
+    for column in columns:
+        name = column.column_name
+        described.append({"name": name, "sql_name": identifiers[name], "data_type": column.data_type})
+        if column.data_type == "int" and column.has_non_ints:
+            taken = sql_names([f"{name} other"], taken)
+            described[-1]["other_values"] = taken[f"{name} other"]
+    return described
+
+
+def _typed(text: Column, column: dict) -> list[Column]:
+    if "other_values" in column:
+        position = F.when(_is_int(text), text.try_cast("int")).alias(column["sql_name"])
+        return [position, F.when(~_is_int(text), text).alias(column["other_values"])]
+    text = plain_decimal(text) if column["data_type"] == "bigint" else text
+    return [text.try_cast(column["data_type"]).alias(column["sql_name"])]
 
 
-def _typed(column: dict) -> Column:
-    text = F.col("texts")[column["name"]]
-    if column["data_type"] == "bigint":
-        text = plain_decimal(text)
-    return text.try_cast(column["data_type"]).alias(column["sql_name"])
+def _definition(column: dict) -> str:
+    further = f", `{column['other_values']}` string" if "other_values" in column else ""
+    return f"`{column['sql_name']}` {column['data_type']}{further}"
 
 
 def _described_cell(table: str, column: dict) -> Column:
+    stored = [F.col(column[key]).cast("string") for key in ("sql_name", "other_values") if key in column]
     return named_struct(
         table_name=F.lit(table),
         column_name=F.lit(column["name"]),
         data_type=F.lit(column["data_type"]),
-        value=F.col(column["sql_name"]).cast("string"),
+        value=F.coalesce(*stored),
     )
 
 

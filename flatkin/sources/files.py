@@ -1,12 +1,15 @@
 """Reading text exports and Parquet tables from any file system that Spark can reach."""
 
 from collections.abc import Sequence
+from datetime import datetime
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatkin import storage
+from flatkin.operators.skew import lookup
+from flatkin.workspace import stage
 
 INPUT_FORMATS = ["text", "parquet"]
 
@@ -22,43 +25,83 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 def spread_if_small(frame: DataFrame, key: str) -> DataFrame:
     """Shuffle an input that has too few splits to keep all cores parsing; larger ones stay as they are."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, key) if len(frame.inputFiles()) < cores and is_small(frame) else frame
+    is_small = len(frame.inputFiles()) < cores and storage.reads_at_most(frame, cores * _SMALL_BYTES_PER_CORE)
+    return frame.repartition(cores, key) if is_small else frame
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether the files behind ``frame`` come to well under one split per core."""
-    return storage.reads_at_most(frame, frame.sparkSession.sparkContext.defaultParallelism * _SMALL_BYTES_PER_CORE)
+def read_lines(
+    spark: SparkSession, path: str | Sequence[str], input_format: str = "text", exported_at: datetime | None = None
+) -> DataFrame:
+    """The lines under a file, folder or pattern, as ``line_id``, ``file_name``, ``exported_at`` and ``raw_line``.
 
-
-def read_lines(spark: SparkSession, path: str | Sequence[str], input_format: str = "text") -> DataFrame:
-    """The lines under a file, folder or pattern, as ``line_id``, ``file_name`` and ``raw_line``.
-
-    Text lines get a ``line_id`` that is unique within the run and the same when a task is retried.
-    Parquet input brings its own columns.
+    A text line's ``line_id`` is a hash of its :func:`scan_text` file name plus its number in that file, so it
+    depends neither on other files nor on how the input is split. Numbering costs one quick pass over the files
+    that counts the lines of each split. Parquet input brings its own columns.
     """
     if input_format not in INPUT_FORMATS:
         raise ValueError(f"the input format must be one of {INPUT_FORMATS}, not {input_format!r}")
-    paths = [path] if isinstance(path, str) else list(path)
     if input_format == "parquet":
-        return spread_if_small(spark.read.parquet(*paths), "line_id")
-    return spark.read.text(paths, recursiveFileLookup=True).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        _file_path().alias("file_name"),
-        F.col("value").alias("raw_line"),
-    )
+        return spread_if_small(spark.read.parquet(*([path] if isinstance(path, str) else path)), "line_id")
+
+    split = F.xxhash64("_metadata.file_path", "_metadata.file_block_start", "_metadata.file_block_length")
+    lines = _scan(spark, path, exported_at, split.alias("split"), F.monotonically_increasing_id().alias("serial"))
+    by_split = lines.groupBy("split", "file_name", "offset")
+    splits = by_split.agg(F.min("serial").alias("first"), F.count("*").alias("n_lines"))
+    n_before = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("offset")) - F.col("n_lines")
+    first_id = (F.shiftrightunsigned(F.xxhash64("file_name"), 2) + n_before).alias("first_id")
+    numbered = lookup(lines, stage(splits.select("split", "first", "n_lines", first_id)), "split", ["serial"])
+
+    number = F.col("serial") - F.col("first")
+    resplit = F.raise_error(F.lit("the input or its splits changed after its lines were numbered; read it again"))
+    line_id = F.when(number.between(0, F.col("n_lines") - 1), F.col("first_id") + number).otherwise(resplit)
+    return numbered.select(line_id.alias("line_id"), "file_name", "exported_at", "raw_line")
+
+
+def scan_text(
+    spark: SparkSession, path: str | Sequence[str], exported_at: datetime | None = None, in_parts: bool = False
+) -> DataFrame:
+    """The ``file_name``, ``exported_at`` and ``raw_line`` of text lines, for jobs that need no ``line_id``.
+
+    The name is the file's path below ``path`` if that is one folder. ``exported_at`` defaults to the file's time
+    of modification. With ``in_parts``, each file is a folder of parts, as distributed writers leave it.
+    """
+    lines = _scan(spark, path, exported_at).drop("offset")
+    return lines.withColumn("file_name", _without_part(F.col("file_name"))) if in_parts else lines
 
 
-def list_files(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted paths of all data files below ``folder``, relative to it."""
+def list_files(spark: SparkSession, folder: str, in_parts: bool = False) -> list[str]:
+    """The sorted paths of all data files below ``folder``, relative to it; with ``in_parts``, of their folders."""
     prefix = _prefix(spark, folder)
     files = spark.read.text(storage.literal(folder), recursiveFileLookup=True).inputFiles()
-    return sorted(unquote(urlsplit(uri).path).removeprefix(prefix) for uri in files)
+    names = [unquote(urlsplit(uri).path).removeprefix(prefix) for uri in files]
+    return sorted({name.rsplit("/", 1)[0] for name in names} if in_parts else names)
 
 
-def read_listed_files(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+def read_listed_files(spark: SparkSession, folder: str, names: Sequence[str], in_parts: bool = False) -> DataFrame:
     """The lines of files that :func:`list_files` named, with that name as ``file_name``."""
-    lines = read_lines(spark, [storage.literal(storage.join(folder, name)) for name in names])
-    return lines.withColumn("file_name", F.substr("file_name", F.lit(len(_prefix(spark, folder)) + 1)))
+    lines = scan_text(spark, [storage.literal(storage.join(folder, name)) for name in names])
+    name = _below(F.col("file_name"), _prefix(spark, folder))
+    return lines.withColumn("file_name", _without_part(name) if in_parts else name)
+
+
+def _scan(spark: SparkSession, path: str | Sequence[str], exported_at: datetime | None, *more: Column) -> DataFrame:
+    name = _below(_file_path(), _prefix(spark, path)) if isinstance(path, str) else _file_path()
+    time = F.lit(exported_at.isoformat()) if exported_at else F.col("_metadata.file_modification_time")
+    return spark.read.text(path if isinstance(path, str) else list(path), recursiveFileLookup=True).select(
+        name.alias("file_name"),
+        time.cast("timestamp_ntz").alias("exported_at"),
+        F.col("value").alias("raw_line"),
+        F.col("_metadata.file_block_start").alias("offset"),
+        *more,
+    )
+
+
+def _below(file_path: Column, prefix: str) -> Column:
+    return F.when(file_path.startswith(prefix), F.substr(file_path, F.lit(len(prefix) + 1))).otherwise(file_path)
+
+
+def _without_part(file_name: Column) -> Column:
+    return F.regexp_replace(file_name, r"/[^/]*\z", "")
 
 
 def _prefix(spark: SparkSession, folder: str) -> str:

@@ -6,15 +6,16 @@ line without its envelope, is exactly one valid JSON object with an id. Every ot
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import cache
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from flatkin.feed import NO_ENVELOPE, Feed
-from flatkin.functions.control import with_pinned
-from flatkin.functions.json_text import parse_strict
+from flatkin.functions.control import let, with_pinned
+from flatkin.functions.json_text import exceeds_parser, parse_strict
 from flatkin.session import allow_repeated_names
 
 LINE_STATES = ["right", "wrong", "blank"]
@@ -22,11 +23,15 @@ LINE_STATES = ["right", "wrong", "blank"]
 
 @dataclass(frozen=True)
 class LineCounts:
-    """How many lines were right, wrong and blank."""
+    """How many lines were right, wrong and blank.
+
+    ``over_limit`` counts the wrong lines that may be sound but are beyond what Spark's JSON parser accepts.
+    """
 
     right: int = 0
     wrong: int = 0
     blank: int = 0
+    over_limit: int = 0
 
     @property
     def failed(self) -> int:
@@ -39,27 +44,28 @@ class LineCounts:
         return self.right + self.failed
 
     def __str__(self) -> str:
-        return f"{self.right} lines succeeded and {self.failed} failed ({self.wrong} wrong, {self.blank} blank)"
+        wrong = f"{self.wrong} wrong" + (f", {self.over_limit} of them too deep or long" if self.over_limit else "")
+        return f"{self.right} lines succeeded and {self.failed} failed ({wrong}, {self.blank} blank)"
 
     def __add__(self, other: LineCounts) -> LineCounts:
-        return LineCounts(self.right + other.right, self.wrong + other.wrong, self.blank + other.blank)
+        return LineCounts(*map(add, astuple(self), astuple(other)))
 
 
 class LineCounter:
-    """Counts line states as a by-product of the action that consumes ``lines``.
+    """Judges lines, and counts their states as a by-product of the action that consumes ``lines``.
 
     Keep shuffles out of the way between the counter and that action: Spark counts each task of a job's
     last stage once however often it is retried, but makes no such promise for earlier stages.
     """
 
-    def __init__(self, judged: DataFrame):
+    def __init__(self, lines: DataFrame, feed: Feed):
         self._observation = Observation()
-        self.lines = judged.observe(self._observation, *state_counts())
+        self.lines = judge_lines(lines, feed).observe(self._observation, *_line_counts(feed))
 
     def counts(self) -> LineCounts:
         """The counts; waits until an action on ``lines`` has ended."""
         seen = self._observation.get
-        return LineCounts(*(seen[f"n_{state}"] for state in LINE_STATES))
+        return LineCounts(*(seen[f"n_{state}"] for state in [*LINE_STATES, "over_limit"]))
 
 
 def state_counts() -> list[Column]:
@@ -67,9 +73,15 @@ def state_counts() -> list[Column]:
     return [F.count(F.when(F.col("line_state") == state, 1)).alias(f"n_{state}") for state in LINE_STATES]
 
 
-def count_lines(judged: DataFrame) -> LineCounts:
+def count_lines(judged: DataFrame, feed: Feed) -> LineCounts:
     """Count line states in a pass of their own."""
-    return LineCounts(*judged.agg(*state_counts()).first())
+    return LineCounts(*judged.agg(*_line_counts(feed)).first())
+
+
+@cache
+def is_over_limit(feed: Feed) -> Column:
+    """Whether a judged line went unparsed because it is too deep, or has too long a name or string."""
+    return F.col("doc").isNull() & let(core(feed), exceeds_parser)
 
 
 def with_parsed(frame: DataFrame, text: Column) -> DataFrame:
@@ -80,7 +92,7 @@ def with_parsed(frame: DataFrame, text: Column) -> DataFrame:
 
 def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Parse ``raw_line`` once and add ``doc``, ``doc_id`` and ``line_state``. No content makes this fail."""
-    parsed = with_parsed(lines, _core(feed))
+    parsed = with_parsed(lines, core(feed))
     identified = with_pinned(parsed, "doc_id", document_id(feed))
     has_text = F.col("raw_line").rlike(r"[^\x00-\x20]")
     state = F.when(F.col("doc_id").isNotNull(), "right").when(has_text, "wrong").otherwise("blank")
@@ -106,7 +118,8 @@ def document_id(feed: Feed) -> Column:
     return value.text_if("string", "number")
 
 
-def _core(feed: Feed) -> Column:
+def core(feed: Feed) -> Column:
+    """``raw_line`` without its envelope."""
     line = F.col("raw_line") if feed.case_sensitive else F.lower("raw_line")
     if feed.envelope == NO_ENVELOPE:
         return line
@@ -114,6 +127,10 @@ def _core(feed: Feed) -> Column:
     return F.substring(line, prefix + 1, F.length(line) - (prefix + suffix))
 
 
+def _line_counts(feed: Feed) -> list[Column]:
+    return [*state_counts(), F.count(F.when(is_over_limit(feed), 1)).alias("n_over_limit")]
+
+
 @cache
 def _parsed_text() -> Column:
     return parse_strict(F.col("_text"))

@@ -1,21 +1,20 @@
 """Passing on and applying a change feed that delivers at least once and out of order.
 
-Jobs that drop copies remember every ``change_id``, since a copy may come at any time. On a cluster, give
-them the RocksDB state store so that this state lies on disk.
+Jobs that drop copies remember every ``change_id``, since a copy may come at any time. That state lies on
+disk, in RocksDB.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flatkin import storage
 from flatkin.feed import Feed
 from flatkin.operators.nested import unwrap
 from flatkin.operators.skew import lookup
 from flatkin.operators.versions import REMOVE, usable_changes
 from flatkin.plans.merge import VersionedFamily
-from flatkin.sinks.ledger import Ledger, Load
-from flatkin.streaming.runner import checkpointed, start_ledgered
+from flatkin.sinks.ledger import Entry, Journal
+from flatkin.streaming.runner import checkpointed, start_ledgered, without_copies
 from flatkin.workspace import cached
 
 
@@ -25,20 +24,19 @@ class UnwrappingStream:
     _SCHEMA = "change_id bigint, change_kind string, changed_at timestamp_ntz, doc_id string, document string"
 
     def __init__(self, spark: SparkSession, root: str, feed: Feed):
-        self._spark = spark
-        self._root = root
+        self._journal = Journal(spark, root)
         self._feed = feed
 
     def start(self, changes: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Start the query. Rows are unwrapped before the shuffle, where a flood of copies is still spread out."""
         plain = unwrap(usable_changes(changes, self._feed), self._feed)
         rows = plain.select("change_id", "change_kind", "changed_at", "doc_id", "document")
-        once = rows.dropDuplicates(["change_id"])
-        return [checkpointed(once, self._root, interval).format("parquet").start(storage.join(self._root, "changes"))]
+        once = without_copies(rows, ["change_id"])
+        return [start_ledgered(once, self._journal, lambda batch, entry: entry.append("changes", batch), interval)]
 
     def changes(self) -> DataFrame:
         """The changes forwarded so far."""
-        return self._spark.read.schema(self._SCHEMA).parquet(storage.join(self._root, "changes"))
+        return self._journal.read("changes", self._SCHEMA)
 
 
 class UpsertingStream:
@@ -58,7 +56,7 @@ class EnrichingStream:
     """Appends the elements of one list in each new version, joined with a table that stands still."""
 
     def __init__(self, spark: SparkSession, root: str, feed: Feed):
-        self._ledger = Ledger(spark, root)
+        self._journal = Journal(spark, root)
         self._feed = feed
 
     def start(
@@ -71,16 +69,16 @@ class EnrichingStream:
             table: A stored table with one row per ``key``. Elements without a match keep their row.
         """
 
-        def enrich(batch: DataFrame, load: Load) -> None:
+        def enrich(batch: DataFrame, entry: Entry) -> None:
             with cached(batch):
                 rows = batch.select("change_id", "doc_id", F.posexplode("elements").alias("position", "element"))
                 flat = rows.select("change_id", "doc_id", "position", "element.*")
-                lookup(flat, table, key, spread_by=["change_id"]).write.parquet(load.folder("rows"))
+                entry.append("rows", lookup(flat, table, key, spread_by=["change_id"]))
 
         versions = usable_changes(changes.where(F.col("change_kind") != REMOVE), self._feed)
-        once = versions.select("change_id", "doc_id", elements.alias("elements")).dropDuplicates(["change_id"])
-        return [start_ledgered(once, self._ledger.root, enrich, interval)]
+        once = without_copies(versions.select("change_id", "doc_id", elements.alias("elements")), ["change_id"])
+        return [start_ledgered(once, self._journal, enrich, interval)]
 
     def rows(self, schema: str) -> DataFrame:
         """These columns of the rows appended so far."""
-        return self._ledger.read("rows", schema)
+        return self._journal.read("rows", schema)

@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flatkin.feed import Feed
-from flatkin.operators.nodes import explode_layout, with_layout
-from flatkin.sinks.ledger import Ledger, Load
+from flatkin.operators.nodes import explode_layout
+from flatkin.operators.skew import fits_broadcast
+from flatkin.sinks.ledger import Entry, Journal, Ledger, Load
 from flatkin.sources.lines import judge_lines, parse_documents, state_counts
-from flatkin.streaming.runner import start_ledgered
+from flatkin.streaming.runner import start_ledgered, without_copies
 from flatkin.workspace import write_and_read
 
+_PAIR = ["path", "kind"]
+_N_SALTS = 16
+
 
 class HourlyCounters:
     """Counts right, wrong, blank and late lines per clock hour of ``received_at``.
@@ -33,7 +37,7 @@ class HourlyCounters:
         is_late = F.col("received_at") > F.col("changed_at") + grace
         hours = judge_lines(changes, self._feed).groupBy(F.window("received_at", "1 hour")["start"].alias("hour_start"))
         counts = hours.agg(*state_counts(), F.count_if(is_late).alias("n_late"))
-        return [start_ledgered(counts, self._ledger.root, self._store, interval, "complete")]
+        return [start_ledgered(counts, self._ledger, self._store, interval, "complete")]
 
     def counts(self) -> DataFrame:
         """The counts after the last finished batch."""
@@ -50,7 +54,7 @@ class NewPathAlerts:
     _SCHEMA = "path string, kind string, n_changes bigint, first_change_id bigint, first_received_at timestamp_ntz"
 
     def __init__(self, spark: SparkSession, root: str, feed: Feed):
-        self._ledger = Ledger(spark, root)
+        self._ledger = Journal(spark, root)
         self._feed = feed
 
     def known_pairs(self, documents: DataFrame) -> DataFrame:
@@ -58,21 +62,21 @@ class NewPathAlerts:
         return explode_layout(documents, self._feed).select("path", "kind").distinct()
 
     def start(self, changes: DataFrame, known: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
-        """Start the query. Pairs are counted before they meet ``known``, so that join has one row per pair."""
-        layouts = with_layout(parse_documents(changes, self._feed), self._feed)
-        once = layouts.select("change_id", "received_at", "layout").dropDuplicates(["change_id"])
+        """Start the query. The stored ``known`` pairs are dropped first, so only new ones ever enter the state."""
+        found = explode_layout(parse_documents(changes, self._feed), self._feed)
+        new = _unknown(found.select("change_id", "received_at", *_PAIR), known)
         first = F.min(F.struct("received_at", "change_id"))
-        pairs = once.select("change_id", "received_at", F.inline("layout")).groupBy("path", "kind").agg(
+        pairs = without_copies(new, ["change_id", *_PAIR]).groupBy(_PAIR).agg(
             F.count("*").alias("n_changes"),
             first["change_id"].alias("first_change_id"),
             first["received_at"].alias("first_received_at"),
         )
 
-        def store(totals: DataFrame, load: Load) -> None:
-            unknown = write_and_read(totals.join(known, ["path", "kind"], "left_anti"), load.folder("totals"))
-            unknown.join(self.totals(), ["path", "kind"], "left_anti").write.parquet(load.folder("alerts"))
+        def store(totals: DataFrame, entry: Entry) -> None:
+            stored = write_and_read(totals, entry.folder("totals"))
+            entry.append("alerts", stored.join(self.totals(), _PAIR, "left_anti"))
 
-        return [start_ledgered(pairs, self._ledger.root, store, interval, "complete")]
+        return [start_ledgered(pairs, self._ledger, store, interval, "complete")]
 
     def alerts(self) -> DataFrame:
         """Every alert, with the figures of the batch that raised it."""
@@ -81,3 +85,12 @@ class NewPathAlerts:
     def totals(self) -> DataFrame:
         """Every new pair, with its figures after the last finished batch."""
         return self._ledger.read("totals", self._SCHEMA, self._ledger.last_loads())
+
+
+def _unknown(found: DataFrame, known: DataFrame) -> DataFrame:
+    """Nearly every change has the common pairs, so a table too large to broadcast is met in salted copies."""
+    if fits_broadcast(known):
+        return found.join(F.broadcast(known), _PAIR, "left_anti")
+    copies = known.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_N_SALTS - 1))))
+    salted = found.withColumn("salt", F.pmod(F.hash("change_id"), F.lit(_N_SALTS)))
+    return salted.join(copies, [*_PAIR, "salt"], "left_anti").drop("salt")

@@ -6,15 +6,14 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from flatkin import storage
 from flatkin.feed import Feed
 from flatkin.operators.quality import explain_wrong_lines
 from flatkin.operators.records import split_records
-from flatkin.sinks.folders import FOLDER_COLUMN
-from flatkin.sinks.ledger import Ledger, Load
-from flatkin.sinks.parquet import RECORD_SCHEMA, read_by_table, with_table_folder
-from flatkin.sources.lines import LineCounter, LineCounts, judge_lines, parse_documents
-from flatkin.streaming.runner import checkpointed, start_ledgered
+from flatkin.sinks.ledger import TABLES_AREA, Entry, Journal
+from flatkin.sinks.parquet import RECORD_SCHEMA
+from flatkin.sources.lines import LineCounts, count_lines, judge_lines, right_lines
+from flatkin.streaming.runner import start_ledgered
+from flatkin.workspace import cached
 
 
 class NormalizingStream:
@@ -25,39 +24,33 @@ class NormalizingStream:
     """
 
     def __init__(self, spark: SparkSession, root: str, feed: Feed, kept_columns: Mapping[str, str] | None = None):
-        self._spark = spark
-        self._root = root
+        self._journal = Journal(spark, root)
         self._feed = feed
         self._kept = dict(kept_columns or {})
-        self._audit = Ledger(spark, storage.join(root, "audit"))
 
     def start(self, lines: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
-        """Start two stateless queries without a shuffle: one for the records, one for the audit."""
-        records = split_records(parse_documents(lines, self._feed), self._feed)
-        routed = with_table_folder(records.select(*self._kept, "table_name", "record"))
-        tables = checkpointed(routed, self._root, interval).format("parquet").partitionBy(FOLDER_COLUMN)
-        return [
-            tables.start(storage.join(self._root, "tables")),
-            start_ledgered(lines, self._audit.root, self._audit_batch, interval),
-        ]
+        """Start the query. It has no state, parses each line once, and shows all results of a batch together."""
+        return [start_ledgered(lines, self._journal, self._store, interval)]
 
     def records(self, table_name: str | None = None) -> DataFrame:
         """The records of all finished batches, of one table if it is named."""
-        return read_by_table(self._spark, storage.join(self._root, "tables"), table_name, self._schema(RECORD_SCHEMA))
+        return self._journal.read_tables(self._schema(RECORD_SCHEMA), table_name)
 
     def wrong_lines(self) -> DataFrame:
         """The quarantined lines of all finished batches."""
-        return self._audit.read("quarantine", self._schema("raw_line string, reason string, id_hint string"))
+        return self._journal.read("quarantine", self._schema("raw_line string, reason string, id_hint string"))
 
     def line_counts(self) -> LineCounts:
         """The lines of all finished batches."""
-        note = self._audit.last_note()
+        note = self._journal.last_note()
         return LineCounts(**note["lines"]) if note else LineCounts()
 
-    def _audit_batch(self, lines: DataFrame, load: Load) -> dict:
-        counter = LineCounter(judge_lines(lines, self._feed))
-        explain_wrong_lines(counter.lines, self._feed).write.parquet(load.folder("quarantine"))
-        return {"lines": asdict(self.line_counts() + counter.counts())}
+    def _store(self, lines: DataFrame, entry: Entry) -> dict:
+        with cached(judge_lines(lines, self._feed)) as judged:
+            records = split_records(right_lines(judged), self._feed)
+            entry.append(TABLES_AREA, records.select(*self._kept, "table_name", "record"))
+            entry.append("quarantine", explain_wrong_lines(judged, self._feed))
+            return {"lines": asdict(self.line_counts() + count_lines(judged, self._feed))}
 
     def _schema(self, own_columns: str) -> str:
         return ", ".join([*(f"`{name}` {data_type}" for name, data_type in self._kept.items()), own_columns])

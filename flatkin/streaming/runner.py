@@ -9,6 +9,12 @@ from pyspark.sql.types import StructType
 from flatkin import storage
 from flatkin.sinks.ledger import Ledger, Load
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_arriving(
     spark: SparkSession, inbox: str, schema: StructType | str | None = None, files_per_batch: int | None = None
@@ -22,6 +28,18 @@ def read_arriving(
     return reader.text(inbox).toDF("raw_line") if schema is None else reader.schema(schema).parquet(inbox)
 
 
+def without_copies(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """The first row of each key, however late its copies come.
+
+    Every key is remembered, so unless the user chose a state store the session is set to keep state in RocksDB.
+    """
+    settings = stream.sparkSession.conf
+    if settings.get(_STATE_STORE, None) is None:
+        for name, value in _STATE_ON_DISK.items():
+            settings.set(name, settings.get(name, value))
+    return stream.dropDuplicates(keys)
+
+
 def checkpointed(stream: DataFrame, root: str, interval: str | None) -> DataStreamWriter:
     """A writer that runs a batch every ``interval``, or without one takes what has arrived and stops."""
     writer = stream.writeStream.option("checkpointLocation", storage.join(root, "_checkpoint"))
@@ -30,16 +48,15 @@ def checkpointed(stream: DataFrame, root: str, interval: str | None) -> DataStre
 
 def start_ledgered(
     stream: DataFrame,
-    root: str,
+    ledger: Ledger,
     write: Callable[[DataFrame, Load], dict | None],
     interval: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Make each batch one step of the ledger at ``root``; what ``write`` returns goes into the step's note.
+    """Make each batch one step of the ledger; what ``write`` returns goes into the step's note.
 
     A batch that Spark replays after a restart is recognised by its number and not written again.
     """
-    ledger = Ledger(stream.sparkSession, root)
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
         last = ledger.last_note()
@@ -50,7 +67,7 @@ def start_ledgered(
         load = ledger.begin()
         load.commit(batch_id=batch_id, **(write(batch, load) or {}))
 
-    return checkpointed(stream, root, interval).outputMode(output_mode).foreachBatch(write_once).start()
+    return checkpointed(stream, ledger.root, interval).outputMode(output_mode).foreachBatch(write_once).start()
 
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:

@@ -78,3 +78,8 @@ def assignee_history(register):
             opened = dict.fromkeys(owners, change) | opened
         for owner, opening in opened.items():
             yield mark, owner, opening["change_id"], None, opening["changed_at"], None
+
+
+def compact_family(register):
+    winners = (register.current() | _applying_changes(register)).values()
+    return [(r.table, row["id"], row.get("change_id"), r.json) for row in winners for r in records_of(row)]

@@ -73,3 +73,21 @@ def renest_documents(register):
     for owner, row in register.current("ans_lines").items():
         document = _kept_fields(row["doc"], {"ans_id"}) | {"ans_id": owner}
         yield owner, model.canonical(document), len(model.records(row, OWNERS))
+
+
+def tag_plain_documents(register):
+    def tagged(value):
+        match model.kind(value):
+            case "map":
+                return {"m": {name: tagged(inner) for name, inner in value.items()}}
+            case "list":
+                return {"l": list(map(tagged, value))}
+            case "number":
+                return {"n": value.plain}
+            case "null":
+                return {"null": True}
+        return {"s" if isinstance(value, str) else "bool": value}
+
+    for table, id_field in {"ans_lines": "ans_id", "dossier_lines": "dossier_id"}.items():
+        for key, row in register.current(table).items():
+            yield table, key, model.canonical(tagged(row["doc"] | {id_field: key})["m"])

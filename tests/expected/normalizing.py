@@ -100,3 +100,36 @@ def dynamic_maps_to_rows(register):
         for name, inner in value.items()
     )
     return [entry for found in entries.values() if len({entry[3] for entry in found}) > 100 for entry in found]
+
+
+def read_exported_table(register):
+    tables = grouped((record.table, record.texts) for _, record in register.records())
+    for table in ("trademark", "trademark_localNcl", "trademark_assignee_address"):
+        names = {name for texts in tables[table] for name in texts}
+        for texts in tables[table]:
+            cells = model.canonical({name: texts.get(name) for name in names})
+            yield from [("json", table, cells), ("csv", table, cells)]
+
+
+def nested_parquet_table(register):
+    def describe(steps, values):
+        values = [value for value in values if value is not None]
+        kinds, below, stored = set(map(model.kind, values)), {}, None
+        if kinds == {"map"} and any(values):
+            data_type, below = "struct", grouped(field for value in values for field in value.items())
+        elif kinds == {"list"}:
+            data_type, below = "array", {0: [element for value in values for element in value]}
+        elif kinds == {"number"} and all(model.decimal(value, 38, 0) is not None for value in values):
+            data_type = "decimal(38,0)" if None in map(model.bigint, values) else "bigint"
+            stored = {value.value for value in values}
+        elif kinds == {"number"}:
+            data_type, stored = "double", {float(value.value) for value in values}
+        else:
+            data_type = "boolean" if kinds == {"boolean"} else "string"
+            stored = {model.text(v) if model.kind(v) in model.SCALARS else model.canonical(v) for v in values}
+        if steps and values:
+            yield model.path(steps), data_type, len(values), stored and len(stored)
+        for step, inner in below.items():
+            yield from describe((*steps, step), inner)
+
+    return describe((), [row["doc"] for row in register.right()])

@@ -1,5 +1,7 @@
 from collections import Counter
+from itertools import permutations
 
+from flatkin.queries.register import LINE_TABLES
 from tests import model
 from tests.expected import grouped
 
@@ -33,3 +35,19 @@ def list_length_profile(register):
         quantiles = [lengths[-(-len(lengths) * percent // 100) - 1] for percent in (50, 99)]
         longest = min(line_id for length, line_id in found if length == lengths[-1])
         yield path, len(lengths), lengths.count(0), sum(lengths), *quantiles, lengths[-1], longest
+
+
+def discover_foreign_keys(register, min_distinct=10, min_share=0.8):
+    records = [
+        record
+        for table, feed in LINE_TABLES.items()
+        for row in register.current(table).values()
+        for record in model.records(row, feed)
+    ]
+    n_records = Counter(record.table for record in records)
+    texts = grouped(((r.table, name), r.texts[name]) for r in records for name in (r.own if r.steps else r.content))
+    columns = {column: set(found) for column, found in texts.items() if len(set(found)) >= min_distinct}
+    for column, key in permutations(columns, 2):
+        n_matched = len(columns[column] & columns[key])
+        if len(columns[key]) == n_records[key[0]] and n_matched / len(columns[column]) >= min_share:
+            yield *column, *key, len(columns[column]), n_matched, sum(t not in columns[key] for t in texts[column])

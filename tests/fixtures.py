@@ -8,13 +8,20 @@ from flatkin.session import build_session
 from tests.odd_rows import write_empty_register, write_odd_register
 from tests.support import Register
 
+# Tests run many short queries, on which the optimising compiler costs more than it saves, and write many
+# small files, for each of which Hadoop starts a process.
+_JAVA_OPTIONS = (
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+    "-Djdk.lang.Process.launchMechanism=vfork"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": _JAVA_OPTIONS,
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }

@@ -5,10 +5,11 @@ import json
 import pytest
 
 from flatkin import cli
+from flatkin.plans.documents import read_unwrapped
 from tests.odd_rows import PREFIX, SUFFIX
 
 LINE = PREFIX + '{"id":{"s":"A"},"country":{"s":"XA"},"Tags":{"l":[{"m":{"k":{"n":"1"}}}]}}' + SUFFIX
-COUNTS = {"right": 1, "wrong": 1, "blank": 1}
+COUNTS = {"right": 1, "wrong": 1, "blank": 1, "over_limit": 0}
 
 
 @pytest.fixture
@@ -36,6 +37,8 @@ def test_normalize_succeeds_once_and_then_refuses_to_overwrite(run, tmp_path):
     [
         ("stamp", [], {"lines": COUNTS}),
         ("split", ["--lists", "Tags"], {"n_lines": 2}),
+        ("adjacency", [], {"lines": COUNTS}),
+        ("snapshot", [], {"n_records": 2}),
         ("catch-up", [], {"n_files": 1}),
         ("stream", [], {"lines": COUNTS}),
     ],
@@ -44,6 +47,22 @@ def test_other_writing_commands(run, tmp_path, command, arguments, report):
     assert run(command, tmp_path / "out", *arguments)[:2] == (0, report)
 
 
+def test_unwrapped_files_stay_apart_and_can_be_tagged_and_stored_again(run, spark, tmp_path, capsys):
+    (tmp_path / "in" / "week 2").mkdir()
+    (tmp_path / "in" / "week 2" / "more.txt").write_text(LINE.replace('"A"', '"B"'))
+    exports, plain, tagged, table = (str(tmp_path / name) for name in ("in", "plain", "tagged", "table"))
+    assert cli.main(["unwrap", exports, "id", plain]) == 0
+    assert json.loads(capsys.readouterr().out) == {"lines": COUNTS | {"right": 2}}
+    assert {row.file_name for row in read_unwrapped(spark, plain).collect()} == {"export.txt", "week 2/more.txt"}
+    (unwrapped,) = read_unwrapped(spark, plain, "week 2/more.txt").collect()
+    assert unwrapped.document == '{"Tags":[{"k":1}],"country":"XA","id":"B"}'
+
+    assert cli.main(["tag", plain, "id", tagged]) == 0
+    assert json.loads(min(spark.read.text(tagged).collect()).value) == json.loads(LINE[len(PREFIX) : -len(SUFFIX)])
+    assert cli.main(["nested", tagged, "id", table, "--envelope", "0", "0"]) == 0
+    assert spark.read.parquet(table).selectExpr("sum(Tags[0].k)").first()[0] == 2
+
+
 def test_sql_shows_the_result(run):
     status, report, shown = run("sql", "--query", "SELECT max(fileName) FROM records")
     assert (status, report) == (0, {"lines": COUNTS}) and "t_Tags" in shown

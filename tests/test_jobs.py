@@ -4,7 +4,10 @@ import gzip
 import json
 import re
 from datetime import datetime
+from pathlib import Path
+from urllib.parse import urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -15,10 +18,12 @@ from flatkin import (
     NormalizeReport,
     normalize_files,
     normalize_lines,
+    open_table,
     register_records_view,
     split_records,
+    storage,
 )
-from flatkin.operators.schema import TableNameClash
+from flatkin.operators.schema import TableNameClash, refuse_name_clashes
 from flatkin.plans import documents as document_jobs
 from flatkin.plans import screening
 from flatkin.plans.evolving import EvolvingFamily
@@ -29,7 +34,7 @@ from flatkin.plans.resumable import ResumableFamily
 from flatkin.plans.snapshot import publish_snapshot, read_snapshot
 from flatkin.queries.register import TRADEMARKS
 from flatkin.sinks.csv import csv_columns, read_csv
-from flatkin.sinks.ledger import Ledger, Load
+from flatkin.sinks.ledger import Journal, Ledger, Load
 from flatkin.sinks.parquet import read_by_table
 from flatkin.sinks.text import file_fill, read_json, read_keyed_text, write_balanced_json
 from flatkin.sinks.typed import register_typed_family
@@ -37,6 +42,10 @@ from tests.support import CHANGE_DDL, assert_same_rows, documents_of, lines_of,
 
 PLAIN, TAGGED = Feed("t", "id"), Feed("t", "id", tagged=True)
 LINES = ['{"id":"a","Name":"A","name":"a","tags":["x","y"]}', '{"id":"b","n":1}', "", "junk"]
+REQUEST_DDL = (
+    "request_id bigint, source_table string, root_table string, id_field string, "
+    "out_folder string, partition_count string, out_format string"
+)
 
 
 def files_under(folder):
@@ -62,7 +71,8 @@ def test_every_format_reports_each_line_once(spark, tmp_path, output_format):
     (tmp_path / "in" / "nested" / "packed.txt.gz").write_bytes(gzip.compress(LINES[0].encode()))
     report = normalize_files(spark, str(tmp_path / "in"), PLAIN, str(tmp_path / "out"), output_format, partitions=3)
     assert report == NormalizeReport(LineCounts(right=2, wrong=1, blank=1), n_tables=2, n_records=4)
-    assert json.loads((tmp_path / "out" / "_report.json").read_text())["lines"] == {"right": 2, "wrong": 1, "blank": 1}
+    counts = json.loads((tmp_path / "out" / "_report.json").read_text())["lines"]
+    assert counts == {"right": 2, "wrong": 1, "blank": 1, "over_limit": 0}
 
 
 @pytest.mark.parametrize("output_format", OUTPUT_FORMATS)
@@ -127,6 +137,45 @@ def test_strict_mode_names_the_clashing_routes_and_writes_nothing(spark, tmp_pat
     assert normalize_lines(lines_of(spark, LINES), PLAIN, str(tmp_path / "out"), strict=True).n_tables == 2
 
 
+def test_all_clashing_routes_can_be_seen(spark):
+    document = {"id": "a"} | {name: {"b": {}} for number in range(25) for name in (f"a{number}", f"a{number}_b")}
+    with pytest.raises(TableNameClash, match="^50 different fields.*and 45 more") as clash:
+        refuse_name_clashes(split_records(documents_of(spark, [document], PLAIN), PLAIN), n_named=5)
+    assert clash.value.routes.count() == 50
+
+
+def test_a_field_named_like_a_position_survives_in_typed_tables(spark, tmp_path):
+    lines = lines_of(spark, [{"id": "a", "ncl": [{"c": 1}]}, {"id": "b", "ncl": {"c": 2, "ncl_row": "first"}}])
+    normalize_lines(lines, PLAIN, str(tmp_path / "out"), "typed")
+    stored = register_typed_family(spark, str(tmp_path / "out"))["t_ncl"]
+    assert_same_rows(stored.select("c", "ncl_row", "ncl_row_other"), [(1, 0, None), (2, None, "first")])
+
+
+@pytest.mark.parametrize("output_format", ["json", "csv"])
+def test_one_text_table_is_opened_by_name_without_the_others(spark, tmp_path, output_format):
+    lines, path = lines_of(spark, [{"id": "a", "odd name": [{"N": "", "n": "null"}, {"a.b": 1.5}]}]), tmp_path / "out"
+    normalize_lines(lines, PLAIN, str(path), output_format)
+    for other in (path / "table=t").glob("part-*"):
+        other.write_text("no longer fits its checksum")
+    table = open_table(spark, str(path), output_format, "t_odd name")
+    assert_same_rows(table.rows.select(table["N"], table["n"], table["a.b"]), [("", "null", None), (None, None, "1.5")])
+    assert open_table(spark, str(path), output_format, "T").rows.count() == 0
+
+
+@pytest.mark.parametrize("output_format", ["csv", "typed"])
+def test_the_limit_on_columns_is_the_callers(spark, tmp_path, output_format):
+    with pytest.raises(ValueError, match="over 3 columns"):
+        normalize_lines(lines_of(spark, LINES), PLAIN, str(tmp_path / "out"), output_format, max_columns=3)
+
+
+def test_table_names_that_are_data_need_no_list_of_names(spark, tmp_path):
+    names = [f"é {number}/*~%+" for number in range(30)]
+    normalize_lines(lines_of(spark, [{"id": "a"} | dict.fromkeys(names, {})]), PLAIN, str(tmp_path / "out"))
+    assert {path.name for path in (tmp_path / "out").glob("_*")} == {"_SUCCESS", "_report.json"}
+    stored = read_json(spark, str(tmp_path / "out")).select("table_name")
+    assert_same_rows(stored, [("t",), *[(f"t_{name}",) for name in names]])
+
+
 def test_one_huge_list_of_copies_is_spread_over_all_files(spark, tmp_path):
     records = split_records(documents_of(spark, [{"id": "a", "l": ["same"] * 8000}], PLAIN), PLAIN)
     write_balanced_json(records, str(tmp_path / "out"), n_files=4)
@@ -143,14 +192,19 @@ def test_querying_the_view_changes_no_count(spark):
 def test_requests_stay_in_their_own_folders(spark, tmp_path):
     requests = spark.createDataFrame(
         [(1, "lines", "t", "id", "../../up/", "2", "CSV"), (2, "lines", "t", "id", "out", "-2", None)],
-        "request_id bigint, source_table string, root_table string, id_field string, "
-        "out_folder string, partition_count string, out_format string",
+        REQUEST_DDL,
     )
     outcomes = run_requests(requests, {"lines": Source(lines_of(spark, LINES), PLAIN)}, str(tmp_path))
     assert_same_rows(outcomes, [(1, "done", "csv", 2, 1, 1, 2, 4), (2, "rejected", *[None] * 6)])
     assert [path.relative_to(tmp_path).as_posix() for path in tmp_path.glob("*/*")] == ["request-1/up"]
 
 
+def test_a_request_gets_the_partitions_that_it_asks_for(spark, tmp_path):
+    requests = spark.createDataFrame([(1, "lines", "t", "id", "out", "37", None)], REQUEST_DDL)
+    run_requests(requests, {"lines": Source(lines_of(spark, [LINES[1]] * 2000), PLAIN)}, str(tmp_path))
+    assert len(list(tmp_path.glob("request-1/out/table=t/part-*"))) == 37
+
+
 def test_a_stopped_run_resumes_without_losing_or_doubling(spark, tmp_path, monkeypatch):
     inbox, root, names = tmp_path / "in [1]", tmp_path / "out", ["a.txt", "b 100%+.txt", "c[*].txt"]
     inbox.mkdir()
@@ -187,6 +241,18 @@ def test_of_two_writers_from_the_same_state_the_second_fails(spark, tmp_path):
     assert [note["number"] for note in ledger.notes()] == list(range(12))
 
 
+def test_a_journal_stays_short_and_is_read_from_one_note(spark, tmp_path, monkeypatch):
+    journal, notes_read, read_note = Journal(spark, str(tmp_path)), [], storage.read_json
+    monkeypatch.setattr(storage, "read_json", lambda *place: notes_read.append(place) or read_note(*place))
+    for number in range(17):
+        entry = journal.begin()
+        entry.append("tables", spark.range(number, number + number % 2, 1, 1).withColumn("table_name", F.lit("t")))
+        entry.commit()
+        assert len(notes_read) == number
+    assert len(journal.loads()) == 3
+    assert_same_rows(journal.read_tables("id bigint", "t"), [(number,) for number in range(1, 17, 2)])
+
+
 def test_a_new_snapshot_leaves_no_stale_table(spark, tmp_path):
     assert read_snapshot(spark, str(tmp_path)).count() == 0
     publish_snapshot(documents_of(spark, LINES, PLAIN), PLAIN, str(tmp_path))
@@ -212,10 +278,24 @@ def test_merging_replaces_whole_documents_and_can_be_repeated(spark, tmp_path):
     assert_same_rows(family.refused_changes().select("change_id", "reason"), reasons)
 
     family.compact()
-    assert spark.read.parquet(*family.records().inputFiles()).count() == 2
+    for row in family.unneeded_files().collect():
+        Path(urlsplit(row.path).path).unlink()
+    assert spark.read.parquet(*map(str, (tmp_path / "tables").rglob("*.parquet"))).count() == 2
+    assert family.records().count() == family.stored_records().count() == 2
     assert family.merge_changes(changes_of(spark, [(6, "INSERT", 4, {"id": "b"})])) == 0
 
 
+def test_a_one_row_merge_reads_one_bucket_of_heads(spark, tmp_path):
+    family = VersionedFamily(spark, str(tmp_path), PLAIN, ids_per_bucket=16)
+    family.merge_export(documents_of(spark, [{"id": number} for number in range(200)], PLAIN))
+    buckets = list((tmp_path / "heads").rglob("*.parquet"))
+    for bucket in buckets:
+        if "7" not in pq.ParquetFile(bucket).read()["doc_id"].to_pylist():
+            bucket.write_bytes(b"not Parquet")
+    assert len(buckets) == 16 and family.merge_changes(changes_of(spark, [(1, "REMOVE", 5, {"id": 7})])) == 1
+    assert family.merge_export(documents_of(spark, [{"id": 7}], PLAIN)) == 0
+
+
 def test_many_small_merges_are_combined_without_rewriting_the_base(spark, tmp_path):
     family = VersionedFamily(spark, str(tmp_path), PLAIN)
     family.merge_export(documents_of(spark, [{"id": number} for number in range(50)], PLAIN))
@@ -236,9 +316,13 @@ def test_tables_gain_columns_without_touching_earlier_deliveries(spark, tmp_path
     later = lines_of(spark, [{"id": "b", "Name": "Y", "ref.no": 1, "new": [True]}])
     assert family.append("second", later) and not family.append("second", later)
     assert before.items() <= files_under(tmp_path).items()
-    assert family.table("t").columns == ["id", "name", "Name", "ref.no"]
-    assert_same_rows(family.table("t"), [("a", "x", None, None), ("b", None, "Y", "1")])
-    assert rows_of(family.table("t_new")) == [("true", "b", "0")]
+    table = family.table("t")
+    assert table.sql_names == {"id": "id", "name": "name", "Name": "Name_2", "ref.no": "ref_no"}
+    selected = table.rows.select("id", "name", table["Name"], table["ref.no"])
+    assert_same_rows(selected, [("a", "x", None, None), ("b", None, "Y", "1")])
+    assert rows_of(family.table("t_new").rows) == [("true", "b", "0")]
+    stored = spark.read.parquet(*family.table("t_new").rows.inputFiles())
+    assert stored.columns == ["boolean_field", "id", "new_row", "_delivery"]
 
 
 def test_rules_part_accepted_from_quarantined_lines(spark, tmp_path):

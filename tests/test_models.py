@@ -1,11 +1,18 @@
 """The models cover the right rows, keep their invariants, and are accurate on held-out rows."""
 
+import json
 import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from flatkin import Feed, parse_documents
+from flatkin.learning.codes import predict_codes
+from flatkin.learning.linking import link_mentions
+from flatkin.operators.drift import renamed_fields
 from flatkin.queries import models, shape
+from flatkin.workspace import stage
 from tests import model
 from tests.expected import grouped
 from tests.support import Register, assert_same_rows, rows_of
@@ -25,21 +32,35 @@ def squared_distances(layouts):
     return {mark: sum(((path in layouts[mark]) - share) ** 2 for path, share in mean.items()) for mark in layouts}
 
 
-def check_clusters(spark, register):
+def check_clusters(spark, register, folder):
     """Returns the share of the layouts' spread that is left within the clusters."""
     current = register.current()
     layouts = {mark: frozenset(path for path, _ in model.layout(row["doc"])) for mark, row in current.items()}
-    rows = models.cluster_document_layouts(spark, register.folder).collect()
+    rows = models.cluster_document_layouts(spark, register.folder, output=str(folder / "out")).collect()
+    profiles = spark.read.parquet(str(folder / "out")).collect()
     assert sorted(row[:2] for row in rows) == sorted((mark, len(paths)) for mark, paths in layouts.items())
     assert len({(layouts[row.trademark_id], row.cluster_id) for row in rows}) == len(set(layouts.values()))
     for cluster, members in grouped((row.cluster_id, row) for row in rows).items():
         assert 0 <= cluster < 8
         expected = squared_distances({row.trademark_id: layouts[row.trademark_id] for row in members})
         assert {row.trademark_id: row.distance for row in members} == pytest.approx(expected, abs=1e-8)
+        uses = Counter(path for row in members for path in layouts[row.trademark_id])
+        shares = {row.path: row.share for row in profiles if row.cluster_id == cluster}
+        assert shares == pytest.approx({path: n / len(members) for path, n in uses.items()})
     return sum(row.distance for row in rows) / (sum(squared_distances(layouts).values()) or 1)
 
 
-def check_codes(spark, register):
+def check_report(folder, rows):
+    """Returns the test rows, after comparing them with the written figures."""
+    tested = [row for row in rows if row.split == "test"]
+    outcomes = Counter(predicted and predicted == label for *_, label, _, predicted in tested)
+    right, wrong = (outcomes[outcome] / len(tested) if tested else None for outcome in (True, False))
+    written = json.loads((folder / "accuracy.json").read_text())
+    assert written == pytest.approx({"n_test": len(tested), "right_share": right, "wrong_share": wrong})
+    return tested
+
+
+def check_codes(spark, register, folder):
     """Returns the test rows."""
     known = {row["code"] for row in register.rows("class_codes") if row["scheme"] == "ncl"}
     expected, goods = [], {}
@@ -49,15 +70,15 @@ def check_codes(spark, register):
             label = model.string(entry, "code") if model.string(entry, "code") in known else None
             if goods[mark, at]:
                 expected.append((mark, at, label, split_of(label, row)))
-    predicted = models.predict_missing_class_codes(spark, register.folder)
+    predicted = models.predict_missing_class_codes(spark, register.folder, str(folder))
     assert_same_rows(predicted.drop("predicted_code"), expected)
     rows = predicted.collect()
     assert {row.predicted_code for row in rows} <= ({row.known_code for row in rows if row.split == "train"} or {None})
     assert len({(goods[row[:2]], row.predicted_code) for row in rows}) == len({goods[row[:2]] for row in rows})
-    return [row for row in rows if row.split == "test"]
+    return check_report(folder, rows)
 
 
-def check_links(spark, register):
+def check_links(spark, register, folder):
     """Returns the test rows."""
     owners, expected = register.current("ans_lines"), []
     for mark, row in register.current().items():
@@ -65,20 +86,20 @@ def check_links(spark, register):
             label = model.string(entry, "ans_id") if model.string(entry, "ans_id") in owners else None
             if model.string(entry, "name") is not None:
                 expected.append((mark, at, label, split_of(label, row)))
-    linked = models.link_assignees_to_owners(spark, register.folder)
+    linked = models.link_assignees_to_owners(spark, register.folder, str(folder))
     assert_same_rows(linked.drop("predicted_id"), expected)
     rows = linked.collect()
     assert {row.predicted_id for row in rows} <= {None, *owners}
-    return [row for row in rows if row.split == "test"]
+    return check_report(folder, rows)
 
 
 @pytest.mark.parametrize("check", [check_clusters, check_codes, check_links])
-def test_models_cope_with_odd_rows(spark, built_register, check):
-    check(spark, built_register)
+def test_models_cope_with_odd_rows(spark, built_register, tmp_path, check):
+    check(spark, built_register, tmp_path)
 
 
-def test_clusters_explain_a_quarter_of_the_spread(spark, larger_register):
-    assert check_clusters(spark, larger_register) <= 0.75
+def test_clusters_explain_a_quarter_of_the_spread(spark, larger_register, tmp_path):
+    assert check_clusters(spark, larger_register, tmp_path) <= 0.75
 
 
 def test_clusters_do_not_depend_on_the_plan(spark, built_register, request):
@@ -87,13 +108,13 @@ def test_clusters_do_not_depend_on_the_plan(spark, built_register, request):
     assert_same_rows(models.cluster_document_layouts(spark, built_register.folder).drop("distance"), first)
 
 
-def test_class_codes_are_mostly_right_on_held_out_rows(spark, larger_register):
-    rows = check_codes(spark, larger_register)
+def test_class_codes_are_mostly_right_on_held_out_rows(spark, larger_register, tmp_path):
+    rows = check_codes(spark, larger_register, tmp_path)
     assert sum(row.predicted_code == row.known_code for row in rows) >= 0.6 * len(rows) > 0
 
 
-def test_owner_links_are_right_on_held_out_rows(spark, larger_register):
-    rows = check_links(spark, larger_register)
+def test_owner_links_are_right_on_held_out_rows(spark, larger_register, tmp_path):
+    rows = check_links(spark, larger_register, tmp_path)
     assert sum(row.predicted_id == row.known_id for row in rows) >= 0.9 * len(rows) > 0
     assert sum(row.predicted_id not in (None, row.known_id) for row in rows) <= 0.03 * len(rows)
 
@@ -101,3 +122,38 @@ def test_owner_links_are_right_on_held_out_rows(spark, larger_register):
 def test_remark_is_found_to_live_on_as_note(spark, larger_register):
     suggestions = shape.suggest_renamed_fields(spark, larger_register.folder)
     assert rows_of(suggestions.select("old_path", "new_path")) == [("/remark", "/note")]
+
+
+def test_a_rename_on_few_lines_is_found_among_many_others(spark):
+    number, feed = F.col("id"), Feed("t", "id")
+    week, is_rare = (number % 20).cast("int"), number < 200
+    name = F.when(~is_rare, "other").when(week < 10, "remark").otherwise("note")
+    lines = spark.range(60_200).select(
+        number.alias("line_id"),
+        F.date_add(F.lit("2024-01-01"), 7 * week).alias("sent"),
+        F.format_string('{"id":"%d","%s":"seen by clerk %d"}', number, name, number % 7).alias("raw_line"),
+    )
+    found = renamed_fields(parse_documents(lines, feed), feed, "sent")
+    assert rows_of(found.select("old_path", "new_path")) == [("/remark", "/note")]
+
+
+def test_namesakes_are_told_apart_and_long_names_may_lose_a_letter(spark):
+    details, long_name = "name string, city string, postcode string, country string", "".join(map(str, range(100)))
+    namesakes = [("Acme Tools", None, None, "XA", "1"), ("Acme Tools", None, None, "XB", "2")]
+    owners = [*namesakes, (long_name, None, None, None, "3")]
+    mentions = [*namesakes, (long_name[:7] + long_name[8:], None, None, None, "3")]
+    unseen = spark.createDataFrame(mentions, f"{details}, label string").withColumn("split", F.lit("test"))
+    linked = link_mentions(stage(unseen), spark.createDataFrame(owners, f"{details}, party_id string"))
+    assert_same_rows(linked.select("label", "predicted"), ["11", "22", "33"])
+
+
+def test_the_rarest_words_of_a_large_vocabulary_still_count(spark):
+    common = F.array(F.array_join(F.sequence(F.lit(1), F.lit(300_000)).cast("array<string>"), " "))
+    is_rare, rare = F.col("id") == 0, F.lit(["zithers", "lutes", "harps", "oboes", "tubas"])
+    rows = spark.range(3).select(
+        F.when(is_rare, F.concat(common, rare)).otherwise(common).alias("texts"),
+        F.when(is_rare, "music").otherwise("numbers").alias("label"),
+        F.lit("train").alias("split"),
+    )
+    asked = rows.union(spark.range(1).select(rare, F.lit(None), F.lit("unlabelled")))
+    assert predict_codes(stage(asked)).where("split = 'unlabelled'").first().predicted == "music"

@@ -6,9 +6,10 @@ from math import sqrt
 
 from flatkin.queries import nested, normalizing, profiles, shape
 from flatkin.queries.register import TRADEMARKS
+from flatkin.sinks.text import read_json
 from tests import model
 from tests.expected import grouped
-from tests.expected.profiles import own_texts
+from tests.expected.profiles import discover_foreign_keys, own_texts
 from tests.support import assert_same_rows, rows_of
 
 
@@ -66,13 +67,13 @@ def test_shared_entities(spark, register):
     assert len({row.entity_key for row in entities.collect()} - {None}) == len(uses)
 
 
-def test_adjacency_keys_lead_to_the_root(spark, register):
+def test_adjacency_keys_lead_to_the_root(spark, register, tmp_path):
     expected = [
         (row["line_id"], record.pointer, record.table, model.pointer(record.parent), model.canonical(record.own))
         for row in register.right()
         for record in model.records(row, TRADEMARKS, keyed=False)[1:]
     ]
-    records = normalizing.normalize_adjacency_keys(spark, register.folder)
+    records = normalizing.normalize_adjacency_keys(spark, register.folder, output=str(tmp_path / "out"))
     assert_same_rows(records.drop("row_id", "pid"), expected)
     rows = records.collect()
     assert_unique_hex_keys([row.row_id for row in rows])
@@ -80,6 +81,25 @@ def test_adjacency_keys_lead_to_the_root(spark, register):
     keys |= {(row.line_id, row.pointer): row.row_id for row in rows}
     assert all(row.pid == keys[row.line_id, row.parent_pointer] for row in rows)
 
+    roots = [("trademark", model.records(row, TRADEMARKS, keyed=False)[0].own) for row in register.right()]
+    children = [(row.table_name, model.parse(row.fields) | {"row_id": row.row_id, "pid": row.pid}) for row in rows]
+    written = [(table, model.parse(line)) for table, line in read_json(spark, str(tmp_path / "out")).collect()]
+    found, wanted = (Counter((t, model.canonical(own)) for t, own in side) for side in (written, roots + children))
+    assert found == wanted
+
+
+def test_records_cut_at_a_depth_are_written_as_returned(spark, built_register, tmp_path):
+    records = normalizing.normalize_to_depth(spark, built_register.folder, output=str(tmp_path / "out"))
+    assert_same_rows(read_json(spark, str(tmp_path / "out")), rows_of(records.select("table_name", "record")))
+
+
+def test_candidate_keys_are_written_and_thresholds_are_the_callers(spark, built_register, without_broadcasts, tmp_path):
+    references = profiles.discover_foreign_keys(spark, built_register.folder, 2, 0.5, str(tmp_path / "keys"))
+    expected = list(discover_foreign_keys(built_register, 2, 0.5))
+    assert_same_rows(references, expected)
+    keys = {row[:2] for row in spark.read.parquet(str(tmp_path / "keys")).collect()}
+    assert {("fee", "fee_id"), *(row[2:4] for row in expected)} <= keys
+
 
 def test_balanced_files(spark, register):
     rows = normalizing.balanced_table_files(spark, register.folder).collect()

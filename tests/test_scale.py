@@ -1,5 +1,6 @@
 """Hot keys, long chains, and the shape of the plans."""
 
+import os
 import random
 from types import SimpleNamespace
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from flatkin import parse_documents, split_records, typed_table, unwrap
 from flatkin.operators.graphs import connected_components, follow_parents
 from flatkin.operators.schema import first_records
-from flatkin.operators.skew import lookup, with_group_total, with_previous
+from flatkin.operators.skew import lookup, only_keys_of, with_group_total, with_previous
 from flatkin.queries.register import TRADEMARKS
 from flatkin.sinks.parquet import write_by_table
 from flatkin.workspace import shared_folder, stage
@@ -68,6 +69,20 @@ def test_a_salted_lookup_equals_a_join(spark, skewed, without_broadcasts, how):
     assert_same_rows(lookup(skewed, table, "key", ["id"], how), rows_of(skewed.join(table, "key", how)))
 
 
+def test_rows_are_cut_down_to_a_small_batch_without_a_shuffle(spark, skewed, request):
+    batch = stage(spark.range(1, 3).withColumnRenamed("id", "key"))
+    assert "hashpartitioning" not in plan_of(only_keys_of(skewed, batch, "key"))
+    assert {row.key for row in only_keys_of(skewed, batch, "key").collect()} == {1, 2}
+    request.getfixturevalue("without_broadcasts")
+    assert only_keys_of(skewed, batch, "key") is skewed
+
+
+def test_only_the_last_pass_over_a_graph_is_kept(spark):
+    before = set(os.listdir(shared_folder(spark)))
+    connected_components(spark.range(3).selectExpr("id AS a", "id + 1 AS b"))
+    assert len(set(os.listdir(shared_folder(spark))) - before) == 1
+
+
 def test_group_totals_equal_a_window_and_spread_the_hot_key(skewed, without_broadcasts):
     totals = with_group_total(skewed, "key", "total", F.sum, F.col("value"), ["id"])
     expected = F.when(F.col("key").isNotNull(), F.sum("value").over(Window.partitionBy("key")))

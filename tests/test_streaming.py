@@ -10,7 +10,8 @@ from flatkin.functions.control import named_struct
 from flatkin.streaming.changes import EnrichingStream, UnwrappingStream, UpsertingStream
 from flatkin.streaming.monitors import HourlyCounters, NewPathAlerts
 from flatkin.streaming.normalize import NormalizingStream
-from flatkin.streaming.runner import await_all, read_arriving
+from flatkin.streaming.runner import await_all, read_arriving, without_copies
+from flatkin.workspace import stage
 from tests.odd_rows import write_table
 from tests.support import CHANGE_DDL, CHANGE_SCHEMA, assert_same_rows, documents_of
 
@@ -62,6 +63,24 @@ def test_each_change_is_forwarded_once(spark, tmp_path, replay):
     job = UnwrappingStream(spark, str(tmp_path / "out"), FEED)
     replay(job.start)
     assert_same_rows(job.changes().select("change_id", "doc_id"), [(1, "a"), (2, "b"), (3, "a"), (5, "b")])
+    assert list((tmp_path / "out" / "_checkpoint" / "state").rglob("*.changelog"))
+
+
+def test_a_state_store_that_the_user_chose_is_kept(spark):
+    session, setting = spark.newSession(), "spark.sql.streaming.stateStore.providerClass"
+    session.conf.set(setting, "own.Provider")
+    without_copies(session.range(1), ["id"])
+    assert session.conf.get(setting) == "own.Provider"
+
+
+def test_known_pairs_never_enter_the_state(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    write_table(tmp_path / "in" / "0.parquet", CHANGE_SCHEMA, DELIVERIES[1])
+    job = NewPathAlerts(spark, str(tmp_path / "out"), FEED)
+    known = stage(job.known_pairs(documents_of(spark, [{"id": "z", "l": ["x"]}], FEED)))
+    (query,) = job.start(read_arriving(spark, str(tmp_path / "in"), CHANGE_DDL), known)
+    await_all([query])
+    assert [operator.numRowsTotal for operator in query.lastProgress.stateOperators] == [1, 1]
 
 
 def test_late_changes_neither_overwrite_nor_revive(spark, tmp_path, replay):
