@@ -24,7 +24,8 @@ def doc_id() -> Column:
 
 def row_key() -> list[Column]:
     """Two short columns, never null, that tell documents apart unless both id and text are equal."""
-    return [F.coalesce(doc_id(), F.xxhash64("text")).alias("row_id"), F.hash("text").alias("row_tag")]
+    row_id, row_tag = F.coalesce(doc_id(), F.xxhash64("text")), F.hash("text", doc_id().isNull())
+    return [row_id.alias("row_id"), row_tag.alias("row_tag")]
 
 
 def carried(docs: DataFrame) -> list[Column]:

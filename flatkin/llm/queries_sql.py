@@ -47,9 +47,9 @@ FROM sets JOIN (SELECT doc_id, min(member) AS component_id FROM reached GROUP BY
 
 COSINE_GROUPS = """
 WITH RECURSIVE usable AS (
-    SELECT vec_id, label, list_transform(embedding, x -> coalesce(x::DOUBLE, 0)) AS vector FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
-        AND len(list_filter(embedding, x -> x <> 0)) > 0
+    SELECT vec_id, label, list_transform(embedding, lambda x: coalesce(x::DOUBLE, 0)) AS vector FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+        AND len(list_filter(embedding, lambda x: x <> 0)) > 0
 ),
 links AS MATERIALIZED (
     SELECT a.vec_id AS one, b.vec_id AS other FROM usable a JOIN usable b USING (label)

@@ -50,7 +50,7 @@ def odd_documents():
     """Rows of id, text, language and source with nulls, repeats, ties, odd white space and one very long text."""
     twice, unnamed = prose("twice", 90), prose("unnamed", 70)
     return [
-        (1, None, "en", "a"),
+        (42, None, "en", "a"),
         (2, "", "en", "a"),
         (3, " \t\n\r\x0b\x0c ", None, None),
         (4, "One", "en", "B"),
