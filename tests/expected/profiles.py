@@ -1,5 +1,5 @@
 from collections import Counter
-from itertools import permutations
+from itertools import product
 
 from flatkin.queries.register import LINE_TABLES
 from tests import model
@@ -37,7 +37,8 @@ def list_length_profile(register):
         yield path, len(lengths), lengths.count(0), sum(lengths), *quantiles, lengths[-1], longest
 
 
-def discover_foreign_keys(register, min_distinct=10, min_share=0.8):
+def columns_and_keys(register, min_distinct):
+    """The texts of the columns that take part in finding keys, and the candidate keys among them."""
     records = [
         record
         for table, feed in LINE_TABLES.items()
@@ -46,8 +47,13 @@ def discover_foreign_keys(register, min_distinct=10, min_share=0.8):
     ]
     n_records = Counter(record.table for record in records)
     texts = grouped(((r.table, name), r.texts[name]) for r in records for name in (r.own if r.steps else r.content))
-    columns = {column: set(found) for column, found in texts.items() if len(set(found)) >= min_distinct}
-    for column, key in permutations(columns, 2):
-        n_matched = len(columns[column] & columns[key])
-        if len(columns[key]) == n_records[key[0]] and n_matched / len(columns[column]) >= min_share:
-            yield *column, *key, len(columns[column]), n_matched, sum(t not in columns[key] for t in texts[column])
+    columns = {column: Counter(found) for column, found in texts.items() if len(set(found)) >= min_distinct}
+    return columns, {column for column, found in columns.items() if len(found) == n_records[column[0]]}
+
+
+def discover_foreign_keys(register, min_distinct=10, min_share=0.8):
+    columns, keys = columns_and_keys(register, min_distinct)
+    for (column, texts), key in product(columns.items(), keys):
+        matched = texts.keys() & columns[key].keys()
+        if column != key and len(matched) / len(texts) >= min_share:
+            yield *column, *key, len(texts), len(matched), texts.total() - sum(map(texts.get, matched))

@@ -9,7 +9,7 @@ from flatkin.queries.register import TRADEMARKS
 from flatkin.sinks.text import read_json
 from tests import model
 from tests.expected import grouped
-from tests.expected.profiles import discover_foreign_keys, own_texts
+from tests.expected.profiles import columns_and_keys, discover_foreign_keys, own_texts
 from tests.support import assert_same_rows, rows_of
 
 
@@ -95,10 +95,9 @@ def test_records_cut_at_a_depth_are_written_as_returned(spark, built_register, t
 
 def test_candidate_keys_are_written_and_thresholds_are_the_callers(spark, built_register, without_broadcasts, tmp_path):
     references = profiles.discover_foreign_keys(spark, built_register.folder, 2, 0.5, str(tmp_path / "keys"))
-    expected = list(discover_foreign_keys(built_register, 2, 0.5))
-    assert_same_rows(references, expected)
-    keys = {row[:2] for row in spark.read.parquet(str(tmp_path / "keys")).collect()}
-    assert {("fee", "fee_id"), *(row[2:4] for row in expected)} <= keys
+    assert_same_rows(references, discover_foreign_keys(built_register, 2, 0.5))
+    keys = spark.read.parquet(str(tmp_path / "keys")).drop("n_records")
+    assert_same_rows(keys, columns_and_keys(built_register, 2)[1])
 
 
 def test_balanced_files(spark, register):
