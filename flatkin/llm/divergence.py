@@ -6,6 +6,7 @@ Everything is a built-in expression, and no text is shuffled while the reference
 """
 
 from dataclasses import dataclass
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -152,30 +153,39 @@ def _measure(text: Column, found: Column) -> Column:
 
 
 def _count_repeat_words(found: Column) -> Column:
-    """Sorting the three-word windows puts equal ones side by side, so a long text costs no quadratic time."""
-    n_windows = F.size(found) - 2
-    shifted = [F.slice(found, first, n_windows) for first in (1, 2, 3)]
-    windows = F.arrays_zip(F.arrays_zip(*shifted), F.sequence(F.lit(1), n_windows))
-
-    def covered(ordered: Column) -> Column:
-        ties = F.filter(F.sequence(F.lit(1), n_windows - 1), lambda at: ordered[at]["0"] == ordered[at - 1]["0"])
-        starts = F.flatten(F.transform(ties, lambda at: F.array(ordered[at]["1"], ordered[at - 1]["1"])))
+    """Sorting the three-word windows puts equal ones side by side, so a long text costs no quadratic time.
+
+    A window is its words and its start in one string, because Spark sorts strings far faster than structs.
+    """
+    last_start = F.size(found) - 3
+
+    def window(start: Column) -> Column:
+        return F.concat_ws(" ", found[start], found[start + 1], found[start + 2], start.cast("string"))
+
+    def covered(ordered: Column, texts: Column) -> Column:
+        ties = F.filter(F.sequence(F.lit(1), last_start), lambda at: texts[at] == texts[at - 1])
+        repeated = F.array_union(ties, F.transform(ties, lambda at: at - 1))
+        starts = F.transform(repeated, lambda at: F.substring_index(ordered[at], " ", -1).cast("int"))
         return F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))
 
-    return F.size(F.array_distinct(let(F.sort_array(windows), covered)))
+    def count(ordered: Column) -> Column:
+        texts = F.transform(ordered, lambda entry: F.substring_index(entry, " ", 3))
+        return F.size(F.array_distinct(let(texts, lambda bound: covered(ordered, bound))))
+
+    return let(F.sort_array(F.transform(F.sequence(F.lit(0), last_start), window)), count)
 
 
 def _count_classes(text: Column, n_chars: Column) -> Column:
-    """Most of a text is a to z and white space. The other classes are searched for only in what is left."""
+    """Most of a text is a to z and blanks. The other classes are searched for only in what is left."""
 
-    def count(rest: Column, n_spaces: Column) -> Column:
-        n_lower = n_chars - F.length(rest) - n_spaces + _count_matching(rest, r"\p{Ll}")
-        return F.array(n_lower, n_spaces, *[_count_matching(rest, members) for members in _RARER_CLASSES])
+    def count(rest: Column) -> Column:
+        n_blanks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+        n_lower_or_blank = n_chars - F.length(rest) + _count_matching(rest, r"\p{Ll}")
+        commonest = let(n_blanks, lambda n: F.array(n_lower_or_blank - n, n + _count_matching(rest, SPACES)))
+        return F.concat(commonest, F.array(*[_count_matching(rest, members) for members in _RARER_CLASSES]))
 
-    blanks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
-    spaces = blanks + _count_matching(text, r"\x09-\x0D")
-    counts = let(F.regexp_replace(text, f"[a-z{SPACES}]+", ""), lambda rest: let(spaces, lambda n: count(rest, n)))
-    return _with_rest(counts, n_chars)
+    # Java tests a class of listed characters by a table, and one of ranges member by member.
+    return _with_rest(let(F.regexp_replace(text, f"[{ascii_lowercase} ]+", ""), count), n_chars)
 
 
 def _count_matching(text: Column, members: str) -> Column:
