@@ -1,6 +1,6 @@
 """Flat Parquet tables that gain tables and columns as deliveries are appended."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatkin import storage
@@ -23,7 +23,7 @@ from flatkin.workspace import scratch_folder
 
 # No field is stored under a name that starts with an underscore.
 _DELIVERY = "_delivery"
-_FILLS_SCHEMA = f"table_name string, {_DELIVERY} string, n_rows bigint, column_name string, n_values bigint"
+_CELLS_SCHEMA = f"table_name string, {_DELIVERY} string, column_name string, text string"
 
 
 class EvolvingFamily:
@@ -84,19 +84,17 @@ class EvolvingFamily:
 
     def describe(self) -> DataFrame:
         """Per table and column: the first and last delivery with a value, ``n_values`` and ``n_rows``."""
-        state, fills = self._state(), [constant_rows(self._ledger.spark, [], _FILLS_SCHEMA)]
+        state, cells = self._state(), [constant_rows(self._ledger.spark, [], _CELLS_SCHEMA)]
         for table, columns in state["columns"].items():
-            counts = F.array(*map(F.count, columns.values())).alias("n_values")
-            counted = self._read(state, table).groupBy(_DELIVERY).agg(F.count("*").alias("n_rows"), counts)
-            cells = F.arrays_zip(constant(list(columns), "array<string>"), "n_values")
-            fills.append(counted.select(F.lit(table), _DELIVERY, "n_rows", F.inline(cells)))
-        if_filled = F.when(F.col("n_values") > 0, F.col(_DELIVERY))
-        return union_all(fills).groupBy("table_name", "column_name").agg(
-            F.min(if_filled).alias("first_delivery"),
-            F.max(if_filled).alias("last_delivery"),
-            F.sum("n_values").alias("n_values"),
-            F.sum("n_rows").alias("n_rows"),
+            named = F.arrays_zip(constant(list(columns), "array<string>"), F.array(*columns.values()))
+            cells.append(self._read(state, table).select(F.lit(table), _DELIVERY, F.inline(named)))
+        filled = union_all(cells).where(F.col("text").isNotNull()).groupBy("table_name", "column_name").agg(
+            F.min(_DELIVERY).alias("first_delivery"),
+            F.max(_DELIVERY).alias("last_delivery"),
+            F.count("*").alias("n_values"),
         )
+        # Every row has the id, so a table's fullest column counts its rows.
+        return filled.withColumn("n_rows", F.max("n_values").over(Window.partitionBy("table_name")))
 
     def _state(self) -> dict:
         return self._ledger.last_note() or {"deliveries": {}, "folders": {}, "columns": {}}

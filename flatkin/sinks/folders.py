@@ -5,6 +5,8 @@ escaped as ``~`` and their bytes in hex, which can be undone. A name that is the
 its hash, and the Parquet table ``_long_names`` beside the folders says what it stands for.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ FOLDER_COLUMN = "table"
 
 _LONG_NAMES = "_long_names/rows"
 _MAX_FOLDER_LENGTH = 200
-_PORTABLE_NAME = rf"^[A-Za-z0-9_.-]{{1,{_MAX_FOLDER_LENGTH}}}\z"
+_PORTABLE_NAME = f"[A-Za-z0-9_.-]{{1,{_MAX_FOLDER_LENGTH}}}"
 # No escaped name holds this, because a tilde in a name is itself escaped.
 _HASH_MARK = "~~"
 
@@ -28,7 +30,12 @@ def table_folder(table_name: Column) -> Column:
         escaped = F.replace(escaped, F.lit(character), F.lit(escape))
     hashed = F.concat(F.substring(escaped, 1, _MAX_FOLDER_LENGTH // 2), F.lit(_HASH_MARK), F.md5(table_name))
     fitted = F.when(F.length(escaped) <= _MAX_FOLDER_LENGTH, escaped).otherwise(hashed)
-    return F.when(table_name.rlike(_PORTABLE_NAME), table_name).otherwise(fitted)
+    return F.when(table_name.rlike(rf"^{_PORTABLE_NAME}\z"), table_name).otherwise(fitted)
+
+
+def folder_of(table_name: str) -> Column:
+    """:func:`table_folder` for a name that is known in advance, and so usually needs no expression."""
+    return F.lit(table_name) if re.fullmatch(_PORTABLE_NAME, table_name) else table_folder(F.lit(table_name))
 
 
 def write_table_lines(rows: DataFrame, line: Column, path: str, folder_column: str = FOLDER_COLUMN) -> int:
@@ -64,8 +71,7 @@ def with_table_name(
     """Rows read from the folders under ``path``, led by their ``table_name``. Naming one prunes the other folders."""
     folder, others = F.col(folder_column), [name for name in stored.columns if name != folder_column]
     if table_name is not None:
-        name = F.lit(table_name)
-        return stored.where(folder == table_folder(name)).select(name.alias("table_name"), *others)
+        return stored.where(folder == folder_of(table_name)).select(F.lit(table_name).alias("table_name"), *others)
     name, long_names = F.url_decode(F.replace(folder, F.lit("~"), F.lit("%"))), storage.join(path, _LONG_NAMES)
     if storage.exists(stored.sparkSession, long_names):
         stored = lookup(stored, stored.sparkSession.read.parquet(storage.literal(long_names)), folder_column, others)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flatkin import storage
-from flatkin.sinks.folders import FOLDER_COLUMN, table_folder
+from flatkin.sinks.folders import FOLDER_COLUMN, folder_of, table_folder
 
 RECORD_SCHEMA = "table_name string, record string"
 # How many tables are written at once where each needs a job of its own.
@@ -48,5 +48,5 @@ def open_by_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def only_table(stored: DataFrame, table_name: str | None) -> DataFrame:
     """Prune stored rows to one table's partition, if one is named, and drop the partition column."""
     if table_name is not None:
-        stored = stored.where(F.col(FOLDER_COLUMN) == table_folder(F.lit(table_name)))
+        stored = stored.where(F.col(FOLDER_COLUMN) == folder_of(table_name))
     return stored.drop(FOLDER_COLUMN)
