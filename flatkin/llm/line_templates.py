@@ -13,7 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatkin.functions.control import let, with_pinned
-from flatkin.llm.frames import ROW_KEY, Scratch, carried, carried_column, join_counted, keep, restore, row_key
+from flatkin.llm.frames import (
+    ROW_KEY,
+    Scratch,
+    carried,
+    carried_column,
+    join_counted,
+    join_decisions,
+    keep,
+    restore,
+    row_key,
+)
 from flatkin.llm.text import SPACES, words
 from flatkin.operators.skew import with_group_total
 
@@ -85,7 +95,7 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), ke
 
     text, untouched = carried_column(docs, "text"), F.col("dropped").isNull()
     return restore(
-        docs.select(*row_key(), *carried(docs)).join(by_document, ROW_KEY, "left"),
+        join_decisions(docs.select(*row_key(), *carried(docs)), by_document, ROW_KEY, "left"),
         docs,
         text=F.when(untouched, text).otherwise(let(F.split(text, "\n"), remaining)),
         n_dropped_lines=F.when(untouched, 0).otherwise(F.size("dropped")).cast("long"),
