@@ -5,6 +5,7 @@ commonest words and "any other". Each is held against the language's reference b
 Everything is a built-in expression, and no text is shuffled while the references fit a broadcast.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from string import ascii_lowercase
 
@@ -21,6 +22,7 @@ from flatkin.operators.skew import lookup
 _RARER_CLASSES = [r"\p{Lu}\p{Lt}", r"\p{Lo}\p{Lm}\p{M}", r"\p{N}", r".,;:'\"()\p{Pd}\p{Pi}\p{Pf}、。，", "!?"]
 _SYMBOLS = "#*$%&|<>"
 _UNSTATED = ""
+_START_BITS = 32
 _MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "char_distance", "word_distance"]
 
 
@@ -51,7 +53,8 @@ def fit_references(docs: DataFrame, n_common_words: int = 16, min_documents: int
     give the language ``""``, which has no common words because it is a mixture.
     """
     texts = docs.select(_language(F.col("lang")).alias("language"), text_or_empty()).where(F.col("text") != "")
-    shares = with_pinned(texts, "shares", _shares(_count_classes(F.col("text"), F.length("text"))))
+    counts = let(_rarer_characters(F.col("text")), lambda rarer: _count_classes(F.col("text"), rarer))
+    shares = with_pinned(texts, "shares", _shares(counts))
     medians = [F.median(F.round(F.col("shares")[number], 3)) for number in range(len(_RARER_CLASSES) + 3)]
     characters = (
         shares.groupBy("language")
@@ -129,63 +132,90 @@ def _verdicts(rules: DivergenceRules) -> dict[str, Column]:
 
 
 def _measure_all(docs: DataFrame, references: DataFrame | None) -> DataFrame:
-    """The measures come from a generator, so that a filter on them does not compute them again."""
+    """The measures come from a generator, so that a filter on them does not compute them again.
+
+    What they share is projected first: Spark generates code for a projection, and there sorts unboxed numbers.
+    """
     rows = docs.select("doc_id", _language(F.col("lang")).alias("language"), *carried(docs))
     paired = lookup(rows, fit_references(docs) if references is None else references, "language", spread_by=["doc_id"])
-    text = F.coalesce(carried_column(docs, "text"), F.lit(""))
-    return paired.select("*", F.inline(F.array(let(words(text), lambda found: _measure(text, found)))))
+    text, found = F.coalesce(carried_column(docs, "text"), F.lit("")), F.col("found")
+    scanned = paired.withColumns({"found": words(text), "rarer": _rarer_characters(text)})
+    keyed = scanned.withColumn("window_keys", _window_keys(found))
+    return keyed.select("*", F.inline(F.array(_measure(text, found, F.col("rarer"), F.col("window_keys")))))
 
 
-def _measure(text: Column, found: Column) -> Column:
+def _measure(text: Column, found: Column, rarer: Column, window_keys: Column) -> Column:
     n_words, n_chars = F.size(found).cast("long"), F.length(text)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    common_counts = F.transform("common_words", lambda word: n_words - F.size(F.array_remove(found, word)))
+    word_counts = _with_rest(_count_each(found, F.col("common_words")), n_words)
     return named_struct(
         n_words=n_words,
         n_chars=n_chars,
         word_chars=F.length(F.concat_ws("", found)).cast("long"),
-        n_symbols=_count_matching(text, _SYMBOLS).cast("long"),
+        n_symbols=_count_matching(rarer, _SYMBOLS).cast("long"),
         n_dup_lines=let(lines, lambda worded: F.size(worded) - F.size(F.array_distinct(worded))).cast("long"),
-        n_repeat_words=F.when(n_words > 3, _count_repeat_words(found)).otherwise(0).cast("long"),
-        char_distance=jensen_shannon_distance(_shares(_count_classes(text, n_chars)), F.col("char_shares")),
-        word_distance=jensen_shannon_distance(_shares(_with_rest(common_counts, n_words)), F.col("word_shares")),
+        n_repeat_words=_count_repeat_words(found, window_keys).cast("long"),
+        char_distance=jensen_shannon_distance(_shares(_count_classes(text, rarer)), F.col("char_shares")),
+        word_distance=jensen_shannon_distance(_shares(word_counts), F.col("word_shares")),
     )
 
 
-def _count_repeat_words(found: Column) -> Column:
-    """Sorting the three-word windows puts equal ones side by side, so a long text costs no quadratic time.
+def _count_each(found: Column, wanted: Column) -> Column:
+    """How often each wanted word is found. One substring test rules most words out before they are counted."""
+    likely = let(F.concat_ws(" ", wanted), lambda joined: F.filter(found, lambda word: joined.contains(word)))
+    return let(likely, lambda few: F.transform(wanted, lambda word: F.size(few) - F.size(F.array_remove(few, word))))
+
+
+def _window_keys(found: Column) -> Column:
+    """One long per three-word window, in ascending order: its hash in the upper half and its start in the lower."""
+
+    def key(word: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(word, found[start + 1], found[start + 2]), _START_BITS).bitwiseOR(start)
+
+    return F.sort_array(F.transform(F.slice(found, 1, F.greatest(F.size(found) - 2, F.lit(0))), key))
+
 
-    A window is its words and its start in one string, because Spark sorts strings far faster than structs.
+def _count_repeat_words(found: Column, window_keys: Column) -> Column:
+    """Sorting puts equal windows side by side, so a long text costs no quadratic time.
+
+    Only the windows that share a hash are spelt out and sorted again as text, so a collision changes no count.
+    Such an entry is its words and its start in one string, because Spark sorts strings far faster than structs.
     """
-    last_start = F.size(found) - 3
 
-    def window(start: Column) -> Column:
+    def spell_out(key: Column) -> Column:
+        start = key.bitwiseAND(2**_START_BITS - 1).cast("int")
         return F.concat_ws(" ", found[start], found[start + 1], found[start + 2], start.cast("string"))
 
-    def covered(ordered: Column, texts: Column) -> Column:
-        ties = F.filter(F.sequence(F.lit(1), last_start), lambda at: texts[at] == texts[at - 1])
-        repeated = F.array_union(ties, F.transform(ties, lambda at: at - 1))
-        starts = F.transform(repeated, lambda at: F.substring_index(ordered[at], " ", -1).cast("int"))
-        return F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))
+    suspects = F.sort_array(F.transform(_tied(window_keys, lambda key: F.shiftright(key, _START_BITS)), spell_out))
+    repeated = let(suspects, lambda entries: _tied(entries, lambda entry: F.substring_index(entry, " ", 3)))
+    starts = F.transform(repeated, lambda entry: F.substring_index(entry, " ", -1).cast("int"))
+    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))))
 
-    def count(ordered: Column) -> Column:
-        texts = F.transform(ordered, lambda entry: F.substring_index(entry, " ", 3))
-        return F.size(F.array_distinct(let(texts, lambda bound: covered(ordered, bound))))
 
-    return let(F.sort_array(F.transform(F.sequence(F.lit(0), last_start), window)), count)
+def _tied(ordered: Column, part: Callable[[Column], Column]) -> Column:
+    """The entries of a sorted array that agree with a neighbour in their ``part``."""
 
+    def is_tied(entry: Column, at: Column) -> Column:
+        return part(entry).isin(part(F.get(ordered, at - 1)), part(F.get(ordered, at + 1)))
 
-def _count_classes(text: Column, n_chars: Column) -> Column:
-    """Most of a text is a to z and blanks. The other classes are searched for only in what is left."""
+    return F.filter(ordered, is_tied)
 
-    def count(rest: Column) -> Column:
-        n_blanks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
-        n_lower_or_blank = n_chars - F.length(rest) + _count_matching(rest, r"\p{Ll}")
-        commonest = let(n_blanks, lambda n: F.array(n_lower_or_blank - n, n + _count_matching(rest, SPACES)))
-        return F.concat(commonest, F.array(*[_count_matching(rest, members) for members in _RARER_CLASSES]))
 
+def _rarer_characters(text: Column) -> Column:
+    """Most of a text is a to z and blanks. Everything else is searched for only in what is left without them."""
     # Java tests a class of listed characters by a table, and one of ranges member by member.
-    return _with_rest(let(F.regexp_replace(text, f"[{ascii_lowercase} ]+", ""), count), n_chars)
+    return F.regexp_replace(text, f"[{ascii_lowercase} ]+", "")
+
+
+def _count_classes(text: Column, rarer: Column) -> Column:
+    def count(n_chars: Column) -> Column:
+        n_blanks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+        n_lower_or_blank = n_chars - F.length(rarer) + _count_matching(rarer, r"\p{Ll}")
+        commonest = let(n_blanks, lambda n: F.array(n_lower_or_blank - n, n + _count_matching(rarer, SPACES)))
+        others = F.array(*[_count_matching(rarer, members) for members in _RARER_CLASSES])
+        return _with_rest(F.concat(commonest, others), n_chars)
+
+    return let(F.length(text), count)
 
 
 def _count_matching(text: Column, members: str) -> Column:

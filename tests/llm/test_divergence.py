@@ -53,6 +53,16 @@ def test_base_measures_of_odd_rows(spark):
     assert judged.where("kept IS NULL OR kept AND base_failed").count() == 0
 
 
+def test_windows_that_share_only_a_hash_are_no_repeats(spark, references):
+    first, second = "w316336 b c", "w383645 b c"
+    hashes = [F.shiftleft(F.xxhash64(*map(F.lit, window.split())), 32) for window in (first, second)]
+    assert spark.range(1).select(hashes[0] == hashes[1]).first()[0]
+
+    rows = numbered([f"{first} {second}", f"{first} x {second} y {first}"])
+    judged = judge_documents(documents_frame(spark, rows), references)
+    assert_same_rows(judged.select("n_words", "n_repeat_words"), [(6, 0), (11, 6)])
+
+
 def test_references_and_distances_follow_their_definitions(spark, references):
     (reference,) = references.collect()
     corpus = Counter(word for text in CLEAN for word in brute_force.words(text))
