@@ -28,6 +28,8 @@ _LONE_HALF = rf"\G((?:[^\\]++|{_HIGH_HALF}{_LOW_HALF}|(?!{_HALF})\\.)*+){_HALF}"
 
 # What Spark's JSON parser accepts: levels of nesting, and characters in a name and in a string.
 MAX_LEVELS, MAX_NAME_LENGTH, MAX_STRING_LENGTH = 1000, 50_000, 20_000_000
+# The digits of a number that it keeps exactly.
+MAX_DIGITS = 38
 
 
 def escape(text: Column) -> Column:
@@ -89,6 +91,17 @@ def parse_strict(text: Column) -> Column:
     return F.when(_is_single_value(text), F.try_parse_json(exact))
 
 
+def inexact_tokens(text: Column) -> Column:
+    """The tokens of valid JSON that parsing alters, as written: too long numbers and strings with lone surrogates."""
+
+    def is_inexact(token: Column) -> Column:
+        digits = F.regexp_replace(plain_decimal(token), r"^-?0?|\.", "")
+        is_too_long = ~digits.rlike(rf"^[0-9]{{0,{MAX_DIGITS}}}\z")
+        return F.when(token.startswith('"'), token.rlike(_LONE_HALF)).otherwise(is_too_long)
+
+    return F.filter(F.regexp_extract_all(text, F.lit(rf"(?s){STRING_TOKEN}|{NUMBER_TOKEN}"), 0), is_inexact)
+
+
 def is_too_deep(text: Column) -> Column:
     """Whether the brackets of ``text`` all close, but nest more deeply than the parser accepts."""
 

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from flatkin.feed import Feed
 from flatkin.functions import trails
 from flatkin.functions.canonical import with_canonical_json
+from flatkin.functions.json_text import inexact_tokens
 from flatkin.functions.values import PlainValue, TaggedValue
 from flatkin.operators.nested import unwrap
 from flatkin.operators.nodes import explode_values
 from flatkin.operators.records import is_key_name, key_text, keyed_sites
-from flatkin.sources.lines import is_over_limit, state_counts
+from flatkin.sources.lines import core, is_over_limit, state_counts
 
 
 def count_states_by_file(judged: DataFrame) -> DataFrame:
@@ -47,6 +48,15 @@ def bad_values(documents: DataFrame, feed: Feed) -> DataFrame:
     return values.where(F.col("reason").isNotNull()).drop("path", "kind", "text", "cell")
 
 
+def altered_tokens(documents: DataFrame, feed: Feed) -> DataFrame:
+    """One row per ``token`` that Spark's parser cannot keep, as it is written, beside its line's other columns.
+
+    A bare number of over 38 digits is read as a double, so ``1e400`` as infinity and ``1e-400`` as zero. In a name
+    or string, half a surrogate pair is read as ``?``, which can make different ids equal.
+    """
+    return documents.withColumn("token", F.explode(inexact_tokens(core(feed)))).drop("doc", "raw_line")
+
+
 def repeated_ids(documents: DataFrame, feed: Feed) -> DataFrame:
     """The ids on several lines, with their lines, files, different versions and the current line.
 

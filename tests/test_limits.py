@@ -1,8 +1,8 @@
 """Lines beyond what Spark's JSON parser accepts. All lines, sound and damaged, are made up for the tests."""
 
-from flatkin import Feed, LineCounts, judge_lines, normalize_lines
+from flatkin import Feed, LineCounts, judge_lines, normalize_lines, parse_documents
 from flatkin.operators.deep import leaves_at_any_depth
-from flatkin.operators.quality import explain_wrong_lines
+from flatkin.operators.quality import altered_tokens, explain_wrong_lines
 from tests.support import assert_same_rows, lines_of
 
 PLAIN, TAGGED = Feed("t", "id"), Feed("t", "id", tagged=True)
@@ -38,3 +38,12 @@ def test_lines_beyond_a_limit_are_counted_and_kept_apart_from_junk(spark, tmp_pa
     reasons = explain_wrong_lines(judge_lines(lines, PLAIN), PLAIN).select("line_id", "reason")
     assert_same_rows(reasons, [(1, "over_limit"), (2, "over_limit"), (3, "not_object"), (4, "not_object")])
     assert normalize_lines(lines, PLAIN, str(tmp_path / "out")).lines == LineCounts(right=1, wrong=4, over_limit=2)
+
+
+def test_tokens_that_parsing_alters_are_reported_as_written(spark):
+    altered = ["1e400", "-1e-400", "1e38", "9" * 39, "0." + "1" * 39, r'"\ud800"', r'"a\udc00\ud83d\ude00"']
+    numbers = ["0", "-0.25", "1e37", "-" + "9" * 38, "0." + "1" * 38, "2.5" + "0" * 60]
+    strings = ['"1e400"', r'"\"1e400"', r'"\ud83d\ude00"', r'"\\ud800"']
+    lines = lines_of(spark, [f'{{"id":"a","x":[{token}]}}' for token in [*altered, *numbers, *strings]])
+    found = altered_tokens(parse_documents(lines, PLAIN), PLAIN)
+    assert_same_rows(found.select("line_id", "token"), list(enumerate(altered, 1)))
