@@ -9,7 +9,7 @@ from flatkin import Feed, judge_lines, normalize_files, split_records, typed_tab
 from flatkin.operators.entities import stamp_documents, with_stamped_json
 from flatkin.operators.nodes import explode_layout
 from flatkin.operators.quality import bad_values, explain_wrong_lines
-from flatkin.operators.record_forms import adjacency_records, records_to_depth
+from flatkin.operators.record_forms import adjacency_records, records_to_depth, with_adjacency_line
 from flatkin.operators.salvage import salvage_documents
 from flatkin.sources.lines import right_lines
 from tests import model
@@ -59,7 +59,7 @@ def test_huge_values_overflow_no_pattern(spark):
     documents = right_lines(judged)
     results = {
         "records": (split_records(documents, TAGGED).select("record"), 120_005),
-        "adjacency": (adjacency_records(documents, TAGGED).select("record"), 120_005),
+        "adjacency": (with_adjacency_line(adjacency_records(documents, TAGGED)).select("record"), 120_005),
         "shallow": (records_to_depth(documents, TAGGED, 0).select("record"), 5),
         "unwrapped": (unwrap(documents, TAGGED).select("document"), 5),
         "stamped": (with_stamped_json(stamp_documents(documents, TAGGED, "id")).select("without_uuids"), 5),

@@ -77,10 +77,10 @@ def test_rows_are_cut_down_to_a_small_batch_without_a_shuffle(spark, skewed, req
     assert only_keys_of(skewed, batch, "key") is skewed
 
 
-def test_only_the_last_pass_over_a_graph_is_kept(spark):
-    before = set(os.listdir(shared_folder(spark)))
+def test_only_the_last_pass_over_a_graph_is_kept(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("flatkin.workspace.shared_folder", lambda _: str(tmp_path))
     connected_components(spark.range(3).selectExpr("id AS a", "id + 1 AS b"))
-    assert len(set(os.listdir(shared_folder(spark))) - before) == 1
+    assert len(os.listdir(tmp_path)) == 1
 
 
 def test_group_totals_equal_a_window_and_spread_the_hot_key(skewed, without_broadcasts):
