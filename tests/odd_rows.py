@@ -193,11 +193,12 @@ def _tables(seed):
 
     marks, changes, archive = [mark() for _ in range(130)], list(map(change, range(90))), list(map(archived, range(60)))
     fee = {"fee_id": "f", "trademark_id": "tm-1", "amount": 0, "rate": 0, "payer": {"ans_id": "1"}, "instalments": [0]}
+    sequels = [f'{{"dossier_id":"e{number}","follows":"e{number - 1}"}}' for number in range(12)]
     return {
         "trademark_lines": lines(marks + marks[:8] + JUNK),
         "ans_lines": lines([plain.line(_owner(rng, number % 40)) for number in range(60)]),
         "fee_lines": lines([tagged.line(fee) for _ in range(80)]),
-        "dossier_lines": lines([plain.line(_dossier(rng, number)) for number in range(50)]),
+        "dossier_lines": lines([plain.line(_dossier(rng, number)) for number in range(50)] + sequels),
         "trademark_changes": changes + changes[:10],
         "archive_records": archive + archive[:5],
         "class_codes": [("ncl", "01", "One"), ("ncl", "09", None), ("uscl", "02", "Two")],
