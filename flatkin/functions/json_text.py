@@ -19,6 +19,8 @@ _SCIENTIFIC = r"^(-?)([0-9]+)\.?([0-9]*)[eE]([-+]?0*[0-3]?[0-9]{1,2})\z"
 _NEEDLESS = r"^-(?=[0.]+\z)|(?<![^-])0+(?=[0-9])|\.0*\z|(\.[0-9]*[1-9])0+\z"
 # Bare numbers that Spark's parser would round to a double: with an exponent, or padded with zeros.
 _ROUNDED_BY_PARSER = r"[0-9](?:[eE][-+]?[0-9]++\s*+[,}\]]|[0-9.]{39})"
+# A bare number can have over 38 digits only if it is 30 characters long or its exponent has two digits.
+_MAY_BE_TOO_LONG = r"[0-9](?:[eE][-+]?[0-9]{2,}+\s*+[,}\]]|[0-9.]{29})"
 # Text up to a number longer than the parser accepts, in group 1, and that number.
 _OVERLONG_NUMBER = rf'\G((?:{STRING_TOKEN}|[^-+.\w"]++|[-+.\w]{{1,999}}+(?![-+.\w]))*+)([-+.\w]++)'
 # The two escapes of a surrogate pair; then the text up to a half that stands alone, in group 1, and that half.
@@ -102,6 +104,12 @@ def inexact_tokens(text: Column) -> Column:
     return F.filter(F.regexp_extract_all(text, F.lit(rf"(?s){STRING_TOKEN}|{NUMBER_TOKEN}"), 0), is_inexact)
 
 
+def has_inexact_token(text: Column) -> Column:
+    """Whether a valid JSON object has :func:`inexact_tokens`. Only the few that may have are cut into tokens."""
+    may_have = text.rlike(_MAY_BE_TOO_LONG) | text.contains("\\u") & text.rlike(_LONE_HALF)
+    return may_have & (F.size(inexact_tokens(text)) > 0)
+
+
 def is_too_deep(text: Column) -> Column:
     """Whether the brackets of ``text`` all close, but nest more deeply than the parser accepts."""
 

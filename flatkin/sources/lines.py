@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from flatkin.feed import NO_ENVELOPE, Feed
 from flatkin.functions.control import let, with_pinned
-from flatkin.functions.json_text import exceeds_parser, parse_strict
+from flatkin.functions.json_text import exceeds_parser, has_inexact_token, parse_strict
 from flatkin.session import allow_repeated_names
 
 LINE_STATES = ["right", "wrong", "blank"]
@@ -26,12 +26,15 @@ class LineCounts:
     """How many lines were right, wrong and blank.
 
     ``over_limit`` counts the wrong lines that may be sound but are beyond what Spark's JSON parser accepts.
+    ``altered`` counts the right lines with a number of over 38 digits or half a surrogate pair, which that
+    parser changes; :func:`flatkin.operators.quality.altered_tokens` lists them.
     """
 
     right: int = 0
     wrong: int = 0
     blank: int = 0
     over_limit: int = 0
+    altered: int = 0
 
     @property
     def failed(self) -> int:
@@ -45,7 +48,8 @@ class LineCounts:
 
     def __str__(self) -> str:
         wrong = f"{self.wrong} wrong" + (f", {self.over_limit} of them too deep or long" if self.over_limit else "")
-        return f"{self.right} lines succeeded and {self.failed} failed ({wrong}, {self.blank} blank)"
+        altered = f" ({self.altered} with a value that parsing altered)" if self.altered else ""
+        return f"{self.right} lines succeeded{altered} and {self.failed} failed ({wrong}, {self.blank} blank)"
 
     def __add__(self, other: LineCounts) -> LineCounts:
         return LineCounts(*map(add, astuple(self), astuple(other)))
@@ -65,7 +69,7 @@ class LineCounter:
     def counts(self) -> LineCounts:
         """The counts; waits until an action on ``lines`` has ended."""
         seen = self._observation.get
-        return LineCounts(*(seen[f"n_{state}"] for state in [*LINE_STATES, "over_limit"]))
+        return LineCounts(*(seen[f"n_{state}"] for state in [*LINE_STATES, "over_limit", "altered"]))
 
 
 def state_counts() -> list[Column]:
@@ -128,7 +132,13 @@ def core(feed: Feed) -> Column:
 
 
 def _line_counts(feed: Feed) -> list[Column]:
-    return [*state_counts(), F.count(F.when(is_over_limit(feed), 1)).alias("n_over_limit")]
+    conditions = {"n_over_limit": is_over_limit(feed), "n_altered": _is_altered(feed)}
+    return [*state_counts(), *[F.count(F.when(holds, 1)).alias(name) for name, holds in conditions.items()]]
+
+
+@cache
+def _is_altered(feed: Feed) -> Column:
+    return F.col("doc_id").isNotNull() & let(core(feed), has_inexact_token)
 
 
 @cache

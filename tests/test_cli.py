@@ -9,7 +9,7 @@ from flatkin.plans.documents import read_unwrapped
 from tests.odd_rows import PREFIX, SUFFIX
 
 LINE = PREFIX + '{"id":{"s":"A"},"country":{"s":"XA"},"Tags":{"l":[{"m":{"k":{"n":"1"}}}]}}' + SUFFIX
-COUNTS = {"right": 1, "wrong": 1, "blank": 1, "over_limit": 0}
+COUNTS = {"right": 1, "wrong": 1, "blank": 1, "over_limit": 0, "altered": 0}
 
 
 @pytest.fixture

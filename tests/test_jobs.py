@@ -72,7 +72,7 @@ def test_every_format_reports_each_line_once(spark, tmp_path, output_format):
     report = normalize_files(spark, str(tmp_path / "in"), PLAIN, str(tmp_path / "out"), output_format, partitions=3)
     assert report == NormalizeReport(LineCounts(right=2, wrong=1, blank=1), n_tables=2, n_records=4)
     counts = json.loads((tmp_path / "out" / "_report.json").read_text())["lines"]
-    assert counts == {"right": 2, "wrong": 1, "blank": 1, "over_limit": 0}
+    assert counts == {"right": 2, "wrong": 1, "blank": 1, "over_limit": 0, "altered": 0}
 
 
 @pytest.mark.parametrize("output_format", OUTPUT_FORMATS)

@@ -40,10 +40,15 @@ def test_lines_beyond_a_limit_are_counted_and_kept_apart_from_junk(spark, tmp_pa
     assert normalize_lines(lines, PLAIN, str(tmp_path / "out")).lines == LineCounts(right=1, wrong=4, over_limit=2)
 
 
-def test_tokens_that_parsing_alters_are_reported_as_written(spark):
-    altered = ["1e400", "-1e-400", "1e38", "9" * 39, "0." + "1" * 39, r'"\ud800"', r'"a\udc00\ud83d\ude00"']
+def test_tokens_that_parsing_alters_are_counted_and_reported_as_written(spark, tmp_path):
+    altered = ["1e400", "-1e-400", "1e38", "9" * 39, "0." + "1" * 39, "1" * 30 + "e9"]
+    altered += [r'"\ud800"', r'"a\udc00\ud83d\ude00"']
     numbers = ["0", "-0.25", "1e37", "-" + "9" * 38, "0." + "1" * 38, "2.5" + "0" * 60]
     strings = ['"1e400"', r'"\"1e400"', r'"\ud83d\ude00"', r'"\\ud800"']
     lines = lines_of(spark, [f'{{"id":"a","x":[{token}]}}' for token in [*altered, *numbers, *strings]])
     found = altered_tokens(parse_documents(lines, PLAIN), PLAIN)
     assert_same_rows(found.select("line_id", "token"), list(enumerate(altered, 1)))
+
+    counts = normalize_lines(lines.union(lines_of(spark, ['{"x":1e400}'])), PLAIN, str(tmp_path / "out")).lines
+    assert counts == LineCounts(right=lines.count(), wrong=1, altered=len(altered))
+    assert f"{len(altered)} with a value that parsing altered" in str(counts)
