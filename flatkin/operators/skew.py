@@ -1,6 +1,7 @@
 """Joins and per-key operations that stay parallel when one key holds a large share of the rows."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +10,9 @@ from flatkin import storage
 from flatkin.workspace import stage
 
 _BYTES_PER_BROADCAST_ROW = 16
+# A key filter is a table of 64-bit masks. With these settings about 3 in 100 absent keys pass it.
+_KEYS_PER_MASK, _BITS_PER_KEY = 8, 4
+_MAX_MASKS = 1 << 20
 
 
 def latest(frame: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -36,6 +40,24 @@ def only_keys_of(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(batch.select(key)), key, "left_semi") if fits else rows
 
 
+def part_by_keys_of(rows: DataFrame, table: DataFrame, key: str, n_keys: int) -> tuple[DataFrame, DataFrame]:
+    """Stored ``rows`` in two parts: those whose ``key`` may be among the ``n_keys`` of ``table``, and the rest.
+
+    Only the first part need be shuffled to meet a table that is too large to broadcast. What is broadcast instead
+    is a blocked Bloom filter of at most ``2 ** 20`` rows. If the keys need more, the first part is all rows.
+    """
+    n_masks = n_keys // _KEYS_PER_MASK + 1
+    if n_masks > _MAX_MASKS:
+        return rows, rows.limit(0)
+    slot = F.pmod(F.xxhash64(key), F.lit(n_masks)).alias("_slot")
+    places = [F.shiftright(F.hash(key), 6 * number).bitwiseAND(63) for number in range(_BITS_PER_KEY)]
+    bits = reduce(Column.bitwiseOR, [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places])
+    masks = table.groupBy(slot).agg(F.bit_or(bits).alias("_mask"))
+    marked = rows.select("*", slot).join(F.broadcast(masks), "_slot", "left")
+    passes = F.coalesce("_mask", F.lit(0)).bitwiseAND(bits) == bits
+    return marked.where(passes).drop("_slot", "_mask"), marked.where(~passes).drop("_slot", "_mask")
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "left", costly: bool = False
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from flatkin import storage
 from flatkin.feed import Feed
 from flatkin.functions.control import constant_rows, union_all
 from flatkin.operators.records import split_records
-from flatkin.operators.skew import latest, only_keys_of
+from flatkin.operators.skew import fits_broadcast, latest, only_keys_of, part_by_keys_of
 from flatkin.operators.versions import VERSION_TYPE, change_defect, change_versions, export_versions
 from flatkin.sinks.ledger import TABLES_AREA, Journal, Ledger
 from flatkin.sinks.parquet import write_by_table
@@ -135,8 +135,15 @@ class VersionedFamily:
         return self._ledger.read("heads", _HEAD_SCHEMA, _ids(loads))
 
     def _records_in(self, loads: list[dict], table_name: str | None = None) -> DataFrame:
-        stored = self._ledger.read_tables(_RECORD_SCHEMA, table_name, _ids(loads))
-        return _without_superseded(stored, self._heads_in(loads[1:]), or_equal=False) if loads[1:] else stored
+        """Where the later heads outgrow a broadcast, only the records that they may supersede are shuffled."""
+        stored, later = self._ledger.read_tables(_RECORD_SCHEMA, table_name, _ids(loads)), loads[1:]
+        if not later:
+            return stored
+        heads = self._heads_in(later)
+        if fits_broadcast(heads):
+            return _without_superseded(stored, heads, or_equal=False)
+        doubtful, current = part_by_keys_of(stored, heads, "doc_id", sum(load["n_ids"] for load in later))
+        return current.union(_without_superseded(doubtful, heads, or_equal=False))
 
 
 def _ids(loads: list[dict]) -> list[str]:

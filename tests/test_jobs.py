@@ -296,6 +296,18 @@ def test_a_one_row_merge_reads_one_bucket_of_heads(spark, tmp_path):
     assert family.merge_export(documents_of(spark, [{"id": 7}], PLAIN)) == 0
 
 
+def test_readers_filter_before_they_shuffle_once_heads_outgrow_a_broadcast(spark, tmp_path, without_broadcasts):
+    family = VersionedFamily(spark, str(tmp_path), PLAIN)
+    family.merge_export(documents_of(spark, [{"id": number} for number in range(300)], PLAIN))
+    changes = [(n, "REMOVE" if n % 2 else "MODIFY", 1, {"id": n, "n": 1}) for n in range(40)]
+    family.merge_changes(changes_of(spark, changes))
+    expected = [(f'{{"id":"{n}","n":1}}',) for n in range(0, 40, 2)] + [(f'{{"id":"{n}"}}',) for n in range(40, 300)]
+    assert "_mask" in family.records()._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(family.records("t").select("record"), expected)
+    family.compact()
+    assert_same_rows(family.stored_records().select("record"), expected)
+
+
 def test_many_small_merges_are_combined_without_rewriting_the_base(spark, tmp_path):
     family = VersionedFamily(spark, str(tmp_path), PLAIN)
     family.merge_export(documents_of(spark, [{"id": number} for number in range(50)], PLAIN))

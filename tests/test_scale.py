@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from flatkin import parse_documents, split_records, typed_table, unwrap
 from flatkin.operators.graphs import connected_components, follow_parents
 from flatkin.operators.schema import first_records
-from flatkin.operators.skew import lookup, only_keys_of, with_group_total, with_previous
+from flatkin.operators.skew import lookup, only_keys_of, part_by_keys_of, with_group_total, with_previous
 from flatkin.queries.register import TRADEMARKS
 from flatkin.sinks.parquet import write_by_table
 from flatkin.workspace import shared_folder, stage
@@ -77,6 +77,15 @@ def test_rows_are_cut_down_to_a_small_batch_without_a_shuffle(spark, skewed, req
     assert only_keys_of(skewed, batch, "key") is skewed
 
 
+def test_a_key_filter_passes_every_held_key_and_few_others_and_loses_no_row(spark):
+    rows = spark.range(20_000).selectExpr("id", "nullif(id, 1) AS key")
+    table = spark.range(0, 20_000, 10).withColumnRenamed("id", "key")
+    doubtful, rest = part_by_keys_of(rows, table, "key", 2000)
+    assert_same_rows(doubtful.union(rest), rows_of(rows))
+    assert rest.where("key % 10 = 0").count() == 0 and doubtful.count() < 3000
+    assert [part.count() for part in part_by_keys_of(rows, table, "key", 10**9)] == [20_000, 0]
+
+
 def test_only_the_last_pass_over_a_graph_is_kept(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("flatkin.workspace.shared_folder", lambda _: str(tmp_path))
     connected_components(spark.range(3).selectExpr("id AS a", "id + 1 AS b"))
