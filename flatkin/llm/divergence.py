@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatkin.functions.control import let, named_struct, with_pinned
-from flatkin.llm.frames import carried, carried_column, keep, restore
+from flatkin.llm.frames import Scratch, carried, carried_column, keep, restore
 from flatkin.llm.text import SPACES, WORD, text_or_empty, words
 from flatkin.operators.skew import lookup
 
 # The classes beside lower-case letters, white space and "any other": capitals, letters without case and
 # their marks, digits, the punctuation of running text, and exclamation and question marks.
 _RARER_CLASSES = [r"\p{Lu}\p{Lt}", r"\p{Lo}\p{Lm}\p{M}", r"\p{N}", r".,;:'\"()\p{Pd}\p{Pi}\p{Pf}、。，", "!?"]
+_WHITE_SPACE_CLASS = 1
 _SYMBOLS = "#*$%&|<>"
 _UNSTATED = ""
 _START_BITS = 32
@@ -49,8 +50,8 @@ def fit_references(docs: DataFrame, n_common_words: int = 16, min_documents: int
 
     ``char_shares`` are the classes' median shares of a document, which a minority of junk does not move.
     ``common_words`` are the commonest words that consist of letters, ties by code point, and ``word_shares``
-    their shares of all words followed by the share of the rest. Documents with a null or empty ``lang``
-    give the language ``""``, which has no common words because it is a mixture.
+    their shares of all words followed by the share of the rest; both are null without such words. Documents with
+    a null or empty ``lang`` give the language ``""``, which has no common words because it is a mixture.
     """
     texts = docs.select(_language(F.col("lang")).alias("language"), text_or_empty()).where(F.col("text") != "")
     counts = let(_rarer_characters(F.col("text")), lambda rarer: _count_classes(F.col("text"), rarer))
@@ -60,10 +61,12 @@ def fit_references(docs: DataFrame, n_common_words: int = 16, min_documents: int
         shares.groupBy("language")
         .agg(F.count("*").alias("n_documents"), F.array(*medians).alias("medians"))
         .where(F.col("n_documents") >= min_documents)
-        .select("language", "n_documents", _shares(F.col("medians")).alias("char_shares"))
+        .select(_language_key(), "language", "n_documents", _shares(F.col("medians")).alias("char_shares"))
     )
     stated = texts.where(F.col("language") != _UNSTATED)
-    return keep(characters.join(_common_words(stated, n_common_words), "language", "left"))
+    with Scratch() as scratch:
+        common = _common_words(stated, n_common_words, scratch)
+        return keep(characters.join(common, "language_key", "left").drop("language_key"))
 
 
 def judge_documents(
@@ -102,23 +105,42 @@ def _language(lang: Column) -> Column:
     return F.coalesce(lang.cast("string"), F.lit(_UNSTATED))
 
 
-def _common_words(texts: DataFrame, n_common_words: int) -> DataFrame:
-    counts = texts.select("language", F.explode(words(F.col("text"))).alias("word")).groupBy("language", "word").count()
-    totals = counts.groupBy("language").agg(F.sum("count").alias("n_words"))
-    # Ranking other words last, instead of filtering them, lets both branches read the same shuffle.
-    of_letters = F.col("word").rlike(r"^[\p{L}\p{M}]+\z")
-    rank = F.row_number().over(Window.partitionBy("language").orderBy(of_letters.desc(), F.desc("count"), "word"))
-    ranked = counts.withColumn("rank", rank).where(F.col("rank") <= n_common_words)
-    tops = ranked.groupBy("language").agg(
-        F.sort_array(F.collect_list(F.when(of_letters, F.struct("rank", "word", "count")))).alias("top")
-    )
-    return tops.join(totals, "language").select(
-        "language",
+def _language_key() -> Column:
+    """Words are counted under a number for their language, which is quicker to hash and compare than its name."""
+    return F.xxhash64("language").alias("language_key")
+
+
+def _common_words(texts: DataFrame, n_common_words: int, scratch: Scratch) -> DataFrame:
+    """Every word is counted, but only those that reach their language's least top count are sorted."""
+    found = texts.select(_language_key(), "text").select("language_key", F.explode(words(F.col("text"))).alias("word"))
+    if_of_letters = F.when(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"), F.col("word"))
+    counts = scratch.stage(found.groupBy("language_key", "word").count().withColumn("word", if_of_letters))
+    totals = scratch.stage(_word_totals(counts, n_common_words))
+    paired = lookup(counts.where(F.col("word").isNotNull()), totals, "language_key", ["word"], how="inner")
+
+    rank = F.row_number().over(Window.partitionBy("language_key").orderBy(F.desc("count"), "word"))
+    ranked = paired.where(F.col("count") >= F.col("least_top_count")).withColumn("rank", rank)
+    tops = ranked.where(F.col("rank") <= n_common_words).groupBy("language_key", "n_words")
+    return tops.agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("top")).select(
+        "language_key",
         F.col("top.word").alias("common_words"),
         _shares(_with_rest(F.col("top.count"), F.col("n_words"))).alias("word_shares"),
     )
 
 
+def _word_totals(counts: DataFrame, n_common_words: int) -> DataFrame:
+    """Per language, its ``n_words`` and the ``least_top_count`` that one of its commonest words has.
+
+    Both follow from how many words have each count, and ``n`` words have fewer than ``sqrt(2 n)`` different counts.
+    """
+    levels = counts.groupBy("language_key", "count").agg(F.sum("count").alias("mass"), F.count("word").alias("n_tied"))
+    n_at_least = F.sum("n_tied").over(Window.partitionBy("language_key").orderBy(F.desc("count")))
+    marked = levels.withColumn("top_count", F.when(n_at_least - F.col("n_tied") < n_common_words, F.col("count")))
+    return marked.groupBy("language_key").agg(
+        F.sum("mass").alias("n_words"), F.min("top_count").alias("least_top_count")
+    )
+
+
 def _verdicts(rules: DivergenceRules) -> dict[str, Column]:
     def diverges(distance: str, maximum: float, n_items: Column, min_items: int) -> Column:
         limit = maximum + F.try_divide(F.lit(rules.sampling_slack), F.sqrt(n_items))
@@ -138,24 +160,24 @@ def _measure_all(docs: DataFrame, references: DataFrame | None) -> DataFrame:
     """
     rows = docs.select("doc_id", _language(F.col("lang")).alias("language"), *carried(docs))
     paired = lookup(rows, fit_references(docs) if references is None else references, "language", spread_by=["doc_id"])
-    text, found = F.coalesce(carried_column(docs, "text"), F.lit("")), F.col("found")
+    text, found, rarer = F.coalesce(carried_column(docs, "text"), F.lit("")), F.col("found"), F.col("rarer")
     scanned = paired.withColumns({"found": words(text), "rarer": _rarer_characters(text)})
-    keyed = scanned.withColumn("window_keys", _window_keys(found))
-    return keyed.select("*", F.inline(F.array(_measure(text, found, F.col("rarer"), F.col("window_keys")))))
+    keyed = scanned.withColumns({"window_keys": _window_keys(found), "classes": _count_classes(text, rarer)})
+    return keyed.select("*", F.inline(F.array(_measure(text, found, rarer, F.col("classes"), F.col("window_keys")))))
 
 
-def _measure(text: Column, found: Column, rarer: Column, window_keys: Column) -> Column:
-    n_words, n_chars = F.size(found).cast("long"), F.length(text)
+def _measure(text: Column, found: Column, rarer: Column, classes: Column, window_keys: Column) -> Column:
+    n_words, n_chars = F.size(found).cast("long"), _total(classes)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     word_counts = _with_rest(_count_each(found, F.col("common_words")), n_words)
     return named_struct(
         n_words=n_words,
         n_chars=n_chars,
-        word_chars=F.length(F.concat_ws("", found)).cast("long"),
+        word_chars=(n_chars - classes[_WHITE_SPACE_CLASS]).cast("long"),
         n_symbols=_count_matching(rarer, _SYMBOLS).cast("long"),
         n_dup_lines=let(lines, lambda worded: F.size(worded) - F.size(F.array_distinct(worded))).cast("long"),
         n_repeat_words=_count_repeat_words(found, window_keys).cast("long"),
-        char_distance=jensen_shannon_distance(_shares(_count_classes(text, rarer)), F.col("char_shares")),
+        char_distance=jensen_shannon_distance(_shares(classes), F.col("char_shares")),
         word_distance=jensen_shannon_distance(_shares(word_counts), F.col("word_shares")),
     )
 

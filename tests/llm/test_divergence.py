@@ -78,6 +78,17 @@ def test_references_and_distances_follow_their_definitions(spark, references):
         assert row.word_distance == pytest.approx(distance([*common, len(words) - sum(common)], reference.word_shares))
 
 
+@pytest.mark.parametrize("plan", ["spark", "without_broadcasts"])
+def test_common_words_with_ties_few_words_and_no_letters(spark, request, plan):
+    request.getfixturevalue(plan)
+    texts = {"tied": "1 1 1 1 d d d c c b b a a e", "few": "z z 2 2 2", "none": "3 4 4"}
+    docs = documents_frame(spark, [(number, text, lang, "a") for number, (lang, text) in enumerate(texts.items())])
+    fitted = {row.language: row for row in fit_references(docs, n_common_words=3, min_documents=1).collect()}
+    assert [fitted[lang].common_words for lang in texts] == [["d", "a", "b"], ["z"], None]
+    assert fitted["tied"].word_shares == pytest.approx([3 / 14, 2 / 14, 2 / 14, 7 / 14])
+    assert fitted["few"].word_shares == pytest.approx([2 / 5, 3 / 5])
+
+
 @pytest.mark.parametrize("plan", ["spark", "without_broadcasts"])
 def test_junk_goes_and_prose_stays(spark, references, request, plan):
     request.getfixturevalue(plan)
