@@ -10,12 +10,12 @@ trust each kind of signature and the agreement of name and address, and ranks th
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flatkin.functions.control import let, named_struct
+from flatkin.functions.control import let
 from flatkin.learning.holdout import TRAIN
-from flatkin.operators.skew import latest, lookup
+from flatkin.operators.skew import latest, lookup, with_group_bounds
 from flatkin.workspace import stage, stage_measured
 
 DETAILS = ["name", "city", "postcode", "country"]
@@ -35,41 +35,63 @@ def link_mentions(mentions: DataFrame, parties: DataFrame, min_probability: floa
     and of parties that are equal in all details the least id stands for all.
     """
     keyed = mentions.withColumn("mention", F.struct(*DETAILS))
-    candidates = stage(_candidates(keyed.select("mention").distinct(), parties))
-    labels = keyed.where(F.col("split") == TRAIN).groupBy("mention").agg(F.mode("label", True).alias("label"))
-    scored = candidates.withColumn("probability", _learn_probability(candidates.join(labels, "mention")))
+    label = F.mode(F.when(F.col("split") == TRAIN, F.col("label")), True)
+    candidates = stage(_candidates(keyed.groupBy(DETAILS).agg(label.alias("label")), parties))
+    scored = candidates.withColumn("probability", _learn_probability(candidates.where(F.col("label").isNotNull())))
     likely = scored.where(F.col("probability") >= min_probability).select("mention", "probability", "party_id")
     best = latest(likely, "mention", ["probability", "party_id"]).selectExpr("mention", "party_id AS predicted")
     return lookup(keyed, stage(best), "mention", spread_by=mentions.columns).drop("mention")
 
 
 def _candidates(mentions: DataFrame, parties: DataFrame) -> DataFrame:
-    """Each ``mention`` with every ``party_id`` that one of its signatures points at, and their ``features``."""
-    distinct = parties.groupBy(DETAILS).agg(F.min("party_id").alias("party_id"))
-    described = stage(_explode_signatures(distinct.select(F.struct("party_id", *DETAILS).alias("party")), "party"))
-    index, is_shared = stage(_sole_holders(described)), F.col("party_id").isNull()
-    namesakes = lookup(described, index.where(is_shared), "signature", spread_by=["party"], how="left_semi")
-    finer_index = stage(_sole_holders(_refine(namesakes, "party")).where(~is_shared))
-
-    found = stage(lookup(_explode_signatures(mentions, "mention"), index, "signature", ["mention"], "inner"))
-    refined = _refine(found.where(is_shared).drop("party_id"), "mention")
-    finer = lookup(refined, finer_index, "signature", ["mention"], "inner").withColumn("is_refined", F.lit(True))
-    hits = found.where(~is_shared).withColumn("is_refined", F.lit(False)).unionByName(finer)
-    sorts = [F.col("sort") == sort for sort in _SORTS]
+    """Each ``mention`` and its ``label`` with every ``party_id`` that a signature points at, and their ``features``.
+
+    A name has dozens of signatures, so they travel with the ``number`` of their row and without its details.
+    """
+    distinct = parties.dropna(subset="party_id").groupBy(DETAILS).agg(F.min("party_id").alias("party_id"))
+    numbered = distinct.withColumn("number", F.monotonically_increasing_id())
+    known = stage(numbered.withColumn("party", F.min("number").over(Window.partitionBy("party_id"))))
+    asked = stage(mentions.withColumn("number", -1 - F.monotonically_increasing_id()))
+    hits = _hits(known.unionByName(asked, allowMissingColumns=True).select("number", "party", *DETAILS))
+
+    sorts = [F.col("sort") == sort for sort in range(len(_SORTS))]
     counts = [F.count_if(sort & ~F.col("is_refined")) for sort in sorts]
     counts += [F.max(sort & F.col("is_refined")).cast("bigint") for sort in sorts]
-    pairs = hits.groupBy("mention", "party_id").agg(F.array(*counts).alias("n_hits"))
-    details = stage(parties.select("party_id", F.struct(*DETAILS).alias("party")))
-    compared = lookup(pairs, details, "party_id", spread_by=["mention"], how="inner", costly=True)
-    return compared.select("mention", "party_id", _features(F.col("mention"), F.col("party")).alias("features"))
+    # A mention's hits lie scattered, so counting them before the shuffle would only widen the rows.
+    pairs = hits.repartition("number").groupBy("number", "party").agg(F.array(*counts).alias("n_hits"))
+    mentioned = pairs.join(asked.select("number", F.struct(*DETAILS).alias("mention"), "label"), "number")
+    details = known.select("party", "party_id", F.struct(*DETAILS).alias("details"))
+    compared = lookup(mentioned, details, "party", spread_by=["number"], how="inner", costly=True)
+    features = _features(F.col("mention"), F.col("details"))
+    return compared.select("mention", "label", "party_id", features.alias("features"))
+
+
+def _hits(rows: DataFrame) -> DataFrame:
+    """A mention's ``number`` for each signature that points at a ``party``, with its ``sort`` and ``is_refined``.
+
+    Among the stored ``rows``, the mentions are those without a ``party``.
+    """
+    is_shared = F.col("least") < F.col("greatest")
+    is_hit = F.col("party").isNull() & (F.col("least") == F.col("greatest"))
 
+    def with_holders(signed: DataFrame) -> DataFrame:
+        return with_group_bounds(signed.drop(*DETAILS), "signature", "party", spread_by=["number"])
 
-def _explode_signatures(rows: DataFrame, column: str) -> DataFrame:
-    """One row per hashed ``signature`` of the details in a struct column, with its ``sort``."""
-    details, words, letters, stems = F.col(column), F.col("words"), F.col("letters"), F.col("stems")
+    def hits(held: DataFrame, is_refined: bool) -> DataFrame:
+        return held.where(is_hit).selectExpr("number", "least AS party", "sort", f"{is_refined} AS is_refined")
+
+    useful = with_holders(_explode_signatures(rows)).where(is_hit | is_shared)
+    found = stage(useful.withColumn("signature", F.when(is_shared, F.col("signature"))))
+    namesakes = stage(found.where(is_shared).select("number", "sort", "signature").join(rows, "number"))
+    return hits(found, False).union(hits(with_holders(_refine(namesakes)), True))
+
+
+def _explode_signatures(rows: DataFrame) -> DataFrame:
+    """One row per hashed ``signature`` of a row's details, with the number of its ``sort``."""
+    city, words, letters, stems = F.col("city"), F.col("words"), F.col("letters"), F.col("stems")
     # Up to two closing words may be a legal form, which mentions often leave out.
     shortened = [F.slice(words, 1, F.greatest(F.size(words) - n_dropped, F.lit(2))) for n_dropped in range(3)]
-    named = rows.withColumn("words", _words(details["name"])).withColumns(
+    named = rows.withColumn("words", _words(F.col("name"))).withColumns(
         {
             "letters": F.array_join(words, ""),
             "stems": F.array_distinct(F.array(*[F.array_join(F.sort_array(kept), " ") for kept in shortened])),
@@ -78,15 +100,16 @@ def _explode_signatures(rows: DataFrame, column: str) -> DataFrame:
     gaps = F.sequence(F.lit(1), F.length(letters) + 1)
     texts = {
         "words": stems,
-        "words_in_city": F.transform(F.concat(stems, words), lambda text: F.concat(text, F.lit("/"), details["city"])),
+        "words_in_city": F.transform(F.concat(stems, words), lambda text: F.concat(text, F.lit("/"), city)),
         "word": words,
         "spelling": F.transform(gaps, lambda gap: _spelling_without(letters, gap)),
         "abbreviation": F.array(F.regexp_replace(F.array_join(words, " "), _FIRST_WORD_ABBREVIATED, "$1")),
-        "address": F.array(F.concat(details["city"], F.lit("/"), details["postcode"])),
+        "address": F.array(F.concat(city, F.lit("/"), "postcode")),
     }
-    sorts = F.array(*[named_struct(sort=F.lit(sort), texts=F.array_distinct(texts[sort])) for sort in _SORTS])
-    found = named.select(column, F.inline(sorts)).select(column, "sort", F.explode("texts").alias("text"))
-    return found.where(F.col("text") != "").select(column, "sort", F.xxhash64("sort", "text").alias("signature"))
+    by_sort = F.posexplode(F.array(*[F.array_distinct(texts[sort]) for sort in _SORTS])).alias("sort", "texts")
+    found = named.select(*rows.columns, by_sort).select(*rows.columns, "sort", F.explode("texts").alias("text"))
+    signature = F.xxhash64(F.lit(_SORTS)[F.col("sort")], "text")
+    return found.where(F.col("text") != "").withColumn("signature", signature).drop("text")
 
 
 def _spelling_without(letters: Column, gap: Column) -> Column:
@@ -94,21 +117,12 @@ def _spelling_without(letters: Column, gap: Column) -> Column:
     return let(F.overlay(letters, F.lit(""), gap, 1), lambda rest: F.when(rest != "", F.xxhash64(rest).cast("string")))
 
 
-def _refine(signed: DataFrame, column: str) -> DataFrame:
-    """Each signature once per refinement, joined with these details of the struct ``column``."""
-    refined = [
-        F.xxhash64("signature", F.lit(number), *[F.col(column)[name] for name in names])
-        for number, names in enumerate(_REFINEMENTS)
-    ]
+def _refine(signed: DataFrame) -> DataFrame:
+    """Each signature once per refinement, joined with these details of its row."""
+    refined = [F.xxhash64("signature", F.lit(number), *names) for number, names in enumerate(_REFINEMENTS)]
     return signed.withColumn("signature", F.explode(F.array(*refined)))
 
 
-def _sole_holders(signed: DataFrame) -> DataFrame:
-    """Each ``signature`` with the ``party_id`` that has it, or null if several do."""
-    first, last = F.min("party.party_id"), F.max("party.party_id")
-    return signed.groupBy("signature").agg(F.when(first == last, first).alias("party_id"))
-
-
 def _words(name: Column) -> Column:
     return F.regexp_extract_all(F.lower(name), F.lit(r"[\p{L}\p{N}]+"), 0)
 

@@ -13,6 +13,8 @@ _BYTES_PER_BROADCAST_ROW = 16
 # A key filter is a table of 64-bit masks. With these settings about 3 in 100 absent keys pass it.
 _KEYS_PER_MASK, _BITS_PER_KEY = 8, 4
 _MAX_MASKS = 1 << 20
+# The least share of the rows for which Spark finds frequent items.
+_MIN_FREQUENT_SHARE = 1e-4
 
 
 def latest(frame: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -88,6 +90,25 @@ def with_group_total(
     return salted.join(totals, [key, "_salt"], "left").drop("_salt")
 
 
+def with_group_bounds(frame: DataFrame, key: str, column: str, spread_by: Sequence[str]) -> DataFrame:
+    """Add the ``least`` and ``greatest`` value of ``column`` among all rows with the same ``key``, which is never null.
+
+    Where most keys are rare, salting them all would shuffle every key several times. Here the rows are shuffled
+    once, after a pass that finds the keys with enough rows to fill half a task, 10,000 at most. Only those are
+    spread out, and their bounds are broadcast.
+    """
+    n_tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_frequent = F.col(key).isin(frame.freqItems([key], max(0.5 / n_tasks, _MIN_FREQUENT_SHARE)).first()[0])
+    valued = frame.where(is_frequent & F.col(column).isNotNull())
+    frequent = valued.groupBy(key).agg(F.min(column).alias("_least"), F.max(column).alias("_greatest"))
+
+    part = Window.partitionBy(key, "_salt")
+    salted = _salted(frame, spread_by).withColumn("_salt", F.when(is_frequent, F.col("_salt")))
+    bounded = salted.withColumns({"least": F.min(column).over(part), "greatest": F.max(column).over(part)})
+    whole = {name: F.coalesce(f"_{name}", name) for name in ("least", "greatest")}
+    return bounded.join(F.broadcast(frequent), key, "left").withColumns(whole).select(*frame.columns, *whole)
+
+
 def with_previous(frame: DataFrame, keys: Sequence[str], order: Sequence[str], column: str) -> DataFrame:
     """Add ``previous``: ``column`` of the row before among the rows with equal ``keys``, or null.
 

@@ -4,6 +4,7 @@ import json
 import os
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -147,6 +148,16 @@ def test_namesakes_are_told_apart_and_long_names_may_lose_a_letter(spark):
     assert_same_rows(linked.select("label", "predicted"), ["11", "22", "33"])
 
 
+def test_a_name_is_not_stored_again_with_each_of_its_signatures(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("flatkin.workspace.shared_folder", lambda _: str(tmp_path))
+    details = ["sha2(string(id), 512) AS name", "'Town' AS city", "'1' AS postcode", "'XA' AS country"]
+    owners = spark.range(50).selectExpr(*details, "string(id) AS party_id")
+    mentions = owners.withColumnRenamed("party_id", "label").withColumn("split", F.lit("test"))
+    assert link_mentions(stage(mentions), owners).where("label = predicted").count() == 50
+    stored = str([pq.read_table(file).to_pylist() for file in tmp_path.rglob("part-*.parquet")])
+    assert stored.count(owners.first().name) < 20
+
+
 def test_the_rarest_words_of_a_large_vocabulary_still_count(spark):
     common = F.array(F.array_join(F.sequence(F.lit(1), F.lit(300_000)).cast("array<string>"), " "))
     is_rare, rare = F.col("id") == 0, F.lit(["zithers", "lutes", "harps", "oboes", "tubas"])

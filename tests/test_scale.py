@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from flatkin import parse_documents, split_records, typed_table, unwrap
 from flatkin.operators.graphs import connected_components, follow_parents
 from flatkin.operators.schema import first_records
-from flatkin.operators.skew import lookup, only_keys_of, part_by_keys_of, with_group_total, with_previous
+from flatkin.operators.skew import (
+    lookup,
+    only_keys_of,
+    part_by_keys_of,
+    with_group_bounds,
+    with_group_total,
+    with_previous,
+)
 from flatkin.queries.register import TRADEMARKS
 from flatkin.sinks.parquet import write_by_table
 from flatkin.workspace import shared_folder, stage
@@ -100,6 +107,13 @@ def test_group_totals_equal_a_window_and_spread_the_hot_key(skewed, without_broa
     assert len(tasks) >= 4
 
 
+def test_group_bounds_equal_a_window_and_spread_the_hot_key(skewed, without_broadcasts):
+    keyed, group = skewed.dropna(subset="key"), Window.partitionBy("key")
+    bounds = with_group_bounds(keyed, "key", "value", ["id"])
+    assert_same_rows(bounds, rows_of(keyed.select("*", F.min("value").over(group), F.max("value").over(group))))
+    assert len({row.task for row in bounds.withColumn("task", F.spark_partition_id()).collect() if row.key == 0}) >= 4
+
+
 def test_previous_rows_equal_a_window_and_spread_the_hot_key(skewed, without_broadcasts):
     lagged = with_previous(skewed, ["key"], ["id"], "value")
     expected = skewed.withColumn("previous", F.lag("value").over(Window.partitionBy("key").orderBy("id")))
