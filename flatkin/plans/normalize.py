@@ -10,6 +10,7 @@ from flatkin import storage
 from flatkin.feed import Feed
 from flatkin.operators.records import split_records
 from flatkin.operators.schema import refuse_name_clashes
+from flatkin.session import SCAN_TASKS, short_tasks
 from flatkin.sinks.columns import MAX_FAMILY_COLUMNS, NamedTable
 from flatkin.sinks.csv import read_csv_table, write_csv
 from flatkin.sinks.parquet import write_by_table
@@ -61,7 +62,8 @@ def normalize_files(
 ) -> NormalizeReport:
     """Run :func:`normalize_lines` on the text files under ``input_path``."""
     lines = scan_text(spark, input_path)
-    return normalize_lines(lines, feed, output_path, output_format, partitions, strict, max_columns)
+    with short_tasks(spark, SCAN_TASKS):
+        return normalize_lines(lines, feed, output_path, output_format, partitions, strict, max_columns)
 
 
 def normalize_lines(

@@ -1,11 +1,17 @@
 """Spark sessions for the jobs of this library."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# The settings for the least number of tasks that read files, and that read a shuffle. Both default to one per core.
+SCAN_TASKS = "spark.sql.files.minPartitionNum"
+SHUFFLE_TASKS = "spark.sql.adaptive.coalescePartitions.minPartitionNum"
+
+_TASKS_PER_CORE = 8
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -35,6 +41,28 @@ def allow_repeated_names(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+def n_short_tasks(spark: SparkSession) -> int:
+    """Enough tasks that the cores stay busy until a stage is nearly done."""
+    return _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+@contextmanager
+def short_tasks(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Within the block, let ``SCAN_TASKS`` or ``SHUFFLE_TASKS`` ask for :func:`n_short_tasks`, unless it is set.
+
+    Spark sizes tasks by bytes, but splitting documents takes about a second per megabyte. A few tasks more than
+    there are cores would leave the other cores idle for minutes. Small inputs keep Spark's least task size.
+    """
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, n_short_tasks(spark))
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 def run_concurrently(spark: SparkSession, job: Callable, items: Iterable, n_at_once: int) -> list:
     """The results of ``job`` for all items. The jobs share the cluster and the caller's job group and tags."""
     with ThreadPoolExecutor(n_at_once) as pool:

@@ -1,6 +1,6 @@
 """Records as JSON lines, alone or behind their table's name."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatkin.functions.control import constant, with_pinned
@@ -61,16 +61,20 @@ def file_fill(spark: SparkSession, path: str) -> DataFrame:
 
 def write_keyed_text(records: DataFrame, path: str) -> int:
     """Write each record into its table's folder as table name, tab and JSON; return their number."""
-    key = F.col("table_name")
-    for character, escape in _KEY_ESCAPES.items():
-        key = F.replace(key, F.lit(character), F.lit(escape))
+    key = _replaced(F.col("table_name"), _KEY_ESCAPES)
     return write_table_lines(records, F.concat(key, F.lit("\t"), "record"), path)
 
 
 def read_keyed_text(spark: SparkSession, path: str) -> DataFrame:
     """The lines of :func:`write_keyed_text`: the folder's ``table_name``, the ``line_key`` and the ``record``."""
-    key = F.substring_index("line", "\t", 1)
-    for character, escape in reversed(_KEY_ESCAPES.items()):
-        key = F.replace(key, F.lit(escape), F.lit(character))
-    record = F.substring_index("line", "\t", -1)
-    return read_table_lines(spark, path).select("table_name", key.alias("line_key"), record.alias("record"))
+    lines, parts = read_table_lines(spark, path).withColumn("parts", F.split("line", "\t")), F.col("parts")
+    key = _replaced(parts[0], {escape: character for character, escape in reversed(_KEY_ESCAPES.items())})
+    return lines.select("table_name", key.alias("line_key"), F.element_at(parts, -1).alias("record"))
+
+
+def _replaced(text: Column, replacements: dict[str, str]) -> Column:
+    """``text`` after each replacement in turn. Hardly any needs one, and looking is far cheaper than replacing."""
+    replaced, is_affected = text, F.lit(False)
+    for old, new in replacements.items():
+        replaced, is_affected = F.replace(replaced, F.lit(old), F.lit(new)), is_affected | text.contains(old[0])
+    return F.when(is_affected, replaced).otherwise(text)
