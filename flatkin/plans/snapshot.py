@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flatkin.feed import Feed
 from flatkin.operators.records import split_records
 from flatkin.operators.versions import current_documents
+from flatkin.session import SHUFFLE_TASKS, short_tasks
 from flatkin.sinks.ledger import Ledger
 from flatkin.sinks.parquet import write_by_table
 
@@ -19,7 +20,8 @@ def publish_snapshot(documents: DataFrame, feed: Feed, root: str) -> int:
     """
     load = Ledger(documents.sparkSession, root).begin()
     records = split_records(current_documents(documents), feed)
-    n_records = write_by_table(records.select("table_name", "doc_id", "record"), load.folder())
+    with short_tasks(documents.sparkSession, SHUFFLE_TASKS):
+        n_records = write_by_table(records.select("table_name", "doc_id", "record"), load.folder())
     load.commit(n_records=n_records)
     return n_records
 

@@ -52,3 +52,9 @@ def test_keyed_lines_are_split_in_short_tasks(session, export, tmp_path, monkeyp
     assert normalize.normalize_files(session, export, FEED, str(tmp_path / "out"), "keyed").n_records == N_LINES
     assert tasks_per_core() >= 4
     assert session.conf.get(SCAN_TASKS, None) is None
+
+
+def test_a_snapshot_is_split_in_short_tasks(session, lines, tmp_path, monkeypatch):
+    tasks_per_core = watch_splitting(monkeypatch, session, snapshot)
+    assert snapshot.publish_snapshot(parse_documents(lines, FEED), FEED, str(tmp_path / "out")) == N_LINES
+    assert tasks_per_core() >= 4
