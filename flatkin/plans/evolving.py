@@ -7,7 +7,7 @@ from flatkin import storage
 from flatkin.feed import Feed
 from flatkin.functions.control import constant, constant_rows, union_all
 from flatkin.operators.records import split_records
-from flatkin.session import run_concurrently
+from flatkin.session import n_short_tasks, run_concurrently
 from flatkin.sinks.columns import (
     MAX_FAMILY_COLUMNS,
     NamedTable,
@@ -75,7 +75,7 @@ class EvolvingFamily:
             for folder in storage.list_names(spark, by_month):
                 if folder.startswith("month="):
                     delivered = spark.read.schema("raw_line string").parquet(storage.join(by_month, folder))
-                    self.append(folder.removeprefix("month="), delivered)
+                    self.append(folder.removeprefix("month="), _on_all_cores(delivered))
 
     def table(self, table_name: str) -> NamedTable:
         """All rows of one table under its combined schema."""
@@ -105,5 +105,12 @@ class EvolvingFamily:
         return self._ledger.read(_area(state["folders"][table]), schema, loads)
 
 
+def _on_all_cores(lines: DataFrame) -> DataFrame:
+    """Lines in order of time leave each month in a few files, and a Parquet row group is read by one task."""
+    spark = lines.sparkSession
+    has_few_files = len(lines.inputFiles()) < n_short_tasks(spark)
+    return lines.repartition(spark.sparkContext.defaultParallelism) if has_few_files else lines
+
+
 def _area(folder: str) -> str:
     return storage.join(TABLES_AREA, folder)

@@ -58,3 +58,11 @@ def test_a_snapshot_is_split_in_short_tasks(session, lines, tmp_path, monkeypatc
     tasks_per_core = watch_splitting(monkeypatch, session, snapshot)
     assert snapshot.publish_snapshot(parse_documents(lines, FEED), FEED, str(tmp_path / "out")) == N_LINES
     assert tasks_per_core() >= 4
+
+
+def test_a_month_in_one_file_is_split_on_all_cores(session, lines, tmp_path, monkeypatch):
+    tasks_per_core = watch_splitting(monkeypatch, session, evolving)
+    family = evolving.EvolvingFamily(session, str(tmp_path / "out"), FEED)
+    family.append_by_month(lines, "exported_at")
+    assert family.table("t").rows.count() == N_LINES
+    assert tasks_per_core() >= 1
