@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flatkin.feed import Feed
 from flatkin.operators.records import split_records
+from flatkin.session import SCAN_TASKS, short_tasks
 from flatkin.sinks.ledger import Ledger, Load
 from flatkin.sinks.parquet import write_by_table
 from flatkin.sources.files import list_files, read_listed_files
@@ -49,7 +50,8 @@ class ResumableFamily:
         load = self._ledger.begin()
         documents = parse_documents(read_listed_files(self._spark, input_folder, files, self._in_parts), self._feed)
         records = split_records(documents, self._feed)
-        write_by_table(records.select("file_name", "table_name", "doc_id", "record"), load.folder())
+        with short_tasks(self._spark, SCAN_TASKS):
+            write_by_table(records.select("file_name", "table_name", "doc_id", "record"), load.folder())
         return load
 
     def records(self, table_name: str | None = None) -> DataFrame:

@@ -66,3 +66,10 @@ def test_a_month_in_one_file_is_split_on_all_cores(session, lines, tmp_path, mon
     family.append_by_month(lines, "exported_at")
     assert family.table("t").rows.count() == N_LINES
     assert tasks_per_core() >= 1
+
+
+def test_pending_files_are_split_in_short_tasks(session, export, tmp_path, monkeypatch):
+    tasks_per_core = watch_splitting(monkeypatch, session, resumable)
+    family = resumable.ResumableFamily(session, str(tmp_path / "out"), FEED)
+    assert family.catch_up(export) == 1 and family.records().count() == N_LINES
+    assert tasks_per_core() >= 4
