@@ -73,3 +73,13 @@ def test_pending_files_are_split_in_short_tasks(session, export, tmp_path, monke
     family = resumable.ResumableFamily(session, str(tmp_path / "out"), FEED)
     assert family.catch_up(export) == 1 and family.records().count() == N_LINES
     assert tasks_per_core() >= 4
+
+
+@pytest.mark.parametrize("chosen", [None, "1"])
+def test_json_lines_are_split_in_short_tasks_unless_the_user_chose(session, export, tmp_path, monkeypatch, chosen):
+    if chosen:
+        session.conf.set(SCAN_TASKS, chosen)
+    tasks_per_core = watch_splitting(monkeypatch, session, normalize)
+    assert normalize.normalize_files(session, export, FEED, str(tmp_path / "out")).lines.right == N_LINES
+    assert tasks_per_core() <= 1 if chosen else tasks_per_core() >= 4
+    assert session.conf.get(SCAN_TASKS, None) == chosen
