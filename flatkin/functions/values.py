@@ -83,6 +83,10 @@ class Value(ABC):
         """A scalar's text; null for other kinds."""
         return F.when(self.scalar_kind().isNotNull(), self.scalar_text())
 
+    def is_common_string(self) -> Column:
+        """A quick test that holds for most strings and for no other value."""
+        return self.scalar_kind() == "string"
+
     def is_bare(self) -> Column:
         """Whether a scalar is written without quotes. A number too large even for a double needs them."""
         payload_type = F.schema_of_variant(self._payload())
@@ -208,6 +212,9 @@ class TaggedValue(Value):
     def scalar_kind(self) -> Column:
         return self._if_single(self._scalar_cases())
 
+    def is_common_string(self) -> Column:
+        return (F.size(self.cell) == 1) & (F.schema_of_variant(self.cell["s"]) == "STRING")
+
     def content(self) -> Column:
         """Strings, being commonest, are ruled out first. A set's members get the tag they would have in a list."""
         members = F.try_variant_get(self._payload(), "$", "array<variant>")

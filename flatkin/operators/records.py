@@ -93,15 +93,23 @@ def record_json(feed: Feed) -> Column:
         name, value = entry["key"], feed.value_type(entry["value"])
         is_bare = value.is_bare() & (F.col("is_map") | (name != "number_field")) if feed.tagged else value.is_bare()
         member = scalar_member(name, value.scalar_text(), is_bare)
-        return F.when(value.scalar_kind().isNotNull() & ~is_key_name(name, feed), member)
+        return (
+            F.when(is_key_name(name, feed), None)
+            .when(value.is_common_string(), string_member(name, let(value.scalar_text(), escape)))
+            .when(value.scalar_kind().isNotNull(), member)
+        )
 
+    # Spark interprets lambdas but compiles other code, and most records have a single position or a single entry.
+    names, positions, entries = F.col("position_names"), F.col("positions"), F.col("entries")
+    only_position = F.when(F.size(names) == 1, F.array(string_member(F.get(names, 0), F.get(positions, 0))))
+    only_entry = F.when(F.size(entries) == 1, F.array(own_member(F.get(entries, 0))))
     id_name = F.lit(feed.id_field)
     return json_object(
         F.concat(F.array(id_name), "position_names", "entries.key"),
         F.concat(
             F.array(string_member(id_name, escape(F.col("doc_id")))),
-            F.zip_with("position_names", "positions", string_member),
-            F.transform("entries", own_member),
+            only_position.otherwise(F.zip_with(names, positions, string_member)),
+            only_entry.otherwise(F.transform(entries, own_member)),
         ),
     )
 
@@ -149,7 +157,20 @@ def _position_keys(id_field: str) -> dict[str, Column]:
     id_step = re.escape(trails.escape_literal(id_field))
     keyed_step = F.lit(f"(?!/{id_step}/){KEYED_STEP}")
     steps, positions = (F.regexp_extract_all(suffixed, keyed_step, group) for group in (1, 2))
-    return {"position_names": F.transform(steps, trails.unescape_name), "positions": positions}
+
+    # Most sites lie in no list or in one, and cutting their trail at the position spares them the pattern.
+    trail, mark = F.col("named_trail"), f"/{POSITION_MARK}"
+    before, after = F.substring_index(trail, mark, 1), F.substring_index(trail, mark, -1)
+    name = F.concat(F.substring_index(before, "/", -1), F.lit(POSITION_SUFFIX))
+    has_one_key = (F.substring_index(trail, "~", 2) == trail) & (name != id_field)
+
+    def keys(only: Column, all_keys: Column) -> Column:
+        return F.when(~trail.contains(mark), F.array()).when(has_one_key, F.array(only)).otherwise(all_keys)
+
+    return {
+        "position_names": keys(name, F.transform(steps, trails.unescape_name)),
+        "positions": keys(F.substring_index(after, "/", 1), positions),
+    }
 
 
 @cache

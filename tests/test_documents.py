@@ -88,6 +88,17 @@ def test_any_name_can_be_the_id(spark, id_field):
     assert tables == {"t": [{id_field: "a"}], "t_l": [{"l_row": "0", id_field: "a"}]}
 
 
+@pytest.mark.parametrize("name", ["l", "", "a/b", "a~b", "/~#0", 'a"b'])
+def test_a_single_position_is_named_after_its_list_whatever_the_name(spark, name):
+    elements = [{"s": 'x"\n'}, {"s": "y", "n": 1}, {"s": 5}, {"m": {"at": {"m": {"b": {"b": "z"}}}}}]
+    keys = [{"id": "a", f"{name}_row": str(position)} for position in range(4)]
+    assert tables_of(spark, {"id": {"s": "a"}, name: {"l": elements}}, TAGGED) == {
+        "t": [{"id": "a"}],
+        f"t_{name}": [keys[0] | {"string_field": 'x"\n'}, *keys[1:]],
+        f"t_{name}_at": [keys[3] | {"b": "z"}],
+    }
+
+
 def test_tagged_numbers_stay_as_written_unless_they_are_bare_fields(spark):
     document = (
         '{"id":{"s":"a"},"q":{"n":"2.50"},"b":{"n":2.50},"set":{"ns":[1.0,"1.0"]},"m":{"m":{"number_field":{"n":1}}}}'
