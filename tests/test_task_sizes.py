@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from flatkin import Feed, parse_documents, split_records
 from flatkin.plans import evolving, normalize, resumable, snapshot
+from flatkin.workspace import write_and_read
 
 FEED, N_LINES = Feed("t", "id"), 2000
 SCAN_TASKS = "spark.sql.files.minPartitionNum"
@@ -56,7 +57,9 @@ def test_keyed_lines_are_split_in_short_tasks(session, export, tmp_path, monkeyp
 
 def test_a_snapshot_is_split_in_short_tasks(session, lines, tmp_path, monkeypatch):
     tasks_per_core = watch_splitting(monkeypatch, session, snapshot)
-    assert snapshot.publish_snapshot(parse_documents(lines, FEED), FEED, str(tmp_path / "out")) == N_LINES
+    # Spark groups a generated single partition without the shuffle that any stored table needs.
+    documents = parse_documents(write_and_read(lines, str(tmp_path / "lines")), FEED)
+    assert snapshot.publish_snapshot(documents, FEED, str(tmp_path / "out")) == N_LINES
     assert tasks_per_core() >= 4
 
 
